@@ -123,6 +123,15 @@ class SourceTables:
         self.suffix = suffix
         self._frames: dict[str, DataFrame] = {}
 
+    @classmethod
+    def from_frames(cls, spark: SparkSession, frames: dict) -> "SourceTables":
+        """Tables given as DataFrames; tables not given are empty with their
+        declared schema."""
+        t = cls(spark, "")
+        for name in SCHEMAS:
+            t._frames[name] = frames[name] if name in frames else spark.createDataFrame([], schema_of(name))
+        return t
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name}{self.suffix}"
 
