@@ -16,7 +16,7 @@ from ..functions.columns import contains, dlit, in_window, is_, is_yes, norm, ra
 from ..operators.bands import zero_fill
 from ..operators.picks import top_ties
 from ..sources.tables import ASSM_DOMAINS
-from .cohorts import cohort, cohort_clients, latest_plan, service_rows
+from .cohorts import WINDOW_COHORT_CTE, cohort, cohort_clients, latest_plan, service_rows
 
 # Thirteen reported domains: the two education scores merge into one.
 REPORT_DOMAINS = ("education",) + tuple(d for d in ASSM_DOMAINS if d not in ("edu_adult", "edu_juv"))
@@ -181,3 +181,21 @@ def risk_factor_assessments(ctx: Context, timeframe: bool = True) -> DataFrame:
     factor = F.create_map(*[x for k, v in FACTORS.items() for x in (F.lit(k), F.lit(v))])[F.col("assessment_type")]
     return forms.groupBy(factor.alias("factor"), "assessment_type").agg(
         F.count_distinct("assessment_id").alias("forms"), F.count_distinct("participant_id").alias("clients"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL for the default window 2025-01-01 .. 2025-12-31 and default parameters.
+
+RISK_FACTOR_ASSESSMENTS_SQL = f"""
+WITH {WINDOW_COHORT_CTE},
+forms AS (
+  SELECT assessment_id, participant_id, upper(trim(assessment_type)) AS assessment_type FROM assessments
+  WHERE upper(trim(assessment_type)) IN ('ASSM', 'BP', 'PCL', 'CDC', 'FCS')
+    AND assessment_date BETWEEN DATE '2025-01-01' AND DATE '2025-12-31'
+    AND participant_id IN (SELECT participant_id FROM cohort)
+)
+SELECT CASE assessment_type WHEN 'ASSM' THEN 'Asset' WHEN 'BP' THEN 'Risk' WHEN 'PCL' THEN 'Risk'
+            ELSE 'Protective' END AS factor,
+       assessment_type, count(DISTINCT assessment_id) AS forms, count(DISTINCT participant_id) AS clients
+FROM forms GROUP BY 1, 2
+"""

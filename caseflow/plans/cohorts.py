@@ -410,3 +410,69 @@ def diversion_cohort(ctx: Context) -> DataFrame:
     rows = window_cohort(ctx).join(clients, "participant_id", "left_semi")
     n_types = rows.groupBy("participant_id").agg(F.count_distinct(norm("program_type")).alias("_n"))
     return rows.join(n_types, "participant_id").filter(is_("program_type", "rjcc") | (F.col("_n") == 1)).drop("_n")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over the source tables (registered as views under their names)
+# stating the same results for the default window 2025-01-01 .. 2025-12-31.
+
+WINDOW_COHORT_CTE = """
+cohort AS (
+  SELECT ps.participant_id, ps.program_id, ps.program_type, ps.program_start, ps.program_end,
+         ps.service_id, ps.service_type, ps.service_start, ps.service_end, f.grant_id,
+         CASE WHEN (f.grant_start IS NULL OR f.grant_start <= DATE '2025-12-31')
+               AND (f.grant_end IS NULL OR f.grant_end >= DATE '2025-01-01') THEN f.grant_type END AS grant_type,
+         CASE WHEN (f.grant_start IS NULL OR f.grant_start <= DATE '2025-12-31')
+               AND (f.grant_end IS NULL OR f.grant_end >= DATE '2025-01-01') THEN f.grant_start END AS grant_start,
+         CASE WHEN (f.grant_start IS NULL OR f.grant_start <= DATE '2025-12-31')
+               AND (f.grant_end IS NULL OR f.grant_end >= DATE '2025-01-01') THEN f.grant_end END AS grant_end
+  FROM (
+    SELECT p.participant_id, p.program_id, p.program_type, p.program_start, p.program_end,
+           s.service_id, s.service_type, s.service_start, s.service_end
+    FROM programs p LEFT JOIN services s ON s.program_id = p.program_id
+    WHERE (p.program_start IS NULL OR p.program_start <= DATE '2025-12-31')
+      AND (p.program_end IS NULL OR p.program_end >= DATE '2025-01-01')
+      AND (s.service_start IS NULL OR s.service_start <= DATE '2025-12-31')
+      AND (s.service_end IS NULL OR s.service_end >= DATE '2025-01-01')
+  ) ps LEFT JOIN fundings f ON f.service_id = ps.service_id
+)"""
+
+WINDOW_COHORT_SQL = f"""
+WITH {WINDOW_COHORT_CTE}
+SELECT c.participant_id, c.program_id, c.program_type, c.program_start, c.program_end, c.service_id, c.service_type,
+       c.service_start, c.service_end, c.grant_id, c.grant_type, c.grant_start, c.grant_end,
+       pe.first_name, pe.last_name, pe.birth_date, pe.gender, pe.race
+FROM cohort c LEFT JOIN participants pe ON pe.participant_id = c.participant_id
+"""
+
+_ORDERED_PROGRAMS = """
+ordered AS (
+  SELECT participant_id, program_id, program_start, program_end,
+         lag(program_end) OVER (PARTITION BY participant_id ORDER BY program_start, program_id) AS prev_end,
+         row_number() OVER (PARTITION BY participant_id ORDER BY program_start, program_id) AS rn
+  FROM programs WHERE program_start IS NOT NULL
+)"""
+
+STINT_COUNT_SQL = f"""
+WITH {_ORDERED_PROGRAMS}
+SELECT participant_id,
+       CAST(1 + count(*) FILTER (WHERE prev_end IS NOT NULL AND program_start > prev_end) AS INTEGER) AS stints
+FROM ordered GROUP BY participant_id
+"""
+
+ENROLLMENT_STINTS_SQL = f"""
+WITH {_ORDERED_PROGRAMS},
+flagged AS (
+  SELECT *, CASE WHEN rn = 1 OR (prev_end IS NOT NULL AND prev_end < program_start) THEN 1 ELSE 0 END AS opens
+  FROM ordered
+),
+numbered AS (
+  SELECT *, sum(opens) OVER (PARTITION BY participant_id ORDER BY program_start, program_id
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS stint_num
+  FROM flagged
+)
+SELECT participant_id, CAST(stint_num AS INTEGER) AS stint_num, min(program_start) AS stint_start,
+       CASE WHEN bool_or(program_end IS NULL) THEN NULL ELSE max(program_end) END AS stint_end,
+       CAST(count(*) AS INTEGER) AS n_programs
+FROM numbered GROUP BY participant_id, stint_num
+"""

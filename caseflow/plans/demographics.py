@@ -14,7 +14,7 @@ from ..context import Context
 from ..functions.columns import blank, contains, dlit, in_window, is_, label, norm, whole_years
 from ..operators.bands import band_of, zero_fill
 from .audits import best_address, latest_intake
-from .cohorts import cohort, cohort_clients, stint_count
+from .cohorts import WINDOW_COHORT_CTE, cohort, cohort_clients, stint_count
 
 
 def _cohort_starts(ctx: Context) -> DataFrame:
@@ -135,3 +135,21 @@ def edu_employ_status(ctx: Context) -> DataFrame:
         status("school", "currently_enrolled").alias("enrolled"),
         norm("intake.have_diploma_ged").alias("have_diploma_ged"),
         norm("intake.last_grade_completed").alias("last_grade_completed"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL for the default window 2025-01-01 .. 2025-12-31 and default parameters.
+
+RACE_GENDER_COUNTS_SQL = f"""
+WITH {WINDOW_COHORT_CTE},
+people AS (SELECT * FROM participants WHERE participant_id IN (SELECT participant_id FROM cohort))
+SELECT 'race' AS dimension,
+       CASE WHEN race IS NULL OR trim(race) = '' THEN 'missing' ELSE lower(trim(race)) END AS value,
+       count(DISTINCT participant_id) AS clients
+FROM people GROUP BY 2
+UNION ALL
+SELECT 'gender',
+       CASE WHEN gender IS NULL OR trim(gender) = '' THEN 'missing' ELSE lower(trim(gender)) END,
+       count(DISTINCT participant_id)
+FROM people GROUP BY 2
+"""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..context import Context
 from ..functions.columns import dlit, in_window, label_null_only, norm, overlaps, sorted_list
-from .cohorts import cohort, cohort_clients, enrollment_stints, funding_intervals
+from .cohorts import WINDOW_COHORT_CTE, cohort, cohort_clients, enrollment_stints, funding_intervals
 
 DIMENSIONS = ("program_type", "service_type", "grant_type")
 _LEVEL_DATES = {
@@ -184,3 +184,47 @@ def monthly_stint_flow(ctx: Context) -> DataFrame:
     grid = window_months(ctx).select("month", F.explode(F.array(*[F.lit(s) for s in STINT_STATUSES])).alias("status"))
     return grid.join(long, ["month", "status"], "left").select(
         "month", "status", F.coalesce("clients", F.lit(0)).cast("bigint").alias("clients"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL for the default window 2025-01-01 .. 2025-12-31 and default parameters.
+
+ENROLLMENT_COUNTS_SQL = f"""
+WITH {WINDOW_COHORT_CTE}
+SELECT coalesce(lower(trim(program_type)), 'missing') AS program_type, CAST(NULL AS VARCHAR) AS service_type,
+       CAST(NULL AS VARCHAR) AS grant_type, count(DISTINCT participant_id) AS clients
+FROM cohort GROUP BY 1
+"""
+
+ENROLLMENT_BUNDLES_SQL = f"""
+WITH {WINDOW_COHORT_CTE},
+labels AS (
+  SELECT DISTINCT participant_id, lower(trim(program_type)) AS t FROM cohort
+  WHERE (program_end IS NULL OR program_end >= DATE '2025-01-01') AND program_type IS NOT NULL
+),
+bundles AS (SELECT participant_id, string_agg(t, ', ' ORDER BY t) AS bundle FROM labels GROUP BY participant_id)
+SELECT bundle, count(*) AS clients FROM bundles GROUP BY bundle
+"""
+
+PROGRAM_EXCLUSIVITY_SQL = f"""
+WITH {WINDOW_COHORT_CTE},
+types AS (
+  SELECT DISTINCT participant_id, lower(trim(program_type)) AS t FROM cohort
+  WHERE (program_end IS NULL OR program_end >= DATE '2025-01-01') AND program_type IS NOT NULL
+),
+n AS (SELECT participant_id, count(*) AS n FROM types GROUP BY participant_id)
+SELECT t AS program_type, count(*) FILTER (WHERE n = 1) AS only_this, count(*) FILTER (WHERE n > 1) AS with_others
+FROM types JOIN n USING (participant_id) GROUP BY t
+"""
+
+STAFF_CASELOADS_SQL = f"""
+WITH {WINDOW_COHORT_CTE},
+svc AS (SELECT DISTINCT participant_id, service_id, lower(trim(service_type)) AS service_type FROM cohort
+        WHERE service_id IS NOT NULL)
+SELECT svc.service_type, a.full_name, count(DISTINCT svc.participant_id) AS clients
+FROM svc JOIN staff_assignments a ON a.participant_id = svc.participant_id AND a.service_id = svc.service_id
+WHERE a.full_name IS NOT NULL
+  AND (a.staff_start_date IS NULL OR a.staff_start_date <= DATE '2025-12-31')
+  AND (a.staff_end_date IS NULL OR a.staff_end_date >= DATE '2025-01-01')
+GROUP BY 1, 2
+"""

@@ -126,3 +126,52 @@ def canvassing_hours(ctx: Context) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("outings"),
         F.coalesce(F.sum("hours"), F.lit(0.0)).alias("hours"),
         F.coalesce(F.sum(F.col("hours") * F.size(names)), F.lit(0.0)).alias("staff_hours"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL for the default window 2025-01-01 .. 2025-12-31 and default parameters.
+
+_INCIDENTS_CTE = """
+inc AS (SELECT * FROM community_reports
+        WHERE lower(trim(report_kind)) = 'incident' AND report_date BETWEEN DATE '2025-01-01' AND DATE '2025-12-31')"""
+
+INCIDENT_TALLY_SQL = f"""
+WITH {_INCIDENTS_CTE}
+SELECT 'cpic' AS source, count(DISTINCT report_id) FILTER (WHERE lower(trim(how_hear)) = 'cpic') AS incidents FROM inc
+UNION ALL
+SELECT 'other', count(DISTINCT report_id) FILTER (WHERE how_hear IS NOT NULL AND lower(trim(how_hear)) <> 'cpic') FROM inc
+UNION ALL
+SELECT 'total', count(DISTINCT report_id) FROM inc
+"""
+
+INCIDENT_TYPE_TALLY_SQL = f"""
+WITH {_INCIDENTS_CTE}
+SELECT coalesce(lower(trim(type_incident)), 'missing') AS type_incident,
+       count(DISTINCT report_id) FILTER (WHERE num_deceased > 0) AS fatal,
+       count(DISTINCT report_id) FILTER (WHERE num_deceased = 0) AS non_fatal
+FROM inc GROUP BY 1
+"""
+
+INCIDENTS_BY_SOURCE_SQL = f"""
+WITH {_INCIDENTS_CTE}
+SELECT coalesce(lower(trim(how_hear)), 'missing') AS how_hear, count(DISTINCT report_id) AS incidents,
+       count(DISTINCT report_id) FILTER (WHERE num_deceased > 0) AS fatal,
+       count(DISTINCT report_id) FILTER (WHERE num_deceased = 0) AS non_fatal
+FROM inc GROUP BY 1
+"""
+
+FATAL_INCIDENT_PEOPLE_SQL = f"""
+WITH {_INCIDENTS_CTE}
+SELECT coalesce(lower(trim(type_incident)), 'missing') AS type_incident, count(*) AS incidents,
+       CAST(coalesce(sum(num_individuals), 0) AS BIGINT) AS individuals,
+       CAST(coalesce(sum(num_living), 0) AS BIGINT) AS living,
+       CAST(coalesce(sum(num_deceased), 0) AS BIGINT) AS deceased
+FROM inc WHERE num_deceased > 0 GROUP BY 1
+"""
+
+MEDIATION_OUTCOMES_SQL = """
+SELECT coalesce(lower(trim(mediation_outcome)), 'missing') AS mediation_outcome, count(DISTINCT report_id) AS mediations
+FROM community_reports
+WHERE lower(trim(report_kind)) = 'mediation' AND report_date BETWEEN DATE '2025-01-01' AND DATE '2025-12-31'
+GROUP BY 1
+"""

@@ -13,7 +13,7 @@ from ..context import Context
 from ..functions.columns import contains, dlit, in_window, is_, label, label_null_only, norm, overlaps
 from ..operators.bands import band_of
 from ..operators.picks import top_one, top_ties
-from .cohorts import (charge_rank, client_teams, cohort_clients, enrollment_stints, latest_stint,
+from .cohorts import (WINDOW_COHORT_CTE, charge_rank, client_teams, cohort_clients, enrollment_stints, latest_stint,
                       program_linked_cases)
 
 UNRANKED = 10
@@ -227,3 +227,37 @@ def stint_case_outcomes(ctx: Context, scope: str = "timeframe", ranking: str = "
                     [F.col("rank").asc(), F.col("case_start").desc(), F.col("mycase_id").desc()])
     return c.select("participant_id", "stint_num", "mycase_id", "case_start", "case_stage", "class_type",
                     "fel_reduction", "case_outcome", "outcome_group", "is_rearrest")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL for the default window 2025-01-01 .. 2025-12-31.
+
+_CASE_FLAGS = """
+flags AS (
+  SELECT mycase_id, participant_id, attorney,
+         coalesce(case_start <= DATE '2025-12-31', false)
+           AND (coalesce(case_outcome_date BETWEEN DATE '2025-01-01' AND DATE '2025-12-31', false)
+                OR (case_outcome_date IS NULL AND (case_end IS NULL OR case_end >= DATE '2025-01-01'))) AS live,
+         coalesce(case_start BETWEEN DATE '2025-01-01' AND DATE '2025-12-31', false) AS started,
+         coalesce(case_outcome_date BETWEEN DATE '2025-01-01' AND DATE '2025-12-31', false) AS concluded
+  FROM legal_cases
+)"""
+
+LEGAL_TALLY_SQL = f"""
+WITH {_CASE_FLAGS}
+SELECT 'live' AS measure, count(DISTINCT mycase_id) FILTER (WHERE live) AS cases,
+       count(DISTINCT participant_id) FILTER (WHERE live) AS clients FROM flags
+UNION ALL
+SELECT 'started', count(DISTINCT mycase_id) FILTER (WHERE started),
+       count(DISTINCT participant_id) FILTER (WHERE started) FROM flags
+UNION ALL
+SELECT 'concluded', count(DISTINCT mycase_id) FILTER (WHERE concluded),
+       count(DISTINCT participant_id) FILTER (WHERE concluded) FROM flags
+"""
+
+ATTORNEY_CASELOADS_SQL = f"""
+WITH {WINDOW_COHORT_CTE}, {_CASE_FLAGS}
+SELECT CASE WHEN attorney IS NULL OR trim(attorney) = '' THEN 'missing' ELSE lower(trim(attorney)) END AS attorney,
+       count(DISTINCT mycase_id) AS cases, count(DISTINCT participant_id) AS clients
+FROM flags WHERE live AND participant_id IN (SELECT participant_id FROM cohort) GROUP BY 1
+"""

@@ -100,3 +100,21 @@ def cm_closures(ctx: Context) -> DataFrame:
         "participant_id", "full_name").distinct()
     return closed.join(managers, "participant_id", "left").groupBy("full_name").agg(
         F.count_distinct("participant_id").alias("clients"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL for the default window 2025-01-01 .. 2025-12-31.
+
+CM_CLOSURES_SQL = """
+WITH closed AS (
+  SELECT DISTINCT participant_id FROM services
+  WHERE lower(trim(service_type)) = 'case management' AND service_end BETWEEN DATE '2025-01-01' AND DATE '2025-12-31'
+),
+managers AS (
+  SELECT DISTINCT participant_id, full_name FROM staff_assignments
+  WHERE lower(staff_type) LIKE '%case manager%' AND full_name IS NOT NULL
+)
+SELECT m.full_name, count(DISTINCT c.participant_id) AS clients
+FROM closed c LEFT JOIN managers m ON m.participant_id = c.participant_id
+GROUP BY m.full_name
+"""

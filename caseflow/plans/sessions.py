@@ -16,7 +16,7 @@ from ..functions.columns import dlit, in_window, is_, is_yes, norm, ratio
 from ..operators.bands import band_of, zero_fill
 from ..operators.picks import top_one, top_ties
 from ..sources.tables import SCREENING_QUESTIONS
-from .cohorts import cohort, cohort_clients, service_rows
+from .cohorts import WINDOW_COHORT_CTE, cohort, cohort_clients, service_rows
 
 
 def _screened_clients(ctx: Context, outreach_only: bool, new_clients: bool) -> DataFrame:
@@ -203,3 +203,23 @@ def curriculum_completion(ctx: Context, sessions_per_unit: int = 2) -> DataFrame
                       listing(lambda c: c >= 1).alias("complete_units"),
                       listing(lambda c: (c > 0) & (c < 1)).alias("partial_units"),
                       listing(lambda c: c == 0).alias("missing_units"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL for the default window 2025-01-01 .. 2025-12-31 and default parameters.
+
+SESSION_TALLY_SQL = f"""
+WITH {WINDOW_COHORT_CTE},
+clients AS (SELECT DISTINCT participant_id FROM cohort WHERE lower(trim(service_type)) = 'case management'),
+sess AS (
+  SELECT s.* FROM contact_sessions s JOIN clients c ON c.participant_id = s.participant_id
+  WHERE lower(trim(s.service_type)) = 'case management'
+    AND s.session_date BETWEEN DATE '2025-01-01' AND DATE '2025-12-31'
+)
+SELECT (SELECT count(*) FROM clients) AS clients_in_service,
+       count(DISTINCT participant_id) AS clients_attempted,
+       count(DISTINCT participant_id) FILTER (WHERE lower(trim(successful_contact)) = 'yes') AS clients_successful,
+       count(DISTINCT session_id) AS sessions_attempted,
+       count(DISTINCT session_id) FILTER (WHERE lower(trim(successful_contact)) = 'yes') AS sessions_successful
+FROM sess
+"""
