@@ -406,6 +406,10 @@ def referral_review(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
     return referrals.referral_review(_ctx(spark, data_dir, **_window(kw)))
 
 
+def referral_candidates(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
+    return referrals.referral_candidates(_ctx(spark, data_dir, **_window(kw)))
+
+
 # ---------------------------------------------------------------- reports
 
 DEFAULT_REPORT_SPECS = (
