@@ -229,12 +229,16 @@ def is_ratio(measure: str) -> bool:
     return measure.startswith(_RATIO_PREFIXES)
 
 
-def to_long(df: DataFrame, grant: Optional[str], sheet: str, metric: str, period: str) -> DataFrame:
+def to_long(df: DataFrame, grant: Optional[str], sheet: str, metric: str, period: Optional[str]) -> DataFrame:
     """One row per (result row, measure): numeric non-id columns are measures,
-    the other columns form ``row_key`` as ``column=value`` pairs joined by ``|``."""
-    measures = [f.name for f in df.schema.fields
-                if isinstance(f.dataType, _NUMERIC) and not f.name.endswith("_id")]
-    keys = [f.name for f in df.schema.fields if f.name not in measures]
+    the other columns form ``row_key`` as ``column=value`` pairs joined by ``|``.
+
+    With ``period`` None the result already has a ``period`` column (a
+    multi-period plan), which is kept out of the row key.
+    """
+    fields = [f for f in df.schema.fields if not (period is None and f.name in ("period", "p1", "p2"))]
+    measures = [f.name for f in fields if isinstance(f.dataType, _NUMERIC) and not f.name.endswith("_id")]
+    keys = [f.name for f in fields if f.name not in measures]
     parts = [F.concat(F.lit(f"{k}="), F.coalesce(F.col(f"`{k}`").cast("string"), F.lit(""))) for k in keys]
     row_key = F.concat_ws("|", *parts) if parts else F.lit("")
     if measures:
@@ -242,9 +246,11 @@ def to_long(df: DataFrame, grant: Optional[str], sheet: str, metric: str, period
                                     for m in measures]))
     else:
         pairs = F.explode(F.array(F.struct(F.lit("rows").alias("measure"), F.lit(1.0).alias("value"))))
-    return df.select(row_key.alias("row_key"), pairs.alias("p")).select(
+    period_col = F.col("period") if period is None else F.lit(period)
+    return df.select(period_col.alias("_period"), row_key.alias("row_key"), pairs.alias("p")).select(
         F.lit(grant).cast("string").alias("grant"), F.lit(sheet).alias("sheet"), F.lit(metric).alias("metric"),
-        F.lit(period).alias("period"), "row_key", F.col("p.measure").alias("measure"), F.col("p.value").alias("value"))
+        F.col("_period").alias("period"), "row_key", F.col("p.measure").alias("measure"),
+        F.col("p.value").alias("value"))
 
 
 def _period_context(ctx: Context, t1, t2, grant: Optional[str]) -> Context:
@@ -257,15 +263,27 @@ def report_rows(ctx: Context, specs: Sequence[MetricSpec], periods, grant: Optio
                 skip: Optional[set] = None) -> DataFrame:
     """Long rows of every spec over every period, as one lazy union.
 
-    ``skip`` holds (sheet, metric, period) groups that are already done.
-    The cohort of each period is built once and persisted for its metrics.
+    Metrics with a multi-period form run once over all periods; the others
+    run once per period on that period's cohort, which is built once and
+    persisted for them.  ``skip`` holds (sheet, metric, period) groups that
+    are already done.
     """
+    from .periods import MULTI_PERIOD
     parts = []
+    shared = _period_context(ctx, ctx.t1, ctx.t2, None)
+    for spec in specs:
+        if spec.query not in MULTI_PERIOD:
+            continue
+        todo = [p for p in periods if not (skip and (spec.sheet, spec.metric, p[0]) in skip)]
+        if todo:
+            df = MULTI_PERIOD[spec.query](shared, todo, grant, **dict(spec.params or {}))
+            parts.append(to_long(df, grant, spec.sheet, spec.metric, None))
     for label, t1, t2 in periods:
-        pctx = _period_context(ctx, t1, t2, grant)
+        pctx = None
         for spec in specs:
-            if skip and (spec.sheet, spec.metric, label) in skip:
+            if spec.query in MULTI_PERIOD or (skip and (spec.sheet, spec.metric, label) in skip):
                 continue
+            pctx = pctx or _period_context(ctx, t1, t2, grant)
             parts.append(to_long(spec.run(pctx), grant, spec.sheet, spec.metric, label))
     if not parts:
         return ctx.spark.createDataFrame([], LONG_SCHEMA)

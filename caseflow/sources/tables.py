@@ -102,7 +102,7 @@ INTERVALS: dict[str, tuple[str, str]] = {
     "services": ("service_start", "service_end"),
     "fundings": ("grant_start", "grant_end"),
     "staff_assignments": ("staff_start_date", "staff_end_date"),
-    "linkages": ("linked_date", "end_date"),
+    "linkages": ("start_date", "end_date"),
     "legal_cases": ("case_start", "case_end"),
 }
 
