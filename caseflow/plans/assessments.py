@@ -199,3 +199,52 @@ SELECT CASE assessment_type WHEN 'ASSM' THEN 'Asset' WHEN 'BP' THEN 'Risk' WHEN
        assessment_type, count(DISTINCT assessment_id) AS forms, count(DISTINCT participant_id) AS clients
 FROM forms GROUP BY 1, 2
 """
+
+ASSESSMENT_TRACKER_SQL = f"""
+WITH {WINDOW_COHORT_CTE},
+clients AS (SELECT DISTINCT participant_id FROM cohort
+            WHERE lower(trim(service_type)) = 'case management' AND service_end IS NULL),
+a AS (
+  SELECT participant_id,
+         max(assessment_date) FILTER (WHERE lower(trim(assessment_type)) = 'needs') AS latest_needs,
+         max(assessment_date) FILTER (WHERE lower(trim(assessment_type)) = 'assm') AS latest_assm,
+         max(assessment_date) FILTER (WHERE lower(trim(assessment_type)) = 'bp') AS latest_bp,
+         max(assessment_date) FILTER (WHERE lower(trim(assessment_type)) = 'cdc') AS latest_cdc,
+         max(assessment_date) FILTER (WHERE lower(trim(assessment_type)) = 'fcs') AS latest_fcs,
+         max(assessment_date) FILTER (WHERE lower(trim(assessment_type)) = 'pcl') AS latest_pcl
+  FROM assessments GROUP BY participant_id
+),
+p AS (SELECT participant_id, max(isp_start) AS latest_isp FROM service_plans GROUP BY participant_id)
+SELECT c.participant_id, p.latest_isp, a.latest_needs, a.latest_assm, a.latest_bp, a.latest_cdc, a.latest_fcs,
+       a.latest_pcl
+FROM clients c LEFT JOIN p ON p.participant_id = c.participant_id LEFT JOIN a ON a.participant_id = c.participant_id
+"""
+
+ASSESSMENT_SCORE_CHANGE_SQL = f"""
+WITH {WINDOW_COHORT_CTE},
+f AS (
+  SELECT participant_id, upper(trim(assessment_type)) AS t, assessment_date, assessment_id, score
+  FROM assessments
+  WHERE assessment_date IS NOT NULL AND upper(trim(assessment_type)) IN ('BP', 'CDC', 'FCS', 'PCL')
+    AND participant_id IN (SELECT participant_id FROM cohort)
+),
+ordered AS (
+  SELECT *, row_number() OVER (PARTITION BY participant_id, t ORDER BY assessment_date, assessment_id) AS rn_first,
+         row_number() OVER (PARTITION BY participant_id, t ORDER BY assessment_date DESC, assessment_id DESC) AS rn_last
+  FROM f
+),
+per AS (
+  SELECT participant_id, t, count(*) AS n,
+         max(score) FILTER (WHERE rn_first = 1) AS first_score,
+         max(score) FILTER (WHERE rn_last = 1) AS last_score,
+         min(assessment_date) AS d1, max(assessment_date) AS d2
+  FROM ordered GROUP BY participant_id, t
+)
+SELECT t AS assessment_type,
+       CASE WHEN last_score < first_score THEN 'lowered' WHEN last_score = first_score THEN 'remained'
+            ELSE 'increased' END AS change,
+       count(*) AS clients
+FROM per
+WHERE n >= 2 AND d1 <= DATE '2025-12-31' AND d2 >= DATE '2025-01-01'
+GROUP BY 1, 2
+"""

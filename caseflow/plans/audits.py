@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..context import Context
 from ..functions.columns import (blank, contains, dlit, in_window, is_, is_yes, norm, short_name)
 from ..operators.picks import top_one
-from .cohorts import (case_management_summary, cohort, cohort_clients, latest_plan, outreach_tracker,
+from .cohorts import (WINDOW_COHORT_CTE, case_management_summary, cohort, cohort_clients, latest_plan, outreach_tracker,
                       service_rows, staff_linkages, window_cohort)
 
 
@@ -290,3 +290,153 @@ def outreach_missing_assessments(ctx: Context) -> DataFrame:
     return t.select("participant_id", present.alias("_items")).filter(F.size("_items") > 0).select(
         "participant_id", F.size("_items").alias("missing_count"),
         F.array_join("_items", ", ").alias("missing_items"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL for the default window 2025-01-01 .. 2025-12-31, as_of 2026-01-15.
+
+_CM_CLIENTS = """
+cm_open AS (SELECT DISTINCT participant_id, service_id, service_start FROM cohort
+            WHERE lower(trim(service_type)) = 'case management' AND service_end IS NULL)"""
+
+_LATEST_PLAN = """
+latest_plan AS (
+  SELECT participant_id, isp_id, isp_start, latest_update FROM (
+    SELECT *, row_number() OVER (PARTITION BY participant_id
+                                 ORDER BY isp_start DESC NULLS LAST, isp_id DESC, latest_update DESC NULLS LAST) AS rn
+    FROM (SELECT DISTINCT participant_id, isp_id, isp_start, latest_update FROM service_plans)
+  ) WHERE rn = 1
+)"""
+
+ACTIVE_MISSING_INTAKE_SQL = """
+SELECT p.participant_id, p.program_id, p.program_type,
+       trim(pe.first_name) || ' ' || left(trim(pe.last_name), 1) || '.' AS short_name
+FROM programs p LEFT JOIN participants pe ON pe.participant_id = p.participant_id
+WHERE p.program_end IS NULL
+  AND NOT coalesce(lower(p.program_type) LIKE '%deer%', false)
+  AND NOT coalesce(lower(p.program_type) LIKE '%violence%', false)
+  AND EXISTS (SELECT 1 FROM staff_assignments a WHERE a.participant_id = p.participant_id AND a.full_name IS NOT NULL)
+  AND NOT EXISTS (SELECT 1 FROM assessments x WHERE x.participant_id = p.participant_id
+                  AND lower(trim(x.assessment_type)) = 'intake' AND x.assessment_date IS NOT NULL)
+"""
+
+PROGRAM_LACKS_SERVICES_SQL = """
+SELECT p.participant_id, p.program_id, p.program_type, p.program_start, pe.case_managers
+FROM programs p LEFT JOIN participants pe ON pe.participant_id = p.participant_id
+WHERE (lower(p.program_type) LIKE '%chd%' OR lower(p.program_type) LIKE '%community navigation%')
+  AND (p.program_end IS NULL OR p.program_end >= DATE '2025-01-01')
+  AND NOT EXISTS (SELECT 1 FROM services s WHERE s.program_id = p.program_id)
+"""
+
+SERVICE_LACKS_GRANT_SQL = """
+SELECT s.participant_id, s.service_id, s.service_type, 'no grant' AS issue
+FROM services s JOIN programs p ON p.program_id = s.program_id
+WHERE lower(p.program_type) LIKE '%chd%' AND (s.service_end IS NULL OR s.service_end >= DATE '2025-01-01')
+  AND NOT EXISTS (SELECT 1 FROM fundings f WHERE f.service_id = s.service_id)
+UNION ALL
+SELECT s.participant_id, s.service_id, s.service_type, 'grant ended'
+FROM services s
+WHERE s.service_end IS NULL
+  AND EXISTS (SELECT 1 FROM fundings f WHERE f.service_id = s.service_id AND f.grant_end IS NOT NULL)
+"""
+
+SERVICE_LACKS_STAFF_SQL = """
+SELECT s.participant_id, s.service_id, s.service_type, p.program_type
+FROM services s LEFT JOIN programs p ON p.program_id = s.program_id
+WHERE s.service_end IS NULL
+  AND (NOT EXISTS (SELECT 1 FROM staff_assignments a WHERE a.service_id = s.service_id)
+       OR (EXISTS (SELECT 1 FROM staff_assignments a WHERE a.service_id = s.service_id AND a.latest_service = 1)
+           AND NOT EXISTS (SELECT 1 FROM staff_assignments a WHERE a.service_id = s.service_id
+                           AND a.latest_service = 1 AND a.full_name IS NOT NULL)))
+"""
+
+STAFF_LACKS_SERVICE_SQL = """
+WITH staff AS (
+  SELECT DISTINCT participant_id, full_name, staff_type,
+         CASE WHEN lower(staff_type) LIKE '%case manager%' THEN 'case management'
+              WHEN lower(staff_type) LIKE '%attorney%' THEN 'legal' ELSE 'outreach' END AS t
+  FROM staff_assignments
+  WHERE staff_end_date IS NULL AND lower(trim(staff_active)) = 'yes' AND full_name IS NOT NULL
+),
+open_types AS (SELECT DISTINCT participant_id, lower(trim(service_type)) AS t FROM services WHERE service_end IS NULL),
+listing AS (SELECT participant_id, string_agg(t, ', ' ORDER BY t) AS open_services FROM open_types GROUP BY 1)
+SELECT DISTINCT s.participant_id, s.full_name, s.staff_type, l.open_services
+FROM staff s LEFT JOIN listing l ON l.participant_id = s.participant_id
+WHERE NOT EXISTS (SELECT 1 FROM open_types o WHERE o.participant_id = s.participant_id AND o.t = s.t)
+"""
+
+MISSING_ADDRESS_INFO_SQL = f"""
+WITH {WINDOW_COHORT_CTE},
+clients AS (SELECT participant_id FROM participants WHERE participant_id IN (SELECT participant_id FROM cohort)),
+addr AS (SELECT participant_id, unnest(addresses) AS a FROM participants
+         WHERE participant_id IN (SELECT participant_id FROM clients)),
+ranked AS (
+  SELECT participant_id, a, row_number() OVER (
+    PARTITION BY participant_id
+    ORDER BY coalesce(a.primary_address = 1, false) DESC, a.address_id DESC NULLS LAST,
+             a.legacy_address_id DESC NULLS LAST) AS rn
+  FROM addr
+),
+best AS (SELECT participant_id, a FROM ranked WHERE rn = 1),
+flagged AS (
+  SELECT c.participant_id, b.a.address_id AS address_id,
+         CASE WHEN b.participant_id IS NULL THEN 'no address'
+              WHEN (b.a.zip IS NULL OR trim(b.a.zip) = '') AND (b.a.community IS NULL OR trim(b.a.community) = '')
+                THEN 'missing zip and community'
+              WHEN b.a.zip IS NULL OR trim(b.a.zip) = '' THEN 'missing zip'
+              WHEN b.a.community IS NULL OR trim(b.a.community) = '' THEN 'missing community' END AS issue
+  FROM clients c LEFT JOIN best b ON b.participant_id = c.participant_id
+)
+SELECT * FROM flagged WHERE issue IS NOT NULL
+"""
+
+ACTIVE_SESSION_TALLY_SQL = f"""
+WITH {WINDOW_COHORT_CTE}, {_CM_CLIENTS},
+tally AS (
+  SELECT c.service_id, count(DISTINCT s.session_id) AS n, max(s.session_date) AS latest
+  FROM cm_open c JOIN contact_sessions s ON s.participant_id = c.participant_id
+  WHERE lower(trim(s.service_type)) = 'case management' AND lower(trim(s.successful_contact)) = 'yes'
+    AND s.session_date >= c.service_start
+  GROUP BY c.service_id
+)
+SELECT c.participant_id, c.service_id, c.service_start, t.n AS sessions, t.latest AS latest_session
+FROM cm_open c LEFT JOIN tally t ON t.service_id = c.service_id
+"""
+
+CM_PLAN_STATUS_SQL = f"""
+WITH {WINDOW_COHORT_CTE}, {_CM_CLIENTS}, {_LATEST_PLAN},
+clients AS (SELECT DISTINCT participant_id FROM cm_open)
+SELECT c.participant_id,
+       CASE WHEN p.isp_id IS NULL THEN 'Needs Initial'
+            WHEN CAST(coalesce(p.latest_update, p.isp_start) + INTERVAL 3 MONTH AS DATE) < DATE '2026-01-15'
+              THEN 'Needs Update'
+            ELSE 'Up to Date' END AS isp_status,
+       coalesce(p.latest_update, p.isp_start) AS last_update
+FROM clients c LEFT JOIN latest_plan p ON p.participant_id = c.participant_id
+"""
+
+CM_LINKAGE_TOTALS_SQL = f"""
+WITH {WINDOW_COHORT_CTE}, {_CM_CLIENTS},
+svc AS (SELECT participant_id, min(service_start) AS service_start FROM cm_open GROUP BY participant_id),
+links AS (
+  SELECT s.participant_id, count(DISTINCT l.linkage_id) AS n, max(l.linked_date) AS latest
+  FROM svc s JOIN linkages l ON l.participant_id = s.participant_id
+  WHERE lower(trim(l.client_initiated)) = 'agency staff' AND l.linked_date >= s.service_start
+  GROUP BY s.participant_id
+)
+SELECT s.participant_id, s.service_start, coalesce(l.n, 0) AS linkages, l.latest AS latest_linkage
+FROM svc s LEFT JOIN links l ON l.participant_id = s.participant_id
+"""
+
+CM_LINKAGES_IN_WINDOW_SQL = f"""
+WITH {WINDOW_COHORT_CTE},
+clients AS (SELECT DISTINCT participant_id FROM cohort WHERE lower(trim(service_type)) = 'case management'),
+l AS (SELECT DISTINCT * FROM linkages
+      WHERE linked_date BETWEEN DATE '2025-01-01' AND DATE '2025-12-31'
+        AND participant_id IN (SELECT participant_id FROM clients))
+SELECT participant_id, linkage_id, linked_date,
+       CASE WHEN lower(trim(internal_external)) = 'internal' THEN internal_program
+            ELSE trim(linkage_type) || ' - ' || linkage_org END AS label,
+       entered_by
+FROM l
+"""

@@ -476,3 +476,123 @@ SELECT participant_id, CAST(stint_num AS INTEGER) AS stint_num, min(program_star
        CAST(count(*) AS INTEGER) AS n_programs
 FROM numbered GROUP BY participant_id, stint_num
 """
+
+CORE_PROGRAM_COHORT_SQL = f"""
+WITH {WINDOW_COHORT_CTE}
+SELECT participant_id, program_id, program_type, service_id, service_type, grant_id, grant_type FROM cohort
+WHERE lower(program_type) LIKE '%chd%' OR lower(program_type) LIKE '%community navigation%'
+   OR lower(program_type) LIKE '%violence prevention%'
+"""
+
+GRANT_COHORT_SQL = f"""
+WITH {WINDOW_COHORT_CTE},
+g AS (SELECT * FROM cohort WHERE lower(trim(grant_type)) = 'state vp'),
+flags AS (
+  SELECT *, min(grant_start) OVER (PARTITION BY participant_id) AS first_grant,
+         CASE WHEN program_end BETWEEN DATE '2025-01-01' AND DATE '2025-12-31' THEN 'program'
+              WHEN service_end BETWEEN DATE '2025-01-01' AND DATE '2025-12-31'
+                OR grant_end BETWEEN DATE '2025-01-01' AND DATE '2025-12-31' THEN 'service' END AS d
+  FROM g
+),
+allflag AS (SELECT *, bool_and(d IS NOT NULL) OVER (PARTITION BY participant_id) AS all_d FROM flags)
+SELECT participant_id, program_id, program_type, service_id, service_type, grant_id, grant_start, grant_end,
+       CASE WHEN first_grant BETWEEN DATE '2025-01-01' AND DATE '2025-12-31' THEN 'new' ELSE 'continuing' END
+         AS new_client,
+       CASE WHEN all_d THEN 'program' ELSE d END AS discharged_client
+FROM allflag
+"""
+
+DIVERSION_COHORT_SQL = f"""
+WITH {WINDOW_COHORT_CTE},
+stage_clients AS (
+  SELECT DISTINCT participant_id FROM (SELECT participant_id, unnest(stages) AS s FROM legal_cases)
+  WHERE lower(trim(s.stage)) = 'rjcc' AND s.stage_start < DATE '2025-12-31'
+    AND (s.stage_end IS NULL OR s.stage_end BETWEEN DATE '2025-01-01' AND DATE '2025-12-31')
+),
+diverted AS (
+  SELECT DISTINCT participant_id FROM legal_cases
+  WHERE lower(case_outcome) LIKE '%divert%' OR lower(case_status) LIKE '%divert%'
+),
+clients AS (SELECT participant_id FROM stage_clients UNION SELECT participant_id FROM diverted),
+rows AS (SELECT * FROM cohort WHERE participant_id IN (SELECT participant_id FROM clients)),
+n AS (SELECT participant_id, count(DISTINCT lower(trim(program_type))) AS n FROM rows GROUP BY participant_id)
+SELECT participant_id, program_id, program_type, service_id, service_type, grant_id, grant_type
+FROM rows JOIN n USING (participant_id)
+WHERE lower(trim(program_type)) = 'rjcc' OR n = 1
+"""
+
+FUNDING_INTERVALS_SQL = """
+WITH ps AS (
+  SELECT p.participant_id, p.program_id, p.program_type, p.program_start, p.program_end, s.service_id,
+         coalesce(s.service_type, CASE WHEN s.service_id IS NULL THEN 'NO_SERVICE' END) AS service_type,
+         coalesce(s.service_start, p.program_start) AS ss,
+         coalesce(s.service_end, p.program_end) AS se0
+  FROM programs p LEFT JOIN services s ON s.program_id = p.program_id
+),
+ps2 AS (
+  SELECT *, CASE WHEN se0 IS NOT NULL AND program_end IS NOT NULL AND se0 > program_end AND program_end > ss
+                 THEN program_end ELSE se0 END AS se
+  FROM ps
+),
+lines AS (
+  SELECT f.service_id, f.grant_id, f.grant_type, coalesce(f.grant_start, ps2.ss) AS gs,
+         coalesce(f.grant_end, ps2.se) AS ge0, ps2.ss, ps2.se
+  FROM fundings f JOIN ps2 ON ps2.service_id = f.service_id
+),
+lines2 AS (
+  SELECT service_id, grant_id, grant_type, gs,
+         CASE WHEN ge0 IS NOT NULL AND se IS NOT NULL AND ge0 > se AND se > gs THEN se ELSE ge0 END AS ge, ss
+  FROM lines
+),
+kept AS (SELECT * FROM lines2 WHERE NOT coalesce(ge <= ss, false))
+SELECT ps2.participant_id, ps2.program_id, ps2.program_type, ps2.program_start, ps2.program_end, ps2.service_id,
+       ps2.service_type, ps2.ss AS service_start, ps2.se AS service_end, k.grant_id,
+       CASE WHEN ps2.service_id IS NULL THEN 'NO_SERVICE' WHEN k.grant_id IS NULL THEN 'NO_GRANT'
+            ELSE k.grant_type END AS grant_type,
+       CASE WHEN k.grant_id IS NULL THEN ps2.ss ELSE k.gs END AS grant_start,
+       CASE WHEN k.grant_id IS NULL THEN ps2.se ELSE k.ge END AS grant_end
+FROM ps2 LEFT JOIN kept k ON k.service_id = ps2.service_id
+"""
+
+CASE_MANAGEMENT_SUMMARY_SQL = f"""
+WITH {WINDOW_COHORT_CTE},
+svc AS (
+  SELECT DISTINCT participant_id, service_id, service_start FROM cohort
+  WHERE lower(trim(service_type)) = 'case management' AND service_end IS NULL
+),
+links AS (
+  SELECT svc.service_id, count(DISTINCT l.linkage_id) AS n, max(l.linked_date) AS latest
+  FROM svc JOIN linkages l ON l.participant_id = svc.participant_id
+  WHERE lower(trim(l.client_initiated)) = 'agency staff'
+    AND l.linked_date >= svc.service_start AND l.linked_date <= DATE '2026-01-15'
+  GROUP BY svc.service_id
+),
+days AS (
+  SELECT participant_id, session_date, bool_or(coalesce(lower(trim(successful_contact)) = 'yes', false)) AS ok
+  FROM contact_sessions
+  WHERE lower(trim(service_type)) = 'case management' AND session_date IS NOT NULL
+  GROUP BY participant_id, session_date
+),
+sess AS (
+  SELECT svc.service_id, count(*) FILTER (WHERE ok) AS s, max(session_date) FILTER (WHERE ok) AS ls,
+         count(*) AS a, max(session_date) AS la
+  FROM svc JOIN days d ON d.participant_id = svc.participant_id
+  WHERE d.session_date >= svc.service_start AND d.session_date <= DATE '2026-01-15'
+  GROUP BY svc.service_id
+),
+plans AS (
+  SELECT participant_id, isp_start, latest_update FROM (
+    SELECT DISTINCT participant_id, isp_id, isp_start, latest_update,
+           row_number() OVER (PARTITION BY participant_id
+                              ORDER BY isp_start DESC NULLS LAST, isp_id DESC, latest_update DESC NULLS LAST) AS rn
+    FROM (SELECT DISTINCT participant_id, isp_id, isp_start, latest_update FROM service_plans)
+  ) WHERE rn = 1
+)
+SELECT svc.participant_id, svc.service_id, svc.service_start,
+       coalesce(links.n, 0) AS linkages_count, links.latest AS latest_linkage,
+       coalesce(sess.s, 0) AS sessions_count, sess.ls AS latest_session,
+       coalesce(sess.a, 0) AS attempts_count, sess.la AS latest_attempt,
+       plans.isp_start, plans.latest_update AS latest_isp_update
+FROM svc LEFT JOIN links ON links.service_id = svc.service_id LEFT JOIN sess ON sess.service_id = svc.service_id
+LEFT JOIN plans ON plans.participant_id = svc.participant_id
+"""

@@ -175,3 +175,40 @@ FROM community_reports
 WHERE lower(trim(report_kind)) = 'mediation' AND report_date BETWEEN DATE '2025-01-01' AND DATE '2025-12-31'
 GROUP BY 1
 """
+
+INCIDENT_DETAILS_SQL = """
+SELECT report_id, report_date, notification_date, type_incident, how_hear, how_notified, did_staff_respond,
+       time_notification, staff_response_time, num_individuals, num_deceased, community
+FROM community_reports
+WHERE lower(trim(report_kind)) = 'incident' AND notification_date BETWEEN DATE '2025-01-01' AND DATE '2025-12-31'
+"""
+
+MEDIATION_DETAILS_SQL = """
+SELECT report_id, report_date AS mediation_start, conflict_reason, mediation_outcome, hours, community, comments
+FROM community_reports
+WHERE lower(trim(report_kind)) = 'mediation' AND report_date BETWEEN DATE '2025-01-01' AND DATE '2025-12-31'
+"""
+
+INCIDENT_RESPONSE_SQL = """
+WITH n AS (
+  SELECT report_id, CASE WHEN lower(trim(how_hear)) = 'cpic' THEN 'cpic' ELSE 'other' END AS source,
+         coalesce(lower(trim(did_staff_respond)) = 'yes', false) AS r,
+         coalesce(lower(trim(did_staff_respond)) = 'yes', false)
+           AND coalesce(staff_response_time - time_notification <= 3600, false) AS w
+  FROM community_reports
+  WHERE lower(trim(report_kind)) = 'incident' AND notification_date BETWEEN DATE '2025-01-01' AND DATE '2025-12-31'
+),
+by_source AS (
+  SELECT s.source, count(DISTINCT n.report_id) AS notifications,
+         count(DISTINCT n.report_id) FILTER (WHERE n.r) AS responded,
+         count(DISTINCT n.report_id) FILTER (WHERE n.w) AS within_hour
+  FROM (VALUES ('cpic'), ('other')) s(source) LEFT JOIN n ON n.source = s.source GROUP BY s.source
+  UNION ALL
+  SELECT 'all', count(DISTINCT report_id), count(DISTINCT report_id) FILTER (WHERE r),
+         count(DISTINCT report_id) FILTER (WHERE w) FROM n
+)
+SELECT source, notifications, responded, within_hour,
+       CAST(responded AS DOUBLE) / nullif(notifications, 0) AS pct_responded,
+       CAST(within_hour AS DOUBLE) / nullif(notifications, 0) AS pct_within_hour
+FROM by_source
+"""

@@ -261,3 +261,60 @@ SELECT CASE WHEN attorney IS NULL OR trim(attorney) = '' THEN 'missing' ELSE low
        count(DISTINCT mycase_id) AS cases, count(DISTINCT participant_id) AS clients
 FROM flags WHERE live AND participant_id IN (SELECT participant_id FROM cohort) GROUP BY 1
 """
+
+REARREST_COUNTS_SQL = f"""
+WITH {WINDOW_COHORT_CTE},
+c AS (SELECT mycase_id, participant_id, coalesce(case_start, arrest_date) AS st FROM legal_cases
+      WHERE participant_id IN (SELECT participant_id FROM cohort) AND coalesce(case_start, arrest_date) IS NOT NULL),
+f AS (SELECT *, st > min(st) OVER (PARTITION BY participant_id) AS re FROM c)
+SELECT count(DISTINCT participant_id) AS clients,
+       count(DISTINCT participant_id) FILTER (WHERE re) AS clients_rearrested,
+       count(DISTINCT participant_id) FILTER (WHERE re AND st BETWEEN DATE '2025-01-01' AND DATE '2025-12-31')
+         AS clients_rearrested_in_window,
+       count(DISTINCT mycase_id) AS cases,
+       count(DISTINCT mycase_id) FILTER (WHERE re) AS rearrest_cases,
+       count(DISTINCT mycase_id) FILTER (WHERE re AND st BETWEEN DATE '2025-01-01' AND DATE '2025-12-31')
+         AS rearrest_cases_in_window
+FROM f
+"""
+
+RJCC_OUTCOMES_SQL = """
+WITH stage_cases AS (
+  SELECT DISTINCT mycase_id FROM (SELECT mycase_id, unnest(stages) AS s FROM legal_cases)
+  WHERE lower(trim(s.stage)) = 'rjcc' AND (s.stage_start IS NULL OR s.stage_start <= DATE '2025-12-31')
+    AND (s.stage_end IS NULL OR s.stage_end >= DATE '2025-01-01')
+),
+f AS (
+  SELECT mycase_id, participant_id, coalesce(case_outcome_date <= DATE '2025-12-31', false) AS concluded,
+         coalesce(case_outcome_date <= DATE '2025-12-31', false)
+           AND coalesce(lower(case_outcome) LIKE '%dismiss%', false) AS dismissed
+  FROM legal_cases WHERE mycase_id IN (SELECT mycase_id FROM stage_cases)
+)
+SELECT 'enrolled' AS measure, count(DISTINCT mycase_id) AS cases, count(DISTINCT participant_id) AS clients FROM f
+UNION ALL
+SELECT 'concluded', count(DISTINCT mycase_id) FILTER (WHERE concluded),
+       count(DISTINCT participant_id) FILTER (WHERE concluded) FROM f
+UNION ALL
+SELECT 'dismissed', count(DISTINCT mycase_id) FILTER (WHERE dismissed),
+       count(DISTINCT participant_id) FILTER (WHERE dismissed) FROM f
+UNION ALL
+SELECT 'other_concluded', count(DISTINCT mycase_id) FILTER (WHERE concluded AND NOT dismissed),
+       count(DISTINCT participant_id) FILTER (WHERE concluded AND NOT dismissed) FROM f
+"""
+
+LEGAL_CASE_METRICS_SQL = f"""
+WITH {WINDOW_COHORT_CTE}, {_CASE_FLAGS},
+c AS (
+  SELECT l.mycase_id, l.participant_id, l.class_prior_to_trial_plea,
+         coalesce(CASE lower(trim(l.class_prior_to_trial_plea))
+                    WHEN 'felony x' THEN 1 WHEN 'felony 1' THEN 2 WHEN 'felony 2' THEN 3 WHEN 'felony 3' THEN 4
+                    WHEN 'felony 4' THEN 5 WHEN 'misdemeanor a' THEN 6 WHEN 'misdemeanor b' THEN 7
+                    WHEN 'misdemeanor c' THEN 8 END, 10) AS rk
+  FROM legal_cases l JOIN flags f ON f.mycase_id = l.mycase_id
+  WHERE f.live AND l.participant_id IN (SELECT participant_id FROM cohort)
+),
+k AS (SELECT * FROM (SELECT *, rank() OVER (PARTITION BY participant_id ORDER BY rk) AS r FROM c) WHERE r = 1)
+SELECT coalesce(lower(trim(class_prior_to_trial_plea)), 'missing') AS group_value,
+       count(DISTINCT mycase_id) AS cases, count(DISTINCT participant_id) AS clients
+FROM k GROUP BY 1
+"""

@@ -14,7 +14,7 @@ from ..context import Context
 from ..functions.columns import (contains, dlit, in_window, is_, label_null_only, norm, ratio, whole_months,
                                  whole_years)
 from ..operators.picks import top_one
-from .cohorts import cohort, cohort_clients, latest_stint, service_rows, staff_linkages, stint_count
+from .cohorts import WINDOW_COHORT_CTE, cohort, cohort_clients, latest_stint, service_rows, staff_linkages, stint_count
 
 
 def education_completions(ctx: Context) -> DataFrame:
@@ -252,3 +252,32 @@ def plan_goal_linkages(ctx: Context, staff_only: bool = True) -> DataFrame:
                       ratio("with_linkage", "goals").alias("pct_linkage"),
                       ratio("with_started", "goals").alias("pct_started"),
                       ratio("with_active", "goals").alias("pct_active"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL for the default window 2025-01-01 .. 2025-12-31 and default parameters.
+
+EDUCATION_COMPLETIONS_SQL = f"""
+WITH {WINDOW_COHORT_CTE}
+SELECT DISTINCT participant_id, linkage_id, linkage_type, end_date FROM linkages
+WHERE lower(linkage_type) LIKE '%education%' AND lower(trim(end_status)) = 'completed successfully'
+  AND end_date BETWEEN DATE '2025-01-01' AND DATE '2025-12-31'
+  AND participant_id IN (SELECT participant_id FROM cohort)
+"""
+
+NEW_EDU_EMPLOY_LINKAGES_SQL = f"""
+WITH {WINDOW_COHORT_CTE}
+SELECT lower(trim(linkage_type)) AS linkage_type, count(DISTINCT participant_id) AS clients FROM linkages
+WHERE start_date BETWEEN DATE '2025-01-01' AND DATE '2025-12-31'
+  AND (lower(linkage_type) LIKE '%education%' OR lower(linkage_type) LIKE '%employment%'
+       OR lower(linkage_type) LIKE '%workforce%')
+  AND participant_id IN (SELECT participant_id FROM cohort)
+GROUP BY 1
+"""
+
+LINKAGE_TOTAL_SQL = f"""
+WITH {WINDOW_COHORT_CTE}
+SELECT count(DISTINCT linkage_id) AS linkages, count(DISTINCT participant_id) AS clients FROM linkages
+WHERE lower(trim(client_initiated)) = 'agency staff' AND linked_date BETWEEN DATE '2025-01-01' AND DATE '2025-12-31'
+  AND participant_id IN (SELECT participant_id FROM cohort)
+"""

@@ -9,7 +9,7 @@ from ..context import Context
 from ..functions.columns import contains, dlit, in_window, is_, norm, ratio
 from ..operators.bands import zero_fill
 from ..operators.picks import top_one
-from .cohorts import case_management_summary, latest_plan, service_rows
+from .cohorts import WINDOW_COHORT_CTE, case_management_summary, latest_plan, service_rows
 
 GOAL_STATUSES = {"in progress": "in_progress", "completed": "completed", "discontinued": "discontinued",
                  "not yet started": "not_started"}
@@ -118,3 +118,47 @@ SELECT m.full_name, count(DISTINCT c.participant_id) AS clients
 FROM closed c LEFT JOIN managers m ON m.participant_id = c.participant_id
 GROUP BY m.full_name
 """
+
+_CM_ANY = """
+clients AS (SELECT DISTINCT participant_id FROM cohort WHERE lower(trim(service_type)) = 'case management')"""
+
+PLAN_GOAL_TRACKER_SQL = f"""
+WITH {WINDOW_COHORT_CTE}, {_CM_ANY},
+g AS (SELECT goal_id, lower(trim(goal_domain)) AS d, lower(trim(latest_status)) AS s FROM service_plans
+      WHERE participant_id IN (SELECT participant_id FROM clients))
+SELECT d AS goal_domain,
+       count(DISTINCT goal_id) FILTER (WHERE s = 'in progress') AS in_progress,
+       count(DISTINCT goal_id) FILTER (WHERE s = 'completed') AS completed,
+       count(DISTINCT goal_id) FILTER (WHERE s = 'discontinued') AS discontinued,
+       count(DISTINCT goal_id) FILTER (WHERE s = 'not yet started') AS not_started
+FROM g GROUP BY d
+"""
+
+DISCHARGED_PLAN_COMPLETION_SQL = f"""
+WITH {WINDOW_COHORT_CTE},
+clients AS (
+  SELECT DISTINCT participant_id FROM cohort
+  WHERE lower(trim(service_type)) = 'case management'
+    AND (service_end BETWEEN DATE '2025-01-01' AND DATE '2025-12-31'
+         OR program_end BETWEEN DATE '2025-01-01' AND DATE '2025-12-31')
+),
+plan AS (
+  SELECT participant_id, isp_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY participant_id ORDER BY isp_start DESC NULLS LAST, isp_id DESC) AS rn
+    FROM (SELECT DISTINCT participant_id, isp_id, isp_start FROM service_plans)
+  ) WHERE rn = 1
+),
+goals AS (
+  SELECT isp_id, count(DISTINCT goal_id) AS n,
+         count(DISTINCT goal_id) FILTER (WHERE lower(trim(latest_status)) = 'completed') AS done
+  FROM service_plans GROUP BY isp_id
+),
+per AS (
+  SELECT CASE WHEN g.n IS NULL OR g.n = 0 THEN 'Missing' WHEN g.done = 0 THEN '0%'
+              WHEN g.done * 1.0 / g.n < 0.5 THEN '0-50%' WHEN g.done * 1.0 / g.n < 1 THEN '50-100%'
+              ELSE '100%' END AS band
+  FROM clients c LEFT JOIN plan p ON p.participant_id = c.participant_id LEFT JOIN goals g ON g.isp_id = p.isp_id
+),
+bands AS (SELECT * FROM (VALUES ('Missing'), ('0%'), ('0-50%'), ('50-100%'), ('100%')) t(band))
+SELECT b.band, count(per.band) AS clients FROM bands b LEFT JOIN per ON per.band = b.band GROUP BY b.band
+"""

@@ -7,11 +7,17 @@ import duckdb
 import pytest
 
 import caseflow.jobs as jobs
-from caseflow.plans import assessments, cohorts, demographics, enrollment, incidents, legal, service_plans, sessions
+from caseflow.plans import (assessments, audits, cohorts, demographics, enrollment, incidents, legal, linkages,
+                            service_plans, sessions)
 from caseflow.sources.tables import TABLE_NAMES
 
 CASES = [
     ("window_cohort", jobs.window_cohort, cohorts.WINDOW_COHORT_SQL),
+    ("core_program_cohort", jobs.core_program_cohort, cohorts.CORE_PROGRAM_COHORT_SQL),
+    ("grant_cohort", jobs.grant_cohort, cohorts.GRANT_COHORT_SQL),
+    ("diversion_cohort", jobs.diversion_cohort, cohorts.DIVERSION_COHORT_SQL),
+    ("funding_intervals", jobs.funding_intervals, cohorts.FUNDING_INTERVALS_SQL),
+    ("case_management_summary", jobs.case_management_summary, cohorts.CASE_MANAGEMENT_SUMMARY_SQL),
     ("stint_count", jobs.stint_count, cohorts.STINT_COUNT_SQL),
     ("enrollment_stints", jobs.enrollment_stints, cohorts.ENROLLMENT_STINTS_SQL),
     ("enrollment_counts", jobs.enrollment_counts, enrollment.ENROLLMENT_COUNTS_SQL),
@@ -29,6 +35,29 @@ CASES = [
     ("session_tally", jobs.session_tally, sessions.SESSION_TALLY_SQL),
     ("cm_closures", jobs.cm_closures, service_plans.CM_CLOSURES_SQL),
     ("risk_factor_assessments", jobs.risk_factor_assessments, assessments.RISK_FACTOR_ASSESSMENTS_SQL),
+    ("assessment_tracker", jobs.assessment_tracker, assessments.ASSESSMENT_TRACKER_SQL),
+    ("assessment_score_change", jobs.assessment_score_change, assessments.ASSESSMENT_SCORE_CHANGE_SQL),
+    ("active_missing_intake", jobs.active_missing_intake, audits.ACTIVE_MISSING_INTAKE_SQL),
+    ("program_lacks_services", jobs.program_lacks_services, audits.PROGRAM_LACKS_SERVICES_SQL),
+    ("service_lacks_grant", jobs.service_lacks_grant, audits.SERVICE_LACKS_GRANT_SQL),
+    ("service_lacks_staff", jobs.service_lacks_staff, audits.SERVICE_LACKS_STAFF_SQL),
+    ("staff_lacks_service", jobs.staff_lacks_service, audits.STAFF_LACKS_SERVICE_SQL),
+    ("missing_address_info", jobs.missing_address_info, audits.MISSING_ADDRESS_INFO_SQL),
+    ("active_session_tally", jobs.active_session_tally, audits.ACTIVE_SESSION_TALLY_SQL),
+    ("cm_plan_status", jobs.cm_plan_status, audits.CM_PLAN_STATUS_SQL),
+    ("cm_linkage_totals", jobs.cm_linkage_totals, audits.CM_LINKAGE_TOTALS_SQL),
+    ("cm_linkages_in_window", jobs.cm_linkages_in_window, audits.CM_LINKAGES_IN_WINDOW_SQL),
+    ("plan_goal_tracker", jobs.plan_goal_tracker, service_plans.PLAN_GOAL_TRACKER_SQL),
+    ("discharged_plan_completion", jobs.discharged_plan_completion, service_plans.DISCHARGED_PLAN_COMPLETION_SQL),
+    ("rearrest_counts", jobs.rearrest_counts, legal.REARREST_COUNTS_SQL),
+    ("rjcc_outcomes", jobs.rjcc_outcomes, legal.RJCC_OUTCOMES_SQL),
+    ("legal_case_metrics", jobs.legal_case_metrics, legal.LEGAL_CASE_METRICS_SQL),
+    ("education_completions", jobs.education_completions, linkages.EDUCATION_COMPLETIONS_SQL),
+    ("new_edu_employ_linkages", jobs.new_edu_employ_linkages, linkages.NEW_EDU_EMPLOY_LINKAGES_SQL),
+    ("linkage_total", jobs.linkage_total, linkages.LINKAGE_TOTAL_SQL),
+    ("incident_details", jobs.incident_details, incidents.INCIDENT_DETAILS_SQL),
+    ("mediation_details", jobs.mediation_details, incidents.MEDIATION_DETAILS_SQL),
+    ("incident_response", jobs.incident_response, incidents.INCIDENT_RESPONSE_SQL),
 ]
 
 
