@@ -484,22 +484,35 @@ WHERE lower(program_type) LIKE '%chd%' OR lower(program_type) LIKE '%community n
    OR lower(program_type) LIKE '%violence prevention%'
 """
 
-GRANT_COHORT_SQL = f"""
-WITH {WINDOW_COHORT_CTE},
+GRANT_COHORT_CTE = f"""{WINDOW_COHORT_CTE},
 g AS (SELECT * FROM cohort WHERE lower(trim(grant_type)) = 'state vp'),
-flags AS (
+g_flags AS (
   SELECT *, min(grant_start) OVER (PARTITION BY participant_id) AS first_grant,
          CASE WHEN program_end BETWEEN DATE '2025-01-01' AND DATE '2025-12-31' THEN 'program'
               WHEN service_end BETWEEN DATE '2025-01-01' AND DATE '2025-12-31'
                 OR grant_end BETWEEN DATE '2025-01-01' AND DATE '2025-12-31' THEN 'service' END AS d
   FROM g
 ),
-allflag AS (SELECT *, bool_and(d IS NOT NULL) OVER (PARTITION BY participant_id) AS all_d FROM flags)
+g_all AS (SELECT *, bool_and(d IS NOT NULL) OVER (PARTITION BY participant_id) AS all_d FROM g_flags),
+gcohort AS (
+  SELECT participant_id, program_id, program_type, program_start, program_end, service_id, service_type,
+         service_start, service_end, grant_id, grant_type, grant_start, grant_end,
+         CASE WHEN first_grant BETWEEN DATE '2025-01-01' AND DATE '2025-12-31' THEN 'new' ELSE 'continuing' END
+           AS new_client,
+         CASE WHEN all_d THEN 'program' ELSE d END AS discharged_client
+  FROM g_all
+),
+gclients AS (
+  SELECT participant_id, bool_or(new_client = 'new') AS is_new,
+         bool_or(coalesce(discharged_client = 'program', false)) AS discharged
+  FROM gcohort GROUP BY participant_id
+)"""
+
+GRANT_COHORT_SQL = f"""
+WITH {GRANT_COHORT_CTE}
 SELECT participant_id, program_id, program_type, service_id, service_type, grant_id, grant_start, grant_end,
-       CASE WHEN first_grant BETWEEN DATE '2025-01-01' AND DATE '2025-12-31' THEN 'new' ELSE 'continuing' END
-         AS new_client,
-       CASE WHEN all_d THEN 'program' ELSE d END AS discharged_client
-FROM allflag
+       new_client, discharged_client
+FROM gcohort
 """
 
 DIVERSION_COHORT_SQL = f"""

@@ -17,7 +17,7 @@ from ..functions.columns import (blank, contains, dlit, in_window, is_, is_yes,
                                  starts_with, whole_years)
 from ..operators.bands import band_of, zero_fill
 from .audits import best_address
-from .cohorts import grant_cohort, program_linked_cases, service_rows, staff_linkages
+from .cohorts import GRANT_COHORT_CTE, grant_cohort, program_linked_cases, service_rows, staff_linkages
 
 DEFAULT_GRANT = "State VP"
 
@@ -314,3 +314,164 @@ def grant_linkages_detailed(ctx: Context, grant_type: Optional[str] = None) -> D
     filled = fixed.join(counts, ["section", "label"], "left").fillna(0, subset=["new_clients", "continuing_clients"])
     return counts.filter(F.col("section") != "activity").unionByName(filled)
 
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL for the default window 2025-01-01 .. 2025-12-31, grant type State VP
+# starting 2025-01-01, and default parameters.
+
+_AGE = """CAST(trunc((((year(DATE '2025-01-01') - year(birth_date)) * 12 + month(DATE '2025-01-01')
+               - month(birth_date)
+               - CASE WHEN DATE '2025-01-01' >= birth_date AND day(DATE '2025-01-01') < day(birth_date) THEN 1
+                      ELSE 0 END
+               + CASE WHEN DATE '2025-01-01' < birth_date AND day(DATE '2025-01-01') > day(birth_date) THEN 1
+                      ELSE 0 END) / 12.0)) AS INTEGER)"""
+
+GRANT_ENROLLMENT_SQL = f"""
+WITH {GRANT_COHORT_CTE},
+per_service AS (
+  SELECT coalesce(lower(trim(service_type)), 'missing') AS service_type, participant_id,
+         bool_or(new_client = 'new' OR coalesce(grant_start BETWEEN DATE '2025-01-01' AND DATE '2025-12-31', false))
+           AS is_new,
+         bool_or(discharged_client IS NOT NULL) AS discharged
+  FROM gcohort GROUP BY 1, 2
+)
+SELECT 'TOTAL' AS service_type, count(*) FILTER (WHERE is_new) AS new_clients,
+       count(*) FILTER (WHERE NOT is_new) AS continuing_clients, count(*) FILTER (WHERE discharged) AS discharged_clients
+FROM gclients
+UNION ALL
+SELECT service_type, count(*) FILTER (WHERE is_new), count(*) FILTER (WHERE NOT is_new),
+       count(*) FILTER (WHERE discharged)
+FROM per_service GROUP BY service_type
+"""
+
+GRANT_DEMOGRAPHICS_SQL = f"""
+WITH {GRANT_COHORT_CTE},
+p AS (SELECT c.participant_id, c.is_new, pe.race, pe.gender, pe.language_primary
+      FROM gclients c LEFT JOIN participants pe ON pe.participant_id = c.participant_id),
+long AS (
+  SELECT participant_id, is_new, 'race' AS dimension, race AS v FROM p
+  UNION ALL SELECT participant_id, is_new, 'gender', gender FROM p
+  UNION ALL SELECT participant_id, is_new, 'language', language_primary FROM p
+)
+SELECT dimension, CASE WHEN v IS NULL OR trim(v) = '' THEN 'missing' ELSE lower(trim(v)) END AS value,
+       count(DISTINCT participant_id) FILTER (WHERE is_new) AS new_clients,
+       count(DISTINCT participant_id) FILTER (WHERE NOT is_new) AS continuing_clients
+FROM long GROUP BY 1, 2
+"""
+
+GRANT_AGE_BANDS_SQL = f"""
+WITH {GRANT_COHORT_CTE},
+p AS (
+  SELECT c.is_new,
+         CASE WHEN pe.birth_date IS NULL THEN 'MISSING'
+              WHEN {_AGE.replace('birth_date', 'pe.birth_date')} <= 17 THEN 'under 18'
+              WHEN {_AGE.replace('birth_date', 'pe.birth_date')} <= 24 THEN '18-24'
+              ELSE '25+' END AS band
+  FROM gclients c LEFT JOIN participants pe ON pe.participant_id = c.participant_id
+),
+bands AS (SELECT * FROM (VALUES ('under 18'), ('18-24'), ('25+'), ('MISSING')) t(band))
+SELECT b.band, count(p.band) FILTER (WHERE p.is_new) AS new_clients,
+       count(p.band) FILTER (WHERE NOT p.is_new) AS continuing_clients
+FROM bands b LEFT JOIN p ON p.band = b.band GROUP BY b.band
+"""
+
+CVI_DEMOGRAPHICS_SQL = f"""
+WITH {GRANT_COHORT_CTE},
+p AS (SELECT c.participant_id, c.is_new, c.discharged, pe.race, pe.gender, pe.birth_date
+      FROM gclients c LEFT JOIN participants pe ON pe.participant_id = c.participant_id),
+aged AS (
+  SELECT *, CASE WHEN birth_date IS NULL THEN 'MISSING'
+                 WHEN {_AGE} BETWEEN 0 AND 5 THEN '0-5' WHEN {_AGE} BETWEEN 6 AND 11 THEN '6-11'
+                 WHEN {_AGE} BETWEEN 12 AND 14 THEN '12-14' WHEN {_AGE} BETWEEN 15 AND 17 THEN '15-17'
+                 WHEN {_AGE} BETWEEN 18 AND 25 THEN '18-25' WHEN {_AGE} >= 26 THEN '26+' END AS band
+  FROM p
+),
+long AS (
+  SELECT participant_id, is_new, discharged, 'race' AS dimension, coalesce(lower(trim(race)), 'missing') AS value
+  FROM aged
+  UNION ALL SELECT participant_id, is_new, discharged, 'gender', coalesce(lower(trim(gender)), 'missing') FROM aged
+),
+counts AS (
+  SELECT dimension, value, count(DISTINCT participant_id) FILTER (WHERE is_new) AS new_clients,
+         count(DISTINCT participant_id) FILTER (WHERE NOT is_new) AS continuing_clients,
+         count(DISTINCT participant_id) FILTER (WHERE discharged) AS discharged_clients
+  FROM long GROUP BY 1, 2
+),
+bands AS (SELECT * FROM (VALUES ('0-5'), ('6-11'), ('12-14'), ('15-17'), ('18-25'), ('26+'), ('MISSING')) t(band)),
+ages AS (
+  SELECT 'age' AS dimension, b.band AS value,
+         count(DISTINCT a.participant_id) FILTER (WHERE a.is_new) AS new_clients,
+         count(DISTINCT a.participant_id) FILTER (WHERE NOT a.is_new) AS continuing_clients,
+         count(DISTINCT a.participant_id) FILTER (WHERE a.discharged) AS discharged_clients
+  FROM bands b LEFT JOIN aged a ON a.band = b.band GROUP BY b.band
+)
+SELECT * FROM counts UNION ALL SELECT * FROM ages
+"""
+
+GRANT_LINKAGES_SQL = f"""
+WITH {GRANT_COHORT_CTE},
+clients AS (SELECT * FROM gclients WHERE participant_id IN
+            (SELECT participant_id FROM gcohort WHERE lower(trim(service_type)) = 'case management')),
+l AS (SELECT l.*, c.is_new FROM linkages l JOIN clients c ON c.participant_id = l.participant_id
+      WHERE lower(trim(l.client_initiated)) = 'agency staff'
+        AND l.linked_date BETWEEN DATE '2025-01-01' AND DATE '2025-12-31')
+SELECT coalesce(lower(trim(linkage_type)), 'missing') AS group_value,
+       count(DISTINCT linkage_id) FILTER (WHERE is_new) AS new_linkages,
+       count(DISTINCT linkage_id) FILTER (WHERE NOT is_new) AS continuing_linkages
+FROM l GROUP BY 1
+"""
+
+MENTAL_HEALTH_LINKAGES_SQL = f"""
+WITH {GRANT_COHORT_CTE},
+per AS (
+  SELECT participant_id,
+         bool_or(lower(trim(client_initiated)) = 'agency staff'
+                 AND linked_date BETWEEN DATE '2025-01-01' AND DATE '2025-12-31') AS m,
+         bool_or(start_date BETWEEN DATE '2025-01-01' AND DATE '2025-12-31') AS s
+  FROM linkages
+  WHERE (coalesce(lower(linkage_type) LIKE '%therapy%', false) OR coalesce(lower(linkage_type) LIKE '%mental health%', false)
+         OR coalesce(lower(internal_program) LIKE '%therapy%', false)
+         OR coalesce(lower(internal_program) LIKE '%mental health%', false))
+    AND participant_id IN (SELECT participant_id FROM gclients)
+  GROUP BY participant_id
+)
+SELECT count(*) FILTER (WHERE m) AS made_by_staff, count(*) FILTER (WHERE s) AS started,
+       count(*) FILTER (WHERE m OR s) AS either
+FROM per
+"""
+
+NEW_CLIENT_SCHOOLING_GENDER_SQL = f"""
+WITH {GRANT_COHORT_CTE},
+school AS (
+  SELECT DISTINCT participant_id FROM linkages
+  WHERE lower(linkage_type) LIKE '%education%' AND start_date <= DATE '2025-12-31' AND end_status IS NULL
+    AND (end_date IS NULL OR end_date > DATE '2025-12-31')
+),
+p AS (
+  SELECT CASE WHEN pe.gender IS NULL OR trim(pe.gender) = '' THEN 'missing'
+              WHEN lower(trim(pe.gender)) = 'male' THEN 'male' WHEN lower(trim(pe.gender)) = 'female' THEN 'female'
+              ELSE 'other' END AS gender,
+         c.participant_id IN (SELECT participant_id FROM school) AS s
+  FROM gclients c LEFT JOIN participants pe ON pe.participant_id = c.participant_id WHERE c.is_new
+),
+genders AS (SELECT * FROM (VALUES ('male'), ('female'), ('other'), ('missing')) t(gender))
+SELECT x.gender, count(p.gender) FILTER (WHERE p.s) AS in_school, count(p.gender) FILTER (WHERE NOT p.s) AS not_in_school
+FROM genders x LEFT JOIN p ON p.gender = x.gender GROUP BY x.gender
+"""
+
+PARTNER_LINKAGES_SQL = f"""
+WITH {GRANT_COHORT_CTE},
+l AS (SELECT * FROM linkages WHERE linked_date <= DATE '2025-12-31'
+        AND (end_date IS NULL OR end_date >= DATE '2025-01-01')
+        AND participant_id IN (SELECT participant_id FROM gclients))
+SELECT lower(trim(linkage_type)) AS linkage_type,
+       count(DISTINCT participant_id) FILTER (WHERE lower(trim(internal_external)) = 'internal'
+                                               AND start_date IS NOT NULL) AS clients_provided,
+       count(DISTINCT participant_id) FILTER (WHERE NOT coalesce(lower(trim(internal_external)) = 'internal', false)
+                                               AND lower(trim(client_initiated)) = 'agency staff'
+                                               AND linked_date BETWEEN DATE '2025-01-01' AND DATE '2025-12-31')
+         AS clients_referred,
+       nullif(string_agg(DISTINCT trim(linkage_org), ', ' ORDER BY trim(linkage_org)), '') AS partners
+FROM l GROUP BY 1
+"""

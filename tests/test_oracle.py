@@ -7,8 +7,8 @@ import duckdb
 import pytest
 
 import caseflow.jobs as jobs
-from caseflow.plans import (assessments, audits, cohorts, demographics, enrollment, incidents, legal, linkages,
-                            service_plans, sessions)
+from caseflow.plans import (assessments, audits, cohorts, demographics, enrollment, funders, incidents, legal,
+                            linkages, service_plans, sessions)
 from caseflow.sources.tables import TABLE_NAMES
 
 CASES = [
@@ -58,6 +58,14 @@ CASES = [
     ("incident_details", jobs.incident_details, incidents.INCIDENT_DETAILS_SQL),
     ("mediation_details", jobs.mediation_details, incidents.MEDIATION_DETAILS_SQL),
     ("incident_response", jobs.incident_response, incidents.INCIDENT_RESPONSE_SQL),
+    ("grant_enrollment", jobs.grant_enrollment, funders.GRANT_ENROLLMENT_SQL),
+    ("grant_demographics", jobs.grant_demographics, funders.GRANT_DEMOGRAPHICS_SQL),
+    ("grant_age_bands", jobs.grant_age_bands, funders.GRANT_AGE_BANDS_SQL),
+    ("cvi_demographics", jobs.cvi_demographics, funders.CVI_DEMOGRAPHICS_SQL),
+    ("grant_linkages", jobs.grant_linkages, funders.GRANT_LINKAGES_SQL),
+    ("mental_health_linkages", jobs.mental_health_linkages, funders.MENTAL_HEALTH_LINKAGES_SQL),
+    ("new_client_schooling_gender", jobs.new_client_schooling_gender, funders.NEW_CLIENT_SCHOOLING_GENDER_SQL),
+    ("partner_linkages", jobs.partner_linkages, funders.PARTNER_LINKAGES_SQL),
 ]
 
 
