@@ -153,3 +153,84 @@ SELECT 'gender',
        count(DISTINCT participant_id)
 FROM people GROUP BY 2
 """
+
+AGE_BANDS_SQL = f"""
+WITH {WINDOW_COHORT_CTE},
+starts AS (SELECT participant_id, min(program_start) AS program_start FROM cohort GROUP BY participant_id),
+base AS (SELECT s.participant_id, s.program_start, pe.birth_date FROM starts s
+         LEFT JOIN participants pe ON pe.participant_id = s.participant_id),
+ages AS (
+  SELECT participant_id,
+         CAST(trunc((((year(DATE '2026-01-15') - year(birth_date)) * 12 + month(DATE '2026-01-15') - month(birth_date)
+               - CASE WHEN DATE '2026-01-15' >= birth_date AND day(DATE '2026-01-15') < day(birth_date) THEN 1 ELSE 0 END
+               + CASE WHEN DATE '2026-01-15' < birth_date AND day(DATE '2026-01-15') > day(birth_date) THEN 1 ELSE 0 END)
+               / 12.0)) AS INTEGER) AS current,
+         floor(datediff('day', birth_date, program_start) / 365) AS at_enrollment,
+         floor(datediff('day', birth_date, DATE '2025-01-01') / 365) AS at_start
+  FROM base
+),
+long AS (
+  SELECT participant_id, 'current' AS age_basis, current AS age FROM ages
+  UNION ALL SELECT participant_id, 'at_enrollment', at_enrollment FROM ages
+  UNION ALL SELECT participant_id, 'at_start', at_start FROM ages
+),
+banded AS (
+  SELECT participant_id, age_basis,
+         CASE WHEN age IS NULL THEN 'missing' WHEN age <= 17 THEN 'under 18' WHEN age <= 25 THEN '18-25'
+              ELSE 'over 25' END AS band
+  FROM long
+),
+grid AS (
+  SELECT * FROM (VALUES ('current'), ('at_enrollment'), ('at_start')) a(age_basis),
+                (VALUES ('under 18'), ('18-25'), ('over 25'), ('missing')) b(band)
+)
+SELECT g.age_basis, g.band, count(DISTINCT x.participant_id) AS clients
+FROM grid g LEFT JOIN banded x ON x.age_basis = g.age_basis AND x.band = g.band
+GROUP BY g.age_basis, g.band
+"""
+
+ADDRESS_DEMOGRAPHICS_SQL = f"""
+WITH {WINDOW_COHORT_CTE},
+clients AS (SELECT participant_id FROM participants WHERE participant_id IN (SELECT participant_id FROM cohort)),
+addr AS (SELECT participant_id, unnest(addresses) AS a FROM participants
+         WHERE participant_id IN (SELECT participant_id FROM clients)),
+ranked AS (
+  SELECT participant_id, a, row_number() OVER (
+    PARTITION BY participant_id
+    ORDER BY coalesce(a.primary_address = 1, false) DESC, a.address_id DESC NULLS LAST,
+             a.legacy_address_id DESC NULLS LAST) AS rn
+  FROM addr
+),
+best AS (SELECT participant_id, trim(a.region) AS v FROM ranked WHERE rn = 1)
+SELECT CASE WHEN b.v IS NULL OR b.v = '' THEN 'missing' ELSE b.v END AS group_value, count(*) AS clients
+FROM clients c LEFT JOIN best b ON b.participant_id = c.participant_id GROUP BY 1
+"""
+
+CUSTODY_STATUS_SUMMARY_SQL = f"""
+WITH {WINDOW_COHORT_CTE},
+starts AS (SELECT participant_id, min(program_start) AS program_start FROM cohort GROUP BY participant_id),
+ordered AS (
+  SELECT participant_id, program_start, program_end,
+         lag(program_end) OVER (PARTITION BY participant_id ORDER BY program_start, program_id) AS prev_end
+  FROM programs WHERE program_start IS NOT NULL
+),
+stints AS (
+  SELECT participant_id, 1 + count(*) FILTER (WHERE prev_end IS NOT NULL AND program_start > prev_end) AS n
+  FROM ordered GROUP BY participant_id
+),
+entries AS (SELECT participant_id, unnest(custody_history) AS h FROM participants),
+cand AS (
+  SELECT e.participant_id, e.h.custody_status_id AS id, e.h.custody_status AS st
+  FROM entries e JOIN starts s ON s.participant_id = e.participant_id
+  LEFT JOIN stints n ON n.participant_id = e.participant_id
+  WHERE coalesce(n.n = 1, false)
+     OR coalesce(e.h.custody_status_date >= CAST(s.program_start - INTERVAL 90 DAY AS DATE), false)
+),
+top AS (
+  SELECT participant_id, st FROM (
+    SELECT *, row_number() OVER (PARTITION BY participant_id ORDER BY id DESC NULLS LAST) AS rn FROM cand
+  ) WHERE rn = 1
+)
+SELECT coalesce(lower(trim(t.st)), 'missing') AS custody_status, count(*) AS clients
+FROM starts s LEFT JOIN top t ON t.participant_id = s.participant_id GROUP BY 1
+"""

@@ -228,3 +228,43 @@ WHERE a.full_name IS NOT NULL
   AND (a.staff_end_date IS NULL OR a.staff_end_date >= DATE '2025-01-01')
 GROUP BY 1, 2
 """
+
+ENROLLMENT_FLOW_SQL = f"""
+WITH {WINDOW_COHORT_CTE},
+progs AS (
+  SELECT DISTINCT c.participant_id, c.program_id, c.program_type, c.program_start, c.program_end, p.close_reason
+  FROM cohort c LEFT JOIN programs p ON p.program_id = c.program_id
+),
+per AS (
+  SELECT participant_id, count(DISTINCT lower(trim(program_type))) AS n_types,
+         count(*) FILTER (WHERE program_start BETWEEN DATE '2025-01-01' AND DATE '2025-12-31') AS n_started,
+         count(*) FILTER (WHERE program_end BETWEEN DATE '2025-01-01' AND DATE '2025-12-31') AS n_ended,
+         string_agg(DISTINCT trim(close_reason), '/' ORDER BY trim(close_reason))
+           FILTER (WHERE program_end BETWEEN DATE '2025-01-01' AND DATE '2025-12-31') AS reasons
+  FROM progs GROUP BY participant_id
+),
+st AS (
+  SELECT *, CASE WHEN n_started = n_types AND n_ended = n_types THEN 'started_ended'
+                 WHEN n_started = n_types THEN 'started' WHEN n_ended = n_types THEN 'ended'
+                 ELSE 'continuing' END AS status
+  FROM per
+)
+SELECT status AS category, count(*) AS clients FROM st GROUP BY status
+UNION ALL SELECT 'TOTAL', count(*) FROM st
+UNION ALL
+SELECT 'reason: ' || coalesce(nullif(reasons, ''), 'missing'), count(*) FROM st
+WHERE status IN ('ended', 'started_ended') GROUP BY 1
+"""
+
+ENROLLMENT_MONTHLY_SQL = """
+WITH months AS (
+  SELECT CAST(m AS DATE) AS m FROM generate_series(DATE '2025-01-01', DATE '2025-12-01', INTERVAL 1 MONTH) t(m)
+),
+clipped AS (SELECT greatest(m, DATE '2025-01-01') AS m1, least(last_day(m), DATE '2025-12-31') AS m2 FROM months),
+rows AS (SELECT participant_id, program_id, program_type, program_start, program_end FROM programs)
+SELECT c.m1 AS month, lower(trim(r.program_type)) AS program_type, CAST(NULL AS VARCHAR) AS service_type,
+       CAST(NULL AS VARCHAR) AS grant_type, count(DISTINCT r.participant_id) AS clients
+FROM rows r JOIN clipped c
+  ON (r.program_start IS NULL OR r.program_start <= c.m2) AND (r.program_end IS NULL OR r.program_end >= c.m1)
+GROUP BY 1, 2
+"""

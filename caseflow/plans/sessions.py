@@ -223,3 +223,132 @@ SELECT (SELECT count(*) FROM clients) AS clients_in_service,
        count(DISTINCT session_id) FILTER (WHERE lower(trim(successful_contact)) = 'yes') AS sessions_successful
 FROM sess
 """
+
+SESSION_FREQUENCY_SQL = f"""
+WITH {WINDOW_COHORT_CTE},
+svc AS (
+  SELECT DISTINCT participant_id, service_id, service_start,
+         CASE WHEN service_end IS NULL OR service_end > DATE '2025-12-31' THEN DATE '2025-12-31' ELSE service_end END
+           AS e
+  FROM cohort WHERE lower(trim(service_type)) = 'case management'
+),
+n AS (
+  SELECT v.service_id, count(DISTINCT s.session_id) AS n
+  FROM svc v JOIN contact_sessions s ON s.participant_id = v.participant_id
+  WHERE lower(trim(s.service_type)) = 'case management' AND lower(trim(s.successful_contact)) = 'yes'
+    AND s.session_date >= v.service_start AND s.session_date <= v.e
+  GROUP BY v.service_id
+),
+f AS (SELECT v.*, datediff('day', v.service_start, v.e) AS days, n.n FROM svc v LEFT JOIN n ON n.service_id = v.service_id)
+SELECT CASE WHEN coalesce(n, 0) = 0 THEN 'no sessions recorded'
+            WHEN days * 1.0 / n <= 7 THEN 'weekly' WHEN days * 1.0 / n <= 14 THEN 'every two weeks'
+            WHEN days * 1.0 / n <= 30.4 THEN 'monthly' WHEN days * 1.0 / n <= 60.8 THEN 'every two months'
+            ELSE 'less than every two months' END AS band,
+       count(*) AS services
+FROM f GROUP BY 1
+"""
+
+_TOPICS = "list_distinct(list_filter(list_transform(string_split(coalesce(focus_contact, ''), ','), " \
+          "lambda x: lower(trim(x))), lambda x: x <> ''))"
+
+SESSION_TIME_PER_TOPIC_SQL = f"""
+WITH {WINDOW_COHORT_CTE},
+clients AS (SELECT DISTINCT participant_id FROM cohort WHERE lower(trim(service_type)) = 'case management'),
+sess AS (
+  SELECT DISTINCT session_id, participant_id, total_minutes, {_TOPICS} AS topics FROM contact_sessions
+  WHERE lower(trim(service_type)) = 'case management' AND lower(trim(successful_contact)) = 'yes'
+    AND session_date BETWEEN DATE '2025-01-01' AND DATE '2025-12-31'
+    AND participant_id IN (SELECT participant_id FROM clients)
+),
+long AS (SELECT participant_id, total_minutes, unnest(topics) AS topic FROM sess)
+SELECT topic, count(DISTINCT participant_id) AS clients, coalesce(sum(total_minutes), 0) / 60.0 AS hours
+FROM long GROUP BY topic
+"""
+
+VICTIM_SERVICES_TOPICS_SQL = f"""
+WITH {WINDOW_COHORT_CTE},
+clients AS (
+  SELECT participant_id, min(service_start) BETWEEN DATE '2025-01-01' AND DATE '2025-12-31' AS is_new
+  FROM cohort WHERE lower(trim(service_type)) = 'victim services' GROUP BY participant_id
+),
+long AS (
+  SELECT s.participant_id, c.is_new, unnest({_TOPICS}) AS topic
+  FROM contact_sessions s JOIN clients c ON c.participant_id = s.participant_id
+  WHERE lower(trim(s.service_type)) = 'victim services' AND lower(trim(s.successful_contact)) = 'yes'
+    AND s.session_date BETWEEN DATE '2025-01-01' AND DATE '2025-12-31'
+)
+SELECT topic, count(DISTINCT participant_id) FILTER (WHERE coalesce(is_new, false)) AS new_clients,
+       count(DISTINCT participant_id) FILTER (WHERE NOT coalesce(is_new, false)) AS continuing_clients
+FROM long GROUP BY topic
+"""
+
+SCREENING_ANSWERS_SQL = f"""
+WITH {WINDOW_COHORT_CTE},
+clients AS (SELECT DISTINCT participant_id FROM cohort WHERE lower(trim(service_type)) = 'outreach'),
+latest AS (
+  SELECT * FROM (
+    SELECT *, rank() OVER (PARTITION BY participant_id ORDER BY assessment_date DESC) AS r FROM assessments
+    WHERE lower(trim(assessment_type)) = 'eligibility screening' AND assessment_date IS NOT NULL
+      AND participant_id IN (SELECT participant_id FROM clients)
+  ) WHERE r = 1
+),
+per AS (
+  SELECT participant_id,
+         bool_or(coalesce(lower(trim(screening.asi)) = 'yes', false)) AS asi,
+         bool_or(coalesce(lower(trim(screening.jsi)) = 'yes', false)) AS jsi,
+         bool_or(coalesce(lower(trim(screening.rvv)) = 'yes', false)) AS rvv,
+         bool_or(coalesce(lower(trim(screening.orvv)) = 'yes', false)) AS orvv,
+         bool_or(coalesce(lower(trim(screening.vab)) = 'yes', false)) AS vab,
+         bool_or(coalesce(lower(trim(screening.fasi)) = 'yes', false)) AS fasi,
+         bool_or(coalesce(lower(trim(screening.violent_felony_conviction)) = 'yes', false)) AS violent_felony_conviction,
+         bool_or(coalesce(lower(trim(screening.known_potential_safety_concerns)) = 'yes', false))
+           AS known_potential_safety_concerns,
+         bool_or(coalesce(lower(trim(screening.experienced_trauma)) = 'yes', false)) AS experienced_trauma,
+         bool_or(coalesce(lower(trim(screening.benefit_from_outreach)) = 'yes', false)) AS benefit_from_outreach
+  FROM latest GROUP BY participant_id
+)
+SELECT q.question, q.yes AS yes_clients, (SELECT count(*) FROM per) AS screened_clients FROM (
+  SELECT 'asi' AS question, count(*) FILTER (WHERE asi) AS yes FROM per
+  UNION ALL SELECT 'jsi', count(*) FILTER (WHERE jsi) FROM per
+  UNION ALL SELECT 'rvv', count(*) FILTER (WHERE rvv) FROM per
+  UNION ALL SELECT 'orvv', count(*) FILTER (WHERE orvv) FROM per
+  UNION ALL SELECT 'vab', count(*) FILTER (WHERE vab) FROM per
+  UNION ALL SELECT 'fasi', count(*) FILTER (WHERE fasi) FROM per
+  UNION ALL SELECT 'violent_felony_conviction', count(*) FILTER (WHERE violent_felony_conviction) FROM per
+  UNION ALL SELECT 'known_potential_safety_concerns', count(*) FILTER (WHERE known_potential_safety_concerns) FROM per
+  UNION ALL SELECT 'experienced_trauma', count(*) FILTER (WHERE experienced_trauma) FROM per
+  UNION ALL SELECT 'benefit_from_outreach', count(*) FILTER (WHERE benefit_from_outreach) FROM per
+) q
+"""
+
+CURRICULUM_COMPLETION_SQL = f"""
+WITH {WINDOW_COHORT_CTE},
+clients AS (SELECT DISTINCT participant_id FROM cohort WHERE lower(trim(service_type)) = 'civic engagement'),
+att AS (
+  SELECT participant_id, session_id, regexp_extract(coalesce(unit_number, ''), '([1-6])', 1) AS unit
+  FROM contact_sessions
+  WHERE lower(trim(record_kind)) = 'attendance' AND session_date <= DATE '2025-12-31'
+    AND participant_id IN (SELECT participant_id FROM clients)
+),
+per_unit AS (SELECT participant_id, unit, least(count(DISTINCT session_id), 2) / 2.0 AS c FROM att
+             WHERE unit <> '' GROUP BY 1, 2),
+per AS (
+  SELECT c.participant_id,
+         coalesce(max(u.c) FILTER (WHERE u.unit = '1'), 0.0) AS c1, coalesce(max(u.c) FILTER (WHERE u.unit = '2'), 0.0) AS c2,
+         coalesce(max(u.c) FILTER (WHERE u.unit = '3'), 0.0) AS c3, coalesce(max(u.c) FILTER (WHERE u.unit = '4'), 0.0) AS c4,
+         coalesce(max(u.c) FILTER (WHERE u.unit = '5'), 0.0) AS c5, coalesce(max(u.c) FILTER (WHERE u.unit = '6'), 0.0) AS c6
+  FROM clients c LEFT JOIN per_unit u ON u.participant_id = c.participant_id GROUP BY c.participant_id
+)
+SELECT participant_id, (c1 + c2 + c3 + c4 + c5 + c6) / 6 AS completion,
+       nullif(concat_ws(', ', CASE WHEN c1 >= 1 THEN '1' END, CASE WHEN c2 >= 1 THEN '2' END,
+                        CASE WHEN c3 >= 1 THEN '3' END, CASE WHEN c4 >= 1 THEN '4' END,
+                        CASE WHEN c5 >= 1 THEN '5' END, CASE WHEN c6 >= 1 THEN '6' END), '') AS complete_units,
+       nullif(concat_ws(', ', CASE WHEN c1 > 0 AND c1 < 1 THEN '1' END, CASE WHEN c2 > 0 AND c2 < 1 THEN '2' END,
+                        CASE WHEN c3 > 0 AND c3 < 1 THEN '3' END, CASE WHEN c4 > 0 AND c4 < 1 THEN '4' END,
+                        CASE WHEN c5 > 0 AND c5 < 1 THEN '5' END, CASE WHEN c6 > 0 AND c6 < 1 THEN '6' END), '')
+         AS partial_units,
+       nullif(concat_ws(', ', CASE WHEN c1 = 0 THEN '1' END, CASE WHEN c2 = 0 THEN '2' END,
+                        CASE WHEN c3 = 0 THEN '3' END, CASE WHEN c4 = 0 THEN '4' END,
+                        CASE WHEN c5 = 0 THEN '5' END, CASE WHEN c6 = 0 THEN '6' END), '') AS missing_units
+FROM per
+"""

@@ -66,6 +66,16 @@ CASES = [
     ("mental_health_linkages", jobs.mental_health_linkages, funders.MENTAL_HEALTH_LINKAGES_SQL),
     ("new_client_schooling_gender", jobs.new_client_schooling_gender, funders.NEW_CLIENT_SCHOOLING_GENDER_SQL),
     ("partner_linkages", jobs.partner_linkages, funders.PARTNER_LINKAGES_SQL),
+    ("session_frequency", jobs.session_frequency, sessions.SESSION_FREQUENCY_SQL),
+    ("session_time_per_topic", jobs.session_time_per_topic, sessions.SESSION_TIME_PER_TOPIC_SQL),
+    ("victim_services_topics", jobs.victim_services_topics, sessions.VICTIM_SERVICES_TOPICS_SQL),
+    ("screening_answers", jobs.screening_answers, sessions.SCREENING_ANSWERS_SQL),
+    ("curriculum_completion", jobs.curriculum_completion, sessions.CURRICULUM_COMPLETION_SQL),
+    ("age_bands", jobs.age_bands, demographics.AGE_BANDS_SQL),
+    ("address_demographics", jobs.address_demographics, demographics.ADDRESS_DEMOGRAPHICS_SQL),
+    ("custody_status_summary", jobs.custody_status_summary, demographics.CUSTODY_STATUS_SUMMARY_SQL),
+    ("enrollment_flow", jobs.enrollment_flow, enrollment.ENROLLMENT_FLOW_SQL),
+    ("enrollment_monthly", jobs.enrollment_monthly, enrollment.ENROLLMENT_MONTHLY_SQL),
 ]
 
 
