@@ -248,3 +248,63 @@ FROM per
 WHERE n >= 2 AND d1 <= DATE '2025-12-31' AND d2 >= DATE '2025-01-01'
 GROUP BY 1, 2
 """
+
+ASSESSMENT_TRACKER_SUMMARY_SQL = f"""
+WITH t AS ({ASSESSMENT_TRACKER_SQL}),
+f AS (
+  SELECT *, (latest_bp IS NOT NULL)::INT + (latest_cdc IS NOT NULL)::INT + (latest_fcs IS NOT NULL)::INT
+            + (latest_pcl IS NOT NULL)::INT AS n_clinical
+  FROM t
+),
+m AS (
+  SELECT 'isp' AS measure, count(*) FILTER (WHERE latest_isp IS NOT NULL) AS clients FROM f
+  UNION ALL SELECT 'needs', count(*) FILTER (WHERE latest_needs IS NOT NULL) FROM f
+  UNION ALL SELECT 'assm', count(*) FILTER (WHERE latest_assm IS NOT NULL) FROM f
+  UNION ALL SELECT 'bp', count(*) FILTER (WHERE latest_bp IS NOT NULL) FROM f
+  UNION ALL SELECT 'cdc', count(*) FILTER (WHERE latest_cdc IS NOT NULL) FROM f
+  UNION ALL SELECT 'fcs', count(*) FILTER (WHERE latest_fcs IS NOT NULL) FROM f
+  UNION ALL SELECT 'pcl', count(*) FILTER (WHERE latest_pcl IS NOT NULL) FROM f
+  UNION ALL SELECT 'all four clinical', count(*) FILTER (WHERE n_clinical = 4) FROM f
+  UNION ALL SELECT 'two or more clinical', count(*) FILTER (WHERE n_clinical >= 2) FROM f
+)
+SELECT measure, clients, (SELECT count(*) FROM f) AS total,
+       CAST(clients AS DOUBLE) / nullif((SELECT count(*) FROM f), 0) AS pct
+FROM m
+"""
+
+OUTREACH_ASSESSMENT_COMPLETION_SQL = f"""
+WITH {WINDOW_COHORT_CTE},
+clients AS (SELECT participant_id, min(service_start) AS service_start FROM cohort
+            WHERE lower(trim(service_type)) = 'outreach' GROUP BY participant_id),
+forms AS (
+  SELECT participant_id, lower(trim(assessment_type)) AS form, assessment_date FROM assessments
+  WHERE assessment_date IS NOT NULL
+    AND lower(trim(assessment_type)) IN ('eligibility screening', 'safety assessment', 'safety intervention')
+),
+per_type AS (
+  SELECT c.participant_id, f.form,
+         bool_or(coalesce(abs(datediff('day', c.service_start, f.assessment_date)) <= 31, false)) AS timely
+  FROM clients c JOIN forms f ON f.participant_id = c.participant_id GROUP BY 1, 2
+),
+per AS (
+  SELECT c.participant_id, count(p.form) AS n_a, count(*) FILTER (WHERE p.timely) AS n_t,
+         bool_or(p.form = 'eligibility screening') AS a0, bool_or(p.form = 'eligibility screening' AND p.timely) AS t0,
+         bool_or(p.form = 'safety assessment') AS a1, bool_or(p.form = 'safety assessment' AND p.timely) AS t1,
+         bool_or(p.form = 'safety intervention') AS a2, bool_or(p.form = 'safety intervention' AND p.timely) AS t2
+  FROM clients c LEFT JOIN per_type p ON p.participant_id = c.participant_id GROUP BY c.participant_id
+),
+rows AS (
+  SELECT 'Eligibility Screening' AS category, count(*) FILTER (WHERE a0) AS a, count(*) FILTER (WHERE t0) AS t FROM per
+  UNION ALL SELECT 'Safety Assessment', count(*) FILTER (WHERE a1), count(*) FILTER (WHERE t1) FROM per
+  UNION ALL SELECT 'Safety Intervention', count(*) FILTER (WHERE a2), count(*) FILTER (WHERE t2) FROM per
+  UNION ALL SELECT 'any type', count(*) FILTER (WHERE n_a > 0), count(*) FILTER (WHERE n_t > 0) FROM per
+  UNION ALL SELECT '0 types', count(*) FILTER (WHERE n_a = 0), count(*) FILTER (WHERE n_t = 0) FROM per
+  UNION ALL SELECT '1 types', count(*) FILTER (WHERE n_a = 1), count(*) FILTER (WHERE n_t = 1) FROM per
+  UNION ALL SELECT '2 types', count(*) FILTER (WHERE n_a = 2), count(*) FILTER (WHERE n_t = 2) FROM per
+  UNION ALL SELECT '3 types', count(*) FILTER (WHERE n_a = 3), count(*) FILTER (WHERE n_t = 3) FROM per
+)
+SELECT category, a AS clients_assessed, t AS clients_timely, (SELECT count(*) FROM per) AS total_clients,
+       CAST(a AS DOUBLE) / nullif((SELECT count(*) FROM per), 0) AS pct_assessed,
+       CAST(t AS DOUBLE) / nullif((SELECT count(*) FROM per), 0) AS pct_timely
+FROM rows
+"""

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from ..context import Context
 from ..functions.columns import (blank, contains, dlit, in_window, is_, is_yes, norm, short_name)
 from ..operators.picks import top_one
-from .cohorts import (WINDOW_COHORT_CTE, case_management_summary, cohort, cohort_clients, latest_plan, outreach_tracker,
-                      service_rows, staff_linkages, window_cohort)
+from .cohorts import (OUTREACH_TRACKER_CTE, WINDOW_COHORT_CTE, case_management_summary, cohort, cohort_clients,
+                      latest_plan, outreach_tracker, service_rows, staff_linkages, window_cohort)
 
 
 def best_address(people: DataFrame) -> DataFrame:
@@ -440,3 +440,78 @@ SELECT participant_id, linkage_id, linked_date,
        entered_by
 FROM l
 """
+
+OUTREACH_MISSING_ASSESSMENTS_SQL = f"""
+WITH {OUTREACH_TRACKER_CTE},
+per AS (SELECT DISTINCT participant_id, screenings, safety_assessments, interventions, latest_intervention,
+                        latest_intervention_timing FROM outreach_tracker),
+items AS (
+  SELECT participant_id,
+         list_filter([CASE WHEN screenings = 0 THEN 'eligibility screening' END,
+                      CASE WHEN safety_assessments = 0 THEN 'safety assessment' END,
+                      CASE WHEN interventions = 0 THEN 'safety intervention'
+                           WHEN latest_intervention_timing = 'intake'
+                            AND datediff('day', latest_intervention, DATE '2026-01-15') > 100
+                             THEN 'safety intervention update' END], lambda x: x IS NOT NULL) AS l
+  FROM per
+)
+SELECT participant_id, CAST(len(l) AS INTEGER) AS missing_count, array_to_string(l, ', ') AS missing_items
+FROM items WHERE len(l) > 0
+"""
+
+CM_MISSING_CLINICAL_ASSESSMENT_SQL = f"""
+WITH {WINDOW_COHORT_CTE},
+clients AS (SELECT DISTINCT participant_id FROM cohort WHERE lower(trim(service_type)) = 'case management'),
+grid AS (SELECT c.participant_id, t.assessment_type FROM clients c, (VALUES ('BP'), ('PCL')) t(assessment_type)),
+per AS (
+  SELECT participant_id, upper(trim(assessment_type)) AS assessment_type, count(DISTINCT assessment_date) AS n,
+         max(assessment_date) AS latest_date
+  FROM assessments WHERE assessment_date IS NOT NULL AND upper(trim(assessment_type)) IN ('BP', 'PCL')
+  GROUP BY 1, 2
+),
+flagged AS (
+  SELECT g.participant_id, g.assessment_type,
+         CASE WHEN p.n IS NULL THEN 'missing' WHEN p.n = 1 AND p.latest_date < DATE '2024-07-01' THEN 'needs update' END
+           AS issue,
+         p.latest_date
+  FROM grid g LEFT JOIN per p ON p.participant_id = g.participant_id AND p.assessment_type = g.assessment_type
+)
+SELECT * FROM flagged WHERE issue IS NOT NULL
+"""
+
+OUTREACH_MISSING_ELIGIBILITY_SQL = f"""
+WITH {WINDOW_COHORT_CTE},
+clients AS (
+  SELECT participant_id FROM cohort WHERE lower(trim(service_type)) = 'civic engagement'
+  UNION
+  SELECT c.participant_id FROM cohort c
+  WHERE lower(trim(c.service_type)) = 'outreach'
+    AND EXISTS (SELECT 1 FROM staff_assignments a WHERE a.service_id = c.service_id
+                AND lower(a.staff_type) LIKE '%outreach%')
+),
+first AS (SELECT participant_id, min(program_start) AS first_program_start FROM programs GROUP BY participant_id),
+base AS (SELECT c.participant_id, f.first_program_start FROM clients c
+         LEFT JOIN first f ON f.participant_id = c.participant_id)
+SELECT b.participant_id, b.first_program_start FROM base b
+WHERE NOT EXISTS (SELECT 1 FROM assessments x WHERE x.participant_id = b.participant_id
+                  AND lower(trim(x.assessment_type)) = 'eligibility screening'
+                  AND x.assessment_date >= b.first_program_start)
+"""
+
+MISSING_EDU_EMPLOY_SQL = f"""
+WITH {WINDOW_COHORT_CTE},
+intakes AS (
+  SELECT * FROM (
+    SELECT participant_id, assessment_date, intake,
+           row_number() OVER (PARTITION BY participant_id ORDER BY assessment_date DESC, assessment_id DESC) AS rn
+    FROM assessments
+    WHERE lower(trim(assessment_type)) = 'intake' AND assessment_date IS NOT NULL
+      AND participant_id IN (SELECT participant_id FROM cohort)
+  ) WHERE rn = 1
+)
+SELECT i.participant_id, i.assessment_date AS intake_date,
+       trim(pe.first_name) || ' ' || left(trim(pe.last_name), 1) || '.' AS short_name, pe.case_managers
+FROM intakes i LEFT JOIN participants pe ON pe.participant_id = i.participant_id
+WHERE (i.intake.currently_employed IS NULL OR trim(i.intake.currently_employed) = '')
+  AND (i.intake.currently_enrolled IS NULL OR trim(i.intake.currently_enrolled) = '')
+"""

@@ -567,45 +567,170 @@ SELECT ps2.participant_id, ps2.program_id, ps2.program_type, ps2.program_start,
 FROM ps2 LEFT JOIN kept k ON k.service_id = ps2.service_id
 """
 
-CASE_MANAGEMENT_SUMMARY_SQL = f"""
-WITH {WINDOW_COHORT_CTE},
-svc AS (
+CM_SUMMARY_CTE = f"""{WINDOW_COHORT_CTE},
+cm_svc AS (
   SELECT DISTINCT participant_id, service_id, service_start FROM cohort
   WHERE lower(trim(service_type)) = 'case management' AND service_end IS NULL
 ),
-links AS (
+cm_links AS (
   SELECT svc.service_id, count(DISTINCT l.linkage_id) AS n, max(l.linked_date) AS latest
-  FROM svc JOIN linkages l ON l.participant_id = svc.participant_id
+  FROM cm_svc svc JOIN linkages l ON l.participant_id = svc.participant_id
   WHERE lower(trim(l.client_initiated)) = 'agency staff'
     AND l.linked_date >= svc.service_start AND l.linked_date <= DATE '2026-01-15'
   GROUP BY svc.service_id
 ),
-days AS (
+cm_days AS (
   SELECT participant_id, session_date, bool_or(coalesce(lower(trim(successful_contact)) = 'yes', false)) AS ok
   FROM contact_sessions
   WHERE lower(trim(service_type)) = 'case management' AND session_date IS NOT NULL
   GROUP BY participant_id, session_date
 ),
-sess AS (
+cm_sess AS (
   SELECT svc.service_id, count(*) FILTER (WHERE ok) AS s, max(session_date) FILTER (WHERE ok) AS ls,
          count(*) AS a, max(session_date) AS la
-  FROM svc JOIN days d ON d.participant_id = svc.participant_id
+  FROM cm_svc svc JOIN cm_days d ON d.participant_id = svc.participant_id
   WHERE d.session_date >= svc.service_start AND d.session_date <= DATE '2026-01-15'
   GROUP BY svc.service_id
 ),
-plans AS (
+cm_plans AS (
   SELECT participant_id, isp_start, latest_update FROM (
     SELECT DISTINCT participant_id, isp_id, isp_start, latest_update,
            row_number() OVER (PARTITION BY participant_id
                               ORDER BY isp_start DESC NULLS LAST, isp_id DESC, latest_update DESC NULLS LAST) AS rn
     FROM (SELECT DISTINCT participant_id, isp_id, isp_start, latest_update FROM service_plans)
   ) WHERE rn = 1
-)
+),
+cm_summary AS (
 SELECT svc.participant_id, svc.service_id, svc.service_start,
        coalesce(links.n, 0) AS linkages_count, links.latest AS latest_linkage,
        coalesce(sess.s, 0) AS sessions_count, sess.ls AS latest_session,
        coalesce(sess.a, 0) AS attempts_count, sess.la AS latest_attempt,
        plans.isp_start, plans.latest_update AS latest_isp_update
-FROM svc LEFT JOIN links ON links.service_id = svc.service_id LEFT JOIN sess ON sess.service_id = svc.service_id
-LEFT JOIN plans ON plans.participant_id = svc.participant_id
+FROM cm_svc svc LEFT JOIN cm_links links ON links.service_id = svc.service_id LEFT JOIN cm_sess sess ON sess.service_id = svc.service_id
+LEFT JOIN cm_plans plans ON plans.participant_id = svc.participant_id
+)"""
+
+CASE_MANAGEMENT_SUMMARY_SQL = f"""
+WITH {CM_SUMMARY_CTE}
+SELECT * FROM cm_summary
+"""
+
+OUTREACH_TRACKER_CTE = f"""{WINDOW_COHORT_CTE},
+ot_svc AS (SELECT DISTINCT participant_id, service_id FROM cohort
+           WHERE lower(trim(service_type)) = 'outreach' AND service_end IS NULL AND program_end IS NULL),
+ot_forms AS (
+  SELECT participant_id, lower(trim(assessment_type)) AS form, assessment_date, assessment_id,
+         lower(trim(time_of_assessment)) AS timing
+  FROM assessments
+  WHERE assessment_date IS NOT NULL
+    AND lower(trim(assessment_type)) IN ('eligibility screening', 'safety assessment', 'safety intervention')
+),
+ot_per AS (SELECT participant_id, form, count(DISTINCT assessment_date) AS n, max(assessment_date) AS latest
+           FROM ot_forms GROUP BY participant_id, form),
+ot_timing AS (
+  SELECT participant_id, timing FROM (
+    SELECT *, row_number() OVER (PARTITION BY participant_id
+                                 ORDER BY assessment_date DESC, assessment_id DESC, timing DESC NULLS LAST) AS rn
+    FROM ot_forms WHERE form = 'safety intervention'
+  ) WHERE rn = 1
+),
+outreach_tracker AS (
+  SELECT s.participant_id, s.service_id,
+         coalesce(max(p.n) FILTER (WHERE p.form = 'eligibility screening'), 0) AS screenings,
+         max(p.latest) FILTER (WHERE p.form = 'eligibility screening') AS latest_screening,
+         coalesce(max(p.n) FILTER (WHERE p.form = 'safety assessment'), 0) AS safety_assessments,
+         max(p.latest) FILTER (WHERE p.form = 'safety assessment') AS latest_safety_assessment,
+         coalesce(max(p.n) FILTER (WHERE p.form = 'safety intervention'), 0) AS interventions,
+         max(p.latest) FILTER (WHERE p.form = 'safety intervention') AS latest_intervention,
+         max(t.timing) AS latest_intervention_timing
+  FROM ot_svc s LEFT JOIN ot_per p ON p.participant_id = s.participant_id
+  LEFT JOIN ot_timing t ON t.participant_id = s.participant_id
+  GROUP BY s.participant_id, s.service_id
+)"""
+
+OUTREACH_TRACKER_SQL = f"""
+WITH {OUTREACH_TRACKER_CTE}
+SELECT * FROM outreach_tracker
+"""
+
+PROGRAM_LINKED_CASES_SQL = f"""
+WITH {_ORDERED_PROGRAMS},
+stints AS (
+  SELECT participant_id, 1 + count(*) FILTER (WHERE prev_end IS NOT NULL AND program_start > prev_end) AS n
+  FROM ordered GROUP BY participant_id
+),
+cases AS (
+  SELECT *, coalesce(case_start, arrest_date) AS st FROM legal_cases
+  WHERE NOT coalesce(lower(mycase_name) LIKE '%traffic%', false) AND NOT coalesce(lower(case_id) LIKE '%tr%', false)
+),
+kept AS (
+  SELECT c.* FROM cases c
+  WHERE EXISTS (SELECT 1 FROM stints s WHERE s.participant_id = c.participant_id AND s.n = 1)
+     OR EXISTS (
+       SELECT 1 FROM programs p WHERE p.participant_id = c.participant_id
+         AND coalesce(CASE WHEN c.st IS NULL THEN p.program_end IS NULL
+                           ELSE CAST(p.program_start - INTERVAL 60 DAY AS DATE) < c.st
+                                AND (p.program_end IS NULL OR c.st < p.program_end) END
+                      AND (c.case_end IS NULL OR c.case_end > p.program_start), false))
+),
+ranked AS (
+  SELECT *,
+         CASE lower(trim(class_prior_to_trial_plea)) WHEN 'felony x' THEN 1 WHEN 'felony 1' THEN 2 WHEN 'felony 2' THEN 3
+           WHEN 'felony 3' THEN 4 WHEN 'felony 4' THEN 5 WHEN 'misdemeanor a' THEN 6 WHEN 'misdemeanor b' THEN 7
+           WHEN 'misdemeanor c' THEN 8 END AS prior_rank,
+         CASE lower(trim(class_after_trial_plea)) WHEN 'felony x' THEN 1 WHEN 'felony 1' THEN 2 WHEN 'felony 2' THEN 3
+           WHEN 'felony 3' THEN 4 WHEN 'felony 4' THEN 5 WHEN 'misdemeanor a' THEN 6 WHEN 'misdemeanor b' THEN 7
+           WHEN 'misdemeanor c' THEN 8 END AS after_rank
+  FROM kept
+)
+SELECT mycase_id, participant_id, st AS case_start, case_end, case_outcome, case_outcome_date, sentence,
+       CASE WHEN lower(trim(class_prior_to_trial_plea)) LIKE 'felony%' THEN 'Felony'
+            WHEN lower(trim(class_prior_to_trial_plea)) LIKE 'misdemeanor%' THEN 'Misdemeanor' ELSE 'Missing' END
+         AS class_type,
+       CASE WHEN prior_rank < after_rank THEN 'reduced' WHEN prior_rank > after_rank THEN 'increased'
+            WHEN prior_rank = after_rank THEN 'remained'
+            WHEN prior_rank IS NOT NULL AND after_rank IS NULL THEN 'missing post' ELSE 'missing' END AS fel_reduction
+FROM ranked
+"""
+
+CLIENT_TEAMS_CTE = f"""{WINDOW_COHORT_CTE},
+ct_open AS (SELECT DISTINCT participant_id, service_id, lower(trim(service_type)) AS svc_type FROM cohort
+            WHERE service_end IS NULL AND service_id IS NOT NULL),
+ct_active AS (
+  SELECT o.participant_id, o.svc_type, a.assignment_id, lower(trim(a.staff_type)) AS role, a.team, a.staff_start_date
+  FROM ct_open o JOIN staff_assignments a ON a.service_id = o.service_id
+  WHERE a.staff_end_date IS NULL AND lower(trim(a.staff_active)) = 'yes'
+),
+ct_roles AS (
+  SELECT participant_id, role, team FROM (
+    SELECT *, row_number() OVER (PARTITION BY participant_id, role
+                                 ORDER BY staff_start_date DESC NULLS LAST, assignment_id DESC) AS rn
+    FROM ct_active
+  ) WHERE rn = 1
+),
+ct_counts AS (
+  SELECT participant_id, team, count(*) AS n FROM ct_active WHERE team IS NOT NULL GROUP BY participant_id, team
+),
+ct_best AS (
+  SELECT participant_id, team, n FROM (
+    SELECT *, row_number() OVER (PARTITION BY participant_id ORDER BY n DESC, team) AS rn FROM ct_counts
+  ) WHERE rn = 1
+),
+client_teams AS (
+  SELECT a.participant_id,
+         max(r.team) FILTER (WHERE r.role = 'case manager') AS cm_team,
+         max(r.team) FILTER (WHERE r.role = 'outreach worker') AS outreach_team,
+         max(r.team) FILTER (WHERE r.role = 'assigned attorney') AS attorney_team,
+         CAST(count(DISTINCT a.svc_type) AS INTEGER) AS n_service_types
+  FROM ct_active a LEFT JOIN ct_roles r ON r.participant_id = a.participant_id
+  GROUP BY a.participant_id
+),
+client_teams_full AS (
+  SELECT t.*, CASE WHEN b.n >= t.n_service_types THEN b.team END AS participant_team
+  FROM client_teams t LEFT JOIN ct_best b ON b.participant_id = t.participant_id
+)"""
+
+CLIENT_TEAMS_SQL = f"""
+WITH {CLIENT_TEAMS_CTE}
+SELECT participant_id, cm_team, outreach_team, attorney_team, n_service_types, participant_team FROM client_teams_full
 """

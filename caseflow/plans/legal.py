@@ -13,8 +13,8 @@ from ..context import Context
 from ..functions.columns import contains, dlit, in_window, is_, label, label_null_only, norm, overlaps
 from ..operators.bands import band_of
 from ..operators.picks import top_one, top_ties
-from .cohorts import (WINDOW_COHORT_CTE, charge_rank, client_teams, cohort_clients, enrollment_stints, latest_stint,
-                      program_linked_cases)
+from .cohorts import (CLIENT_TEAMS_CTE, WINDOW_COHORT_CTE, charge_rank, client_teams, cohort_clients, enrollment_stints,
+                      latest_stint, program_linked_cases)
 
 UNRANKED = 10
 
@@ -318,3 +318,32 @@ SELECT coalesce(lower(trim(class_prior_to_trial_plea)), 'missing') AS group_valu
        count(DISTINCT mycase_id) AS cases, count(DISTINCT participant_id) AS clients
 FROM k GROUP BY 1
 """
+
+HIGHEST_CHARGES_SQL = f"""
+WITH {CLIENT_TEAMS_CTE},
+c AS (
+  SELECT participant_id, mycase_id,
+         coalesce(CASE lower(trim(class_prior_to_trial_plea))
+                    WHEN 'felony x' THEN 1 WHEN 'felony 1' THEN 2 WHEN 'felony 2' THEN 3 WHEN 'felony 3' THEN 4
+                    WHEN 'felony 4' THEN 5 WHEN 'misdemeanor a' THEN 6 WHEN 'misdemeanor b' THEN 7
+                    WHEN 'misdemeanor c' THEN 8 END, 10) AS rk
+  FROM legal_cases
+  WHERE participant_id IN (SELECT participant_id FROM cohort)
+    AND coalesce(case_start, arrest_date) <= DATE '2025-12-31'
+    AND (case_outcome_date IS NULL OR case_outcome_date >= DATE '2025-01-01')
+),
+k AS (SELECT * FROM (SELECT *, rank() OVER (PARTITION BY participant_id ORDER BY rk) AS r FROM c) WHERE r = 1),
+per AS (
+  SELECT k.participant_id, coalesce(t.participant_team, 'missing') AS team,
+         bool_or(rk = 1) AS fx, bool_or(rk = 2) AS f1, bool_or(rk IN (3, 4, 5)) AS f24, bool_or(rk = 6) AS ma
+  FROM k LEFT JOIN client_teams_full t ON t.participant_id = k.participant_id
+  GROUP BY k.participant_id, t.participant_team
+)
+SELECT team, count(*) FILTER (WHERE fx) AS felony_x, count(*) FILTER (WHERE f1) AS felony_1,
+       count(*) FILTER (WHERE f24) AS felony_2_4, count(*) FILTER (WHERE ma) AS misdemeanor_a, count(*) AS total
+FROM per GROUP BY team
+UNION ALL
+SELECT 'TOTAL', count(*) FILTER (WHERE fx), count(*) FILTER (WHERE f1), count(*) FILTER (WHERE f24),
+       count(*) FILTER (WHERE ma), count(*)
+FROM per
+"""

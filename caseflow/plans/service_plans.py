@@ -9,7 +9,7 @@ from ..context import Context
 from ..functions.columns import contains, dlit, in_window, is_, norm, ratio
 from ..operators.bands import zero_fill
 from ..operators.picks import top_one
-from .cohorts import WINDOW_COHORT_CTE, case_management_summary, latest_plan, service_rows
+from .cohorts import CM_SUMMARY_CTE, WINDOW_COHORT_CTE, case_management_summary, latest_plan, service_rows
 
 GOAL_STATUSES = {"in progress": "in_progress", "completed": "completed", "discontinued": "discontinued",
                  "not yet started": "not_started"}
@@ -162,3 +162,17 @@ per AS (
 bands AS (SELECT * FROM (VALUES ('Missing'), ('0%'), ('0-50%'), ('50-100%'), ('100%')) t(band))
 SELECT b.band, count(per.band) AS clients FROM bands b LEFT JOIN per ON per.band = b.band GROUP BY b.band
 """
+
+MISSING_PLAN_SQL = f"""
+WITH {CM_SUMMARY_CTE}
+SELECT participant_id, service_id, linkages_count, sessions_count FROM cm_summary WHERE isp_start IS NULL
+"""
+
+STALE_CONTACTS_30_DAYS_SQL = f"""
+WITH {CM_SUMMARY_CTE}
+SELECT participant_id, service_id, latest_linkage, latest_isp_update, latest_session AS latest_contact
+FROM cm_summary
+WHERE (latest_linkage IS NULL OR latest_linkage < DATE '2024-12-01')
+  AND (latest_isp_update IS NULL OR latest_isp_update < DATE '2024-12-01')
+  AND (latest_session IS NULL OR latest_session < DATE '2024-12-01')
+"""

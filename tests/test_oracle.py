@@ -76,6 +76,20 @@ CASES = [
     ("custody_status_summary", jobs.custody_status_summary, demographics.CUSTODY_STATUS_SUMMARY_SQL),
     ("enrollment_flow", jobs.enrollment_flow, enrollment.ENROLLMENT_FLOW_SQL),
     ("enrollment_monthly", jobs.enrollment_monthly, enrollment.ENROLLMENT_MONTHLY_SQL),
+    ("outreach_tracker", jobs.outreach_tracker, cohorts.OUTREACH_TRACKER_SQL),
+    ("program_linked_cases", jobs.program_linked_cases, cohorts.PROGRAM_LINKED_CASES_SQL),
+    ("client_teams", jobs.client_teams, cohorts.CLIENT_TEAMS_SQL),
+    ("missing_plan", jobs.missing_plan, service_plans.MISSING_PLAN_SQL),
+    ("stale_contacts_30_days", jobs.stale_contacts_30_days, service_plans.STALE_CONTACTS_30_DAYS_SQL),
+    ("outreach_missing_assessments", jobs.outreach_missing_assessments, audits.OUTREACH_MISSING_ASSESSMENTS_SQL),
+    ("cm_missing_clinical_assessment", jobs.cm_missing_clinical_assessment,
+     audits.CM_MISSING_CLINICAL_ASSESSMENT_SQL),
+    ("outreach_missing_eligibility", jobs.outreach_missing_eligibility, audits.OUTREACH_MISSING_ELIGIBILITY_SQL),
+    ("missing_edu_employ", jobs.missing_edu_employ, audits.MISSING_EDU_EMPLOY_SQL),
+    ("assessment_tracker_summary", jobs.assessment_tracker_summary, assessments.ASSESSMENT_TRACKER_SUMMARY_SQL),
+    ("outreach_assessment_completion", jobs.outreach_assessment_completion,
+     assessments.OUTREACH_ASSESSMENT_COMPLETION_SQL),
+    ("highest_charges", jobs.highest_charges, legal.HIGHEST_CHARGES_SQL),
 ]
 
 
