@@ -90,6 +90,20 @@ class Context:
                 df.unpersist()
         self._cache.clear()
 
+    def sql(self, query: str, views: Optional[dict] = None, **args) -> DataFrame:
+        """Run an ad-hoc Spark SQL query over the source tables.
+
+        Every source table is visible under its own name, plus ``views``
+        (name -> DataFrame, e.g. a cohort); ``args`` are bound as named
+        parameters (``:t1`` in the text), so dates are never pasted into it.
+        """
+        from .sources.tables import TABLE_NAMES
+        for name in TABLE_NAMES:
+            self.tables.get(name).createOrReplaceTempView(name)
+        for name, df in (views or {}).items():
+            df.createOrReplaceTempView(name)
+        return self.spark.sql(query, args=args or None)
+
     # shorthand for the source tables
     def __getattr__(self, name: str):
         if name.startswith("_"):

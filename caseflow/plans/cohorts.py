@@ -382,20 +382,26 @@ def program_linked_cases(ctx: Context) -> DataFrame:
         by_stint = cases.join(single, "participant_id", "left_semi").select("mycase_id")
         keep = linked.unionByName(by_stint).distinct()
         kept = cases.join(keep, "mycase_id", "left_semi")
-        prior, after = charge_rank("class_prior_to_trial_plea"), charge_rank("class_after_trial_plea")
-        first_word = F.lower(F.trim(F.col("class_prior_to_trial_plea")))
-        return kept.select(
-            "*",
-            F.when(first_word.startswith("felony"), "Felony").when(first_word.startswith("misdemeanor"), "Misdemeanor")
-            .otherwise("Missing").alias("class_type"),
-            F.when(prior < after, "reduced").when(prior > after, "increased").when(prior == after, "remained")
-            .when(prior.isNotNull() & after.isNull(), "missing post").otherwise("missing").alias("fel_reduction"),
-            prior.alias("prior_rank"),
-        ).withColumn("case_start", F.col("start")).drop("start")
+        return with_charge_columns(kept).withColumn("case_start", F.col("start")).drop("start")
 
     return ctx.derived("linked_cases", build)
 
 
+def with_charge_columns(cases: DataFrame) -> DataFrame:
+    """Add class_type (Felony, Misdemeanor or Missing by the pre-trial class)
+    and fel_reduction (how the post-trial class compares with it)."""
+    prior, after = charge_rank("class_prior_to_trial_plea"), charge_rank("class_after_trial_plea")
+    first_word = F.lower(F.trim(F.col("class_prior_to_trial_plea")))
+    return cases.select(
+        "*",
+        F.when(first_word.startswith("felony"), "Felony").when(first_word.startswith("misdemeanor"), "Misdemeanor")
+        .otherwise("Missing").alias("class_type"),
+        F.when(prior < after, "reduced").when(prior > after, "increased").when(prior == after, "remained")
+        .when(prior.isNotNull() & after.isNull(), "missing post").otherwise("missing").alias("fel_reduction"),
+        prior.alias("prior_rank"),
+    )
+
+
 def diversion_cohort(ctx: Context) -> DataFrame:
     """Diversion clients (an RJCC stage or a diverted case) restricted to their
     RJCC cohort rows, or all their rows if they have one program type."""

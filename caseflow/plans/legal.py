@@ -6,6 +6,8 @@
 
 from __future__ import annotations
 
+from typing import Optional
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from ..functions.columns import contains, dlit, in_window, is_, label, label_nul
 from ..operators.bands import band_of
 from ..operators.picks import top_one, top_ties
 from .cohorts import (CLIENT_TEAMS_CTE, WINDOW_COHORT_CTE, charge_rank, client_teams, cohort_clients, enrollment_stints,
-                      latest_stint, program_linked_cases)
+                      latest_stint, program_linked_cases, with_charge_columns)
 
 UNRANKED = 10
 
@@ -40,10 +42,19 @@ def most_severe(cases: DataFrame) -> DataFrame:
     return top_ties(ranked, "participant_id", [F.col("_rank").asc()])
 
 
+WIDE_COLUMNS = ("violent", "fel_reduction", "class_type")
+
+
 def legal_case_metrics(ctx: Context, scope: str = "live", ranking: str = "severity",
-                       group_col: str = "class_prior_to_trial_plea") -> DataFrame:
+                       group_col: str = "class_prior_to_trial_plea", wide_col: Optional[str] = None) -> DataFrame:
     """Cohort clients' cases in a window scope, optionally reduced to each
-    client's most severe charge, counted by a chosen column."""
+    client's most severe charge, counted by a chosen column.
+
+    With ``wide_col`` (violent, fel_reduction or class_type) the case count
+    is split into three columns: cases whose value reads yes, felony or
+    reduced; cases whose value reads no, misdemeanor or remained; and cases
+    with the value missing.
+    """
     t1, t2 = ctx.t1, ctx.t2
     cases = cohort_cases(ctx)
     if scope == "live":
@@ -58,8 +69,21 @@ def legal_case_metrics(ctx: Context, scope: str = "live", ranking: str = "severi
         cases = most_severe(cases)
     elif ranking not in (None, "none"):
         raise ValueError(f"unknown ranking {ranking!r}")
+    if wide_col is None:
+        return cases.groupBy(label_null_only(group_col).alias("group_value")).agg(
+            F.count_distinct("mycase_id").alias("cases"), F.count_distinct("participant_id").alias("clients"))
+    if wide_col not in WIDE_COLUMNS:
+        raise ValueError(f"wide_col must be one of {WIDE_COLUMNS}")
+    if wide_col != "violent":
+        cases = with_charge_columns(cases.drop("_rank") if "_rank" in cases.columns else cases)
+    v = F.lower(F.col(wide_col))
+    yes = F.coalesce(v.rlike("yes|felony|reduced"), F.lit(False))
+    no = F.coalesce(v.rlike("no|misdemeanor|remained"), F.lit(False))
+    missing = F.col(wide_col).isNull() | F.coalesce(v.contains("missing"), F.lit(False))
     return cases.groupBy(label_null_only(group_col).alias("group_value")).agg(
-        F.count_distinct("mycase_id").alias("cases"), F.count_distinct("participant_id").alias("clients"))
+        F.count_distinct(F.when(yes, F.col("mycase_id"))).alias(wide_col),
+        F.count_distinct(F.when(no & ~yes, F.col("mycase_id"))).alias(f"not_{wide_col}"),
+        F.count_distinct(F.when(missing, F.col("mycase_id"))).alias("missing"))
 
 
 def legal_tally(ctx: Context) -> DataFrame:
@@ -149,21 +173,29 @@ def rjcc_outcomes(ctx: Context, timeframe: bool = True) -> DataFrame:
 CHARGE_BUCKETS = [("felony_x", (1,)), ("felony_1", (2,)), ("felony_2_4", (3, 4, 5)), ("misdemeanor_a", (6,))]
 
 
-def highest_charges(ctx: Context) -> DataFrame:
-    """Per team, clients whose most severe live case is Felony X, Felony 1,
-    Felony 2 to 4 or Misdemeanor A, with a total row."""
+def highest_charges(ctx: Context, by: str = "team") -> DataFrame:
+    """Per team (or per attorney on the kept cases), clients whose most severe
+    live case is Felony X, Felony 1, Felony 2 to 4 or Misdemeanor A, with a
+    total row."""
     cases = _dated_cases(ctx).filter(
         (F.col("start") <= dlit(ctx.t2))
         & (F.col("case_outcome_date").isNull() | (F.col("case_outcome_date") >= dlit(ctx.t1))))
     kept = most_severe(cases)
-    teams = client_teams(ctx).select("participant_id", "participant_team")
-    per_client = kept.groupBy("participant_id").agg(
-        *[F.max(F.col("_rank").isin(*ranks).cast("int")).alias(name) for name, ranks in CHARGE_BUCKETS]).join(
-        teams, "participant_id", "left").withColumn("team", F.coalesce("participant_team", F.lit("missing")))
+    buckets = [F.max(F.col("_rank").isin(*ranks).cast("int")).alias(name) for name, ranks in CHARGE_BUCKETS]
+    if by == "attorney":
+        per_client = kept.groupBy("participant_id", label("attorney").alias("team")).agg(*buckets)
+    elif by == "team":
+        teams = client_teams(ctx).select("participant_id", "participant_team")
+        per_client = kept.groupBy("participant_id").agg(*buckets).join(teams, "participant_id", "left").withColumn(
+            "team", F.coalesce("participant_team", F.lit("missing")))
+    else:
+        raise ValueError("by must be team or attorney")
     aggs = [F.sum(n).cast("bigint").alias(n) for n, _ in CHARGE_BUCKETS] + [
         F.count(F.lit(1)).cast("bigint").alias("total")]
     by_team = per_client.groupBy("team").agg(*aggs)
-    total = per_client.agg(*aggs).select(F.lit("TOTAL").alias("team"), "*")
+    # the total counts each client once, whatever its groups
+    flags = per_client.groupBy("participant_id").agg(*[F.max(n).alias(n) for n, _ in CHARGE_BUCKETS])
+    total = flags.agg(*aggs).select(F.lit("TOTAL").alias("team"), "*")
     return by_team.unionByName(total)
 
 

@@ -335,6 +335,16 @@ def report_resume(ctx: Context, specs, start, end, output: str, interval: Option
     return ctx.spark.read.parquet(output).select(*LONG_COLUMNS)
 
 
+def side_by_side(rows: DataFrame, periods: Sequence[str]) -> DataFrame:
+    """Put periods side by side: one row per (grant, sheet, metric, row_key,
+    measure) with a value column per period label; absent cells stay NULL.
+
+    The period labels are listed so the pivot needs no extra pass to find them.
+    """
+    return rows.groupBy("grant", "sheet", "metric", "row_key", "measure").pivot("period", list(periods)).agg(
+        F.first("value"))
+
+
 # ---------------------------------------------------------------- projections
 
 def projection_phases(as_of, grant_start) -> list[tuple[str, dt.date, dt.date]]:

@@ -144,3 +144,19 @@ class SourceTables:
         if name in SCHEMAS:
             return self.get(name)
         raise AttributeError(name)
+
+
+def read_export(spark: SparkSession, path: str, name: str, fmt: str = "csv",
+                required: tuple = ()) -> DataFrame:
+    """Read one exported table with its declared schema.
+
+    CSV exports (from a spreadsheet, say) are read with a header and
+    multi-line fields; rows missing any ``required`` column are dropped
+    (a referral tracker row with no name is no referral).
+    """
+    reader = spark.read.schema(schema_of(name))
+    if fmt == "csv":
+        df = reader.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
+    else:
+        df = reader.format(fmt).load(path)
+    return df.dropna(subset=list(required)) if required else df

@@ -153,3 +153,24 @@ def test_outreach_custody_share(spark):
                    participants=[person(1, custody_history=history)])
     r = engagement.outreach_engagement(ctx).collect()[0]
     assert (r.days, r.custody_share, r.status) == (100, 0.6, "Enrolled Enough (Incarcerated)")
+
+
+def test_wide_split_and_attorney_grouping(spark):
+    p, s = _cm_program(1, 10)
+    cases = [{"mycase_id": i, "participant_id": 1, "mycase_name": "x", "case_type": "x", "stages": [],
+              "case_start": d("2025-02-01"), "class_prior_to_trial_plea": a, "class_after_trial_plea": b,
+              "attorney": att}
+             for i, (a, b, att) in enumerate([("Felony 2", "Felony 4", "Ann Lee"), ("Felony 2", "Felony 2", "ann lee "),
+                                               ("Felony 2", None, "Bo Park")])]
+    ctx = make_ctx(spark, programs=[p], services=[s], legal_cases=cases, participants=[person(1)])
+    r = legal.legal_case_metrics(ctx, wide_col="fel_reduction").collect()
+    assert [(x.group_value, x.fel_reduction, x.not_fel_reduction, x.missing) for x in r] == [("felony 2", 1, 1, 1)]
+    by_att = {x.team: x.felony_2_4 for x in legal.highest_charges(ctx, by="attorney").collect()}
+    assert by_att == {"ann lee": 1, "bo park": 1, "TOTAL": 1}
+
+
+def test_context_sql_binds_parameters(spark):
+    p, s = _cm_program(1, 10)
+    ctx = make_ctx(spark, programs=[p], services=[s])
+    got = ctx.sql("SELECT count(*) AS n FROM programs WHERE program_start >= :t1", t1=d("2024-01-01")).collect()
+    assert got[0].n == 1

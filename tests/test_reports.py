@@ -59,3 +59,11 @@ def test_long_form(spark):
 def test_unknown_metric_fails_before_running():
     with pytest.raises(KeyError):
         reports.as_specs([("s", "m", "no_such_query")])
+
+
+def test_side_by_side(spark):
+    rows = spark.createDataFrame(
+        [("g", "s", "m", "January 2025", "k=1", "clients", 3.0), ("g", "s", "m", "March 2025", "k=1", "clients", 4.0)],
+        reports.LONG_SCHEMA)
+    got = reports.side_by_side(rows, ["January 2025", "February 2025", "March 2025"]).collect()
+    assert [tuple(r) for r in got] == [("g", "s", "m", "k=1", "clients", 3.0, None, 4.0)]
