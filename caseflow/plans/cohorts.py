@@ -466,6 +466,23 @@ SELECT participant_id,
 FROM ordered GROUP BY participant_id
 """
 
+STINTS_CTE = f"""{_ORDERED_PROGRAMS},
+st_flagged AS (
+  SELECT *, CASE WHEN rn = 1 OR (prev_end IS NOT NULL AND prev_end < program_start) THEN 1 ELSE 0 END AS opens
+  FROM ordered
+),
+st_numbered AS (
+  SELECT *, sum(opens) OVER (PARTITION BY participant_id ORDER BY program_start, program_id
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS stint_num
+  FROM st_flagged
+),
+stints AS (
+  SELECT participant_id, CAST(stint_num AS INTEGER) AS stint_num, min(program_start) AS stint_start,
+         CASE WHEN bool_or(program_end IS NULL) THEN NULL ELSE max(program_end) END AS stint_end,
+         CAST(count(*) AS INTEGER) AS n_programs
+  FROM st_numbered GROUP BY participant_id, stint_num
+)"""
+
 ENROLLMENT_STINTS_SQL = f"""
 WITH {_ORDERED_PROGRAMS},
 flagged AS (

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ..context import Context
 from ..functions.columns import dlit, in_window, is_, is_yes, norm, overlaps
-from .cohorts import core_program_cohort, enrollment_stints, session_days
+from .cohorts import STINTS_CTE, WINDOW_COHORT_CTE, core_program_cohort, enrollment_stints, session_days
 
 # Close reasons that do not override an engagement status.
 NON_OVERRIDING = ("successfully completed program", "moved", "other")
@@ -397,3 +397,197 @@ def service_audit(ctx: Context, allowed=None, thresholds=None) -> DataFrame:
         "participant_id", "program_id", "service_id", "program_type", "service_type", "service_start", "service_end",
         "final_status", "stint_status", "program_status", "service_status", "closure_outcome", "gender", "race",
         "birth_date")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL for the default window 2025-01-01 .. 2025-12-31, as_of 2026-01-15 and
+# default thresholds.
+
+ROSTER_CTE = f"""{WINDOW_COHORT_CTE}, {STINTS_CTE},
+r_svc AS (
+  SELECT DISTINCT participant_id, program_id, service_id, program_type, service_type, service_start, service_end,
+         program_start, program_end
+  FROM cohort
+  WHERE service_id IS NOT NULL AND (lower(program_type) LIKE '%chd%' OR lower(program_type) LIKE '%community navigation%'
+                                    OR lower(program_type) LIKE '%violence prevention%')
+),
+r_stint AS (
+  SELECT v.service_id, max(s.stint_num) AS stint_num
+  FROM r_svc v JOIN stints s ON s.participant_id = v.participant_id
+  WHERE s.stint_start <= v.program_start AND (s.stint_end IS NULL OR s.stint_end >= v.program_start)
+  GROUP BY v.service_id
+),
+r_flags AS (
+  SELECT v.*, t.stint_num, coalesce(v.service_start >= DATE '2025-01-01', false) AS new_svc,
+         coalesce(v.program_start >= DATE '2025-01-01', false) AS new_prog
+  FROM r_svc v LEFT JOIN r_stint t ON t.service_id = v.service_id
+),
+roster AS (
+  SELECT participant_id, program_id, service_id, program_type, service_type, service_start, service_end,
+         program_start, program_end, stint_num,
+         CASE WHEN bool_and(new_svc) OVER (PARTITION BY participant_id, stint_num) THEN 'new'
+              WHEN NOT bool_or(new_svc) OVER (PARTITION BY participant_id, stint_num) THEN 'continuing'
+              ELSE 'reopened' END AS stint_status,
+         CASE WHEN new_prog THEN 'new' ELSE 'continuing' END AS program_status,
+         CASE WHEN new_svc THEN 'new' ELSE 'continuing' END AS service_status,
+         coalesce(program_end <= DATE '2025-12-31', false) AS program_closed,
+         coalesce(service_end <= DATE '2025-12-31', false) AS service_closed
+  FROM r_flags
+),
+r_had AS (
+  SELECT DISTINCT r.service_id FROM roster r JOIN assessments a ON a.participant_id = r.participant_id
+  WHERE lower(trim(a.assessment_type)) = 'intake' AND a.assessment_date IS NOT NULL
+    AND a.assessment_date >= r.program_start AND a.assessment_date <= coalesce(r.program_end, DATE '2026-01-15')
+),
+intake_info AS (
+  SELECT r.service_id, r.participant_id, r.service_id IN (SELECT service_id FROM r_had) AS had_intake,
+         coalesce(trim(s.close_reason), trim(p.close_reason)) AS close_reason
+  FROM roster r LEFT JOIN services s ON s.service_id = r.service_id LEFT JOIN programs p ON p.program_id = r.program_id
+),
+period AS (
+  SELECT r.participant_id, r.service_id, lower(trim(r.service_type)) AS t, r.service_start,
+         coalesce(r.service_end, r.program_end, DATE '2026-01-15') AS pe,
+         datediff('day', r.service_start, coalesce(r.service_end, r.program_end, DATE '2026-01-15')) AS days,
+         i.close_reason,
+         coalesce(lower(trim(i.close_reason)) NOT IN ('successfully completed program', 'moved', 'other'), false)
+           AS overriding,
+         regexp_replace(trim(i.close_reason), '( to)? services$', '', 'i') AS override_name
+  FROM roster r JOIN intake_info i ON i.service_id = r.service_id
+)"""
+
+SERVICE_ROSTER_SQL = f"""
+WITH {ROSTER_CTE}
+SELECT participant_id, program_id, service_id, program_type, service_type, service_start, service_end, stint_num,
+       stint_status, program_status, service_status, program_closed, service_closed
+FROM roster
+"""
+
+INTAKE_CLOSURE_INFO_SQL = f"""
+WITH {ROSTER_CTE}
+SELECT * FROM intake_info
+"""
+
+OTHER_SERVICE_ENGAGEMENT_SQL = f"""
+WITH {ROSTER_CTE},
+p AS (SELECT * FROM period WHERE t IN ('therapy', 'victim services', 'civic engagement')),
+sess AS (
+  SELECT DISTINCT participant_id, lower(trim(service_type)) AS t, session_date AS d FROM contact_sessions
+  WHERE lower(trim(service_type)) IN ('therapy', 'victim services', 'civic engagement')
+    AND session_date < DATE '2025-12-31'
+),
+cnt AS (
+  SELECT p.service_id, count(*) AS s, count(*) FILTER (WHERE x.d BETWEEN DATE '2025-01-01' AND DATE '2025-12-31') AS sw
+  FROM p JOIN sess x ON x.participant_id = p.participant_id AND x.t = p.t
+  WHERE x.d >= p.service_start AND x.d <= p.pe
+  GROUP BY p.service_id
+),
+f AS (SELECT p.*, coalesce(c.s, 0) AS s, coalesce(c.sw, 0) AS sw FROM p LEFT JOIN cnt c ON c.service_id = p.service_id)
+SELECT service_id, participant_id, CAST(days AS INTEGER) AS days, CAST(s AS INTEGER) AS sessions,
+       CAST(sw AS INTEGER) AS sessions_in_window,
+       CASE WHEN overriding AND sw = 0 THEN override_name
+            WHEN coalesce(days <= 31, false) OR s = 0 THEN 'Declined' WHEN s < 3 THEN 'Non-Responsive'
+            WHEN sw = 0 THEN 'Inactive' ELSE 'Enrolled' END AS status
+FROM f
+"""
+
+CM_ENGAGEMENT_SQL = f"""
+WITH {ROSTER_CTE},
+p AS (SELECT * FROM period WHERE t = 'case management'),
+sdays AS (
+  SELECT participant_id, session_date AS d, bool_or(coalesce(lower(trim(successful_contact)) = 'yes', false)) AS ok
+  FROM contact_sessions WHERE lower(trim(service_type)) = 'case management' AND session_date IS NOT NULL
+  GROUP BY participant_id, session_date
+),
+adays AS (
+  SELECT DISTINCT participant_id, d FROM (
+    SELECT participant_id, assessment_date AS d FROM assessments
+    UNION ALL SELECT participant_id, isp_start FROM service_plans
+    UNION ALL SELECT participant_id, latest_update FROM service_plans
+    UNION ALL SELECT participant_id, unnest(review_dates) FROM service_plans
+  ) WHERE d IS NOT NULL
+),
+sc AS (
+  SELECT p.service_id, count(*) FILTER (WHERE x.ok) AS s,
+         count(*) FILTER (WHERE x.ok AND x.d BETWEEN DATE '2025-01-01' AND DATE '2025-12-31') AS sw
+  FROM p JOIN sdays x ON x.participant_id = p.participant_id
+  WHERE x.d >= p.service_start AND x.d <= p.pe GROUP BY p.service_id
+),
+ac AS (
+  SELECT p.service_id, count(*) AS a, count(*) FILTER (WHERE x.d BETWEEN DATE '2025-01-01' AND DATE '2025-12-31') AS aw
+  FROM p JOIN adays x ON x.participant_id = p.participant_id
+  WHERE x.d >= p.service_start AND x.d <= p.pe GROUP BY p.service_id
+),
+f AS (
+  SELECT p.*, coalesce(sc.s, 0) AS s, coalesce(sc.sw, 0) AS sw, coalesce(ac.a, 0) AS a, coalesce(ac.aw, 0) AS aw,
+         coalesce(p.service_start > DATE '2025-11-16', false) AS recent
+  FROM p LEFT JOIN sc ON sc.service_id = p.service_id LEFT JOIN ac ON ac.service_id = p.service_id
+),
+st AS (
+  SELECT *, CASE WHEN coalesce(days <= 31, false) AND s <= 5 THEN 'Declined'
+                 WHEN recent AND a > 0 AND sw = 0 AND aw = 0 THEN 'Inactive'
+                 WHEN recent AND sw + aw > 0 THEN 'Enrolled'
+                 WHEN s <= 5 OR a = 0 THEN 'Non-Responsive'
+                 WHEN s >= 10 AND sw < 10 AND aw = 0 AND a > 0 THEN 'Aftercare'
+                 ELSE 'Enrolled' END AS status
+  FROM f
+)
+SELECT service_id, participant_id, CAST(days AS INTEGER) AS days, CAST(s AS INTEGER) AS sessions,
+       CAST(sw AS INTEGER) AS sessions_in_window, CAST(a AS INTEGER) AS activity, CAST(aw AS INTEGER) AS activity_in_window,
+       CASE WHEN overriding AND NOT (lower(override_name) = 'non-responsive' AND status IN ('Enrolled', 'Aftercare'))
+            THEN override_name ELSE status END AS status
+FROM st
+"""
+
+OUTREACH_ENGAGEMENT_SQL = f"""
+WITH {ROSTER_CTE},
+p AS (SELECT * FROM period WHERE t = 'outreach'),
+sdays AS (SELECT DISTINCT participant_id, session_date AS d FROM contact_sessions
+          WHERE lower(trim(service_type)) = 'outreach' AND session_date IS NOT NULL),
+forms AS (
+  SELECT DISTINCT participant_id, assessment_date AS d, lower(trim(assessment_type)) AS form FROM assessments
+  WHERE assessment_date IS NOT NULL
+    AND lower(trim(assessment_type)) IN ('eligibility screening', 'safety assessment', 'safety intervention')
+),
+sc AS (
+  SELECT p.service_id, count(*) AS s, count(*) FILTER (WHERE x.d BETWEEN DATE '2025-01-01' AND DATE '2025-12-31') AS sw
+  FROM p JOIN sdays x ON x.participant_id = p.participant_id WHERE x.d >= p.service_start AND x.d <= p.pe
+  GROUP BY p.service_id
+),
+fc AS (
+  SELECT p.service_id, count(*) AS a,
+         count(DISTINCT x.d) FILTER (WHERE x.d BETWEEN DATE '2025-01-01' AND DATE '2025-12-31') AS aw
+  FROM p JOIN forms x ON x.participant_id = p.participant_id WHERE x.d >= p.service_start AND x.d <= p.pe
+  GROUP BY p.service_id
+),
+entries AS (
+  SELECT participant_id, h.custody_status_id AS id, h.custody_status_date AS d,
+         coalesce(lower(trim(h.custody_status)) = 'in custody', false) AS in_custody
+  FROM (SELECT participant_id, unnest(custody_history) AS h FROM participants)
+  WHERE h.custody_status_date IS NOT NULL
+),
+intervals AS (SELECT *, lead(d) OVER (PARTITION BY participant_id ORDER BY d, id) AS until FROM entries),
+cust AS (
+  SELECT p.service_id,
+         sum(greatest(datediff('day', greatest(i.d, p.service_start), least(coalesce(i.until, p.pe), p.pe)), 0)) AS cd
+  FROM p JOIN intervals i ON i.participant_id = p.participant_id WHERE i.in_custody GROUP BY p.service_id
+),
+f AS (
+  SELECT p.*, coalesce(sc.s, 0) AS s, coalesce(sc.sw, 0) AS sw, coalesce(fc.a, 0) AS a, coalesce(fc.aw, 0) AS aw,
+         CAST(coalesce(cust.cd, 0) AS DOUBLE) / nullif(p.days, 0) AS share,
+         coalesce(p.service_start > DATE '2025-11-16', false) AS recent
+  FROM p LEFT JOIN sc ON sc.service_id = p.service_id LEFT JOIN fc ON fc.service_id = p.service_id
+  LEFT JOIN cust ON cust.service_id = p.service_id
+)
+SELECT service_id, participant_id, CAST(days AS INTEGER) AS days, CAST(s AS INTEGER) AS sessions,
+       CAST(sw AS INTEGER) AS sessions_in_window, CAST(a AS INTEGER) AS assessments,
+       CAST(aw AS INTEGER) AS assessments_in_window, share AS custody_share,
+       CASE WHEN overriding THEN override_name
+            WHEN coalesce(days <= 31, false) THEN 'Declined'
+            WHEN aw > 1 OR sw >= 10 THEN 'Enrolled'
+            WHEN recent AND s + a > 0 AND sw = 0 AND aw = 0 THEN 'Inactive'
+            WHEN coalesce(share > 0.5, false) AND (sw >= 5 OR aw >= 1) THEN 'Enrolled Enough (Incarcerated)'
+            WHEN sw >= 5 OR aw = 1 THEN 'Enrolled Enough'
+            WHEN s > 5 THEN 'Aftercare'
+            ELSE 'Non-Responsive' END AS status
+FROM f
+"""

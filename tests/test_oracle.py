@@ -7,8 +7,8 @@ import duckdb
 import pytest
 
 import caseflow.jobs as jobs
-from caseflow.plans import (assessments, audits, cohorts, demographics, enrollment, funders, incidents, legal,
-                            linkages, service_plans, sessions)
+from caseflow.plans import (assessments, audits, cohorts, demographics, engagement, enrollment, funders, incidents,
+                            legal, linkages, service_plans, sessions)
 from caseflow.sources.tables import TABLE_NAMES
 
 CASES = [
@@ -90,6 +90,11 @@ CASES = [
     ("outreach_assessment_completion", jobs.outreach_assessment_completion,
      assessments.OUTREACH_ASSESSMENT_COMPLETION_SQL),
     ("highest_charges", jobs.highest_charges, legal.HIGHEST_CHARGES_SQL),
+    ("service_roster", jobs.service_roster, engagement.SERVICE_ROSTER_SQL),
+    ("intake_closure_info", jobs.intake_closure_info, engagement.INTAKE_CLOSURE_INFO_SQL),
+    ("other_service_engagement", jobs.other_service_engagement, engagement.OTHER_SERVICE_ENGAGEMENT_SQL),
+    ("cm_engagement", jobs.cm_engagement, engagement.CM_ENGAGEMENT_SQL),
+    ("outreach_engagement", jobs.outreach_engagement, engagement.OUTREACH_ENGAGEMENT_SQL),
 ]
 
 
