@@ -396,7 +396,13 @@ def service_audit_export(spark: SparkSession, data_dir: str, label: str = "2025"
     """Received services with demographics and closure outcomes, written to
     ``<output_root>/<label>_filtered``."""
     root = output_root or store.default_output_root(spark)
-    df = engagement.service_audit(_ctx(spark, data_dir, **_window(kw)), allowed, thresholds)
+    ctx = _ctx(spark, data_dir, **_window(kw))
+    # The engagement table feeds both the received services and the closure
+    # outcomes: write it once and build both from the written copy, which also
+    # cuts the lineage of the long rule chains.
+    table_path = f"{root}/{label}_engagement"
+    engagement.engagement_with_intake(ctx, allowed, thresholds).write.mode("overwrite").parquet(table_path)
+    df = engagement.service_audit(ctx, allowed, thresholds, spark.read.parquet(table_path))
     path = f"{root}/{label}_filtered"
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

@@ -358,12 +358,24 @@ def _outcome(mn: Column, mx: Column, mean: Column, had_intake: Column, only_succ
             .otherwise("Non-Responsive"))
 
 
-def program_closure_outcomes(ctx: Context, allowed=None, thresholds=None) -> DataFrame:
+def engagement_with_intake(ctx: Context, allowed=None, thresholds=None) -> DataFrame:
+    """The engagement table with each service's intake flag and close reason:
+    everything the closure outcomes and the audit export need."""
+    return service_engagement_table(ctx, allowed, thresholds).join(
+        intake_closure_info(ctx).select("service_id", "had_intake", "close_reason"), "service_id", "left")
+
+
+def program_closure_outcomes(ctx: Context, allowed=None, thresholds=None,
+                             table: Optional[DataFrame] = None) -> DataFrame:
     """For closed programs, how the client left: fully or partly completed,
-    successfully completed, declined or non-responsive."""
+    successfully completed, declined or non-responsive.
+
+    ``table`` is :func:`engagement_with_intake` already computed (for example
+    read back from a written copy); by default it is derived here.
+    """
     scores = F.create_map(*[x for k, v in STATUS_SCORES.items() for x in (F.lit(k), F.lit(v))])
-    t = service_engagement_table(ctx, allowed, thresholds).filter("program_closed").join(
-        intake_closure_info(ctx).select("service_id", "had_intake", "close_reason"), "service_id", "left").select(
+    base = table if table is not None else engagement_with_intake(ctx, allowed, thresholds)
+    t = base.filter("program_closed").select(
         "program_id", "participant_id", F.try_element_at(scores, norm("final_status")).alias("score"),
         "had_intake", norm("close_reason").alias("reason"))
 
@@ -387,11 +399,16 @@ def program_closure_outcomes(ctx: Context, allowed=None, thresholds=None) -> Dat
         "mean_score", "program_outcome", "client_outcome")
 
 
-def service_audit(ctx: Context, allowed=None, thresholds=None) -> DataFrame:
-    """Received services with demographics and their program's closure outcome."""
-    t = service_engagement_table(ctx, allowed, thresholds).filter("service_received")
+def service_audit(ctx: Context, allowed=None, thresholds=None, table: Optional[DataFrame] = None) -> DataFrame:
+    """Received services with demographics and their program's closure outcome.
+
+    ``table`` is :func:`engagement_with_intake` already computed; by default
+    it is derived here.
+    """
+    base = table if table is not None else engagement_with_intake(ctx, allowed, thresholds)
+    t = base.filter("service_received")
     people = ctx.participants.select("participant_id", "gender", "race", "birth_date")
-    outcomes = program_closure_outcomes(ctx, allowed, thresholds).select(
+    outcomes = program_closure_outcomes(ctx, allowed, thresholds, base).select(
         "program_id", F.col("program_outcome").alias("closure_outcome"))
     return t.join(people, "participant_id", "left").join(outcomes, "program_id", "left").select(
         "participant_id", "program_id", "service_id", "program_type", "service_type", "service_start", "service_end",

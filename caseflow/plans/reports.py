@@ -269,19 +269,22 @@ def report_rows(ctx: Context, specs: Sequence[MetricSpec], periods, grant: Optio
     are already done.
     """
     from .periods import MULTI_PERIOD
+    # With one period a single cohort serves every metric; with several, the
+    # metrics that have a multi-period form share one cohort for all periods.
+    multi = MULTI_PERIOD if len(periods) > 1 else {}
     parts = []
     shared = _period_context(ctx, ctx.t1, ctx.t2, None)
     for spec in specs:
-        if spec.query not in MULTI_PERIOD:
+        if spec.query not in multi:
             continue
         todo = [p for p in periods if not (skip and (spec.sheet, spec.metric, p[0]) in skip)]
         if todo:
-            df = MULTI_PERIOD[spec.query](shared, todo, grant, **dict(spec.params or {}))
+            df = multi[spec.query](shared, todo, grant, **dict(spec.params or {}))
             parts.append(to_long(df, grant, spec.sheet, spec.metric, None))
     for label, t1, t2 in periods:
         pctx = None
         for spec in specs:
-            if spec.query in MULTI_PERIOD or (skip and (spec.sheet, spec.metric, label) in skip):
+            if spec.query in multi or (skip and (spec.sheet, spec.metric, label) in skip):
                 continue
             pctx = pctx or _period_context(ctx, t1, t2, grant)
             parts.append(to_long(spec.run(pctx), grant, spec.sheet, spec.metric, label))
