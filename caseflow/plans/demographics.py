@@ -234,3 +234,12 @@ top AS (
 SELECT coalesce(lower(trim(t.st)), 'missing') AS custody_status, count(*) AS clients
 FROM starts s LEFT JOIN top t ON t.participant_id = s.participant_id GROUP BY 1
 """
+
+CUSTODY_STATUS_ROSTER_SQL = CUSTODY_STATUS_SUMMARY_SQL.replace(
+    """SELECT coalesce(lower(trim(t.st)), 'missing') AS custody_status, count(*) AS clients
+FROM starts s LEFT JOIN top t ON t.participant_id = s.participant_id GROUP BY 1""",
+    """SELECT s.participant_id, coalesce(lower(trim(t.st)), 'missing') AS custody_status, pe.case_managers,
+       pe.outreach_workers, pe.attorneys
+FROM starts s LEFT JOIN top t ON t.participant_id = s.participant_id
+LEFT JOIN participants pe ON pe.participant_id = s.participant_id
+WHERE coalesce(lower(trim(t.st)), 'missing') = 'in custody'""")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..context import Context
 from ..functions.columns import dlit, in_window, label_null_only, norm, overlaps, sorted_list
-from .cohorts import WINDOW_COHORT_CTE, cohort, cohort_clients, enrollment_stints, funding_intervals
+from .cohorts import STINTS_CTE, WINDOW_COHORT_CTE, cohort, cohort_clients, enrollment_stints, funding_intervals
 
 DIMENSIONS = ("program_type", "service_type", "grant_type")
 _LEVEL_DATES = {
@@ -268,3 +268,44 @@ FROM rows r JOIN clipped c
   ON (r.program_start IS NULL OR r.program_start <= c.m2) AND (r.program_end IS NULL OR r.program_end >= c.m1)
 GROUP BY 1, 2
 """
+
+MONTHLY_STINT_FLOW_SQL = f"""
+WITH {WINDOW_COHORT_CTE}, {STINTS_CTE},
+months AS (
+  SELECT greatest(CAST(m AS DATE), DATE '2025-01-01') AS m1, least(last_day(CAST(m AS DATE)), DATE '2025-12-31') AS m2
+  FROM generate_series(DATE '2025-01-01', DATE '2025-12-01', INTERVAL 1 MONTH) t(m)
+),
+s AS (SELECT * FROM stints WHERE participant_id IN (SELECT participant_id FROM cohort)),
+tagged AS (
+  SELECT mo.m1 AS month, s.participant_id,
+         coalesce(s.stint_start BETWEEN mo.m1 AND mo.m2, false) AS started,
+         coalesce(s.stint_end BETWEEN mo.m1 AND mo.m2, false) AS ended
+  FROM s JOIN months mo ON s.stint_start <= mo.m2 AND (s.stint_end IS NULL OR s.stint_end >= mo.m1)
+),
+st AS (
+  SELECT month, participant_id,
+         CASE WHEN started AND ended THEN 'started_ended' WHEN started THEN 'started' WHEN ended THEN 'ended'
+              ELSE 'continuing' END AS status
+  FROM tagged
+),
+counts AS (
+  SELECT month, count(DISTINCT participant_id) FILTER (WHERE status = 'started') AS started,
+         count(DISTINCT participant_id) FILTER (WHERE status = 'ended') AS ended,
+         count(DISTINCT participant_id) FILTER (WHERE status = 'started_ended') AS started_ended,
+         count(DISTINCT participant_id) FILTER (WHERE status = 'continuing') AS continuing,
+         count(DISTINCT participant_id) AS total
+  FROM st GROUP BY month
+),
+long AS (
+  SELECT month, 'started' AS status, started AS clients FROM counts
+  UNION ALL SELECT month, 'ended', ended FROM counts
+  UNION ALL SELECT month, 'started_ended', started_ended FROM counts
+  UNION ALL SELECT month, 'continuing', continuing FROM counts
+  UNION ALL SELECT month, 'TOTAL', total FROM counts
+  UNION ALL SELECT month, 'TOTAL AT START', continuing + ended FROM counts
+),
+grid AS (SELECT m1 AS month, x.status FROM months,
+         (VALUES ('started'), ('ended'), ('started_ended'), ('continuing'), ('TOTAL'), ('TOTAL AT START')) x(status))
+SELECT g.month, g.status, CAST(coalesce(l.clients, 0) AS BIGINT) AS clients
+FROM grid g LEFT JOIN long l ON l.month = g.month AND l.status = g.status
+"""

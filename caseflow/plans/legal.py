@@ -15,8 +15,8 @@ from ..context import Context
 from ..functions.columns import contains, dlit, in_window, is_, label, label_null_only, norm, overlaps
 from ..operators.bands import band_of
 from ..operators.picks import top_one, top_ties
-from .cohorts import (CLIENT_TEAMS_CTE, WINDOW_COHORT_CTE, charge_rank, client_teams, cohort_clients, enrollment_stints,
-                      latest_stint, program_linked_cases, with_charge_columns)
+from .cohorts import (CLIENT_TEAMS_CTE, STINTS_CTE, WINDOW_COHORT_CTE, charge_rank, client_teams, cohort_clients,
+                      enrollment_stints, latest_stint, program_linked_cases, with_charge_columns)
 
 UNRANKED = 10
 
@@ -379,3 +379,23 @@ SELECT 'TOTAL', count(*) FILTER (WHERE fx), count(*) FILTER (WHERE f1), count(*)
        count(*) FILTER (WHERE ma), count(*)
 FROM per
 """
+
+REARREST_DETAILS_SQL = f"""
+WITH {WINDOW_COHORT_CTE}, {STINTS_CTE},
+ls AS (SELECT participant_id, arg_max(stint_start, stint_num) AS stint_start, max(stint_end) AS latest_end
+       FROM stints GROUP BY participant_id),
+c AS (SELECT participant_id, mycase_id, coalesce(case_start, arrest_date) AS st FROM legal_cases
+      WHERE participant_id IN (SELECT participant_id FROM cohort) AND coalesce(case_start, arrest_date) IS NOT NULL),
+k AS (
+  SELECT c.*, datediff('day', ls.stint_start, c.st) AS days_from, datediff('day', c.st, DATE '2026-01-15') AS days_before
+  FROM c JOIN ls ON ls.participant_id = c.participant_id
+  WHERE c.st > ls.stint_start AND c.st <= DATE '2025-12-31' AND (ls.latest_end IS NULL OR c.st >= ls.latest_end)
+)
+SELECT participant_id, mycase_id, st AS case_start, CAST(days_from AS INTEGER) AS days_from_stint,
+       CASE WHEN days_from <= 31 THEN '31 days' WHEN days_from <= 93 THEN '93 days' WHEN days_from <= 183 THEN '183 days'
+            WHEN days_from <= 366 THEN '366 days' ELSE 'over 366 days' END AS stint_band,
+       CAST(days_before AS INTEGER) AS days_before_today,
+       CASE WHEN days_before <= 7 THEN '7 days' WHEN days_before <= 30 THEN '30 days' WHEN days_before <= 90 THEN '90 days'
+            WHEN days_before <= 365 THEN '365 days' ELSE 'over 365 days' END AS recency_band
+FROM k
+"""

@@ -14,7 +14,8 @@ from ..context import Context
 from ..functions.columns import (contains, dlit, in_window, is_, label_null_only, norm, ratio, whole_months,
                                  whole_years)
 from ..operators.picks import top_one
-from .cohorts import WINDOW_COHORT_CTE, cohort, cohort_clients, latest_stint, service_rows, staff_linkages, stint_count
+from .cohorts import (STINTS_CTE, WINDOW_COHORT_CTE, cohort, cohort_clients, latest_stint, service_rows, staff_linkages,
+                      stint_count)
 
 
 def education_completions(ctx: Context) -> DataFrame:
@@ -281,3 +282,83 @@ SELECT count(DISTINCT linkage_id) AS linkages, count(DISTINCT participant_id) AS
 WHERE lower(trim(client_initiated)) = 'agency staff' AND linked_date BETWEEN DATE '2025-01-01' AND DATE '2025-12-31'
   AND participant_id IN (SELECT participant_id FROM cohort)
 """
+
+_CUSTODY_AT_START = """
+lc_entries AS (
+  SELECT participant_id, h.custody_status_id AS id, h.custody_status_date AS d, h.custody_status AS st
+  FROM (SELECT participant_id, unnest(custody_history) AS h FROM participants) WHERE h.custody_status_date IS NOT NULL
+),
+lc_latest AS (
+  SELECT participant_id, d, st FROM (
+    SELECT *, row_number() OVER (PARTITION BY participant_id ORDER BY d DESC, id DESC NULLS LAST) AS rn FROM lc_entries
+  ) WHERE rn = 1
+)"""
+
+LINKAGE_TIMING_SQL = f"""
+WITH {WINDOW_COHORT_CTE}, {_CUSTODY_AT_START},
+starts AS (SELECT participant_id, min(program_start) AS s FROM cohort GROUP BY participant_id),
+clients AS (
+  SELECT st.participant_id, st.s,
+         CASE WHEN datediff('day', st.s, DATE '2026-01-15') > 90 THEN 'over 90 days' ELSE '90 days or less' END AS tenure,
+         CASE WHEN coalesce(lower(trim(l.st)) = 'in custody' AND l.d > CAST(st.s - INTERVAL 60 DAY AS DATE), false)
+              THEN 'in custody' ELSE 'not in custody' END AS custody
+  FROM starts st LEFT JOIN lc_latest l ON l.participant_id = st.participant_id
+),
+lk AS (
+  SELECT c.participant_id, l.linked_date,
+         (year(l.linked_date) - year(c.s)) * 12 + month(l.linked_date) - month(c.s)
+           - CASE WHEN day(l.linked_date) < day(c.s) THEN 1 ELSE 0 END AS m,
+         (year(DATE '2025-12-31') - year(l.linked_date)) * 12 + month(DATE '2025-12-31') - month(l.linked_date)
+           - CASE WHEN day(DATE '2025-12-31') < day(l.linked_date) THEN 1 ELSE 0 END AS m_last
+  FROM clients c JOIN linkages l ON l.participant_id = c.participant_id
+  WHERE lower(trim(l.client_initiated)) = 'agency staff' AND l.linked_date >= c.s AND l.linked_date <= DATE '2025-12-31'
+),
+per AS (
+  SELECT participant_id, bool_or(m < 4) AS w4, bool_or(m < 7) AS w7, bool_or(m < 10) AS w10,
+         bool_or(m_last < 1) AS last FROM lk GROUP BY participant_id
+)
+SELECT c.tenure, c.custody, count(*) AS clients, count(p.participant_id) AS with_linkage,
+       count(*) FILTER (WHERE p.w4) AS within_4_months, count(*) FILTER (WHERE p.w7) AS within_7_months,
+       count(*) FILTER (WHERE p.w10) AS within_10_months, count(*) FILTER (WHERE p.last) AS in_last_month
+FROM clients c LEFT JOIN per p ON p.participant_id = c.participant_id
+GROUP BY c.tenure, c.custody
+"""
+
+HIGH_PCL_LINKAGES_SQL = f"""
+WITH {WINDOW_COHORT_CTE},
+high AS (
+  SELECT participant_id, min(assessment_date) AS first_high FROM assessments
+  WHERE lower(trim(assessment_type)) = 'pcl' AND score >= 31 AND assessment_date IS NOT NULL
+    AND participant_id IN (SELECT participant_id FROM cohort)
+  GROUP BY participant_id
+),
+linked AS (
+  SELECT DISTINCT h.participant_id FROM high h JOIN linkages l ON l.participant_id = h.participant_id
+  WHERE lower(trim(l.client_initiated)) = 'agency staff' AND l.linked_date >= h.first_high
+    AND (coalesce(lower(l.linkage_type) LIKE '%mental health%', false) OR coalesce(lower(l.linkage_type) LIKE '%therapy%', false)
+         OR coalesce(lower(l.internal_program) LIKE '%mental health%', false)
+         OR coalesce(lower(l.internal_program) LIKE '%therapy%', false))
+)
+SELECT count(*) AS high_pcl_clients, (SELECT count(*) FROM linked) AS linked_clients,
+       CAST((SELECT count(*) FROM linked) AS DOUBLE) / nullif(count(*), 0) AS pct_linked
+FROM high
+"""
+
+LINKAGE_TALLY_SQL = f"""
+WITH {WINDOW_COHORT_CTE}, {STINTS_CTE},
+ls AS (
+  SELECT participant_id, arg_max(stint_start, stint_num) AS stint_start, max(stint_num) = 1 AS one_stint
+  FROM stints WHERE participant_id IN (SELECT participant_id FROM cohort) GROUP BY participant_id
+),
+l AS (
+  SELECT DISTINCT l.linkage_id, l.participant_id,
+         CASE WHEN lower(trim(l.internal_external)) = 'internal' THEN l.internal_program ELSE l.linkage_type END AS v
+  FROM linkages l JOIN ls ON ls.participant_id = l.participant_id
+  WHERE lower(trim(l.client_initiated)) = 'agency staff' AND l.linked_date <= DATE '2025-12-31'
+    AND (ls.one_stint OR l.linked_date >= ls.stint_start)
+    AND l.linked_date BETWEEN DATE '2025-01-01' AND DATE '2025-12-31'
+)
+SELECT coalesce(lower(trim(v)), 'missing') AS group_value, count(DISTINCT linkage_id) AS linkages,
+       count(DISTINCT participant_id) AS clients
+FROM l GROUP BY 1
+"""

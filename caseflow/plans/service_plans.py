@@ -176,3 +176,38 @@ WHERE (latest_linkage IS NULL OR latest_linkage < DATE '2024-12-01')
   AND (latest_isp_update IS NULL OR latest_isp_update < DATE '2024-12-01')
   AND (latest_session IS NULL OR latest_session < DATE '2024-12-01')
 """
+
+PLAN_ASSESSMENT_TRACKER_SQL = f"""
+WITH {WINDOW_COHORT_CTE},
+svc AS (
+  SELECT participant_id, service_id, service_start, service_end FROM (
+    SELECT *, row_number() OVER (PARTITION BY participant_id ORDER BY service_start DESC NULLS LAST, service_id DESC)
+             AS rn
+    FROM (SELECT DISTINCT participant_id, service_id, service_start, service_end FROM cohort
+          WHERE lower(trim(service_type)) = 'case management')
+  ) WHERE rn = 1
+),
+assm AS (SELECT participant_id, max(assessment_date) AS latest_assm FROM assessments
+         WHERE lower(trim(assessment_type)) = 'assm' AND assessment_date <= DATE '2025-12-31' GROUP BY participant_id),
+entries AS (SELECT participant_id, h.custody_status_id AS id, h.custody_status AS st
+            FROM (SELECT participant_id, unnest(custody_history) AS h FROM participants)),
+custody AS (
+  SELECT participant_id, st FROM (
+    SELECT *, row_number() OVER (PARTITION BY participant_id ORDER BY id DESC NULLS LAST) AS rn FROM entries
+  ) WHERE rn = 1
+),
+plans AS (SELECT participant_id, max(isp_start) AS isp_start FROM service_plans GROUP BY participant_id),
+f AS (
+  SELECT s.participant_id, s.service_id,
+         datediff('day', s.service_start, coalesce(s.service_end, DATE '2025-12-31')) AS days,
+         a.latest_assm, coalesce(lower(trim(c.st)), 'missing') AS custody_status, p.isp_start
+  FROM svc s LEFT JOIN assm a ON a.participant_id = s.participant_id
+  LEFT JOIN custody c ON c.participant_id = s.participant_id LEFT JOIN plans p ON p.participant_id = s.participant_id
+)
+SELECT participant_id, service_id, CAST(days AS INTEGER) AS days_in_service, latest_assm, custody_status, isp_start,
+       CASE WHEN custody_status = 'in custody' OR coalesce(days <= 45, false) THEN 'optional' ELSE 'required' END
+         AS requirement,
+       CASE WHEN latest_assm IS NOT NULL AND isp_start IS NOT NULL THEN 'both' WHEN latest_assm IS NOT NULL THEN 'assm only'
+            WHEN isp_start IS NOT NULL THEN 'isp only' ELSE 'neither' END AS completion
+FROM f
+"""

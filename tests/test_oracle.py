@@ -95,6 +95,13 @@ CASES = [
     ("other_service_engagement", jobs.other_service_engagement, engagement.OTHER_SERVICE_ENGAGEMENT_SQL),
     ("cm_engagement", jobs.cm_engagement, engagement.CM_ENGAGEMENT_SQL),
     ("outreach_engagement", jobs.outreach_engagement, engagement.OUTREACH_ENGAGEMENT_SQL),
+    ("rearrest_details", jobs.rearrest_details, legal.REARREST_DETAILS_SQL),
+    ("linkage_timing", jobs.linkage_timing, linkages.LINKAGE_TIMING_SQL),
+    ("high_pcl_linkages", jobs.high_pcl_linkages, linkages.HIGH_PCL_LINKAGES_SQL),
+    ("linkage_tally", jobs.linkage_tally, linkages.LINKAGE_TALLY_SQL),
+    ("custody_status_roster", jobs.custody_status_roster, demographics.CUSTODY_STATUS_ROSTER_SQL),
+    ("plan_assessment_tracker", jobs.plan_assessment_tracker, service_plans.PLAN_ASSESSMENT_TRACKER_SQL),
+    ("monthly_stint_flow", jobs.monthly_stint_flow, enrollment.MONTHLY_STINT_FLOW_SQL),
 ]
 
 
