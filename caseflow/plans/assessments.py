@@ -308,3 +308,70 @@ SELECT category, a AS clients_assessed, t AS clients_timely, (SELECT count(*) FR
        CAST(t AS DOUBLE) / nullif((SELECT count(*) FROM per), 0) AS pct_timely
 FROM rows
 """
+
+_ASSM_DOMAIN_ROWS = "\n".join(
+    ["  SELECT participant_id, 'education' AS domain, coalesce(assm.edu_adult, assm.edu_juv) AS score FROM picked"]
+    + [f"  UNION ALL SELECT participant_id, '{d}', assm.{d} FROM picked" for d in REPORT_DOMAINS[1:]])
+
+ASSM_DOMAIN_SCORES_SQL = f"""
+WITH {WINDOW_COHORT_CTE},
+starts AS (SELECT participant_id, min(program_start) AS s FROM cohort
+           WHERE lower(program_type) LIKE '%chd%' OR lower(program_type) LIKE '%community navigation%'
+           GROUP BY participant_id),
+forms AS (
+  SELECT a.participant_id, a.assessment_date, a.assm FROM assessments a JOIN starts st ON st.participant_id = a.participant_id
+  WHERE lower(trim(a.assessment_type)) = 'assm' AND a.assessment_date IS NOT NULL AND a.assessment_date >= st.s
+),
+picked AS (SELECT * FROM (SELECT *, rank() OVER (PARTITION BY participant_id ORDER BY assessment_date) AS r FROM forms)
+           WHERE r = 1),
+long AS (
+{_ASSM_DOMAIN_ROWS}
+),
+per AS (SELECT domain, participant_id, bool_or(score BETWEEN 1 AND 2) AS low, bool_or(score IS NOT NULL) AS scored
+        FROM long GROUP BY domain, participant_id),
+counts AS (SELECT domain, count(*) FILTER (WHERE low) AS clients_low, count(*) FILTER (WHERE scored) AS clients_scored
+           FROM per GROUP BY domain),
+domains AS (SELECT * FROM (VALUES {", ".join(f"('{d}')" for d in REPORT_DOMAINS)}) t(domain))
+SELECT d.domain, coalesce(c.clients_low, 0) AS clients_low, coalesce(c.clients_scored, 0) AS clients_scored,
+       CAST(c.clients_low AS DOUBLE) / nullif(c.clients_scored, 0) AS pct_low
+FROM domains d LEFT JOIN counts c ON c.domain = d.domain
+"""
+
+_IMPROVEMENT_DOMAINS = list(ASSM_DOMAINS) + ["sum"]
+_IMPROVEMENT_ROWS = "\n".join(
+    [f"  {'UNION ALL ' if i else ''}SELECT participant_id, '{d}' AS domain, base_{d} AS base, max_{d} AS top FROM per"
+     for i, d in enumerate(_IMPROVEMENT_DOMAINS)])
+
+ASSM_IMPROVEMENT_SQL = f"""
+WITH {WINDOW_COHORT_CTE},
+starts AS (SELECT participant_id, min(program_start) AS s FROM cohort WHERE NOT coalesce(lower(trim(program_type)) = 'rjcc', false)
+           GROUP BY participant_id),
+forms AS (
+  SELECT a.participant_id, a.assessment_date, a.assessment_id, a.assm,
+         row_number() OVER (PARTITION BY a.participant_id ORDER BY a.assessment_date, a.assessment_id) AS rn
+  FROM assessments a JOIN starts st ON st.participant_id = a.participant_id
+  WHERE lower(trim(a.assessment_type)) = 'assm' AND a.assessment_date IS NOT NULL AND a.assessment_date >= st.s
+    AND a.assm.sum > 0
+),
+per AS (
+  SELECT participant_id, count(*) AS n,
+         {", ".join(f"max(assm.{d}) FILTER (WHERE rn = 1) AS base_{d}, max(assm.{d}) AS max_{d}"
+                    for d in _IMPROVEMENT_DOMAINS)}
+  FROM forms GROUP BY participant_id
+),
+long AS (
+{_IMPROVEMENT_ROWS}
+),
+counts AS (
+  SELECT domain, count(*) AS clients_reassessed, count(*) FILTER (WHERE top > base) AS clients_improved
+  FROM long WHERE participant_id IN (SELECT participant_id FROM per WHERE n >= 2) AND base IS NOT NULL
+  GROUP BY domain
+),
+domains AS (SELECT * FROM (VALUES {", ".join(f"('{d}')" for d in _IMPROVEMENT_DOMAINS)}) t(domain))
+SELECT d.domain, coalesce(c.clients_reassessed, 0) AS clients_reassessed, coalesce(c.clients_improved, 0) AS clients_improved
+FROM domains d LEFT JOIN counts c ON c.domain = d.domain
+UNION ALL
+SELECT 'one assessment', count(*) FILTER (WHERE n = 1), CAST(NULL AS BIGINT) FROM per
+UNION ALL
+SELECT 'several assessments', count(*) FILTER (WHERE n >= 2), CAST(NULL AS BIGINT) FROM per
+"""

@@ -475,3 +475,40 @@ SELECT lower(trim(linkage_type)) AS linkage_type,
        nullif(string_agg(DISTINCT trim(linkage_org), ', ' ORDER BY trim(linkage_org)), '') AS partners
 FROM l GROUP BY 1
 """
+
+NEIGHBORHOOD_AUDIT_SQL = f"""
+WITH {GRANT_COHORT_CTE},
+clients AS (SELECT participant_id FROM participants WHERE participant_id IN (SELECT participant_id FROM gclients)),
+addr AS (SELECT participant_id, unnest(addresses) AS a FROM participants
+         WHERE participant_id IN (SELECT participant_id FROM clients)),
+ranked AS (
+  SELECT participant_id, a, row_number() OVER (
+    PARTITION BY participant_id
+    ORDER BY coalesce(a.primary_address = 1, false) DESC, a.address_id DESC NULLS LAST,
+             a.legacy_address_id DESC NULLS LAST) AS rn
+  FROM addr
+)
+SELECT c.participant_id, r.a.community AS community
+FROM clients c LEFT JOIN (SELECT * FROM ranked WHERE rn = 1) r ON r.participant_id = c.participant_id
+"""
+
+NEW_CLIENT_AGE_GENDER_SQL = f"""
+WITH {GRANT_COHORT_CTE},
+p AS (
+  SELECT CASE WHEN pe.birth_date IS NULL THEN 'MISSING'
+              WHEN {_AGE.replace('birth_date', 'pe.birth_date')} <= 13 THEN '13 and under'
+              WHEN {_AGE.replace('birth_date', 'pe.birth_date')} <= 15 THEN '14-15'
+              WHEN {_AGE.replace('birth_date', 'pe.birth_date')} <= 17 THEN '16-17'
+              WHEN {_AGE.replace('birth_date', 'pe.birth_date')} <= 20 THEN '18-20'
+              WHEN {_AGE.replace('birth_date', 'pe.birth_date')} <= 24 THEN '21-24' ELSE '25+' END AS band,
+         CASE WHEN pe.gender IS NULL OR trim(pe.gender) = '' THEN 'missing'
+              WHEN lower(trim(pe.gender)) = 'male' THEN 'male' WHEN lower(trim(pe.gender)) = 'female' THEN 'female'
+              ELSE 'other' END AS g
+  FROM gclients c LEFT JOIN participants pe ON pe.participant_id = c.participant_id WHERE c.is_new
+),
+bands AS (SELECT * FROM (VALUES ('13 and under'), ('14-15'), ('16-17'), ('18-20'), ('21-24'), ('25+'), ('MISSING'))
+          t(band))
+SELECT b.band, count(p.band) FILTER (WHERE p.g = 'male') AS male, count(p.band) FILTER (WHERE p.g = 'female') AS female,
+       count(p.band) FILTER (WHERE p.g = 'other') AS other, count(p.band) FILTER (WHERE p.g = 'missing') AS missing
+FROM bands b LEFT JOIN p ON p.band = b.band GROUP BY b.band
+"""

@@ -352,3 +352,40 @@ SELECT participant_id, (c1 + c2 + c3 + c4 + c5 + c6) / 6 AS completion,
                         CASE WHEN c5 = 0 THEN '5' END, CASE WHEN c6 = 0 THEN '6' END), '') AS missing_units
 FROM per
 """
+
+SCREENING_FACTORS_SQL = f"""
+WITH {WINDOW_COHORT_CTE},
+clients AS (SELECT DISTINCT participant_id FROM cohort WHERE lower(trim(service_type)) = 'outreach'),
+latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY participant_id ORDER BY assessment_date DESC, assessment_id DESC) AS rn
+    FROM assessments
+    WHERE lower(trim(assessment_type)) = 'eligibility screening' AND assessment_date IS NOT NULL
+      AND participant_id IN (SELECT participant_id FROM clients)
+  ) WHERE rn = 1
+),
+att AS (SELECT participant_id, min(staff_start_date) AS a FROM staff_assignments
+        WHERE lower(trim(staff_type)) = 'assigned attorney' GROUP BY participant_id),
+flags AS (
+  SELECT l.participant_id,
+         coalesce(lower(trim(screening.asi)) = 'yes', false) OR coalesce(lower(trim(screening.fasi)) = 'yes', false) AS street,
+         coalesce(lower(trim(screening.vab)) = 'yes', false) AS violent_behavior,
+         coalesce(lower(trim(screening.rvv)) = 'yes', false) OR coalesce(lower(trim(screening.orvv)) = 'yes', false) AS victim,
+         coalesce(lower(trim(screening.jsi)) = 'yes', false) OR t.a IS NULL OR coalesce(t.a <= l.assessment_date, false)
+           AS justice
+  FROM latest l LEFT JOIN att t ON t.participant_id = l.participant_id
+),
+n AS (SELECT *, street::INT + violent_behavior::INT + victim::INT + justice::INT AS k FROM flags),
+rows AS (
+  SELECT 'street' AS category, count(*) FILTER (WHERE street) AS clients FROM n
+  UNION ALL SELECT 'violent_behavior', count(*) FILTER (WHERE violent_behavior) FROM n
+  UNION ALL SELECT 'victim', count(*) FILTER (WHERE victim) FROM n
+  UNION ALL SELECT 'justice', count(*) FILTER (WHERE justice) FROM n
+  UNION ALL SELECT '0 dimensions', count(*) FILTER (WHERE k = 0) FROM n
+  UNION ALL SELECT '1 dimensions', count(*) FILTER (WHERE k = 1) FROM n
+  UNION ALL SELECT '2 dimensions', count(*) FILTER (WHERE k = 2) FROM n
+  UNION ALL SELECT '3 dimensions', count(*) FILTER (WHERE k = 3) FROM n
+  UNION ALL SELECT '4 dimensions', count(*) FILTER (WHERE k = 4) FROM n
+)
+SELECT category, clients, CAST(clients AS DOUBLE) / nullif((SELECT count(*) FROM n), 0) AS pct FROM rows
+"""

@@ -102,6 +102,11 @@ CASES = [
     ("custody_status_roster", jobs.custody_status_roster, demographics.CUSTODY_STATUS_ROSTER_SQL),
     ("plan_assessment_tracker", jobs.plan_assessment_tracker, service_plans.PLAN_ASSESSMENT_TRACKER_SQL),
     ("monthly_stint_flow", jobs.monthly_stint_flow, enrollment.MONTHLY_STINT_FLOW_SQL),
+    ("assm_domain_scores", jobs.assm_domain_scores, assessments.ASSM_DOMAIN_SCORES_SQL),
+    ("assm_improvement", jobs.assm_improvement, assessments.ASSM_IMPROVEMENT_SQL),
+    ("screening_factors", jobs.screening_factors, sessions.SCREENING_FACTORS_SQL),
+    ("neighborhood_audit", jobs.neighborhood_audit, funders.NEIGHBORHOOD_AUDIT_SQL),
+    ("new_client_age_gender", jobs.new_client_age_gender, funders.NEW_CLIENT_AGE_GENDER_SQL),
 ]
 
 
