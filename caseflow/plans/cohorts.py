@@ -716,6 +716,48 @@ SELECT mycase_id, participant_id, st AS case_start, case_end, case_outcome, case
 FROM ranked
 """
 
+LINKED_CASES_CTE = f"""{_ORDERED_PROGRAMS},
+lc_stints AS (
+  SELECT participant_id, 1 + count(*) FILTER (WHERE prev_end IS NOT NULL AND program_start > prev_end) AS n
+  FROM ordered GROUP BY participant_id
+),
+lc_cases AS (
+  SELECT *, coalesce(case_start, arrest_date) AS st FROM legal_cases
+  WHERE NOT coalesce(lower(mycase_name) LIKE '%traffic%', false) AND NOT coalesce(lower(case_id) LIKE '%tr%', false)
+),
+lc_kept AS (
+  SELECT c.* FROM lc_cases c
+  WHERE EXISTS (SELECT 1 FROM lc_stints s WHERE s.participant_id = c.participant_id AND s.n = 1)
+     OR EXISTS (
+       SELECT 1 FROM programs p WHERE p.participant_id = c.participant_id
+         AND coalesce(CASE WHEN c.st IS NULL THEN p.program_end IS NULL
+                           ELSE CAST(p.program_start - INTERVAL 60 DAY AS DATE) < c.st
+                                AND (p.program_end IS NULL OR c.st < p.program_end) END
+                      AND (c.case_end IS NULL OR c.case_end > p.program_start), false))
+),
+lc_ranked AS (
+  SELECT *,
+         CASE lower(trim(class_prior_to_trial_plea)) WHEN 'felony x' THEN 1 WHEN 'felony 1' THEN 2 WHEN 'felony 2' THEN 3
+           WHEN 'felony 3' THEN 4 WHEN 'felony 4' THEN 5 WHEN 'misdemeanor a' THEN 6 WHEN 'misdemeanor b' THEN 7
+           WHEN 'misdemeanor c' THEN 8 END AS prior_rank,
+         CASE lower(trim(class_after_trial_plea)) WHEN 'felony x' THEN 1 WHEN 'felony 1' THEN 2 WHEN 'felony 2' THEN 3
+           WHEN 'felony 3' THEN 4 WHEN 'felony 4' THEN 5 WHEN 'misdemeanor a' THEN 6 WHEN 'misdemeanor b' THEN 7
+           WHEN 'misdemeanor c' THEN 8 END AS after_rank
+  FROM lc_kept
+),
+linked_cases AS (
+SELECT mycase_id, participant_id, st AS case_start, case_end, case_outcome, case_outcome_date, sentence,
+       legal_id, mycase_name, juvenile_adult, case_type,
+       CASE WHEN lower(trim(class_prior_to_trial_plea)) LIKE 'felony%' THEN 'Felony'
+            WHEN lower(trim(class_prior_to_trial_plea)) LIKE 'misdemeanor%' THEN 'Misdemeanor' ELSE 'Missing' END
+         AS class_type,
+       CASE WHEN prior_rank < after_rank THEN 'reduced' WHEN prior_rank > after_rank THEN 'increased'
+            WHEN prior_rank = after_rank THEN 'remained'
+            WHEN prior_rank IS NOT NULL AND after_rank IS NULL THEN 'missing post' ELSE 'missing' END AS fel_reduction
+FROM lc_ranked
+)"""
+
+
 CLIENT_TEAMS_CTE = f"""{WINDOW_COHORT_CTE},
 ct_open AS (SELECT DISTINCT participant_id, service_id, lower(trim(service_type)) AS svc_type FROM cohort
             WHERE service_end IS NULL AND service_id IS NOT NULL),

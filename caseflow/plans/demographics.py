@@ -243,3 +243,34 @@ FROM starts s LEFT JOIN top t ON t.participant_id = s.participant_id GROUP BY 1"
 FROM starts s LEFT JOIN top t ON t.participant_id = s.participant_id
 LEFT JOIN participants pe ON pe.participant_id = s.participant_id
 WHERE coalesce(lower(trim(t.st)), 'missing') = 'in custody'""")
+
+EDU_EMPLOY_STATUS_SQL = f"""
+WITH {WINDOW_COHORT_CTE},
+clients AS (SELECT DISTINCT participant_id FROM cohort),
+links AS (
+  SELECT participant_id,
+         bool_or(lower(linkage_type) LIKE '%employment%') AS has_job,
+         bool_or(lower(linkage_type) LIKE '%employment%' AND (end_date IS NULL OR end_date > DATE '2025-12-31')) AS job_open,
+         bool_or(lower(linkage_type) LIKE '%education%') AS has_school,
+         bool_or(lower(linkage_type) LIKE '%education%' AND (end_date IS NULL OR end_date > DATE '2025-12-31'))
+           AS school_open
+  FROM linkages WHERE start_date <= DATE '2025-12-31' GROUP BY participant_id
+),
+intake AS (
+  SELECT participant_id, intake FROM (
+    SELECT *, row_number() OVER (PARTITION BY participant_id ORDER BY assessment_date DESC, assessment_id DESC) AS rn
+    FROM assessments
+    WHERE lower(trim(assessment_type)) = 'intake' AND assessment_date IS NOT NULL
+      AND assessment_date <= DATE '2025-12-31'
+  ) WHERE rn = 1
+)
+SELECT c.participant_id,
+       CASE WHEN coalesce(l.has_job, false) THEN CASE WHEN l.job_open THEN 'yes' ELSE 'no' END
+            ELSE lower(trim(i.intake.currently_employed)) END AS employed,
+       CASE WHEN coalesce(l.has_school, false) THEN CASE WHEN l.school_open THEN 'yes' ELSE 'no' END
+            ELSE lower(trim(i.intake.currently_enrolled)) END AS enrolled,
+       lower(trim(i.intake.have_diploma_ged)) AS have_diploma_ged,
+       lower(trim(i.intake.last_grade_completed)) AS last_grade_completed
+FROM clients c LEFT JOIN links l ON l.participant_id = c.participant_id
+LEFT JOIN intake i ON i.participant_id = c.participant_id
+"""

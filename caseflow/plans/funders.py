@@ -17,7 +17,7 @@ from ..functions.columns import (blank, contains, dlit, in_window, is_, is_yes,
                                  starts_with, whole_years)
 from ..operators.bands import band_of, zero_fill
 from .audits import best_address
-from .cohorts import GRANT_COHORT_CTE, grant_cohort, program_linked_cases, service_rows, staff_linkages
+from .cohorts import GRANT_COHORT_CTE, LINKED_CASES_CTE, grant_cohort, program_linked_cases, service_rows, staff_linkages
 
 DEFAULT_GRANT = "State VP"
 
@@ -512,3 +512,30 @@ SELECT b.band, count(p.band) FILTER (WHERE p.g = 'male') AS male, count(p.band)
        count(p.band) FILTER (WHERE p.g = 'other') AS other, count(p.band) FILTER (WHERE p.g = 'missing') AS missing
 FROM bands b LEFT JOIN p ON p.band = b.band GROUP BY b.band
 """
+
+ACCESS_TO_JUSTICE_INTAKE_SQL = f"""
+WITH {LINKED_CASES_CTE},
+addr AS (SELECT participant_id, unnest(addresses) AS a FROM participants),
+best AS (
+  SELECT participant_id, a.zip AS zip FROM (
+    SELECT participant_id, a, row_number() OVER (
+      PARTITION BY participant_id
+      ORDER BY coalesce(a.primary_address = 1, false) DESC, a.address_id DESC NULLS LAST,
+               a.legacy_address_id DESC NULLS LAST) AS rn
+    FROM addr
+  ) WHERE rn = 1
+)
+SELECT DISTINCT 'LS Intake' AS import_type, 'January' AS reporting_month, c.participant_id,
+       CAST(NULL AS VARCHAR) AS assessment_location, c.case_start AS intake_date,
+       CASE WHEN lower(c.juvenile_adult) LIKE '%adult%' THEN 'Criminal-Adult'
+            WHEN lower(c.juvenile_adult) LIKE '%juv%' THEN 'Criminal-Juvenile' ELSE c.juvenile_adult END AS case_type,
+       c.case_type AS case_subtype, pe.gender,
+       CASE WHEN lower(trim(pe.race)) LIKE 'black%' THEN 'Black/African American'
+            WHEN lower(pe.race) LIKE '%indian%' THEN 'American Indian/AK Native'
+            WHEN lower(trim(pe.race)) LIKE 'multiple%' THEN 'Multiple Races' ELSE 'other' END AS race,
+       CASE WHEN lower(trim(pe.ethnicity)) LIKE 'not%' THEN 'No' ELSE 'Yes' END AS hispanic_latino,
+       b.zip, c.mycase_id, c.legal_id, c.mycase_name
+FROM linked_cases c LEFT JOIN participants pe ON pe.participant_id = c.participant_id
+LEFT JOIN best b ON b.participant_id = c.participant_id
+WHERE c.case_start BETWEEN DATE '2025-01-01' AND DATE '2025-12-31'
+"""

@@ -362,3 +362,30 @@ SELECT coalesce(lower(trim(v)), 'missing') AS group_value, count(DISTINCT linkag
        count(DISTINCT participant_id) AS clients
 FROM l GROUP BY 1
 """
+
+LINKAGE_SHARE_SQL = f"""
+WITH {WINDOW_COHORT_CTE}, {STINTS_CTE}, {_CUSTODY_AT_START},
+cm AS (SELECT participant_id, min(service_start) AS ss FROM cohort WHERE lower(trim(service_type)) = 'case management'
+       GROUP BY participant_id),
+ps AS (SELECT participant_id, min(program_start) AS ps FROM cohort GROUP BY participant_id),
+n AS (SELECT participant_id, max(stint_num) AS n FROM stints GROUP BY participant_id),
+base AS (
+  SELECT cm.participant_id, ps.ps, n.n,
+         CASE WHEN datediff('day', cm.ss, DATE '2025-12-31') > 45 THEN 'continuing' ELSE 'new' END AS newness,
+         CASE WHEN coalesce(lower(trim(l.st)) = 'in custody' AND l.d > CAST(ps.ps - INTERVAL 60 DAY AS DATE), false)
+              THEN 'in custody' ELSE 'not in custody' END AS custody
+  FROM cm JOIN ps ON ps.participant_id = cm.participant_id LEFT JOIN n ON n.participant_id = cm.participant_id
+  LEFT JOIN lc_latest l ON l.participant_id = cm.participant_id
+),
+linked AS (
+  SELECT DISTINCT b.participant_id FROM base b JOIN linkages l ON l.participant_id = b.participant_id
+  WHERE lower(trim(l.client_initiated)) = 'agency staff'
+    AND l.linked_date BETWEEN DATE '2025-01-01' AND DATE '2025-12-31'
+    AND (coalesce(b.n = 1, false) OR coalesce(l.linked_date >= b.ps, false))
+)
+SELECT newness, custody, count(*) AS clients, count(*) FILTER (WHERE participant_id IN (SELECT participant_id FROM linked))
+         AS linked_clients,
+       CAST(count(*) FILTER (WHERE participant_id IN (SELECT participant_id FROM linked)) AS DOUBLE) / nullif(count(*), 0)
+         AS pct_linked
+FROM base GROUP BY newness, custody
+"""

@@ -60,3 +60,42 @@ def referral_candidates(ctx: Context) -> DataFrame:
     unmatched = r.join(referral_review(ctx).filter(F.col("participant_id").isNotNull()).select("submission_id"),
                        "submission_id", "left_anti")
     return unmatched.join(people, ["ln", "birth_date"]).drop("ln")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL for the default window 2025-01-01 .. 2025-12-31.
+
+REFERRAL_REVIEW_SQL = """
+WITH r AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY submission_id
+                                 ORDER BY decision_date DESC, submitted_at DESC, decision DESC NULLS LAST) AS rn
+    FROM (SELECT DISTINCT * FROM referrals
+          WHERE decision_date >= DATE '2024-12-22' AND decision_date <= DATE '2025-12-31')
+  ) WHERE rn = 1
+),
+people AS (
+  SELECT participant_id, lower(trim(first_name)) AS fn, lower(trim(last_name)) AS ln, birth_date FROM participants
+  WHERE first_name IS NOT NULL AND last_name IS NOT NULL AND birth_date IS NOT NULL
+),
+matched AS (
+  SELECT r.submission_id, r.decision, r.decision_date, p.participant_id,
+         lower(trim(r.last_name)) || '_' || strftime(r.birth_date, '%Y-%m-%d') AS match_key
+  FROM r LEFT JOIN people p ON p.fn = lower(trim(r.first_name)) AND p.ln = lower(trim(r.last_name))
+                            AND p.birth_date = r.birth_date
+),
+first_ever AS (SELECT participant_id, min(program_start) AS f FROM programs WHERE program_start IS NOT NULL
+               GROUP BY participant_id),
+after AS (
+  SELECT m.submission_id, m.participant_id, min(p.program_start) AS first_program_start
+  FROM matched m JOIN programs p ON p.participant_id = m.participant_id
+  WHERE p.program_start >= CAST(m.decision_date - INTERVAL 10 DAY AS DATE)
+  GROUP BY m.submission_id, m.participant_id
+)
+SELECT m.submission_id, m.decision, m.decision_date, m.participant_id,
+       CASE WHEN a.first_program_start IS NULL THEN 'Never Enrolled' WHEN a.first_program_start = f.f THEN 'New'
+            ELSE 'Reopened' END AS enrollment_label,
+       a.first_program_start, m.match_key
+FROM matched m LEFT JOIN after a ON a.submission_id = m.submission_id AND a.participant_id = m.participant_id
+LEFT JOIN first_ever f ON f.participant_id = m.participant_id
+"""

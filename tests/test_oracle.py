@@ -8,7 +8,7 @@ import pytest
 
 import caseflow.jobs as jobs
 from caseflow.plans import (assessments, audits, cohorts, demographics, engagement, enrollment, funders, incidents,
-                            legal, linkages, service_plans, sessions)
+                            legal, linkages, referrals, service_plans, sessions)
 from caseflow.sources.tables import TABLE_NAMES
 
 CASES = [
@@ -107,6 +107,10 @@ CASES = [
     ("screening_factors", jobs.screening_factors, sessions.SCREENING_FACTORS_SQL),
     ("neighborhood_audit", jobs.neighborhood_audit, funders.NEIGHBORHOOD_AUDIT_SQL),
     ("new_client_age_gender", jobs.new_client_age_gender, funders.NEW_CLIENT_AGE_GENDER_SQL),
+    ("access_to_justice_intake", jobs.access_to_justice_intake, funders.ACCESS_TO_JUSTICE_INTAKE_SQL),
+    ("linkage_share", jobs.linkage_share, linkages.LINKAGE_SHARE_SQL),
+    ("edu_employ_status", jobs.edu_employ_status, demographics.EDU_EMPLOY_STATUS_SQL),
+    ("referral_review", jobs.referral_review, referrals.REFERRAL_REVIEW_SQL),
 ]
 
 
