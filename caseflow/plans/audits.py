@@ -515,3 +515,59 @@ FROM intakes i LEFT JOIN participants pe ON pe.participant_id = i.participant_id
 WHERE (i.intake.currently_employed IS NULL OR trim(i.intake.currently_employed) = '')
   AND (i.intake.currently_enrolled IS NULL OR trim(i.intake.currently_enrolled) = '')
 """
+
+LEGAL_CASE_AUDIT_SQL = f"""
+WITH {WINDOW_COHORT_CTE},
+legal_clients AS (SELECT DISTINCT participant_id FROM cohort
+                  WHERE lower(trim(service_type)) = 'legal' AND service_end IS NULL),
+cases AS (
+  SELECT * FROM legal_cases
+  WHERE (coalesce(case_outcome_date BETWEEN DATE '2025-01-01' AND DATE '2025-12-31', false)
+         OR (case_outcome_date IS NULL AND (case_end IS NULL OR case_end > DATE '2025-01-01')))
+    AND participant_id IN (SELECT participant_id FROM legal_clients)
+),
+c AS (
+  SELECT x.*, pe.attorneys,
+         len(list_filter(x.stages, lambda s: lower(trim(s.stage)) IN ('sentencing', 'probation'))) > 0 AS post_stage,
+         list_last(string_split(lower(trim(x.attorney)), ' ')) AS last_word
+  FROM cases x LEFT JOIN participants pe ON pe.participant_id = x.participant_id
+),
+case_items AS (
+  SELECT attorney, participant_id, mycase_id, 'nan case id' AS item FROM c WHERE lower(trim(case_id)) = 'nan'
+  UNION ALL SELECT attorney, participant_id, mycase_id, 'missing legal id' FROM c WHERE legal_id IS NULL
+  UNION ALL SELECT attorney, participant_id, mycase_id, 'missing pre-trial class' FROM c
+    WHERE legal_id IS NOT NULL AND class_prior_to_trial_plea IS NULL
+  UNION ALL SELECT attorney, participant_id, mycase_id, 'missing post-trial class' FROM c
+    WHERE (coalesce(lower(trim(case_status)) = 'closed', false) OR coalesce(post_stage, false))
+      AND class_after_trial_plea IS NULL
+  UNION ALL SELECT attorney, participant_id, mycase_id, 'undated outcome' FROM c
+    WHERE case_outcome IS NOT NULL AND case_outcome_date IS NULL
+  UNION ALL SELECT attorney, participant_id, mycase_id,
+                   CASE WHEN attorney IS NULL OR attorneys IS NULL THEN 'missing attorney' ELSE 'attorney mismatch' END
+    FROM c WHERE attorney IS NULL OR attorneys IS NULL OR instr(lower(attorneys), last_word) = 0
+),
+per_client AS (
+  SELECT participant_id,
+         max(case_outcome_date) FILTER (WHERE upper(trim(sentence)) IN ('IDOC', 'IDJJ')) AS prison_outcome,
+         bool_or(coalesce(upper(trim(sentence)) IN ('IDOC', 'IDJJ'), false)) AS any_prison
+  FROM cases GROUP BY participant_id
+),
+latest AS (
+  SELECT participant_id, st, d FROM (
+    SELECT participant_id, h.custody_status AS st, h.custody_status_date AS d,
+           row_number() OVER (PARTITION BY participant_id ORDER BY h.custody_status_id DESC NULLS LAST) AS rn
+    FROM (SELECT participant_id, unnest(custody_history) AS h FROM participants)
+  ) WHERE rn = 1
+),
+client_items AS (
+  SELECT pe.attorneys AS attorney, p.participant_id, CAST(NULL AS BIGINT) AS mycase_id,
+         CASE WHEN len(pe.custody_history) = 0 THEN 'no custody status'
+              WHEN NOT coalesce(lower(trim(l.st)) = 'in custody', false) AND coalesce(p.prison_outcome > l.d, false)
+                THEN 'custody mismatch'
+              WHEN coalesce(lower(trim(l.st)) = 'in custody', false) AND NOT p.any_prison THEN 'custody mismatch' END
+           AS item
+  FROM per_client p JOIN participants pe ON pe.participant_id = p.participant_id
+  LEFT JOIN latest l ON l.participant_id = p.participant_id
+)
+SELECT * FROM case_items UNION ALL SELECT * FROM client_items WHERE item IS NOT NULL
+"""

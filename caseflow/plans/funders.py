@@ -539,3 +539,46 @@ FROM linked_cases c LEFT JOIN participants pe ON pe.participant_id = c.participa
 LEFT JOIN best b ON b.participant_id = c.participant_id
 WHERE c.case_start BETWEEN DATE '2025-01-01' AND DATE '2025-12-31'
 """
+
+ACCESS_TO_JUSTICE_IMPORT_SQL = f"""
+WITH {LINKED_CASES_CTE},
+addr AS (SELECT participant_id, unnest(addresses) AS a FROM participants),
+best AS (
+  SELECT participant_id, a.zip AS zip FROM (
+    SELECT participant_id, a, row_number() OVER (
+      PARTITION BY participant_id
+      ORDER BY coalesce(a.primary_address = 1, false) DESC, a.address_id DESC NULLS LAST,
+               a.legacy_address_id DESC NULLS LAST) AS rn
+    FROM addr
+  ) WHERE rn = 1
+),
+recent AS (
+  SELECT participant_id, max(linked_date) AS start_date FROM linkages
+  WHERE lower(trim(client_initiated)) = 'agency staff' AND linked_date BETWEEN DATE '2025-01-01' AND DATE '2025-12-31'
+  GROUP BY participant_id
+),
+newest_open AS (SELECT participant_id, max(mycase_id) AS mycase_id FROM linked_cases WHERE case_end IS NULL
+                GROUP BY participant_id),
+rows AS (
+  SELECT 'Case' AS import_type, c.*, c.case_start AS start_date, c.case_outcome_date AS closing_date,
+         c.case_outcome AS service_provided, c.sentence AS outcome_general
+  FROM linked_cases c WHERE c.case_outcome_date BETWEEN DATE '2025-01-01' AND DATE '2025-12-31'
+  UNION ALL
+  SELECT 'Additional Support Services', c.*, r.start_date, CAST(NULL AS DATE), CAST(NULL AS VARCHAR),
+         CAST(NULL AS VARCHAR)
+  FROM linked_cases c JOIN newest_open o ON o.participant_id = c.participant_id AND o.mycase_id = c.mycase_id
+  JOIN recent r ON r.participant_id = c.participant_id
+)
+SELECT DISTINCT x.import_type, 'January' AS reporting_month, x.mycase_id, x.start_date, x.case_start AS date_filed,
+       x.closing_date,
+       CASE WHEN lower(x.juvenile_adult) LIKE '%adult%' THEN 'Criminal-Adult'
+            WHEN lower(x.juvenile_adult) LIKE '%juv%' THEN 'Criminal-Juvenile' ELSE x.juvenile_adult END AS case_type,
+       x.case_type AS case_subtype, x.service_provided, x.outcome_general, pe.gender,
+       CASE WHEN lower(trim(pe.race)) LIKE 'black%' THEN 'Black/African American'
+            WHEN lower(pe.race) LIKE '%indian%' THEN 'American Indian/AK Native'
+            WHEN lower(trim(pe.race)) LIKE 'multiple%' THEN 'Multiple Races' ELSE 'other' END AS race,
+       CASE WHEN lower(trim(pe.ethnicity)) LIKE 'not%' THEN 'No' ELSE 'Yes' END AS hispanic_latino,
+       b.zip, 'yes' AS in_jurisdiction, CAST(NULL AS VARCHAR) AS notes
+FROM rows x LEFT JOIN participants pe ON pe.participant_id = x.participant_id
+LEFT JOIN best b ON b.participant_id = x.participant_id
+"""

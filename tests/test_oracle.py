@@ -111,6 +111,8 @@ CASES = [
     ("linkage_share", jobs.linkage_share, linkages.LINKAGE_SHARE_SQL),
     ("edu_employ_status", jobs.edu_employ_status, demographics.EDU_EMPLOY_STATUS_SQL),
     ("referral_review", jobs.referral_review, referrals.REFERRAL_REVIEW_SQL),
+    ("legal_case_audit", jobs.legal_case_audit, audits.LEGAL_CASE_AUDIT_SQL),
+    ("access_to_justice_import", jobs.access_to_justice_import, funders.ACCESS_TO_JUSTICE_IMPORT_SQL),
 ]
 
 
