@@ -590,3 +590,22 @@ def refresh_derived_tables(ctx: Context, output_root: str) -> DataFrame:
         n = ctx.spark.read.parquet(path).count()
         rows.append((name, n))
     return ctx.spark.createDataFrame(rows, "table_name string, row_count bigint")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL stating the row counts refresh_derived_tables reports for the
+# default window, from the reference SQL of each derived table.
+
+REFRESH_DERIVED_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, (SELECT count(*) FROM ({sql})) AS row_count"
+    for name, sql in [
+        ("window_cohort", cohorts.WINDOW_COHORT_SQL),
+        ("core_program_cohort", cohorts.CORE_PROGRAM_COHORT_SQL),
+        ("client_teams", cohorts.CLIENT_TEAMS_SQL),
+        ("case_management_summary", cohorts.CASE_MANAGEMENT_SUMMARY_SQL),
+        ("outreach_tracker", cohorts.OUTREACH_TRACKER_SQL),
+        ("funding_intervals", cohorts.FUNDING_INTERVALS_SQL),
+        ("stint_count", cohorts.STINT_COUNT_SQL),
+        ("enrollment_stints", cohorts.ENROLLMENT_STINTS_SQL),
+        ("program_linked_cases", cohorts.PROGRAM_LINKED_CASES_SQL),
+    ])

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .tables import INTERVALS, TABLE_NAMES, SourceTables, schema_of
+from .tables import INTERVALS, SCHEMAS, TABLE_NAMES, SourceTables, schema_of
 
 
 class SchemaMismatch(ValueError):
@@ -72,3 +72,40 @@ def load_source_tables(spark: SparkSession, source_root: str, output_root: str,
         rows.append((name, rows_read, rows_read - n_distinct, bad, n_distinct - bad))
     return spark.createDataFrame(
         rows, "table_name string, rows_read bigint, duplicates bigint, quarantined bigint, rows_written bigint")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL stating the summary of load_source_tables for as_of 2026-01-15
+# (a date after 2027-01-15 is more than a year after it).  Built from the
+# declared schemas by the same rule: the first column NULL, an interval ending
+# before it starts, or a top-level date past the limit marks a bad row.
+
+def _bad_row_sql(name: str) -> str:
+    fields = [f.split(" ")[:2] for f in _split_ddl(SCHEMAS[name])]
+    conds = [f"{fields[0][0]} IS NULL"]
+    if name in INTERVALS:
+        s, e = INTERVALS[name]
+        conds.append(f"coalesce({e} < {s}, false)")
+    conds += [f"coalesce({c} > DATE '2027-01-15', false)" for c, t in fields if t == "date"]
+    return " OR ".join(conds)
+
+
+def _split_ddl(ddl: str) -> list:
+    out, depth, cur = [], 0, ""
+    for ch in ddl:
+        depth += ch == "<"
+        depth -= ch == ">"
+        if ch == "," and depth == 0:
+            out.append(cur.strip())
+            cur = ""
+        else:
+            cur += ch
+    return out + [cur.strip()]
+
+
+LOAD_SOURCE_TABLES_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS rows_read,
+       (SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS duplicates,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM {t}) WHERE {_bad_row_sql(t)}) AS quarantined,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM {t}) WHERE NOT ({_bad_row_sql(t)})) AS rows_written"""
+    for t in TABLE_NAMES)

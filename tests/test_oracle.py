@@ -1,14 +1,18 @@
 """Compare queries with reference SQL run by DuckDB over the same Parquet files."""
 
 import datetime as dt
+import inspect
 import os
 
 import duckdb
 import pytest
 
+import tempfile
+
 import caseflow.jobs as jobs
 from caseflow.plans import (assessments, audits, cohorts, demographics, engagement, enrollment, funders, incidents,
-                            legal, linkages, referrals, service_plans, sessions)
+                            legal, linkages, referrals, reports, service_plans, sessions)
+from caseflow.sources import clean
 from caseflow.sources.tables import TABLE_NAMES
 
 CASES = [
@@ -113,6 +117,8 @@ CASES = [
     ("referral_review", jobs.referral_review, referrals.REFERRAL_REVIEW_SQL),
     ("legal_case_audit", jobs.legal_case_audit, audits.LEGAL_CASE_AUDIT_SQL),
     ("access_to_justice_import", jobs.access_to_justice_import, funders.ACCESS_TO_JUSTICE_IMPORT_SQL),
+    ("load_source_tables", jobs.load_source_tables, clean.LOAD_SOURCE_TABLES_SQL),
+    ("refresh_derived_tables", jobs.refresh_derived_tables, reports.REFRESH_DERIVED_TABLES_SQL),
 ]
 
 
@@ -139,7 +145,10 @@ def test_matches_reference_sql(spark, folder, name, job, sql):
     for t in TABLE_NAMES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     want = _rows(con.execute(sql).fetchall())
-    got_df = job(spark, folder)
+    if "output_root" in inspect.signature(job).parameters:
+        got_df = job(spark, folder, output_root=tempfile.mkdtemp(prefix="oracle-", dir="/tmp"))
+    else:
+        got_df = job(spark, folder)
     got = _rows(got_df.collect())
     assert len(want) > 0, f"{name}: reference returned no rows"
     assert got == want
