@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..context import Context
-from ..functions.columns import in_window, is_, is_yes, label_null_only, norm, overlaps, sorted_list
+from ..functions.columns import in_window, is_, is_yes, label, label_null_only, norm, overlaps, ratio, sorted_list
 from .cohorts import COHORT_COLUMNS
 from .enrollment import DIMENSIONS, _dims
 
@@ -202,8 +202,131 @@ def legal_tally(ctx: Context, periods, grant=None) -> DataFrame:
         "period", "measure", F.col("cases").cast("bigint"), F.col("clients").cast("bigint"))
 
 
+def incidents_by_source(ctx: Context, periods, grant=None) -> DataFrame:
+    return _incidents(ctx, periods).groupBy("period", label_null_only("how_hear").alias("how_hear")).agg(
+        F.count_distinct("report_id").alias("incidents"),
+        F.count_distinct(F.when(F.col("num_deceased") > 0, F.col("report_id"))).alias("fatal"),
+        F.count_distinct(F.when(F.col("num_deceased") == 0, F.col("report_id"))).alias("non_fatal"))
+
+
+def fatal_incident_people(ctx: Context, periods, grant=None) -> DataFrame:
+    inc = _incidents(ctx, periods).filter(F.col("num_deceased") > 0)
+    return inc.groupBy("period", label_null_only("type_incident").alias("type_incident")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("incidents"),
+        F.coalesce(F.sum("num_individuals"), F.lit(0)).cast("bigint").alias("individuals"),
+        F.coalesce(F.sum("num_living"), F.lit(0)).cast("bigint").alias("living"),
+        F.coalesce(F.sum("num_deceased"), F.lit(0)).cast("bigint").alias("deceased"))
+
+
+def mediation_outcomes(ctx: Context, periods, grant=None, timeframe: bool = True) -> DataFrame:
+    med = ctx.community_reports.filter(is_("report_kind", "mediation"))
+    if timeframe:
+        lo, hi = _range(periods)
+        med = explode_periods(med.filter(in_window("report_date", lo, hi)), periods,
+                              lambda p: (F.col("report_date") >= p["p1"]) & (F.col("report_date") <= p["p2"]))
+    else:
+        med = explode_periods(med, periods, lambda p: F.lit(True))
+    return med.groupBy("period", label_null_only("mediation_outcome").alias("mediation_outcome")).agg(
+        F.count_distinct("report_id").alias("mediations"))
+
+
+def incident_response(ctx: Context, periods, grant=None, cpic_distinguish: bool = True) -> DataFrame:
+    lo, hi = _range(periods)
+    inc = ctx.community_reports.filter(is_("report_kind", "incident") & in_window("notification_date", lo, hi))
+    inc = explode_periods(inc, periods, lambda p: (F.col("notification_date") >= p["p1"])
+                          & (F.col("notification_date") <= p["p2"]))
+    responded = is_yes("did_staff_respond")
+    within = responded & F.coalesce(F.col("staff_response_time") - F.col("time_notification") <= 3600, F.lit(False))
+    rows = inc.select("period", "report_id", F.when(is_("how_hear", "cpic"), "cpic").otherwise("other").alias("source"),
+                      responded.alias("r"), within.alias("w"))
+    sources = ["cpic", "other", "all"] if cpic_distinguish else ["all"]
+    long = rows.select("period", "report_id", "r", "w", F.explode(F.array(F.col("source"), F.lit("all"))).alias(
+        "source")).filter(F.col("source").isin(*sources))
+    counts = long.groupBy("period", "source").agg(
+        F.count_distinct("report_id").alias("notifications"),
+        F.count_distinct(F.when(F.col("r"), F.col("report_id"))).alias("responded"),
+        F.count_distinct(F.when(F.col("w"), F.col("report_id"))).alias("within_hour"))
+    grid = period_table(ctx, periods).select("period", F.explode(F.array(*[F.lit(x) for x in sources])).alias("source"))
+    out = grid.join(counts, ["period", "source"], "left").fillna(0, subset=["notifications", "responded", "within_hour"])
+    return out.select(
+        "period", "source", *[F.col(c).cast("bigint").alias(c) for c in ("notifications", "responded", "within_hour")],
+        ratio("responded", "notifications").alias("pct_responded"),
+        ratio("within_hour", "notifications").alias("pct_within_hour"))
+
+
+def _client_periods(ctx: Context, periods, grant) -> DataFrame:
+    return cohort_by_period(ctx, periods, grant).select("period", "p1", "p2", "participant_id").distinct()
+
+
+def race_gender_counts(ctx: Context, periods, grant=None, new_clients: bool = False) -> DataFrame:
+    rows = cohort_by_period(ctx, periods, grant)
+    if new_clients:
+        rows = rows.filter(in_window("program_start", F.col("p1"), F.col("p2")))
+    clients = rows.select("period", "participant_id").distinct()
+    people = ctx.participants.select("participant_id", "race", "gender")
+    long = clients.join(people, "participant_id").select("period", "participant_id", F.explode(F.array(
+        F.struct(F.lit("race").alias("dimension"), label("race").alias("value")),
+        F.struct(F.lit("gender").alias("dimension"), label("gender").alias("value")),
+    )).alias("r")).select("period", "participant_id", "r.dimension", "r.value")
+    return long.groupBy("period", "dimension", "value").agg(F.count_distinct("participant_id").alias("clients"))
+
+
+def enrollment_bundles(ctx: Context, periods, grant=None, level: str = "program") -> DataFrame:
+    if level not in ("program", "service", "grant"):
+        raise ValueError(f"unknown level {level!r}")
+    end = F.col(f"{level}_end")
+    rows = cohort_by_period(ctx, periods, grant).filter(end.isNull() | (end >= F.col("p1"))).select(
+        "period", "participant_id", norm(f"{level}_type").alias("t")).filter(F.col("t").isNotNull())
+    per = rows.groupBy("period", "participant_id").agg(sorted_list(F.collect_set("t")).alias("bundle"))
+    return per.filter(F.col("bundle").isNotNull()).groupBy("period", "bundle").agg(
+        F.count(F.lit(1)).cast("bigint").alias("clients"))
+
+
+def program_exclusivity(ctx: Context, periods, grant=None) -> DataFrame:
+    end = F.col("program_end")
+    rows = cohort_by_period(ctx, periods, grant).filter(end.isNull() | (end >= F.col("p1"))).select(
+        "period", "participant_id", norm("program_type").alias("program_type")).filter(
+        F.col("program_type").isNotNull()).distinct()
+    n = rows.groupBy("period", "participant_id").agg(F.count(F.lit(1)).alias("_n"))
+    return rows.join(n, ["period", "participant_id"]).groupBy("period", "program_type").agg(
+        F.count_if(F.col("_n") == 1).cast("bigint").alias("only_this"),
+        F.count_if(F.col("_n") > 1).cast("bigint").alias("with_others"))
+
+
+def linkage_total(ctx: Context, periods, grant=None, timeframe: bool = True, just_cm: bool = False,
+                  link_started: bool = False, link_ongoing: bool = False) -> DataFrame:
+    rows = cohort_by_period(ctx, periods, grant)
+    if just_cm:
+        rows = rows.filter(is_("service_type", "case management"))
+    clients = rows.select("period", "participant_id").distinct()
+    links = ctx.linkages.filter(is_("client_initiated", ctx.settings.staff_label)).select(
+        "linkage_id", "participant_id", "linked_date", "start_date", "end_date")
+    if link_started:
+        links = links.filter(F.col("start_date").isNotNull())
+    if link_ongoing:
+        links = links.filter(F.col("start_date").isNotNull() & F.col("end_date").isNull())
+    if timeframe:
+        lo, hi = _range(periods)
+        links = explode_periods(links.filter(in_window("linked_date", lo, hi)), periods,
+                                lambda p: (F.col("linked_date") >= p["p1"]) & (F.col("linked_date") <= p["p2"]))
+    else:
+        links = explode_periods(links, periods, lambda p: F.lit(True))
+    linked = links.join(clients, ["period", "participant_id"], "left_semi")
+    counts = linked.groupBy("period").agg(F.count_distinct("linkage_id").alias("linkages"),
+                                          F.count_distinct("participant_id").alias("clients"))
+    return _fill(ctx, periods, counts, ["linkages", "clients"]).select("period", "linkages", "clients")
+
+
 # Query name -> multi-period form (context, periods, grant, **params).
 MULTI_PERIOD = {
+    "incidents_by_source": incidents_by_source,
+    "fatal_incident_people": fatal_incident_people,
+    "mediation_outcomes": mediation_outcomes,
+    "incident_response": incident_response,
+    "race_gender_counts": race_gender_counts,
+    "enrollment_bundles": enrollment_bundles,
+    "program_exclusivity": program_exclusivity,
+    "linkage_total": linkage_total,
     "enrollment_counts": enrollment_counts,
     "enrollment_flow": enrollment_flow,
     "session_tally": session_tally,

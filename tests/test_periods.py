@@ -15,6 +15,14 @@ PARAMS = {
     "incident_tally": [{}],
     "incident_type_tally": [{"cpic_only": True}],
     "legal_tally": [{}],
+    "incidents_by_source": [{}],
+    "fatal_incident_people": [{}],
+    "mediation_outcomes": [{}, {"timeframe": False}],
+    "incident_response": [{}, {"cpic_distinguish": False}],
+    "race_gender_counts": [{}, {"new_clients": True}],
+    "enrollment_bundles": [{}, {"level": "service"}],
+    "program_exclusivity": [{}],
+    "linkage_total": [{}, {"just_cm": True, "link_started": True}],
 }
 
 
@@ -25,7 +33,7 @@ def _sorted(df):
 @pytest.mark.parametrize("grant", [None, "State VP"])
 @pytest.mark.parametrize("query", sorted(MULTI_PERIOD))
 def test_multi_period_equals_single_windows(spark, data_dir, query, grant):
-    if grant and query.startswith(("incident", "legal")):
+    if grant and query.startswith(("incident", "legal", "fatal", "mediation")):
         pytest.skip("not a cohort metric")
     ctx = Context.from_path(spark, os.path.join(data_dir, "sf0.01"))
     periods = reports.report_periods("2025-02-10", "2025-07-31", "quarter")
