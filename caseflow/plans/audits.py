@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from ..context import Context
 from ..functions.columns import (blank, contains, dlit, in_window, is_, is_yes, norm, short_name)
 from ..operators.picks import top_one
-from .cohorts import (OUTREACH_TRACKER_CTE, WINDOW_COHORT_CTE, case_management_summary, cohort, cohort_clients,
-                      latest_plan, outreach_tracker, service_rows, staff_linkages, window_cohort)
+from .cohorts import (OUTREACH_TRACKER_CTE, WINDOW_COHORT_CTE, cohort, cohort_clients, latest_plan, outreach_tracker,
+                      service_rows, staff_linkages)
 
 
 def best_address(people: DataFrame) -> DataFrame:

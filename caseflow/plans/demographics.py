@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..context import Context
-from ..functions.columns import blank, contains, dlit, in_window, is_, label, norm, whole_years
-from ..operators.bands import band_of, zero_fill
+from ..functions.columns import contains, dlit, in_window, label, norm, whole_years
+from ..operators.bands import band_of
 from .audits import best_address, latest_intake
 from .cohorts import WINDOW_COHORT_CTE, cohort, cohort_clients, stint_count
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..context import Context
-from ..functions.columns import dlit, in_window, is_, is_yes, norm, overlaps
+from ..functions.columns import dlit, in_window, is_, norm, overlaps
 from .cohorts import STINTS_CTE, WINDOW_COHORT_CTE, core_program_cohort, enrollment_stints, session_days
 
 # Close reasons that do not override an engagement status.

@@ -17,7 +17,7 @@ from ..functions.columns import (blank, contains, dlit, in_window, is_, is_yes,
                                  starts_with, whole_years)
 from ..operators.bands import band_of, zero_fill
 from .audits import best_address
-from .cohorts import GRANT_COHORT_CTE, LINKED_CASES_CTE, grant_cohort, program_linked_cases, service_rows, staff_linkages
+from .cohorts import GRANT_COHORT_CTE, LINKED_CASES_CTE, grant_cohort, program_linked_cases, staff_linkages
 
 DEFAULT_GRANT = "State VP"
 

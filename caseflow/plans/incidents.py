@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..context import Context
-from ..functions.columns import in_window, is_, is_yes, label, label_null_only, norm, ratio
+from ..functions.columns import in_window, is_, is_yes, label_null_only, ratio
 
 
 def _reports(ctx: Context, kind: str, date_col: str = "report_date", timeframe: bool = True) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..context import Context
-from ..functions.columns import contains, dlit, in_window, is_, label, label_null_only, norm, overlaps
+from ..functions.columns import contains, dlit, in_window, label, label_null_only, norm, overlaps
 from ..operators.bands import band_of
 from ..operators.picks import top_one, top_ties
 from .cohorts import (CLIENT_TEAMS_CTE, STINTS_CTE, WINDOW_COHORT_CTE, charge_rank, client_teams, cohort_clients,

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..context import Context
-from ..functions.columns import dlit, in_window, is_, is_yes, norm, ratio
-from ..operators.bands import band_of, zero_fill
+from ..functions.columns import dlit, in_window, is_, is_yes, ratio
+from ..operators.bands import band_of
 from ..operators.picks import top_one, top_ties
 from ..sources.tables import SCREENING_QUESTIONS
 from .cohorts import WINDOW_COHORT_CTE, cohort, cohort_clients, service_rows

@@ -1,7 +1,5 @@
 """Window cohort, grant cohort and program-linked cases."""
 
-import datetime as dt
-
 from conftest import d, make_ctx, person
 
 from caseflow.plans import cohorts

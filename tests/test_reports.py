@@ -1,7 +1,5 @@
 """Report periods, labels, long form and projections."""
 
-import datetime as dt
-
 import pytest
 
 from caseflow.functions.columns import whole_months, whole_years
