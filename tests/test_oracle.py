@@ -152,3 +152,22 @@ def test_matches_reference_sql(spark, folder, name, job, sql):
     got = _rows(got_df.collect())
     assert len(want) > 0, f"{name}: reference returned no rows"
     assert got == want
+
+
+SPARK_TO_DUCKDB = {"bigint": "BIGINT", "int": "INTEGER", "double": "DOUBLE", "string": "VARCHAR", "date": "DATE",
+                   "boolean": "BOOLEAN"}
+
+
+@pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
+def test_reference_sql_has_the_same_columns_and_types(spark, data_dir, name, job, sql):
+    folder = os.path.join(data_dir, "sf0.001")
+    con = duckdb.connect()
+    for t in TABLE_NAMES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    want = [(r[0], r[1]) for r in con.execute(f"DESCRIBE {sql}").fetchall()]
+    if "output_root" in inspect.signature(job).parameters:
+        df = job(spark, folder, output_root=tempfile.mkdtemp(prefix="oracle-", dir="/tmp"))
+    else:
+        df = job(spark, folder)
+    got = [(f.name, SPARK_TO_DUCKDB.get(f.dataType.simpleString(), f.dataType.simpleString())) for f in df.schema.fields]
+    assert got == want
