@@ -513,9 +513,12 @@ def template_report(ctx: Context, template: DataFrame, aliases: Optional[DataFra
     rows = _expand_report_rows(t)
     lines = t.select("grant_name", "grant_type", "tab", "metric", "query", "params").distinct().collect()
     parts = []
+    contexts: dict = {}
     for ln in lines:
         spec = MetricSpec(ln["tab"], ln["metric"], ln["query"], json.loads(ln["params"] or "{}"))
-        gctx = _period_context(ctx, ctx.t1, ctx.t2, ln["grant_type"])
+        if ln["grant_type"] not in contexts:
+            contexts[ln["grant_type"]] = _period_context(ctx, ctx.t1, ctx.t2, ln["grant_type"])
+        gctx = contexts[ln["grant_type"]]
         parts.append(to_long(spec.run(gctx), ln["grant_type"], ln["tab"], ln["metric"],
                              window_label(ctx.t1, ctx.t2)).withColumn("grant_name", F.lit(ln["grant_name"])))
     if not parts:
