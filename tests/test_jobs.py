@@ -9,6 +9,10 @@ import tempfile
 import pytest
 
 import caseflow.jobs as jobs
+from test_oracle import CASES
+
+# jobs the reference-SQL comparison already runs on the odd tables
+RUN_ELSEWHERE = {job.__name__ for _, job, _ in CASES}
 
 JOBS = sorted(name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
               if fn.__module__ == jobs.__name__ and not name.startswith("_"))
@@ -34,7 +38,8 @@ def test_job_plan_and_schema(spark, data_dir, out_root, name):
     plan = odd._jdf.queryExecution().executedPlan().toString()
     for node in FORBIDDEN:
         assert node not in plan, f"{name} plans a {node}"
-    odd.collect()
+    if name not in RUN_ELSEWHERE:
+        odd.collect()
     if "output_root" not in inspect.signature(getattr(jobs, name)).parameters:
         # lazy jobs: the schema is known without running
         small = _run(spark, name, os.path.join(data_dir, "sf0.001"), out_root + "/small")
