@@ -300,6 +300,12 @@ def write_report(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).partitionBy("grant", "sheet").parquet(path)
 
 
+def read_report(spark, path: str) -> DataFrame:
+    """A stored report with its declared column types (partition values such
+    as an absent grant or a numeric-looking sheet name are not re-typed)."""
+    return spark.read.schema(LONG_SCHEMA).parquet(path).select(*LONG_COLUMNS)
+
+
 def periodic_report(ctx: Context, specs, start, end, interval: Optional[str] = "month", grant: Optional[str] = None,
                     output: Optional[str] = None) -> DataFrame:
     """Every listed metric for every period of [start, end], in long form.
@@ -313,7 +319,7 @@ def periodic_report(ctx: Context, specs, start, end, interval: Optional[str] = "
     if output is None:
         return rows
     write_report(rows, output)
-    return ctx.spark.read.parquet(output).select(*LONG_COLUMNS)
+    return read_report(ctx.spark, output)
 
 
 def report_resume(ctx: Context, specs, start, end, output: str, interval: Optional[str] = "month",
@@ -327,7 +333,7 @@ def report_resume(ctx: Context, specs, start, end, output: str, interval: Option
     periods = report_periods(start, end, interval)
     done: set = set()
     if store.exists(ctx.spark, output):
-        stored = ctx.spark.read.parquet(output)
+        stored = read_report(ctx.spark, output)
         if grant is not None:
             stored = stored.filter(F.col("grant") == grant)
         done = {(r["sheet"], r["metric"], r["period"]) for r in
@@ -335,7 +341,7 @@ def report_resume(ctx: Context, specs, start, end, output: str, interval: Option
     missing = report_rows(ctx, specs, periods, grant, skip=done)
     if any((s.sheet, s.metric, p[0]) not in done for s in specs for p in periods):
         write_report(missing, output, mode="append")
-    return ctx.spark.read.parquet(output).select(*LONG_COLUMNS)
+    return read_report(ctx.spark, output)
 
 
 def side_by_side(rows: DataFrame, periods: Sequence[str]) -> DataFrame:

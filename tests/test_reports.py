@@ -65,3 +65,32 @@ def test_side_by_side(spark):
         reports.LONG_SCHEMA)
     got = reports.side_by_side(rows, ["January 2025", "February 2025", "March 2025"]).collect()
     assert [tuple(r) for r in got] == [("g", "s", "m", "k=1", "clients", 3.0, None, 4.0)]
+
+
+def test_report_round_trip_keeps_types(spark, data_dir, tmp_path):
+    import os
+    from caseflow.context import Context
+    ctx = Context.from_path(spark, os.path.join(data_dir, "sf0.001"))
+    specs = [("2025", "incidents", "incident_tally", {})]
+    out = str(tmp_path / "report")
+    written = reports.periodic_report(ctx, specs, "2025-01-01", "2025-03-31", "month", output=out)
+    assert written.schema.simpleString() == (
+        "struct<grant:string,sheet:string,metric:string,period:string,row_key:string,measure:string,value:double>")
+    assert written.count() == 9
+    again = reports.report_resume(ctx, specs, "2025-01-01", "2025-03-31", out, "month")
+    assert again.count() == 9
+
+
+def test_resume_appends_only_missing_groups(spark, data_dir, tmp_path):
+    import os
+    from caseflow.context import Context
+    ctx = Context.from_path(spark, os.path.join(data_dir, "sf0.01"))
+    specs = [("s", "clients", "enrollment_counts", {}), ("s", "flow", "enrollment_flow", {})]
+    full = reports.periodic_report(ctx, specs, "2025-01-01", "2025-03-31", "month", output=str(tmp_path / "full"))
+    part = str(tmp_path / "part")
+    reports.periodic_report(ctx, specs, "2025-01-01", "2025-02-28", "month", output=part)
+    resumed = reports.report_resume(ctx, specs, "2025-01-01", "2025-03-31", part, "month")
+    rows = sorted(tuple(r) for r in resumed.collect())
+    assert rows == sorted(tuple(r) for r in full.collect())
+    again = reports.report_resume(ctx, specs, "2025-01-01", "2025-03-31", part, "month")
+    assert again.count() == len(rows)
