@@ -317,8 +317,98 @@ def linkage_total(ctx: Context, periods, grant=None, timeframe: bool = True, jus
     return _fill(ctx, periods, counts, ["linkages", "clients"]).select("period", "linkages", "clients")
 
 
+def _grant_clients(ctx: Context, periods, grant, grant_type) -> DataFrame:
+    from .funders import DEFAULT_GRANT
+    g = cohort_by_period(ctx, periods, grant_type or grant or DEFAULT_GRANT)
+    return g, g.groupBy("period", "participant_id").agg(
+        F.max(F.col("new_client") == "new").alias("is_new"),
+        F.max(F.coalesce(F.col("discharged_client") == "program", F.lit(False))).alias("discharged"))
+
+
+def grant_enrollment(ctx: Context, periods, grant=None, grant_type=None) -> DataFrame:
+    g, clients = _grant_clients(ctx, periods, grant, grant_type)
+    counts = [F.count_if("is_new").alias("new_clients"), F.count_if(~F.col("is_new")).alias("continuing_clients"),
+              F.count_if("discharged").alias("discharged_clients")]
+    cols = ["new_clients", "continuing_clients", "discharged_clients"]
+    total = _fill(ctx, periods, clients.groupBy("period").agg(*counts), cols).select(
+        "period", F.lit("TOTAL").alias("service_type"), *cols)
+    per = g.groupBy("period", label_null_only("service_type").alias("service_type"), "participant_id").agg(
+        F.max((F.col("new_client") == "new") | in_window("grant_start", F.col("p1"), F.col("p2"))).alias("is_new"),
+        F.max(F.col("discharged_client").isNotNull()).alias("discharged"))
+    by_service = per.groupBy("period", "service_type").agg(*counts)
+    return total.unionByName(by_service).select("period", "service_type", *[F.col(c).cast("bigint") for c in cols])
+
+
+def grant_demographics(ctx: Context, periods, grant=None, grant_type=None) -> DataFrame:
+    _, clients = _grant_clients(ctx, periods, grant, grant_type)
+    people = ctx.participants.select("participant_id", "race", "gender", "language_primary")
+    long = clients.join(people, "participant_id", "left").select("period", "participant_id", "is_new", F.explode(F.array(
+        F.struct(F.lit("race").alias("dimension"), label("race").alias("value")),
+        F.struct(F.lit("gender").alias("dimension"), label("gender").alias("value")),
+        F.struct(F.lit("language").alias("dimension"), label("language_primary").alias("value")),
+    )).alias("r")).select("period", "participant_id", "is_new", "r.dimension", "r.value")
+    return long.groupBy("period", "dimension", "value").agg(
+        F.count_distinct(F.when(F.col("is_new"), F.col("participant_id"))).alias("new_clients"),
+        F.count_distinct(F.when(~F.col("is_new"), F.col("participant_id"))).alias("continuing_clients"))
+
+
+def _cases_by_period(ctx: Context, periods, grant) -> DataFrame:
+    clients = cohort_by_period(ctx, periods, grant).select("period", "p1", "p2", "participant_id").distinct()
+    return ctx.legal_cases.join(clients, "participant_id")
+
+
+def _live(p1, p2) -> Column:
+    end = F.col("case_end")
+    return F.coalesce(F.col("case_start") <= p2, F.lit(False)) & (
+        in_window("case_outcome_date", p1, p2) | (F.col("case_outcome_date").isNull() & (end.isNull() | (end >= p1))))
+
+
+def legal_case_metrics(ctx: Context, periods, grant=None, scope: str = "live", ranking: str = "severity",
+                       group_col: str = "class_prior_to_trial_plea") -> DataFrame:
+    from .cohorts import charge_rank
+    cases = _cases_by_period(ctx, periods, grant)
+    p1, p2 = F.col("p1"), F.col("p2")
+    scopes = {"live": _live(p1, p2), "started": in_window("case_start", p1, p2),
+              "ended": in_window("case_outcome_date", p1, p2), "all": F.lit(True)}
+    if scope not in scopes:
+        raise ValueError(f"unknown scope {scope!r}")
+    cases = cases.filter(scopes[scope])
+    if ranking == "severity":
+        ranked = cases.withColumn("_rank", F.coalesce(charge_rank("class_prior_to_trial_plea"), F.lit(10)))
+        w = Window.partitionBy("period", "participant_id").orderBy(F.col("_rank").asc())
+        cases = ranked.withColumn("_rk", F.rank().over(w)).filter("_rk = 1")
+    elif ranking not in (None, "none"):
+        raise ValueError(f"unknown ranking {ranking!r}")
+    return cases.groupBy("period", label_null_only(group_col).alias("group_value")).agg(
+        F.count_distinct("mycase_id").alias("cases"), F.count_distinct("participant_id").alias("clients"))
+
+
+def attorney_caseloads(ctx: Context, periods, grant=None) -> DataFrame:
+    cases = _cases_by_period(ctx, periods, grant).filter(_live(F.col("p1"), F.col("p2")))
+    return cases.groupBy("period", label("attorney").alias("attorney")).agg(
+        F.count_distinct("mycase_id").alias("cases"), F.count_distinct("participant_id").alias("clients"))
+
+
+def cm_closures(ctx: Context, periods, grant=None) -> DataFrame:
+    from ..functions.columns import contains
+    lo, hi = _range(periods)
+    svc = ctx.services.filter(is_("service_type", "case management") & in_window("service_end", lo, hi)).select(
+        "participant_id", "service_end")
+    closed = explode_periods(svc, periods, lambda p: (F.col("service_end") >= p["p1"])
+                             & (F.col("service_end") <= p["p2"])).select("period", "participant_id").distinct()
+    managers = ctx.staff_assignments.filter(contains("staff_type", "case manager") & F.col("full_name").isNotNull()
+                                            ).select("participant_id", "full_name").distinct()
+    return closed.join(managers, "participant_id", "left").groupBy("period", "full_name").agg(
+        F.count_distinct("participant_id").alias("clients"))
+
+
 # Query name -> multi-period form (context, periods, grant, **params).
 MULTI_PERIOD = {
+    "grant_enrollment": grant_enrollment,
+    "grant_demographics": grant_demographics,
+    "legal_case_metrics": legal_case_metrics,
+    "attorney_caseloads": attorney_caseloads,
+    "cm_closures": cm_closures,
     "incidents_by_source": incidents_by_source,
     "fatal_incident_people": fatal_incident_people,
     "mediation_outcomes": mediation_outcomes,

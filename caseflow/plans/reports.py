@@ -13,6 +13,7 @@ dates); the data work per period is the same lazy plan with another window.
 from __future__ import annotations
 
 import datetime as dt
+import inspect
 from dataclasses import dataclass
 from typing import Callable, Iterable, Mapping, Optional, Sequence
 
@@ -274,8 +275,14 @@ def report_rows(ctx: Context, specs: Sequence[MetricSpec], periods, grant: Optio
     multi = MULTI_PERIOD if len(periods) > 1 else {}
     parts = []
     shared = _period_context(ctx, ctx.t1, ctx.t2, None)
-    for spec in specs:
+    def has_multi(spec):
         if spec.query not in multi:
+            return False
+        accepted = inspect.signature(multi[spec.query]).parameters
+        return all(k in accepted for k in (spec.params or {}))
+
+    for spec in specs:
+        if not has_multi(spec):
             continue
         todo = [p for p in periods if not (skip and (spec.sheet, spec.metric, p[0]) in skip)]
         if todo:
@@ -284,7 +291,7 @@ def report_rows(ctx: Context, specs: Sequence[MetricSpec], periods, grant: Optio
     for label, t1, t2 in periods:
         pctx = None
         for spec in specs:
-            if spec.query in multi or (skip and (spec.sheet, spec.metric, label) in skip):
+            if has_multi(spec) or (skip and (spec.sheet, spec.metric, label) in skip):
                 continue
             pctx = pctx or _period_context(ctx, t1, t2, grant)
             parts.append(to_long(spec.run(pctx), grant, spec.sheet, spec.metric, label))

@@ -23,6 +23,12 @@ PARAMS = {
     "enrollment_bundles": [{}, {"level": "service"}],
     "program_exclusivity": [{}],
     "linkage_total": [{}, {"just_cm": True, "link_started": True}],
+    "grant_enrollment": [{}, {"grant_type": "County CVI"}],
+    "grant_demographics": [{}],
+    "legal_case_metrics": [{}, {"scope": "ended", "ranking": "none", "group_col": "case_outcome"},
+                           {"scope": "started"}, {"scope": "live", "wide_col": "violent"}],
+    "attorney_caseloads": [{}],
+    "cm_closures": [{}],
 }
 
 
@@ -33,7 +39,7 @@ def _sorted(df):
 @pytest.mark.parametrize("grant", [None, "State VP"])
 @pytest.mark.parametrize("query", sorted(MULTI_PERIOD))
 def test_multi_period_equals_single_windows(spark, data_dir, query, grant):
-    if grant and query.startswith(("incident", "legal", "fatal", "mediation")):
+    if grant and query.startswith(("incident", "legal_tally", "fatal", "mediation", "cm_closures")):
         pytest.skip("not a cohort metric")
     ctx = Context.from_path(spark, os.path.join(data_dir, "sf0.01"))
     periods = reports.report_periods("2025-02-10", "2025-07-31", "quarter")
