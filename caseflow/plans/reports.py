@@ -261,20 +261,23 @@ def _period_context(ctx: Context, t1, t2, grant: Optional[str]) -> Context:
 
 
 def report_rows(ctx: Context, specs: Sequence[MetricSpec], periods, grant: Optional[str] = None,
-                skip: Optional[set] = None) -> DataFrame:
+                skip: Optional[set] = None, contexts: Optional[list] = None) -> DataFrame:
     """Long rows of every spec over every period, as one lazy union.
 
     Metrics with a multi-period form run once over all periods; the others
     run once per period on that period's cohort, which is built once and
     persisted for them.  ``skip`` holds (sheet, metric, period) groups that
-    are already done.
+    are already done.  The contexts created are appended to ``contexts`` so a
+    caller can release their cached tables once the rows are written.
     """
     from .periods import MULTI_PERIOD
     # With one period a single cohort serves every metric; with several, the
     # metrics that have a multi-period form share one cohort for all periods.
     multi = MULTI_PERIOD if len(periods) > 1 else {}
     parts = []
+    made = contexts if contexts is not None else []
     shared = _period_context(ctx, ctx.t1, ctx.t2, None)
+    made.append(shared)
     def has_multi(spec):
         if spec.query not in multi:
             return False
@@ -293,7 +296,9 @@ def report_rows(ctx: Context, specs: Sequence[MetricSpec], periods, grant: Optio
         for spec in specs:
             if has_multi(spec) or (skip and (spec.sheet, spec.metric, label) in skip):
                 continue
-            pctx = pctx or _period_context(ctx, t1, t2, grant)
+            if pctx is None:
+                pctx = _period_context(ctx, t1, t2, grant)
+                made.append(pctx)
             parts.append(to_long(spec.run(pctx), grant, spec.sheet, spec.metric, label))
     if not parts:
         return ctx.spark.createDataFrame([], LONG_SCHEMA)
@@ -322,10 +327,15 @@ def periodic_report(ctx: Context, specs, start, end, interval: Optional[str] = "
     table is returned.
     """
     specs = as_specs(specs)
-    rows = report_rows(ctx, specs, report_periods(start, end, interval), grant)
+    contexts: list = []
+    rows = report_rows(ctx, specs, report_periods(start, end, interval), grant, contexts=contexts)
     if output is None:
         return rows
-    write_report(rows, output)
+    try:
+        write_report(rows, output)
+    finally:
+        for c in contexts:
+            c.release()
     return read_report(ctx.spark, output)
 
 
@@ -345,9 +355,14 @@ def report_resume(ctx: Context, specs, start, end, output: str, interval: Option
             stored = stored.filter(F.col("grant") == grant)
         done = {(r["sheet"], r["metric"], r["period"]) for r in
                 stored.select("sheet", "metric", "period").distinct().collect()}
-    missing = report_rows(ctx, specs, periods, grant, skip=done)
+    contexts: list = []
+    missing = report_rows(ctx, specs, periods, grant, skip=done, contexts=contexts)
     if any((s.sheet, s.metric, p[0]) not in done for s in specs for p in periods):
-        write_report(missing, output, mode="append")
+        try:
+            write_report(missing, output, mode="append")
+        finally:
+            for c in contexts:
+                c.release()
     return read_report(ctx.spark, output)
 
 
