@@ -223,11 +223,18 @@ def report_periods(start, end, interval: Optional[str] = "month") -> list[tuple[
 # ---------------------------------------------------------------- long form
 
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
+# Measures that are ratios or scores, not counts or sums: a projection does not
+# scale them.
 _RATIO_PREFIXES = ("pct", "avg", "mean", "share", "completion", "custody_share", "stage_score")
 
 
-def is_ratio(measure: str) -> bool:
-    return measure.startswith(_RATIO_PREFIXES)
+def is_ratio(measure) -> F.Column:
+    """Whether a ``measure`` column names a ratio rather than a count or sum."""
+    m = F.col(measure) if isinstance(measure, str) else measure
+    out = F.lit(False)
+    for prefix in _RATIO_PREFIXES:
+        out = out | m.startswith(prefix)
+    return out
 
 
 def to_long(df: DataFrame, grant: Optional[str], sheet: str, metric: str, period: Optional[str]) -> DataFrame:
@@ -423,8 +430,7 @@ def grant_projection(ctx: Context, grant_type: str, grant_start, grant_end, as_o
         proj = F.bround(g, 0).cast("bigint")
     else:
         proj = F.bround(g * F.lit(total_days) / F.lit(elapsed), 0).cast("bigint")
-    ratio_measure = F.col("measure").startswith("pct") | F.col("measure").startswith("avg") | F.col(
-        "measure").startswith("mean") | F.col("measure").contains("share") | (F.col("measure") == "completion")
+    ratio_measure = is_ratio("measure")
     return wide.select(
         "metric", "row_key", "measure",
         F.coalesce(F.col("month"), F.lit(0.0)).alias("month_value"),

@@ -94,3 +94,18 @@ def test_resume_appends_only_missing_groups(spark, data_dir, tmp_path):
     assert rows == sorted(tuple(r) for r in full.collect())
     again = reports.report_resume(ctx, specs, "2025-01-01", "2025-03-31", part, "month")
     assert again.count() == len(rows)
+
+
+def test_projection_scales_counts_not_ratios(spark, data_dir):
+    import os
+    from caseflow.context import Context
+    ctx = Context.from_path(spark, os.path.join(data_dir, "sf0.01"))
+    specs = [("p", "enrolment", "grant_enrollment", {}), ("p", "response", "incident_response", {})]
+    got = reports.grant_projection(ctx, "State VP", "2025-01-01", "2025-12-31", "2025-07-15", specs).collect()
+    # June ends 180 days into a 364-day grant
+    for r in got:
+        if r.measure.startswith("pct"):
+            assert r.projection is None
+        else:
+            assert r.projection == round(r.grant_value * 364 / 180)
+    assert any(r.metric == "enrolment" and r.grant_value > 0 for r in got)
