@@ -402,8 +402,111 @@ def cm_closures(ctx: Context, periods, grant=None) -> DataFrame:
         F.count_distinct("participant_id").alias("clients"))
 
 
+def _grid(ctx: Context, periods, name: str, labels) -> DataFrame:
+    """Every (period, label) pair of a fixed label list."""
+    return period_table(ctx, periods).select("period", F.explode(F.array(*[F.lit(x) for x in labels])).alias(name))
+
+
+def grant_age_bands(ctx: Context, periods, grant=None, grant_type=None, grant_start=None,
+                    band_set: str = "state") -> DataFrame:
+    from ..context import as_date
+    from ..functions.columns import dlit, whole_years
+    from ..operators.bands import band_of
+    from .funders import GRANT_BAND_SETS
+    bands = GRANT_BAND_SETS[band_set]
+    g, clients = _grant_clients(ctx, periods, grant, grant_type)
+    start = dlit(as_date(grant_start)) if grant_start is not None else F.col("p1")
+    people = ctx.participants.select("participant_id", "birth_date")
+    p = clients.join(g.select("period", "p1").distinct(), "period").join(people, "participant_id", "left")
+    if band_set == "youth":
+        p = p.filter(F.col("is_new"))
+    age = whole_years(F.col("birth_date"), start)
+    band = F.when(F.col("birth_date").isNull(), "MISSING").otherwise(band_of(age, bands))
+    counts = p.select("period", "is_new", band.alias("band")).filter(F.col("band").isNotNull()).groupBy(
+        "period", "band").agg(F.count_if("is_new").alias("new_clients"),
+                              F.count_if(~F.col("is_new")).alias("continuing_clients"))
+    grid = _grid(ctx, periods, "band", [b[0] for b in bands] + ["MISSING"])
+    out = grid.join(counts, ["period", "band"], "left")
+    return out.select("period", "band", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+                                          for c in ("new_clients", "continuing_clients")])
+
+
+def grant_linkages(ctx: Context, periods, grant=None, grant_type=None, group_by: str = "linkage_type",
+                   cm_only: bool = True) -> DataFrame:
+    if group_by not in ("linkage_type", "internal_external"):
+        raise ValueError(f"unknown group_by {group_by!r}")
+    g, clients = _grant_clients(ctx, periods, grant, grant_type)
+    if cm_only:
+        cm = g.filter(is_("service_type", "case management")).select("period", "participant_id").distinct()
+        clients = clients.join(cm, ["period", "participant_id"], "left_semi")
+    lo, hi = _range(periods)
+    links = ctx.linkages.filter(is_("client_initiated", ctx.settings.staff_label) & in_window("linked_date", lo, hi)
+                                ).select("linkage_id", "participant_id", "linked_date", group_by)
+    links = explode_periods(links, periods, lambda p: (F.col("linked_date") >= p["p1"])
+                            & (F.col("linked_date") <= p["p2"]))
+    j = links.join(clients, ["period", "participant_id"])
+    return j.groupBy("period", label_null_only(group_by).alias("group_value")).agg(
+        F.count_distinct(F.when(F.col("is_new"), F.col("linkage_id"))).alias("new_linkages"),
+        F.count_distinct(F.when(~F.col("is_new"), F.col("linkage_id"))).alias("continuing_linkages"))
+
+
+def screening_answers(ctx: Context, periods, grant=None, outreach_only: bool = True,
+                      new_clients: bool = False) -> DataFrame:
+    from ..operators.picks import top_ties
+    from ..sources.tables import SCREENING_QUESTIONS
+    rows = cohort_by_period(ctx, periods, grant)
+    if outreach_only:
+        rows = rows.filter(is_("service_type", "outreach"))
+        if new_clients:
+            rows = rows.filter(in_window("service_start", F.col("p1"), F.col("p2")))
+    elif new_clients:
+        rows = rows.filter(in_window("program_start", F.col("p1"), F.col("p2")))
+    clients = rows.select("period", "participant_id").distinct()
+    # the latest screening does not depend on the period: pick it once per client
+    screens = ctx.assessments.filter(is_("assessment_type", "eligibility screening")
+                                     & F.col("assessment_date").isNotNull()).select(
+        "participant_id", "assessment_date", "screening").join(
+        clients.select("participant_id").distinct(), "participant_id", "left_semi")
+    latest = top_ties(screens, "participant_id", [F.col("assessment_date").desc()])
+    per_client = latest.groupBy("participant_id").agg(
+        *[F.max(is_yes(f"screening.{q}").cast("int")).alias(q) for q in SCREENING_QUESTIONS])
+    per = clients.join(per_client, "participant_id")
+    counts = per.groupBy("period").agg(F.count(F.lit(1)).alias("screened"),
+                                       *[F.sum(q).alias(q) for q in SCREENING_QUESTIONS])
+    full = _fill(ctx, periods, counts, ["screened", *SCREENING_QUESTIONS])
+    return full.select("period", F.explode(F.array(*[
+        F.struct(F.lit(q).alias("question"), F.col(q).alias("yes_clients")) for q in SCREENING_QUESTIONS
+    ])).alias("r"), "screened").select("period", "r.question", "r.yes_clients",
+                                       F.col("screened").alias("screened_clients"))
+
+
+def discharged_plan_completion(ctx: Context, periods, grant=None) -> DataFrame:
+    from ..functions.columns import ratio
+    from .cohorts import latest_plan
+    from .service_plans import PLAN_BANDS
+    rows = cohort_by_period(ctx, periods, grant).filter(is_("service_type", "case management"))
+    p1, p2 = F.col("p1"), F.col("p2")
+    clients = rows.filter(in_window("service_end", p1, p2) | in_window("program_end", p1, p2)).select(
+        "period", "participant_id").distinct()
+    goals = ctx.service_plans.groupBy("isp_id").agg(
+        F.count_distinct("goal_id").alias("n"),
+        F.count_distinct(F.when(is_("latest_status", "completed"), F.col("goal_id"))).alias("done"))
+    share = ratio("done", "n")
+    band = (F.when(share.isNull(), "Missing").when(share == 0, "0%").when(share < 0.5, "0-50%")
+            .when(share < 1, "50-100%").otherwise("100%"))
+    per = clients.join(latest_plan(ctx).select("participant_id", "isp_id"), "participant_id", "left").join(
+        goals, "isp_id", "left").select("period", band.alias("band"))
+    counts = per.groupBy("period", "band").agg(F.count(F.lit(1)).alias("clients"))
+    out = _grid(ctx, periods, "band", PLAN_BANDS).join(counts, ["period", "band"], "left")
+    return out.select("period", "band", F.coalesce("clients", F.lit(0)).cast("bigint").alias("clients"))
+
+
 # Query name -> multi-period form (context, periods, grant, **params).
 MULTI_PERIOD = {
+    "grant_age_bands": grant_age_bands,
+    "grant_linkages": grant_linkages,
+    "screening_answers": screening_answers,
+    "discharged_plan_completion": discharged_plan_completion,
     "grant_enrollment": grant_enrollment,
     "grant_demographics": grant_demographics,
     "legal_case_metrics": legal_case_metrics,

@@ -29,6 +29,10 @@ PARAMS = {
                            {"scope": "started"}, {"scope": "live", "wide_col": "violent"}],
     "attorney_caseloads": [{}],
     "cm_closures": [{}],
+    "grant_age_bands": [{}, {"band_set": "youth"}, {"band_set": "reentry", "grant_start": "2025-01-01"}],
+    "grant_linkages": [{}, {"group_by": "internal_external", "cm_only": False}],
+    "screening_answers": [{}, {"new_clients": True}, {"outreach_only": False}],
+    "discharged_plan_completion": [{}],
 }
 
 
