@@ -398,11 +398,11 @@ def service_audit_export(spark: SparkSession, data_dir: str, label: str = "2025"
     root = output_root or store.default_output_root(spark)
     ctx = _ctx(spark, data_dir, **_window(kw))
     # The engagement table feeds both the received services and the closure
-    # outcomes: write it once and build both from the written copy, which also
-    # cuts the lineage of the long rule chains.
-    table_path = f"{root}/{label}_engagement"
-    engagement.engagement_with_intake(ctx, allowed, thresholds).write.mode("overwrite").parquet(table_path)
-    df = engagement.service_audit(ctx, allowed, thresholds, spark.read.parquet(table_path))
+    # outcomes: checkpoint it once (to the cluster's checkpoint folder) and
+    # build both from it, which also cuts the lineage of the long rule chains.
+    store.checkpoint_dir(spark)
+    table = engagement.engagement_with_intake(ctx, allowed, thresholds).checkpoint()
+    df = engagement.service_audit(ctx, allowed, thresholds, table)
     path = f"{root}/{label}_filtered"
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
