@@ -8,6 +8,8 @@ each hit is a verified occurrence. No window of the documents is ever built or s
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,42 +36,58 @@ def windows(items: DataFrame, size: int, id_col: str = "item_id", text_col: str
             .withColumn("span", F.size("gram")))
 
 
-def hits(docs: DataFrame, items: DataFrame, size: int = 10, id_col: str = "doc_id", text_col: str = "text",
-         broadcast_windows: int = 500_000) -> DataFrame:
-    """For every row of `docs`: `id`, `n_words`, `n_hit` (words inside an occurrence), `items` (sorted ids).
+def matches(docs: DataFrame, items: DataFrame, size: int = 10, id_col: str = "doc_id", text_col: str = "text",
+            broadcast_windows: int = 500_000) -> DataFrame:
+    """Texts with an occurrence: `hit_id`, `hit_hash`, `n_hit` (words inside one) and `items` (sorted ids).
 
     An item with fewer words than `size` is one window. At most `broadcast_windows` windows are
     broadcast at once; a larger test set is matched in several blocks, each against all documents.
-    Null and empty texts have no words and no hits. Repeated rows each get the same result.
     """
     grams = written(windows(items, size), "windows")
-    blocks = -(-grams.count() // broadcast_windows)
-    key = [F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash")]
-    rows = docs.select(*key, words(F.col(text_col)).alias("w"))
-    placed = rows.select("id", "text_hash", "w", F.posexplode("w").alias("pos", "word"))
-    found = None
-    for block in range(max(blocks, 1)):
-        part = grams.where(F.pmod(F.xxhash64("anchor"), F.lit(max(blocks, 1))) == block)
-        start = F.col("pos") + 2 - F.col("at")  # place of the window's first word, from 1
-        fits = (start >= 1) & (F.slice("w", F.greatest(start, F.lit(1)), F.col("span")) == F.col("gram"))
-        matched = (placed.join(F.broadcast(part), (F.col("word") == F.col("anchor")) & fits)
-                   .select("id", "text_hash", start.alias("start"), "span", "items"))
-        found = matched if found is None else found.unionByName(matched)
+    blocks = max(1, -(-grams.count() // broadcast_windows))
+    placed = (docs.select(F.col(id_col).alias("hit_id"), F.xxhash64(text_col).alias("hit_hash"), words(F.col(text_col)).alias("w"))
+              .select("hit_id", "hit_hash", "w", F.posexplode("w").alias("pos", "word")))
+    start = F.col("pos") + 2 - F.col("at")  # place of the window's first word, from 1
+    fits = (start >= 1) & (F.slice("w", F.greatest(start, F.lit(1)), F.col("span")) == F.col("gram"))
+    found = reduce(DataFrame.unionByName, (
+        placed.join(F.broadcast(grams.where(F.pmod(F.xxhash64("anchor"), F.lit(blocks)) == block)), (F.col("word") == F.col("anchor")) & fits)
+        .select("hit_id", "hit_hash", start.alias("start"), "span", "items") for block in range(blocks)))
     # Windows overlap: count the words of their union.
     covered = F.aggregate(
         F.array_sort(F.collect_set(F.struct("start", (F.col("start") + F.col("span")).alias("end")))),
         F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).alias("to")),
         lambda s, x: F.struct((s["n"] + F.greatest(x["end"] - F.greatest(x["start"], s["to"]), F.lit(0))).alias("n"),
                               F.greatest(s["to"], x["end"]).alias("to")))["n"]
-    per_text = found.groupBy(F.col("id").alias("hit_id"), F.col("text_hash").alias("hit_hash")).agg(
+    return found.groupBy("hit_id", "hit_hash").agg(
         covered.alias("n_hit"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))
-    counts = rows.select("id", "text_hash", F.size("w").cast("long").alias("n_words"))
+
+
+def same_text(id_col: str, text_col: str) -> Column:
+    """Joins a row of the documents with what `matches` says of its text."""
+    return F.col(id_col).eqNullSafe(F.col("hit_id")) & (F.xxhash64(text_col) == F.col("hit_hash"))
+
+
+def hits(docs: DataFrame, items: DataFrame, size: int = 10, id_col: str = "doc_id", text_col: str = "text",
+         broadcast_windows: int = 500_000) -> DataFrame:
+    """For every row of `docs`: `id`, `n_words`, `n_hit` and `items`, as in `matches`.
+
+    Null and empty texts have no words and no hits. Repeated rows each get the same result.
+    """
+    found = matches(docs, items, size, id_col, text_col, broadcast_windows)
+    counts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), F.size(words(F.col(text_col))).cast("long").alias("n_words"))
     same = F.col("id").eqNullSafe(F.col("hit_id")) & (F.col("text_hash") == F.col("hit_hash"))
-    return counts.join(per_text, same, "left").select(
+    return counts.join(found, same, "left").select(
         "id", "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"))
 
 
+def decontaminated(docs: DataFrame, items: DataFrame, size: int = 10, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of `docs` that repeat no window of the test items."""
+    found = matches(docs, items, size, id_col, text_col).select("hit_id", "hit_hash")
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
+    return rows.join(found, same_text(f"row.{id_col}", f"row.{text_col}"), "left_anti").select("row.*")
+
+
 def benchmark_decontamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Words of every document that repeat ten-word passages of the benchmark, and the items they come from."""
     found = hits(table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark"))

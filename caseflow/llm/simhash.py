@@ -46,16 +46,16 @@ def fingerprint(text: bytes | None, shingle: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3) -> DataFrame:
-    """`id` and `fp` of every row; null and blank texts have fingerprint zero."""
+    """`id`, `text_hash` and `fp` of every row; null and blank texts have fingerprint zero."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(1).cast(pa.binary())
+            texts = batch.column(2).cast(pa.binary())
             found = pa.array((fingerprint(t.as_py(), shingle) for t in texts), pa.int64(), size=len(texts))
-            yield pa.RecordBatch.from_arrays([batch.column(0), found], ["id", "fp"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), found], ["id", "text_hash", "fp"])
 
-    narrow = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    return narrow.mapInArrow(run, "id long, fp long")
+    narrow = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"))
+    return narrow.mapInArrow(run, "id long, text_hash long, fp long")
 
 
 def forest(left: np.ndarray, right: np.ndarray, radius: int) -> list[tuple[int, int]]:
@@ -150,7 +150,7 @@ def components(edges: DataFrame) -> DataFrame:
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     shingle: int = 3, radius: int = 2) -> DataFrame:
-    """`id`, `fp` and `component` (smallest id reachable through links) for every row of `docs`.
+    """`id`, `text_hash`, `fp`, `group` and `component` (the group's smallest id) for every row of `docs`.
 
     Null, empty and blank texts share fingerprint zero and are linked like any other. Repeated
     rows and repeated ids each keep their row. An empty table gives an empty result.
@@ -161,7 +161,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     grouped = (first.join(roots, first.fp == roots.node, "left")
                .select("fp", "first", F.coalesce("root", "fp").alias("root")))
     lowest = grouped.groupBy("root").agg(F.min("first").alias("component"))
-    return prints.join(grouped.join(lowest, "root").select("fp", "component"), "fp").select("id", "fp", "component")
+    groups = grouped.join(lowest, "root").select("fp", F.col("root").alias("group"), "component")
+    return prints.join(groups, "fp").select("id", "text_hash", "fp", "group", "component")
+
+
+def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                            shingle: int = 3, radius: int = 2) -> DataFrame:
+    """One row of `docs` for each group of near duplicates, that with the smallest id."""
+    found = near_duplicates(docs, id_col, text_col, shingle, radius)
+    kept = found.groupBy("group").agg(F.min(F.struct("id", "text_hash")).alias("kept")).select("kept.*").distinct()
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.col(id_col).cast("long").alias("of_id"),
+                       F.xxhash64(text_col).alias("of_text"))
+    same = F.col("of_id").eqNullSafe(F.col("id")) & (F.col("of_text") == F.col("text_hash"))
+    return rows.join(kept, same, "left_semi").dropDuplicates(["of_id", "of_text"]).select("row.*")
 
 
 def simhash_near_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
