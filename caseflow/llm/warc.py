@@ -80,7 +80,7 @@ def write_archive(file, records: Iterator[bytes], limit: int) -> bool:
     for r in records:
         sample.append(r)
         size += len(r)
-        if size > SAMPLE:
+        if size > min(SAMPLE, limit):
             break
     pieces = [r[i : i + 4096] for r in sample for i in range(0, min(len(r), 1 << 16), 4096)]
     try:
@@ -92,11 +92,12 @@ def write_archive(file, records: Iterator[bytes], limit: int) -> bool:
     pack = zstandard.ZstdCompressor(dict_data=shared, write_content_size=True, write_checksum=True)
     for r in sample:
         done += file.write(pack.compress(r))
-    for r in records:
+    while done <= limit:
+        r = next(records, None)
+        if r is None:
+            return False
         done += file.write(pack.compress(r))
-        if done > limit:
-            return True
-    return False
+    return True
 
 
 def read_archive(file, step: int = 1 << 20) -> Iterator[bytes]:
