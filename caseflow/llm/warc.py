@@ -12,6 +12,7 @@ import base64
 import hashlib
 import struct
 from collections.abc import Iterator
+from itertools import chain
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -152,16 +153,12 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
         source = records()
         ahead = next(source, None)
         while ahead is not None:
-            def rest(start=ahead) -> Iterator[bytes]:
-                yield start
-                yield from source
-
             before = count - 1
             name = f"{root}/part-{context.partitionId():05}-{number:03}.warc.zst"
             attempt = f"{name}.{context.taskAttemptId()}"
             store.create_dir(root)
             with store.open_output_stream(attempt, compression=None) as file:
-                more = write_archive(file, rest(), limit)
+                more = write_archive(file, chain([ahead], source), limit)
             store.move(attempt, name)
             ahead = next(source, None) if more else None
             number += 1
