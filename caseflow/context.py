@@ -56,6 +56,8 @@ class Context:
     settings: Settings = field(default_factory=Settings)
     # grant type whose cohort replaces the window cohort (funder reports)
     grant: Optional[str] = None
+    # part of that cohort to report on: "core_program" or "diversion"; None for all
+    population: Optional[str] = None
     persist: bool = False
     _cache: dict = field(default_factory=dict, repr=False)
 

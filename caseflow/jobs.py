@@ -18,15 +18,17 @@ from pyspark.sql import DataFrame, SparkSession
 from .context import DEFAULT_AS_OF, DEFAULT_T1, DEFAULT_T2, Context
 from .plans import (assessments, audits, cohorts, demographics, engagement, enrollment, funders, incidents, legal,
                     linkages, referrals, reports, service_plans, sessions)
+from .plans.outputs import reported
 from .sources import clean, store
 
 
-def _ctx(spark: SparkSession, data_dir: str, t1=DEFAULT_T1, t2=DEFAULT_T2, as_of=DEFAULT_AS_OF) -> Context:
-    return Context.from_path(spark, data_dir, t1, t2, as_of)
+def _ctx(spark: SparkSession, data_dir: str, t1=DEFAULT_T1, t2=DEFAULT_T2, as_of=DEFAULT_AS_OF,
+         population: Optional[str] = None) -> Context:
+    return Context.from_path(spark, data_dir, t1, t2, as_of, population=population)
 
 
 def _window(kw: dict) -> dict:
-    return {k: kw.pop(k) for k in ("t1", "t2", "as_of") if k in kw}
+    return {k: kw.pop(k) for k in ("t1", "t2", "as_of", "population") if k in kw}
 
 
 # ---------------------------------------------------------------- cohorts
@@ -35,7 +37,7 @@ def window_cohort(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
     return cohorts.window_cohort(_ctx(spark, data_dir, **_window(kw)), **kw)
 
 def core_program_cohort(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
-    return cohorts.core_program_cohort(_ctx(spark, data_dir, **_window(kw)), **kw).select("participant_id", "program_id", "program_type", "service_id", "service_type", "grant_id", "grant_type")
+    return reported("core_program_cohort", cohorts.core_program_cohort(_ctx(spark, data_dir, **_window(kw)), **kw))
 
 def client_teams(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
     return cohorts.client_teams(_ctx(spark, data_dir, **_window(kw)), **kw)
@@ -56,10 +58,10 @@ def enrollment_stints(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
     return cohorts.enrollment_stints(_ctx(spark, data_dir, **_window(kw)), **kw)
 
 def program_linked_cases(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
-    return cohorts.program_linked_cases(_ctx(spark, data_dir, **_window(kw)), **kw).select("mycase_id", "participant_id", "case_start", "case_end", "case_outcome", "case_outcome_date", "sentence", "class_type", "fel_reduction")
+    return reported("program_linked_cases", cohorts.program_linked_cases(_ctx(spark, data_dir, **_window(kw)), **kw))
 
 def diversion_cohort(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
-    return cohorts.diversion_cohort(_ctx(spark, data_dir, **_window(kw)), **kw).select("participant_id", "program_id", "program_type", "service_id", "service_type", "grant_id", "grant_type")
+    return reported("diversion_cohort", cohorts.diversion_cohort(_ctx(spark, data_dir, **_window(kw)), **kw))
 
 # ---------------------------------------------------------------- audits
 
@@ -348,7 +350,7 @@ def partner_linkages(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
 # ---------------------------------------------------------------- engagement
 
 def service_roster(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
-    return engagement.service_roster(_ctx(spark, data_dir, **_window(kw)), **kw).select("participant_id", "program_id", "service_id", "program_type", "service_type", "service_start", "service_end", "stint_num", "stint_status", "program_status", "service_status", "program_closed", "service_closed")
+    return reported("service_roster", engagement.service_roster(_ctx(spark, data_dir, **_window(kw)), **kw))
 
 def intake_closure_info(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
     return engagement.intake_closure_info(_ctx(spark, data_dir, **_window(kw)), **kw)
@@ -366,7 +368,7 @@ def other_service_engagement(spark: SparkSession, data_dir: str, **kw) -> DataFr
     return engagement.other_service_engagement(_ctx(spark, data_dir, **_window(kw)), **kw)
 
 def service_engagement_table(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
-    return engagement.service_engagement_table(_ctx(spark, data_dir, **_window(kw)), **kw).select("service_id", "participant_id", "program_id", "program_type", "service_type", "service_start", "service_end", "stint_status", "program_status", "service_status", "final_status", "service_received")
+    return reported("service_engagement_table", engagement.service_engagement_table(_ctx(spark, data_dir, **_window(kw)), **kw))
 
 def program_closure_outcomes(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
     return engagement.program_closure_outcomes(_ctx(spark, data_dir, **_window(kw)), **kw)
@@ -375,11 +377,7 @@ def program_closure_outcomes(spark: SparkSession, data_dir: str, **kw) -> DataFr
 # ---------------------------------------------------------------- parameterised cohorts and sinks
 
 def grant_cohort(spark: SparkSession, data_dir: str, grant_type: str = funders.DEFAULT_GRANT, **kw) -> DataFrame:
-    return cohorts.grant_cohort(_ctx(spark, data_dir, **_window(kw)), grant_type).select(
-        "participant_id", "program_id", "program_type", "service_id", "service_type", "grant_id", "grant_start",
-        "grant_end", "new_client", "discharged_client")
-
-
+    return reported("grant_cohort", cohorts.grant_cohort(_ctx(spark, data_dir, **_window(kw)), grant_type))
 def load_source_tables(spark: SparkSession, data_dir: str, output_root: Optional[str] = None,
                        as_of=DEFAULT_AS_OF) -> DataFrame:
     root = output_root or store.default_output_root(spark)

@@ -73,15 +73,24 @@ def window_cohort(ctx: Context) -> DataFrame:
 
 def cohort(ctx: Context) -> DataFrame:
     """The cohort a report runs against: the grant cohort when the context
-    names a grant, else the window cohort."""
-    if ctx.grant:
-        return grant_cohort(ctx, ctx.grant)
-    return window_cohort(ctx)
+    names a grant, else the window cohort, or the part of it that the context
+    names as its population."""
+    if ctx.population is None:
+        return enrolled(ctx)
+    parts = {"core_program": core_program_cohort, "diversion": diversion_cohort}
+    if ctx.population not in parts:
+        raise ValueError(f"unknown population {ctx.population!r}")
+    return ctx.derived(("population", ctx.population, ctx.grant), lambda: parts[ctx.population](ctx))
+
+
+def enrolled(ctx: Context) -> DataFrame:
+    """All rows of the grant cohort when the context names a grant, else of the window cohort."""
+    return grant_cohort(ctx, ctx.grant) if ctx.grant else window_cohort(ctx)
 
 
 def cohort_clients(ctx: Context) -> DataFrame:
     """Distinct client ids of the cohort."""
-    return ctx.derived(("clients", ctx.grant), lambda: cohort(ctx).select("participant_id").distinct())
+    return ctx.derived(("clients", ctx.grant, ctx.population), lambda: cohort(ctx).select("participant_id").distinct())
 
 
 def service_rows(ctx: Context, service_type: str, open_only: bool = False) -> DataFrame:
@@ -99,7 +108,7 @@ def clients_with_service(ctx: Context, service_type: str, open_only: bool = Fals
 
 def core_program_cohort(ctx: Context) -> DataFrame:
     """Cohort rows of the core programs (CHD, community navigation, violence prevention)."""
-    return window_cohort(ctx).filter(contains("program_type", *ctx.settings.core_programs))
+    return enrolled(ctx).filter(contains("program_type", *ctx.settings.core_programs))
 
 
 # ---------------------------------------------------------------- grant cohort
@@ -225,7 +234,7 @@ def funding_intervals(ctx: Context) -> DataFrame:
 def client_teams(ctx: Context) -> DataFrame:
     """Teams of the case manager, outreach worker and attorney of clients with
     open services, and the client's overall team."""
-    open_svc = window_cohort(ctx).filter(F.col("service_end").isNull() & F.col("service_id").isNotNull()).select(
+    open_svc = cohort(ctx).filter(F.col("service_end").isNull() & F.col("service_id").isNotNull()).select(
         "participant_id", "service_id", norm("service_type").alias("svc_type")).distinct()
     staff = ctx.staff_assignments.filter(
         F.col("staff_end_date").isNull() & is_yes("staff_active")
@@ -413,7 +422,7 @@ def diversion_cohort(ctx: Context) -> DataFrame:
     diverted = ctx.legal_cases.filter(contains("case_outcome", "divert") | contains("case_status", "divert")).select(
         "participant_id")
     clients = stages.unionByName(diverted).distinct()
-    rows = window_cohort(ctx).join(clients, "participant_id", "left_semi")
+    rows = enrolled(ctx).join(clients, "participant_id", "left_semi")
     n_types = rows.groupBy("participant_id").agg(F.count_distinct(norm("program_type")).alias("_n"))
     return rows.join(n_types, "participant_id").filter(is_("program_type", "rjcc") | (F.col("_n") == 1)).drop("_n")
 

@@ -38,8 +38,9 @@ def enrollment_counts(ctx: Context, dimensions: Sequence[str] = ("program_type",
     """Distinct clients in the cohort, overall or by any mix of program,
     service and grant type."""
     dims = _dims(dimensions)
-    keys = [label_null_only(d).alias(d) if d in dims else F.lit(None).cast("string").alias(d) for d in DIMENSIONS]
-    return cohort(ctx).groupBy(*keys).agg(F.count_distinct("participant_id").alias("clients"))
+    counts = cohort(ctx).groupBy(*(label_null_only(d).alias(d) for d in dims)).agg(
+        F.count_distinct("participant_id").alias("clients"))
+    return counts.select(*(F.col(d) if d in dims else F.lit(None).cast("string").alias(d) for d in DIMENSIONS), "clients")
 
 
 def enrollment_bundles(ctx: Context, level: str = "program") -> DataFrame:

@@ -26,6 +26,11 @@ def _grant(ctx: Context, grant_type: Optional[str]) -> str:
     return grant_type or ctx.grant or DEFAULT_GRANT
 
 
+def named_grant_cohort(ctx: Context, grant_type: Optional[str] = None) -> DataFrame:
+    """Cohort rows of the named grant, else of the context's grant."""
+    return grant_cohort(ctx, _grant(ctx, grant_type))
+
+
 def _grant_start(ctx: Context, grant_start) -> F.Column:
     return dlit(as_date(grant_start) if grant_start is not None else ctx.t1)
 
@@ -266,7 +271,7 @@ def partner_linkages(ctx: Context, grant_type: Optional[str] = None) -> DataFram
         clients, "participant_id", "left_semi")
     internal = is_("internal_external", "internal")
     provided = internal & F.col("start_date").isNotNull()
-    referred = ~internal & is_("client_initiated", ctx.settings.staff_label) & in_window("linked_date", t1, t2)
+    referred = is_("internal_external", "external") & is_("client_initiated", ctx.settings.staff_label) & in_window("linked_date", t1, t2)
     return links.groupBy(norm("linkage_type").alias("linkage_type")).agg(
         F.count_distinct(F.when(provided, F.col("participant_id"))).alias("clients_provided"),
         F.count_distinct(F.when(referred, F.col("participant_id"))).alias("clients_referred"),
@@ -468,7 +473,7 @@ l AS (SELECT * FROM linkages WHERE linked_date <= DATE '2025-12-31'
 SELECT lower(trim(linkage_type)) AS linkage_type,
        count(DISTINCT participant_id) FILTER (WHERE lower(trim(internal_external)) = 'internal'
                                                AND start_date IS NOT NULL) AS clients_provided,
-       count(DISTINCT participant_id) FILTER (WHERE NOT coalesce(lower(trim(internal_external)) = 'internal', false)
+       count(DISTINCT participant_id) FILTER (WHERE lower(trim(internal_external)) = 'external'
                                                AND lower(trim(client_initiated)) = 'agency staff'
                                                AND linked_date BETWEEN DATE '2025-01-01' AND DATE '2025-12-31')
          AS clients_referred,

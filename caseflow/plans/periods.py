@@ -414,10 +414,11 @@ def grant_age_bands(ctx: Context, periods, grant=None, grant_type=None, grant_st
     from ..operators.bands import band_of
     from .funders import GRANT_BAND_SETS
     bands = GRANT_BAND_SETS[band_set]
-    g, clients = _grant_clients(ctx, periods, grant, grant_type)
-    start = dlit(as_date(grant_start)) if grant_start is not None else F.col("p1")
+    _, clients = _grant_clients(ctx, periods, grant, grant_type)
+    starts = F.create_map(*(F.lit(x) for name, first, _ in periods for x in (name, first)))
+    start = dlit(as_date(grant_start)) if grant_start is not None else starts[F.col("period")]
     people = ctx.participants.select("participant_id", "birth_date")
-    p = clients.join(g.select("period", "p1").distinct(), "period").join(people, "participant_id", "left")
+    p = clients.join(people, "participant_id", "left")
     if band_set == "youth":
         p = p.filter(F.col("is_new"))
     age = whole_years(F.col("birth_date"), start)

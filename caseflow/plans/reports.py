@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 import inspect
+import uuid
 from dataclasses import dataclass
 from typing import Callable, Iterable, Mapping, Optional, Sequence
 
@@ -22,9 +23,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..context import Context, as_date
+from ..functions.columns import norm
 from ..sources import store
 from . import (assessments, audits, cohorts, demographics, engagement, enrollment, funders, incidents, legal,
-               linkages, service_plans, sessions)
+               linkages, referrals, service_plans, sessions)
+from .outputs import reported
 
 # Query name -> function of (context, **params).  Reports look metrics up here.
 METRICS: dict[str, Callable[..., DataFrame]] = {
@@ -33,6 +36,12 @@ METRICS: dict[str, Callable[..., DataFrame]] = {
     "client_teams": cohorts.client_teams,
     "case_management_summary": cohorts.case_management_summary,
     "outreach_tracker": cohorts.outreach_tracker,
+    "funding_intervals": cohorts.funding_intervals,
+    "stint_count": cohorts.stint_count,
+    "enrollment_stints": cohorts.enrollment_stints,
+    "grant_cohort": funders.named_grant_cohort,
+    "referral_review": referrals.referral_review,
+    "referral_candidates": referrals.referral_candidates,
     "program_linked_cases": cohorts.program_linked_cases,
     "diversion_cohort": cohorts.diversion_cohort,
     "active_missing_intake": audits.active_missing_intake,
@@ -150,7 +159,7 @@ class MetricSpec:
     def run(self, ctx: Context) -> DataFrame:
         if self.query not in METRICS:
             raise KeyError(f"unknown query {self.query!r}")
-        return METRICS[self.query](ctx, **dict(self.params or {}))
+        return reported(self.query, METRICS[self.query](ctx, **dict(self.params or {})))
 
 
 def as_specs(entries: Iterable) -> list[MetricSpec]:
@@ -278,9 +287,8 @@ def report_rows(ctx: Context, specs: Sequence[MetricSpec], periods, grant: Optio
     caller can release their cached tables once the rows are written.
     """
     from .periods import MULTI_PERIOD
-    # With one period a single cohort serves every metric; with several, the
-    # metrics that have a multi-period form share one cohort for all periods.
-    multi = MULTI_PERIOD if len(periods) > 1 else {}
+    # The shared plans are built on the window or a grant cohort.
+    multi = MULTI_PERIOD if ctx.population is None else {}
     parts = []
     made = contexts if contexts is not None else []
     shared = _period_context(ctx, ctx.t1, ctx.t2, None)
@@ -576,13 +584,15 @@ def _expand_report_rows(t: DataFrame) -> DataFrame:
         F.array_join(F.array_sort(F.collect_set("n")), ", ").alias("report_rows"), F.min("n").alias("first_row"))
 
 
-def narrative_evidence(ctx: Context, report: DataFrame, template: DataFrame, narrative_key: DataFrame) -> DataFrame:
+def narrative_evidence(ctx: Context, report: DataFrame, template: DataFrame, narrative_key: DataFrame,
+                       aliases: Optional[DataFrame] = None) -> DataFrame:
     """Attach each computed metric to every narrative question it supports.
 
     ``template`` lists per (grant_name, metric) the narrative question numbers
     it supports (``narrative_number``: a list or ranges); ``narrative_key``
-    holds (grant_name, narrative_number, narrative_question).  The result is
-    one row per (question, report row).
+    holds (grant_name, narrative_number, narrative_question).  ``aliases`` maps
+    grant names to the grant types of the report, as in the template report.
+    The result is one row per (question, report row) of the same grant.
     """
     item = F.explode(F.transform(F.split(F.coalesce(F.col("narrative_number"), F.lit("")), ","), F.trim))
     parts = template.select("grant_name", "metric", item.alias("r")).filter(F.col("r") != "")
@@ -592,7 +602,13 @@ def narrative_evidence(ctx: Context, report: DataFrame, template: DataFrame, nar
         F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array(lo))).alias("narrative_number")).distinct()
     q = links.join(narrative_key.select("grant_name", F.col("narrative_number").cast("int"), "narrative_question"),
                    ["grant_name", "narrative_number"])
-    return q.join(report, "metric").select(
+    if aliases is None:
+        q = q.withColumn("grant_type", F.col("grant_name"))
+    else:
+        q = q.join(aliases.withColumnRenamed("alias", "grant_name"), "grant_name", "left").withColumn(
+            "grant_type", F.coalesce("grant_type", "grant_name"))
+    same = (q["metric"] == report["metric"]) & norm(q["grant_type"]).eqNullSafe(norm(report["grant"]))
+    return q.join(report, same).drop(q["metric"]).select(
         "grant_name", "narrative_number", "narrative_question", *LONG_COLUMNS)
 
 
@@ -619,11 +635,12 @@ _DERIVED_BUILDERS = {
 def refresh_derived_tables(ctx: Context, output_root: str) -> DataFrame:
     """Rebuild the shared derived tables for the window and switch each to its
     new version only once it is completely written.  A rerun after a stop
-    skips tables already at this window's version."""
-    key = store.params_key(t1=ctx.t1, t2=ctx.t2, as_of=ctx.as_of)
+    skips tables already built for this window from the same source files."""
+    root = ctx.tables.root
+    key = store.params_key(t1=ctx.t1, t2=ctx.t2, as_of=ctx.as_of, sources=store.files_key(ctx.spark, root) if root else uuid.uuid4())
     rows = []
     for name in DERIVED_TABLES:
-        path, _ = store.write_versioned(ctx.spark, _DERIVED_BUILDERS[name](ctx), output_root, name, key)
+        path, _ = store.write_versioned(ctx.spark, reported(name, _DERIVED_BUILDERS[name](ctx)), output_root, name, key)
         n = ctx.spark.read.parquet(path).count()
         rows.append((name, n))
     return ctx.spark.createDataFrame(rows, "table_name string, row_count bigint")

@@ -185,9 +185,10 @@ def curriculum_completion(ctx: Context, sessions_per_unit: int = 2) -> DataFrame
     clients = service_rows(ctx, "civic engagement").select("participant_id").distinct()
     unit = F.regexp_extract(F.coalesce(F.col("unit_number"), F.lit("")), "([1-6])", 1)
     att = ctx.contact_sessions.filter(is_("record_kind", "attendance") & (F.col("session_date") <= dlit(ctx.t2))).select(
-        "participant_id", "session_id", unit.alias("unit")).filter(F.col("unit") != "").join(
+        "participant_id", "session_id", unit.alias("unit")).filter(F.col("unit") != "")
+    # Counted before the join: one placeholder client holds most of the attendance.
+    per_unit = att.groupBy("participant_id", "unit").agg(F.count_distinct("session_id").alias("n")).join(
         clients, "participant_id", "left_semi")
-    per_unit = att.groupBy("participant_id", "unit").agg(F.count_distinct("session_id").alias("n"))
     credits = per_unit.groupBy("participant_id").agg(
         F.map_from_entries(F.collect_list(F.struct("unit", (F.least(F.col("n"), F.lit(s)) / s).alias("c")))).alias("m"))
     out = clients.join(credits, "participant_id", "left")

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import hashlib
 import json
+import re
+import uuid
 from typing import Optional
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,9 +29,28 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_text(spark: SparkSession, path: str) -> Optional[str]:
-    if not exists(spark, path):
+    """A small text file, read as it was written; None if there is none.
+
+    Spark's own readers skip names that start with an underscore.
+    """
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
         return None
-    return "\n".join(r.value for r in spark.read.text(path).collect())
+    source = fs.open(p)
+    try:
+        return spark._jvm.org.apache.commons.io.IOUtils.toString(source, "UTF-8")
+    finally:
+        source.close()
+
+
+def files_key(spark: SparkSession, root: str) -> str:
+    """A key of the files below ``root``: their names, sizes and times of change."""
+    fs, p = _fs(spark, root)
+    files, found = fs.listFiles(p, True), []
+    while files.hasNext():
+        f = files.next()
+        found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
@@ -52,16 +73,18 @@ def default_output_root(spark: SparkSession) -> str:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+    """The shared checkpoint folder (``spark.checkpoint.dir``).
 
-    Only when the session names none (local runs and tests) is one set, under
-    the output root.
+    A session that runs in one process may leave it out and gets one under the
+    output root. On a cluster executors would not see such a folder.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    d = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not d:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         d = default_output_root(spark) + "/_checkpoints"
-        spark.conf.set("spark.checkpoint.dir", d)
-    spark.sparkContext.setCheckpointDir(d)
+        context.setCheckpointDir(d)
     return d
 
 
@@ -74,21 +97,21 @@ def params_key(**params) -> str:
 def write_versioned(spark: SparkSession, df: DataFrame, root: str, name: str, key: str) -> tuple[str, bool]:
     """Write ``df`` as a new complete version of table ``name`` and switch to it.
 
-    The data goes to ``<root>/<name>/v=<key>``; only after Spark's writer has
-    committed it does ``<root>/<name>/_current`` name that version, so a
-    reader sees either the previous complete version or the new one.  When
-    the current version already holds ``key`` the table is left as it is, so
-    a rerun after a stop completes only what is missing.  Returns
+    The data goes to a new folder ``<root>/<name>/v=<key>-<run>``; only after
+    Spark's writer has committed it does ``<root>/<name>/_current`` name that
+    version, so a reader sees either the previous complete version or the new
+    one.  When the current version already holds ``key`` the table is left as
+    it is, so a rerun after a stop completes only what is missing.  Returns
     (path, written).
     """
     base = f"{root}/{name}"
     current = read_text(spark, f"{base}/_current")
-    path = f"{base}/v={key}"
-    if current and current.strip() == key and exists(spark, f"{path}/_SUCCESS"):
-        return path, False
-    df.write.mode("overwrite").parquet(path)
-    write_text(spark, f"{base}/_current", key)
-    return path, True
+    if current and current.startswith(f"{key}-") and exists(spark, f"{base}/v={current}/_SUCCESS"):
+        return f"{base}/v={current}", False
+    version = f"{key}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(f"{base}/v={version}")
+    write_text(spark, f"{base}/_current", version)
+    return f"{base}/v={version}", True
 
 
 def read_versioned(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -96,4 +119,4 @@ def read_versioned(spark: SparkSession, root: str, name: str) -> DataFrame:
     key = read_text(spark, f"{base}/_current")
     if not key:
         raise FileNotFoundError(f"no current version of {name} under {root}")
-    return spark.read.parquet(f"{base}/v={key.strip()}")
+    return spark.read.parquet(f"{base}/v={key}")
