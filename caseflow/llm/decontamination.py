@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseflow.llm.shared import ascii_lower, table, written
+from caseflow.llm.shared import ascii_lower, small_side, table, written
 
 #: All ASCII characters but a-z and 0-9, after A-Z are lower-cased.
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -83,7 +83,7 @@ def hits(docs: DataFrame, items: DataFrame, size: int = 10, id_col: str = "doc_i
 
 def decontaminated(docs: DataFrame, items: DataFrame, size: int = 10, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of `docs` that repeat no window of the test items."""
-    found = matches(docs, items, size, id_col, text_col).select("hit_id", "hit_hash")
+    found = small_side(written(matches(docs, items, size, id_col, text_col).select("hit_id", "hit_hash"), "contaminated"))
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
     return rows.join(found, same_text(f"row.{id_col}", f"row.{text_col}"), "left_anti").select("row.*")
 

@@ -127,11 +127,17 @@ def spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
     return judged.withColumn("free", free).where("base OR free").select("id", "text_hash", "kind", "start", "end", "base")
 
 
-def with_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Every row of `docs` as struct `row`, with `spans`: structs of `start`, `nth` of its kind, `kind`, `end`, `base`, in order."""
+def with_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", broadcast_spans: int = 500_000) -> DataFrame:
+    """Every row of `docs` as struct `row`, with `spans`: structs of `start`, `nth` of its kind, `kind`, `end`, `base`, in order.
+
+    The spans are broadcast to the texts if there are at most `broadcast_spans`; else both are shuffled.
+    """
     order = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).alias("nth")
-    per_text = spans(docs, id_col, text_col).groupBy(F.col("id").alias("of_id"), F.col("text_hash").alias("of_text")).agg(
+    found = written(spans(docs, id_col, text_col), "spans")
+    per_text = found.groupBy(F.col("id").alias("of_id"), F.col("text_hash").alias("of_text")).agg(
         F.array_sort(F.collect_list(F.struct("start", order, "kind", "end", "base"))).alias("spans"))
+    if found.count() <= broadcast_spans:
+        per_text = F.broadcast(per_text)
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
     same = F.col(f"row.{id_col}").eqNullSafe(F.col("of_id")) & (F.xxhash64(f"row.{text_col}") == F.col("of_text"))
     none = F.array().cast("array<struct<start:bigint,nth:bigint,kind:string,end:bigint,base:boolean>>")

@@ -40,6 +40,11 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small_side(df: DataFrame, most_rows: int = 500_000) -> DataFrame:
+    """`df`, a table already written, to be broadcast in a join if it has at most `most_rows` rows; else as it is."""
+    return F.broadcast(df) if df.count() <= most_rows else df
+
+
 def ascii_lower(text: Column) -> Column:
     """`text` with A-Z in lower case and every other character as it was."""
     return F.translate(text, UPPER, LOWER)

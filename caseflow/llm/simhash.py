@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseflow.llm.shared import small_table, table, written
+from caseflow.llm.shared import small_side, small_table, table, written
 
 SEED = 42
 BITS = 64
@@ -169,11 +169,18 @@ def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: s
                             shingle: int = 3, radius: int = 2) -> DataFrame:
     """One row of `docs` for each group of near duplicates, that with the smallest id."""
     found = near_duplicates(docs, id_col, text_col, shingle, radius)
-    kept = found.groupBy("group").agg(F.min(F.struct("id", "text_hash")).alias("kept")).select("kept.*").distinct()
+    keys = found.groupBy("group", "id", "text_hash").count()
+    kept = found.groupBy("group").agg(F.min(F.struct("id", "text_hash")).alias("kept"))
+    judged = keys.join(kept, "group").withColumn("stays", F.struct("id", "text_hash").eqNullSafe(F.col("kept")))
+    # Most texts stay as they are. Only the others' keys meet the texts.
+    others = written(judged.where("NOT stays OR count > 1").select("id", "text_hash", "stays"), "repeated")
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.col(id_col).cast("long").alias("of_id"),
                        F.xxhash64(text_col).alias("of_text"))
     same = F.col("of_id").eqNullSafe(F.col("id")) & (F.col("of_text") == F.col("text_hash"))
-    return rows.join(kept, same, "left_semi").dropDuplicates(["of_id", "of_text"]).select("row.*")
+    single = rows.join(small_side(others), same, "left_anti")
+    several = written(others.where("stays"), "repeated")
+    again = rows.join(small_side(several), same, "left_semi").dropDuplicates(["of_id", "of_text"])
+    return single.unionByName(again).select("row.*")
 
 
 def simhash_near_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:

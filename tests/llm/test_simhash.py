@@ -74,3 +74,11 @@ def test_repeated_rows_and_empty_table(spark, documents):
     got = sorted(simhash.near_duplicates(rows).select("id", "component").collect(), key=str)
     assert [tuple(r) for r in got] == [(1, 1), (1, 1), (2, 1), (None, None)]
     assert simhash.near_duplicates(documents([])).count() == 0
+
+
+def test_one_row_of_each_group_stays(documents):
+    rows = [(1, "a b c d e"), (1, "a b c d e"), (2, "A B C D E"), (3, "something else entirely here"), (None, "a null id and its text"),
+            (None, "a null id and its text"), (4, None), (5, "")]
+    kept = simhash.without_near_duplicates(documents(rows)).collect()
+    assert sorted(((r.doc_id, r.text) for r in kept), key=str) == sorted({rows[0], rows[3], rows[4], rows[6]}, key=str)
+    assert simhash.without_near_duplicates(documents([])).count() == 0
