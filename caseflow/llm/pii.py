@@ -62,7 +62,7 @@ def candidates(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def valid(kind: Column, value: Column) -> Column:
     """Whether a match passes the check of its kind; credentials need both digits and letters in number."""
     digits = F.regexp_replace(value, "[^0-9]", "")
-    parts = F.forall(F.split(value, r"\."), lambda p: F.length(F.ltrim(F.lit("0"), p)).between(0, 3) & (p.cast("decimal(38,0)") <= 255))
+    parts = F.forall(F.split(value, r"\."), lambda p: F.regexp_like(p, F.lit("^0*+([0-9]{0,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])$")))
     return (F.when(kind == "email", True).when(kind == "ip", parts).when(kind == "card", F.call_function("luhn_check", digits))
             .when(kind == "phone", F.length(digits).between(10, 15))
             .otherwise((F.length(digits) >= 4) & (F.length(digits) < F.length(value) - 2)))
