@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .context import DEFAULT_AS_OF, DEFAULT_T1, DEFAULT_T2, Context
 from .plans import (assessments, audits, cohorts, demographics, engagement, enrollment, funders, incidents, legal,
-                    linkages, referrals, reports, service_plans, sessions)
+                    linkages, periods, referrals, reports, service_plans, sessions)
 from .plans.outputs import reported
 from .sources import clean, store
 
@@ -118,6 +118,9 @@ def assm_domain_scores(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
 def assm_improvement(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
     return assessments.assm_improvement(_ctx(spark, data_dir, **_window(kw)), **kw)
 
+def plan_goal_improvement(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
+    return assessments.plan_goal_improvement(_ctx(spark, data_dir, **_window(kw)), **kw)
+
 def outreach_assessment_completion(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
     return assessments.outreach_assessment_completion(_ctx(spark, data_dir, **_window(kw)), **kw)
 
@@ -230,6 +233,9 @@ def cm_closures(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
 def legal_case_metrics(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
     return legal.legal_case_metrics(_ctx(spark, data_dir, **_window(kw)), **kw)
 
+def client_top_outcomes(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
+    return legal.client_top_outcomes(_ctx(spark, data_dir, **_window(kw)), **kw)
+
 def stint_case_outcomes(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
     return legal.stint_case_outcomes(_ctx(spark, data_dir, **_window(kw)), **kw)
 
@@ -352,6 +358,9 @@ def partner_linkages(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
 def service_roster(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
     return reported("service_roster", engagement.service_roster(_ctx(spark, data_dir, **_window(kw)), **kw))
 
+def service_roster_pathway(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
+    return engagement.service_roster_pathway(_ctx(spark, data_dir, **_window(kw)), **kw)
+
 def intake_closure_info(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
     return engagement.intake_closure_info(_ctx(spark, data_dir, **_window(kw)), **kw)
 
@@ -466,3 +475,17 @@ def data_digest(spark: SparkSession, data_dir: str, t1="2025-12-01", t2="2025-12
                 output_root: Optional[str] = None, as_of=DEFAULT_AS_OF) -> DataFrame:
     root = output_root or store.default_output_root(spark)
     return reports.data_digest(_ctx(spark, data_dir, t1, t2, as_of), output=root + "/data_digest")
+
+
+def report_periods(spark: SparkSession, data_dir: str, interval: str = "month") -> DataFrame:
+    return reports.grant_periods(_ctx(spark, data_dir), interval)
+
+
+def cohort_comparison(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
+    return reports.cohort_comparison(_ctx(spark, data_dir, **_window(kw)), **kw)
+
+
+def late_entry_restatement(spark: SparkSession, data_dir: str, start=DEFAULT_T1, end=DEFAULT_T2, grace: int = 10,
+                           as_of=DEFAULT_AS_OF) -> DataFrame:
+    return periods.late_entry_restatement(_ctx(spark, data_dir, start, end, as_of),
+                                          reports.report_periods(start, end, "month"), grace)

@@ -49,22 +49,28 @@ def assm_domain_scores(ctx: Context, cutoff: int = 2, pick: str = "min") -> Data
     return out.select("domain", "clients_low", "clients_scored", ratio("clients_low", "clients_scored").alias("pct_low"))
 
 
-def assm_improvement(ctx: Context) -> DataFrame:
-    """Clients reassessed on the 14-domain form and how many improved per domain.
-
-    A domain improved when the client's highest score on any form exceeds the
-    first form's score.
-    """
+def _assm_change(ctx: Context) -> DataFrame:
+    """Per client, the number of 14-domain forms since enrolment (``n``), the
+    ``first`` form's scores and the highest score of each domain (``max_*``)."""
     starts = cohort(ctx).filter(~is_("program_type", "rjcc")).groupBy("participant_id").agg(
         F.min("program_start").alias("program_start"))
     forms = _assm_forms(ctx).join(starts, "participant_id").filter(
         (F.col("assessment_date") >= F.col("program_start")) & (F.col("assm.sum") > 0))
-    domains = list(ASSM_DOMAINS) + ["sum"]
-    per_client = forms.groupBy("participant_id").agg(
-        F.count(F.lit(1)).alias("n"),
+    return forms.groupBy("participant_id").agg(
+        F.count(F.lit(1)).alias("n"), F.min("program_start").alias("program_start"),
         F.min_by("assm", F.struct("assessment_date", "assessment_id")).alias("first"),
-        *[F.max(f"assm.{d}").alias(f"max_{d}") for d in domains],
+        *[F.max(f"assm.{d}").alias(f"max_{d}") for d in (*ASSM_DOMAINS, "sum")],
     )
+
+
+def assm_improvement(ctx: Context) -> DataFrame:
+    """Clients reassessed on the 14-domain form and how many improved per domain.
+
+    A domain improved when the client's highest score on any form exceeds the
+    first form's score.
+    """
+    domains = [*ASSM_DOMAINS, "sum"]
+    per_client = _assm_change(ctx)
     rows = F.array(*[F.struct(F.lit(d).alias("domain"), F.col(f"first.{d}").alias("base"),
                               F.col(f"max_{d}").alias("top")) for d in domains])
     long = per_client.filter(F.col("n") >= 2).select("participant_id", F.explode(rows).alias("r"))
@@ -81,6 +87,29 @@ def assm_improvement(ctx: Context) -> DataFrame:
     return by_domain.select("domain", "clients_reassessed", "clients_improved").unionByName(extra)
 
 
+# Plan goal domains that the assessment names differently.
+GOAL_SCORES = {"education (adult)": "edu_adult", "education (juvenile)": "edu_juv"}
+
+
+def plan_goal_improvement(ctx: Context) -> DataFrame:
+    """Reassessed clients with a plan goal in each domain, and how many of them
+    improved their score in that domain; one more row covers any domain."""
+    clients = _assm_change(ctx).filter(F.col("n") >= 2).select("participant_id", "program_start", F.array_compact(F.array(*[
+        F.when(F.col(f"max_{d}") > F.col(f"first.{d}"), F.lit(d)) for d in ASSM_DOMAINS])).alias("improved"))
+    domain = norm("goal_domain")
+    score = F.replace(domain, F.lit(" "), F.lit("_"))
+    for goal, name in GOAL_SCORES.items():
+        score = F.when(domain == goal, name).otherwise(score)
+    goals = ctx.service_plans.filter(F.col("goal_domain").isNotNull()).select(
+        "participant_id", "isp_start", domain.alias("goal_domain"), score.alias("score"))
+    per_goal = goals.join(clients, "participant_id").filter(F.col("isp_start") >= F.col("program_start")).groupBy(
+        "goal_domain", "participant_id").agg(F.max(F.array_contains("improved", F.col("score"))).alias("better"))
+    counts = [F.count(F.lit(1)).alias("clients"), F.count_if("better").alias("clients_improved")]
+    anywhere = per_goal.groupBy("participant_id").agg(F.max("better").alias("better")).agg(*counts)
+    return per_goal.groupBy("goal_domain").agg(*counts).unionByName(
+        anywhere.select(F.lit("any domain").alias("goal_domain"), "*"))
+
+
 OUTREACH_TYPES = ("Eligibility Screening", "Safety Assessment", "Safety Intervention")
 
 
@@ -375,3 +404,33 @@ SELECT 'one assessment', count(*) FILTER (WHERE n = 1), CAST(NULL AS BIGINT) FRO
 UNION ALL
 SELECT 'several assessments', count(*) FILTER (WHERE n >= 2), CAST(NULL AS BIGINT) FROM per
 """
+
+PLAN_GOAL_IMPROVEMENT_SQL = f"""
+WITH {WINDOW_COHORT_CTE},
+starts AS (SELECT participant_id, min(program_start) AS s FROM cohort WHERE NOT coalesce(lower(trim(program_type)) = 'rjcc', false)
+           GROUP BY participant_id),
+scores AS (
+  SELECT a.participant_id, a.assessment_id, a.assessment_date, st.s, unnest([{", ".join(f"'{d}'" for d in ASSM_DOMAINS)}]) AS domain,
+         unnest([{", ".join(f"a.assm.{d}" for d in ASSM_DOMAINS)}]) AS score
+  FROM assessments a JOIN starts st ON st.participant_id = a.participant_id
+  WHERE lower(trim(a.assessment_type)) = 'assm' AND a.assessment_date >= st.s AND a.assm.sum > 0
+),
+change AS (
+  SELECT participant_id, domain, min(s) AS s, max(score) > arg_min({{'v': score}}, (assessment_date, assessment_id)).v AS better
+  FROM scores GROUP BY participant_id, domain HAVING count(*) >= 2
+),
+goals AS (
+  SELECT DISTINCT c.participant_id, lower(trim(g.goal_domain)) AS goal_domain
+  FROM service_plans g JOIN change c ON c.participant_id = g.participant_id AND g.isp_start >= c.s
+  WHERE g.goal_domain IS NOT NULL
+),
+judged AS (
+  SELECT g.*, coalesce(c.better, false) AS better
+  FROM goals g LEFT JOIN change c ON c.participant_id = g.participant_id AND c.domain =
+    CASE g.goal_domain WHEN 'education (adult)' THEN 'edu_adult' WHEN 'education (juvenile)' THEN 'edu_juv'
+                       ELSE replace(g.goal_domain, ' ', '_') END
+)
+SELECT goal_domain, count(*) AS clients, count(*) FILTER (WHERE better) AS clients_improved FROM judged GROUP BY goal_domain
+UNION ALL
+SELECT 'any domain', count(DISTINCT participant_id), count(DISTINCT participant_id) FILTER (WHERE better) FROM judged
+"""

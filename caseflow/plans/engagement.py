@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from ..context import Context
 from ..functions.columns import dlit, in_window, is_, norm, overlaps
 from .cohorts import STINTS_CTE, WINDOW_COHORT_CTE, core_program_cohort, enrollment_stints, session_days
+from .referrals import REFERRAL_REVIEW_SQL, referral_review
 
 # Close reasons that do not override an engagement status.
 NON_OVERRIDING = ("successfully completed program", "moved", "other")
@@ -95,6 +96,23 @@ def service_roster(ctx: Context) -> DataFrame:
     return ctx.derived("service_roster", build)
 
 
+def service_roster_pathway(ctx: Context) -> DataFrame:
+    """How each roster service's client was referred: by a referral form matched
+    to its program, else by program and service unless the stint continues."""
+    forms = referral_review(ctx).select("participant_id", F.col("first_program_start").alias("program_start"),
+                                        F.lit(True).alias("by_form")).dropna().distinct()
+    program, service = norm("program_type"), norm("service_type")
+    violence = program == "violence prevention"
+    pathway = (F.when(F.col("by_form"), "Jotform Referral")
+               .when(F.col("stint_status") == "continuing", F.lit(None))
+               .when(program == "community navigation", "SCaN Referral")
+               .when(violence & (service == "victim services"), "Victim Services Referral")
+               .when(violence & (service == "civic engagement"), "Civic Engagement Referral"))
+    return service_roster(ctx).join(forms, ["participant_id", "program_start"], "left").select(
+        "service_id", "participant_id", "program_id", "program_type", "service_type", "stint_status",
+        pathway.alias("referral_pathway"))
+
+
 def intake_closure_info(ctx: Context) -> DataFrame:
     """Per roster service: an intake inside its program, and its close reason
     defaulting to the program's."""
@@ -608,3 +626,16 @@ SELECT service_id, participant_id, CAST(days AS INTEGER) AS days, CAST(s AS INTE
             ELSE 'Non-Responsive' END AS status
 FROM f
 """
+
+SERVICE_ROSTER_PATHWAY_SQL = f"""
+WITH {ROSTER_CTE},
+forms AS (SELECT DISTINCT participant_id, first_program_start FROM ({REFERRAL_REVIEW_SQL}))
+SELECT r.service_id, r.participant_id, r.program_id, r.program_type, r.service_type, r.stint_status,
+       CASE WHEN f.first_program_start IS NOT NULL THEN 'Jotform Referral'
+            WHEN r.stint_status = 'continuing' THEN NULL
+            WHEN lower(trim(r.program_type)) = 'community navigation' THEN 'SCaN Referral'
+            WHEN lower(trim(r.program_type)) <> 'violence prevention' THEN NULL
+            WHEN lower(trim(r.service_type)) = 'victim services' THEN 'Victim Services Referral'
+            WHEN lower(trim(r.service_type)) = 'civic engagement' THEN 'Civic Engagement Referral' END AS referral_pathway
+FROM roster r LEFT JOIN forms f ON f.participant_id = r.participant_id AND f.first_program_start = r.program_start
+"""

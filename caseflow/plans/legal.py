@@ -6,13 +6,13 @@
 
 from __future__ import annotations
 
-from typing import Optional
+from typing import Optional, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..context import Context
-from ..functions.columns import contains, dlit, in_window, label, label_null_only, norm, overlaps
+from ..functions.columns import contains, dlit, in_window, is_, is_yes, label, label_null_only, norm, overlaps
 from ..operators.bands import band_of
 from ..operators.picks import top_one, top_ties
 from .cohorts import (CLIENT_TEAMS_CTE, STINTS_CTE, WINDOW_COHORT_CTE, charge_rank, client_teams, cohort_clients,
@@ -45,6 +45,15 @@ def most_severe(cases: DataFrame) -> DataFrame:
 WIDE_COLUMNS = ("violent", "fel_reduction", "class_type")
 
 
+def in_scope(ctx: Context, cases: DataFrame, scope: str) -> DataFrame:
+    """The cases live, started or ended in the window, or all of them."""
+    scopes = {"live": live_case(ctx), "started": in_window("case_start", ctx.t1, ctx.t2),
+              "ended": in_window("case_outcome_date", ctx.t1, ctx.t2), "all": F.lit(True)}
+    if scope not in scopes:
+        raise ValueError(f"unknown scope {scope!r}")
+    return cases.filter(scopes[scope])
+
+
 def legal_case_metrics(ctx: Context, scope: str = "live", ranking: str = "severity",
                        group_col: str = "class_prior_to_trial_plea", wide_col: Optional[str] = None) -> DataFrame:
     """Cohort clients' cases in a window scope, optionally reduced to each
@@ -55,16 +64,7 @@ def legal_case_metrics(ctx: Context, scope: str = "live", ranking: str = "severi
     reduced; cases whose value reads no, misdemeanor or remained; and cases
     with the value missing.
     """
-    t1, t2 = ctx.t1, ctx.t2
-    cases = cohort_cases(ctx)
-    if scope == "live":
-        cases = cases.filter(live_case(ctx))
-    elif scope == "started":
-        cases = cases.filter(in_window("case_start", t1, t2))
-    elif scope == "ended":
-        cases = cases.filter(in_window("case_outcome_date", t1, t2))
-    elif scope != "all":
-        raise ValueError(f"unknown scope {scope!r}")
+    cases = in_scope(ctx, cohort_cases(ctx), scope)
     if ranking == "severity":
         cases = most_severe(cases)
     elif ranking not in (None, "none"):
@@ -86,6 +86,33 @@ def legal_case_metrics(ctx: Context, scope: str = "live", ranking: str = "severi
         F.count_distinct(F.when(missing, F.col("mycase_id"))).alias("missing"))
 
 
+OUTCOME_LABELS = ("case_type", "juvenile_adult", "case_outcome", "sentence", "probation_type")
+
+
+def client_top_outcomes(ctx: Context, scope: str = "ended",
+                        group_by: Sequence[str] = ("case_outcome", "sentence", "probation_type")) -> DataFrame:
+    """Clients by the labels of their single most serious case outcome.
+
+    A client's top case has the highest ranked outcome, then the highest ranked
+    sentence, then the smallest id; labels without a rank come last.  Columns of
+    :data:`OUTCOME_LABELS` not in ``group_by`` stay NULL.
+    """
+    if unknown := set(group_by) - set(OUTCOME_LABELS):
+        raise ValueError(f"unknown columns {sorted(unknown)}")
+    cases = in_scope(ctx, cohort_cases(ctx), scope).filter(F.col("case_outcome").isNotNull()).select(
+        "participant_id", "mycase_id", "violent", *OUTCOME_LABELS)
+    for kind, column in (("outcome", "case_outcome"), ("sentence", "sentence")):
+        ranks = ctx.outcome_ranks.filter(is_("rank_kind", kind)).groupBy(norm("label").alias("_label")).agg(
+            F.max("ranking").alias(f"_{kind}_rank"))
+        cases = cases.join(ranks, norm(column) == F.col("_label"), "left").drop("_label")
+    top = top_one(cases, "participant_id", [F.desc_nulls_last("_outcome_rank"), F.desc_nulls_last("_sentence_rank"),
+                                            F.col("mycase_id").asc()])
+    labels = [(label_null_only(c) if c in group_by else F.lit(None).cast("string")).alias(c) for c in OUTCOME_LABELS]
+    return top.select(*labels, "violent").groupBy(*OUTCOME_LABELS).agg(
+        F.count(F.lit(1)).alias("clients"), F.count_if(is_yes("violent")).alias("violent_clients"),
+        F.count_if(is_("violent", "no")).alias("nonviolent_clients"))
+
+
 def legal_tally(ctx: Context) -> DataFrame:
     """Cases and clients live, started and concluded in the window (all clients)."""
     t1, t2 = ctx.t1, ctx.t2
@@ -399,3 +426,24 @@ SELECT participant_id, mycase_id, st AS case_start, CAST(days_from AS INTEGER) A
             WHEN days_before <= 365 THEN '365 days' ELSE 'over 365 days' END AS recency_band
 FROM k
 """
+
+CLIENT_TOP_OUTCOMES_SQL = f"""
+WITH {WINDOW_COHORT_CTE},
+ranks AS (SELECT lower(trim(rank_kind)) AS kind, lower(trim(label)) AS label, max(ranking) AS ranking
+          FROM outcome_ranks GROUP BY ALL),
+top AS (
+  SELECT c.*, row_number() OVER (PARTITION BY c.participant_id ORDER BY o.ranking DESC NULLS LAST,
+                                 s.ranking DESC NULLS LAST, c.mycase_id) AS rn
+  FROM legal_cases c
+  LEFT JOIN ranks o ON o.kind = 'outcome' AND o.label = lower(trim(c.case_outcome))
+  LEFT JOIN ranks s ON s.kind = 'sentence' AND s.label = lower(trim(c.sentence))
+  WHERE c.participant_id IN (SELECT participant_id FROM cohort) AND c.case_outcome IS NOT NULL
+    AND c.case_outcome_date BETWEEN DATE '2025-01-01' AND DATE '2025-12-31'
+)
+SELECT CAST(NULL AS VARCHAR) AS case_type, CAST(NULL AS VARCHAR) AS juvenile_adult, lower(trim(case_outcome)) AS case_outcome,
+       coalesce(lower(trim(sentence)), 'missing') AS sentence,
+       coalesce(lower(trim(probation_type)), 'missing') AS probation_type, count(*) AS clients,
+       count(*) FILTER (WHERE lower(trim(violent)) = 'yes') AS violent_clients,
+       count(*) FILTER (WHERE lower(trim(violent)) = 'no') AS nonviolent_clients
+FROM top WHERE rn = 1 GROUP BY ALL
+"""

@@ -154,6 +154,45 @@ def session_tally(ctx: Context, periods, grant=None, session_type: str = "Case M
     return _fill(ctx, periods, counts, cols).select("period", *cols)
 
 
+SESSION_TYPES = ("case management", "outreach", "legal", "therapy", "victim services", "civic engagement")
+
+
+def late_entry_restatement(ctx: Context, periods, grace: int = 10,
+                           session_types: Sequence[str] = SESSION_TYPES) -> DataFrame:
+    """Session figures of each period as reported ``grace`` days after its end,
+    and as they stand at ``as_of`` with contacts entered since.
+
+    A contact counts from the day (UTC) on which it was entered; one without
+    that day is in neither figure.  Enrolments are today's in both.
+    """
+    kind = norm("service_type").alias("session_type")
+    clients = cohort_by_period(ctx, periods).select("period", "participant_id", kind).distinct()
+    lo, hi = _range(periods)
+    entered = F.date_from_unix_date(F.floor(F.unix_seconds("entered_at") / 86400).cast("int"))
+    sess = ctx.contact_sessions.filter(in_window("session_date", lo, hi) & norm("service_type").isin(*session_types)).select(
+        "participant_id", "session_id", "session_date", kind, is_yes("successful_contact").alias("ok"),
+        entered.alias("entered")).filter(F.col("entered") <= F.lit(ctx.as_of))
+    sess = explode_periods(sess, periods, lambda p: (F.col("session_date") >= p["p1"]) & (F.col("session_date") <= p["p2"]))
+    sess = sess.withColumn("due", F.col("entered") <= F.date_add("p2", grace)).join(
+        clients, ["period", "participant_id", "session_type"], "left_semi")
+
+    def counted(key, name):
+        each = sess.groupBy("period", "session_type", key).agg(
+            F.max("ok").alias("ok"), F.max("due").alias("due"), F.max(F.col("ok") & F.col("due")).alias("ok_due"))
+        figures = each.groupBy("period", "session_type").agg(
+            F.count(F.lit(1)).alias("seen"), *(F.count_if(c).alias(c) for c in ("ok", "due", "ok_due")))
+        return figures.select("period", "session_type", F.inline(F.array(
+            F.struct(F.lit(f"{name}_attempted").alias("measure"), F.col("due").alias("reported"), F.col("seen").alias("current")),
+            F.struct(F.lit(f"{name}_successful").alias("measure"), F.col("ok_due").alias("reported"), F.col("ok").alias("current")))))
+
+    grid = ctx.spark.createDataFrame(
+        [(p[0], t, f"{who}_{how}") for p in periods for t in session_types for who in ("clients", "sessions")
+         for how in ("attempted", "successful")], "period string, session_type string, measure string")
+    counts = counted("participant_id", "clients").unionByName(counted("session_id", "sessions"))
+    return grid.join(counts, grid.columns, "left").fillna(0, ["reported", "current"]).withColumn(
+        "change", F.col("current") - F.col("reported"))
+
+
 def _incidents(ctx: Context, periods) -> DataFrame:
     lo, hi = _range(periods)
     inc = ctx.community_reports.filter(is_("report_kind", "incident") & in_window("report_date", lo, hi))

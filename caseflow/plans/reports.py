@@ -15,7 +15,8 @@ from __future__ import annotations
 import datetime as dt
 import inspect
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 from typing import Callable, Iterable, Mapping, Optional, Sequence
 
 from pyspark.sql import DataFrame
@@ -61,6 +62,7 @@ METRICS: dict[str, Callable[..., DataFrame]] = {
     "outreach_missing_assessments": audits.outreach_missing_assessments,
     "assm_domain_scores": assessments.assm_domain_scores,
     "assm_improvement": assessments.assm_improvement,
+    "plan_goal_improvement": assessments.plan_goal_improvement,
     "outreach_assessment_completion": assessments.outreach_assessment_completion,
     "assessment_tracker": assessments.assessment_tracker,
     "assessment_tracker_summary": assessments.assessment_tracker_summary,
@@ -95,6 +97,7 @@ METRICS: dict[str, Callable[..., DataFrame]] = {
     "stale_contacts_30_days": service_plans.stale_contacts_30_days,
     "cm_closures": service_plans.cm_closures,
     "legal_case_metrics": legal.legal_case_metrics,
+    "client_top_outcomes": legal.client_top_outcomes,
     "stint_case_outcomes": legal.stint_case_outcomes,
     "legal_tally": legal.legal_tally,
     "rearrest_counts": legal.rearrest_counts,
@@ -133,6 +136,7 @@ METRICS: dict[str, Callable[..., DataFrame]] = {
     "new_client_age_gender": funders.new_client_age_gender,
     "partner_linkages": funders.partner_linkages,
     "service_roster": engagement.service_roster,
+    "service_roster_pathway": engagement.service_roster_pathway,
     "intake_closure_info": engagement.intake_closure_info,
     "cm_engagement": engagement.cm_engagement,
     "outreach_engagement": engagement.outreach_engagement,
@@ -205,7 +209,7 @@ def report_periods(start, end, interval: Optional[str] = "month") -> list[tuple[
     if end < start:
         raise ValueError("report end before start")
     if interval is None:
-        return [(window_label(start, end), start, end)]
+        return [(window_label(start, end).removeprefix("CY"), start, end)]
     step = {"month": 1, "quarter": 3, "year": 12}[interval]
     if interval == "month":
         first = dt.date(start.year, start.month, 1)
@@ -221,7 +225,7 @@ def report_periods(start, end, interval: Optional[str] = "month") -> list[tuple[
         if interval == "month":
             lab = f"{_MONTHS[p.month - 1]} {p.year}"
         elif interval == "quarter":
-            lab = f"CYQ{(p.month - 1) // 3 + 1} {p.year}"
+            lab = f"Q{(p.month - 1) // 3 + 1} {p.year}"
         else:
             lab = str(p.year)
         out.append((lab, a, b))
@@ -229,6 +233,22 @@ def report_periods(start, end, interval: Optional[str] = "month") -> list[tuple[
     return out
 
 
+def grant_periods(ctx: Context, interval: str = "month") -> DataFrame:
+    """The term of every grant in the calendar cut into labelled months, quarters
+    or years, by the rules of :func:`report_periods`.  Grants without both
+    dates, or that end before they start, have none."""
+    months = {"month": 1, "quarter": 3, "year": 12}[interval]
+    start, end, p = F.col("grant_start"), F.col("grant_end"), F.col("p")
+    step = F.make_ym_interval(F.lit(0), F.lit(months))
+    firsts = F.when(start <= end, F.sequence(F.trunc(start, interval), F.greatest(F.trunc(start, interval), end), step))
+    last = F.date_sub(F.add_months(p, months), 1)
+    labels = {"month": F.date_format(p, "MMMM yyyy"), "year": F.year(p).cast("string"),
+              "quarter": F.concat(F.lit("Q"), F.quarter(p), F.lit(" "), F.year(p))}
+    return ctx.grant_calendar.select("calendar_id", start, end, F.explode(firsts).alias("p")).select(
+        "calendar_id", labels[interval].alias("period"), F.greatest(p, start).alias("period_start"),
+        F.least(last, end).alias("period_end"))
+
+
 # ---------------------------------------------------------------- long form
 
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
@@ -391,6 +411,28 @@ def side_by_side(rows: DataFrame, periods: Sequence[str]) -> DataFrame:
         F.first("value"))
 
 
+DEFAULT_COMPARISON = tuple((q, q) for q in (
+    "enrollment_counts", "race_gender_counts", "enrollment_flow", "legal_case_metrics", "linkage_tally", "session_tally"))
+POPULATIONS = {"window": None, "core": "core_program", "diversion": "diversion"}
+
+
+def cohort_comparison(ctx: Context, cohorts: Sequence[str] = tuple(POPULATIONS), metrics=DEFAULT_COMPARISON) -> DataFrame:
+    """Long rows of the same ``(metric, query, params)`` lines on several cohorts:
+    ``window``, ``core``, ``diversion`` or ``grant:`` and a grant type."""
+    specs = as_specs([("", *m) for m in metrics])
+    parts = []
+    for name in dict.fromkeys(c.strip().lower() for c in cohorts):
+        grant = name.removeprefix("grant:").strip() if name.startswith("grant:") else None
+        if not grant and name not in POPULATIONS:
+            raise ValueError(f"unknown cohort {name!r}")
+        part = replace(ctx, grant=grant, population=POPULATIONS.get(name), _cache={})
+        parts += [to_long(s.run(part), grant, "", s.metric, "").select(
+            F.lit(name).alias("cohort"), "metric", "row_key", "measure", "value") for s in specs]
+    if not parts:
+        raise ValueError("name at least one cohort and one metric")
+    return reduce(DataFrame.unionByName, parts)
+
+
 # ---------------------------------------------------------------- projections
 
 def projection_phases(as_of, grant_start) -> list[tuple[str, dt.date, dt.date]]:
@@ -663,3 +705,10 @@ REFRESH_DERIVED_TABLES_SQL = "\nUNION ALL\n".join(
         ("enrollment_stints", cohorts.ENROLLMENT_STINTS_SQL),
         ("program_linked_cases", cohorts.PROGRAM_LINKED_CASES_SQL),
     ])
+
+GRANT_PERIODS_SQL = """
+SELECT calendar_id, strftime(p, '%B %Y') AS period, greatest(CAST(p AS DATE), grant_start) AS period_start,
+       least(last_day(p), grant_end) AS period_end
+FROM (SELECT *, unnest(range(date_trunc('month', grant_start), grant_end + INTERVAL 1 DAY, INTERVAL 1 MONTH)) AS p
+      FROM grant_calendar WHERE grant_start <= grant_end)
+"""

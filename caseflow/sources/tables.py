@@ -96,6 +96,15 @@ SCHEMAS: dict[str, str] = {
 
 TABLE_NAMES = tuple(SCHEMAS)
 
+# Small tables that staff keep by hand beside the exports.
+WORKSHEETS: dict[str, str] = {
+    "outcome_ranks": "rank_id bigint, rank_kind string, label string, ranking int",
+    "grant_calendar": (
+        "calendar_id bigint, grant_type string, aliases array<string>, grant_start date, grant_end date, "
+        "neighborhoods array<string>"
+    ),
+}
+
 # Interval columns checked when cleaning: (start, end) per table.
 INTERVALS: dict[str, tuple[str, str]] = {
     "programs": ("program_start", "program_end"),
@@ -111,7 +120,7 @@ SCREENING_QUESTIONS = tuple(_SCREENING_FIELDS)
 
 
 def schema_of(name: str) -> T.StructType:
-    return T._parse_datatype_string(SCHEMAS[name])
+    return T._parse_datatype_string((SCHEMAS | WORKSHEETS)[name])
 
 
 class SourceTables:
@@ -128,7 +137,7 @@ class SourceTables:
         """Tables given as DataFrames; tables not given are empty with their
         declared schema."""
         t = cls(spark, "")
-        for name in SCHEMAS:
+        for name in (*SCHEMAS, *WORKSHEETS):
             t._frames[name] = frames[name] if name in frames else spark.createDataFrame([], schema_of(name))
         return t
 
@@ -141,7 +150,7 @@ class SourceTables:
         return self._frames[name]
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in SCHEMAS:
+        if name in SCHEMAS or name in WORKSHEETS:
             return self.get(name)
         raise AttributeError(name)
 

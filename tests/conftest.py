@@ -14,7 +14,7 @@ sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 from pyspark.sql import SparkSession
 
 from caseflow.context import Context
-from caseflow.sources.tables import SCHEMAS, SourceTables, schema_of
+from caseflow.sources.tables import SCHEMAS, WORKSHEETS, SourceTables, schema_of
 
 
 @pytest.fixture(scope="session")
@@ -51,7 +51,7 @@ def rows(spark, name, records):
 def make_ctx(spark, t1="2025-01-01", t2="2025-12-31", as_of="2026-01-15", **tables):
     frames = {name: rows(spark, name, recs) for name, recs in tables.items()}
     for name, recs in tables.items():
-        assert name in SCHEMAS, name
+        assert name in SCHEMAS | WORKSHEETS, name
     return Context(spark, SourceTables.from_frames(spark, frames), d(t1), d(t2), d(as_of))
 
 

@@ -13,7 +13,7 @@ import caseflow.jobs as jobs
 from caseflow.plans import (assessments, audits, cohorts, demographics, engagement, enrollment, funders, incidents,
                             legal, linkages, referrals, reports, service_plans, sessions)
 from caseflow.sources import clean
-from caseflow.sources.tables import TABLE_NAMES
+from caseflow.sources.tables import TABLE_NAMES, WORKSHEETS
 
 CASES = [
     ("window_cohort", jobs.window_cohort, cohorts.WINDOW_COHORT_SQL),
@@ -119,6 +119,10 @@ CASES = [
     ("access_to_justice_import", jobs.access_to_justice_import, funders.ACCESS_TO_JUSTICE_IMPORT_SQL),
     ("load_source_tables", jobs.load_source_tables, clean.LOAD_SOURCE_TABLES_SQL),
     ("refresh_derived_tables", jobs.refresh_derived_tables, reports.REFRESH_DERIVED_TABLES_SQL),
+    ("client_top_outcomes", jobs.client_top_outcomes, legal.CLIENT_TOP_OUTCOMES_SQL),
+    ("plan_goal_improvement", jobs.plan_goal_improvement, assessments.PLAN_GOAL_IMPROVEMENT_SQL),
+    ("service_roster_pathway", jobs.service_roster_pathway, engagement.SERVICE_ROSTER_PATHWAY_SQL),
+    ("report_periods", jobs.report_periods, reports.GRANT_PERIODS_SQL),
 ]
 
 
@@ -142,7 +146,7 @@ def folder(request, data_dir):
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql(spark, folder, name, job, sql):
     con = duckdb.connect()
-    for t in TABLE_NAMES:
+    for t in (*TABLE_NAMES, *WORKSHEETS):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     want = _rows(con.execute(sql).fetchall())
     if "output_root" in inspect.signature(job).parameters:
@@ -162,7 +166,7 @@ SPARK_TO_DUCKDB = {"bigint": "BIGINT", "int": "INTEGER", "double": "DOUBLE", "st
 def test_reference_sql_has_the_same_columns_and_types(spark, data_dir, name, job, sql):
     folder = os.path.join(data_dir, "sf0.001")
     con = duckdb.connect()
-    for t in TABLE_NAMES:
+    for t in (*TABLE_NAMES, *WORKSHEETS):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     want = [(r[0], r[1]) for r in con.execute(f"DESCRIBE {sql}").fetchall()]
     if "output_root" in inspect.signature(job).parameters:

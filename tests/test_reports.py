@@ -9,8 +9,8 @@ from conftest import d
 
 def test_quarters_are_clipped_to_the_range():
     got = reports.report_periods("2025-01-01", "2025-08-31", "quarter")
-    assert got == [("CYQ1 2025", d("2025-01-01"), d("2025-03-31")), ("CYQ2 2025", d("2025-04-01"), d("2025-06-30")),
-                   ("CYQ3 2025", d("2025-07-01"), d("2025-08-31"))]
+    assert got == [("Q1 2025", d("2025-01-01"), d("2025-03-31")), ("Q2 2025", d("2025-04-01"), d("2025-06-30")),
+                   ("Q3 2025", d("2025-07-01"), d("2025-08-31"))]
 
 
 def test_mid_month_start_keeps_leading_partial_month():
