@@ -291,6 +291,7 @@ def to_long(df: DataFrame, grant: Optional[str], sheet: str, metric: str, period
 
 
 def _period_context(ctx: Context, t1, t2, grant: Optional[str]) -> Context:
+    """A context for one period that keeps its derived tables; its caller releases them."""
     c = ctx.with_window(t1, t2, grant=grant)
     c.persist = True
     return c
@@ -462,7 +463,7 @@ def grant_projection(ctx: Context, grant_type: str, grant_start, grant_end, as_o
     phases = projection_phases(as_of, gs)
     parts = []
     for phase, t1, t2 in phases:
-        pctx = _period_context(ctx, t1, t2, grant_type)
+        pctx = ctx.with_window(t1, t2, grant=grant_type)
         for spec in specs:
             parts.append(to_long(spec.run(pctx), grant_type, spec.sheet, spec.metric, phase))
     rows = parts[0]
@@ -601,7 +602,7 @@ def template_report(ctx: Context, template: DataFrame, aliases: Optional[DataFra
     for ln in lines:
         spec = MetricSpec(ln["tab"], ln["metric"], ln["query"], json.loads(ln["params"] or "{}"))
         if ln["grant_type"] not in contexts:
-            contexts[ln["grant_type"]] = _period_context(ctx, ctx.t1, ctx.t2, ln["grant_type"])
+            contexts[ln["grant_type"]] = ctx.with_window(ctx.t1, ctx.t2, grant=ln["grant_type"])
         gctx = contexts[ln["grant_type"]]
         parts.append(to_long(spec.run(gctx), ln["grant_type"], ln["tab"], ln["metric"],
                              window_label(ctx.t1, ctx.t2)).withColumn("grant_name", F.lit(ln["grant_name"])))

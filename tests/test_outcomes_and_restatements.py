@@ -101,3 +101,10 @@ def test_grant_terms_are_cut_into_periods(spark):
     for interval in ("month", "quarter", "year"):
         got = [tuple(r)[1:] for r in reports.grant_periods(ctx, interval).orderBy("period_start").collect()]
         assert got == reports.report_periods("2025-02-15", "2025-07-31", interval)
+
+
+def test_a_projection_leaves_no_cached_tables(spark):
+    spark.catalog.clearCache()
+    ctx = enrolled(spark)
+    reports.grant_projection(ctx, "State VP", "2025-01-01", "2025-12-31").collect()
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
