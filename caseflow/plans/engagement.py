@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..context import Context
-from ..functions.columns import dlit, in_window, is_, norm, overlaps
-from .cohorts import STINTS_CTE, WINDOW_COHORT_CTE, core_program_cohort, enrollment_stints, session_days
+from ..functions.columns import dlit, in_window, is_, is_yes, norm, overlaps
+from .cohorts import STINTS_CTE, WINDOW_COHORT_CTE, core_program_cohort, enrollment_stints
 from .referrals import REFERRAL_REVIEW_SQL, referral_review
 
 # Close reasons that do not override an engagement status.
@@ -134,13 +134,9 @@ def intake_closure_info(ctx: Context) -> DataFrame:
     return ctx.derived("intake_closure", build)
 
 
-def _period(ctx: Context, service_types: Sequence[str]) -> DataFrame:
-    """Roster services of the given types with their period and length."""
-    r = service_roster(ctx).filter(norm("service_type").isin(*service_types))
-    end = F.coalesce("service_end", "program_end", dlit(ctx.as_of))
-    return r.select("participant_id", "service_id", "service_type", "service_start", end.alias("period_end"),
-                    F.datediff(end, F.col("service_start")).alias("days")).join(
-        intake_closure_info(ctx).select("service_id", "close_reason"), "service_id", "left")
+OTHER_TYPES = ("therapy", "victim services", "civic engagement")
+AUDITED_TYPES = ("case management", "outreach", "legal", *OTHER_TYPES)
+SCREENING_FORMS = ("eligibility screening", "safety assessment", "safety intervention")
 
 
 def _override(reason: Column) -> tuple[Column, Column]:
@@ -151,44 +147,111 @@ def _override(reason: Column) -> tuple[Column, Column]:
     return F.coalesce(overriding, F.lit(False)), name
 
 
-def _count_days(services: DataFrame, days: DataFrame, t1, t2, flag: Optional[str] = None,
-                prefix: str = "s") -> DataFrame:
-    """Per service: distinct days inside its period, and those in the window.
+def _activity_days(ctx: Context) -> DataFrame:
+    """Distinct (client, day) of assessments and plan starts, updates and reviews."""
+    a = ctx.assessments.select("participant_id", F.col("assessment_date").alias("day"))
+    plans = ctx.service_plans.select("participant_id", F.explode(F.array_union(
+        F.array("isp_start", "latest_update"), F.coalesce("review_dates", F.array().cast("array<date>")))).alias("day"))
+    return a.unionByName(plans).filter(F.col("day").isNotNull()).distinct()
+
+
+def _event_days(ctx: Context) -> DataFrame:
+    """One row per client, service type and day with contacts, and one per day with records.
 
-    ``days`` holds distinct (participant_id, day[, flag]) rows.
+    ``met``, ``successful`` and ``entry`` (a time entry or note) describe the
+    day's contacts.  ``records`` counts what else the type's rules look at:
+    for case management any assessment or plan date, for outreach the kinds of
+    screening form.
     """
-    j = services.select("participant_id", "service_id", "service_start", "period_end").join(days, "participant_id").filter(
-        (F.col("day") >= F.col("service_start")) & (F.col("day") <= F.col("period_end")))
-    cond = F.col(flag) if flag else F.lit(True)
-    w = in_window("day", t1, t2)
-    return j.groupBy("service_id").agg(
-        F.count_distinct(F.when(cond, F.col("day"))).alias(prefix),
-        F.count_distinct(F.when(cond & w, F.col("day"))).alias(prefix + "w"))
+    kind, day = norm("service_type"), F.col("session_date")
+    some = lambda c: F.coalesce(F.max(c), F.lit(False))
+    contacts = ctx.contact_sessions.filter(
+        kind.isin(*AUDITED_TYPES) & day.isNotNull() & (~kind.isin(*OTHER_TYPES) | (day < dlit(ctx.t2)))).groupBy(
+        "participant_id", kind.alias("kind"), day.alias("day")).agg(
+        some(is_yes("successful_contact")).alias("successful"),
+        some(norm("record_kind").isin("time entry", "note")).alias("entry")).select(
+        "participant_id", "kind", "day", F.lit(True).alias("met"), "successful", "entry", F.lit(0).cast("long").alias("records"))
+    form = norm("assessment_type")
+    forms = ctx.assessments.filter(form.isin(*SCREENING_FORMS) & F.col("assessment_date").isNotNull()).groupBy(
+        "participant_id", F.col("assessment_date").alias("day")).agg(F.count_distinct(form).alias("records"))
+    no = F.lit(False)
+    records = _activity_days(ctx).select("participant_id", F.lit("case management").alias("kind"), "day", F.lit(1).cast("long").alias("records")).unionByName(
+        forms.select("participant_id", F.lit("outreach").alias("kind"), "day", "records"))
+    return contacts.unionByName(records.select("*", no.alias("met"), no.alias("successful"), no.alias("entry")))
 
 
-def _activity_days(ctx: Context) -> DataFrame:
-    """Distinct (client, day) of assessments and plan starts, updates and reviews."""
+def _custody_intervals(ctx: Context) -> DataFrame:
+    """Custody entries as intervals: each lasts until the next entry's date
+    (ordered by date, then id); the last is open (NULL end)."""
+    h = ctx.participants.select("participant_id", F.explode("custody_history").alias("h")).select(
+        "participant_id", F.col("h.custody_status_id").alias("id"), F.col("h.custody_status_date").alias("d"),
+        is_("h.custody_status", "in custody").alias("in_custody")).filter(F.col("d").isNotNull())
+    w = Window.partitionBy("participant_id").orderBy("d", "id")
+    return h.withColumn("until", F.lead("d").over(w))
 
-    def build():
-        a = ctx.assessments.select("participant_id", F.col("assessment_date").alias("day"))
-        plans = ctx.service_plans.select("participant_id", F.explode(F.array_union(
-            F.array("isp_start", "latest_update"), F.coalesce("review_dates", F.array().cast("array<date>")))).alias("day"))
-        return a.unionByName(plans).filter(F.col("day").isNotNull()).distinct()
 
-    return ctx.derived("activity_days", build)
+def _measures(ctx: Context) -> DataFrame:
+    """One row per audited service with all that the rule chains look at.
 
+    Contacts are read once for all service types.  ``sessions``, ``successes``
+    and ``records`` count days (or forms) within the service's period, their
+    ``_w`` forms those also in the window; ``entries`` count the client's days
+    whatever the period.
+    """
 
-def cm_engagement(ctx: Context, partial: int = 5, full: int = 10, declined_days: int = 31) -> DataFrame:
-    """Engagement status of each core-program case-management service."""
-    t1, t2 = ctx.t1, ctx.t2
-    svc = _period(ctx, ["case management"])
-    sess = session_days(ctx, "case management").select("participant_id", F.col("session_date").alias("day"), "successful")
-    s = _count_days(svc, sess, t1, t2, flag="successful", prefix="S")
-    a = _count_days(svc, _activity_days(ctx), t1, t2, prefix="A")
-    df = svc.join(s, "service_id", "left").join(a, "service_id", "left").fillna(0, subset=["S", "Sw", "A", "Aw"])
-    S, Sw, A, Aw, days = (F.col(c) for c in ("S", "Sw", "A", "Aw", "days"))
-    recent = F.coalesce(F.col("service_start") > F.date_sub(dlit(t2), 45), F.lit(False))
-    status = (F.when(F.coalesce(days <= declined_days, F.lit(False)) & (S <= partial), "Declined")
+    def build():
+        t1, t2 = ctx.t1, ctx.t2
+        end = F.coalesce("service_end", "program_end", dlit(ctx.as_of))
+        kind = norm("service_type")
+        svc = service_roster(ctx).filter(kind.isin(*AUDITED_TYPES)).select(
+            "participant_id", "service_id", kind.alias("kind"), "service_start", end.alias("period_end"),
+            F.datediff(end, F.col("service_start")).alias("days"))
+        inside = (F.col("day") >= F.col("service_start")) & (F.col("day") <= F.col("period_end"))
+        shown = in_window("day", t1, t2)
+        counts = {
+            "sessions": inside & F.col("met"), "sessions_w": inside & F.col("met") & shown,
+            "successes": inside & F.col("successful"), "successes_w": inside & F.col("successful") & shown,
+            "entries": F.col("entry"), "entries_w": F.col("entry") & shown,
+            "records_w": inside & (F.col("records") > 0) & shown,
+        }
+        events = svc.join(_event_days(ctx), ["participant_id", "kind"]).groupBy("service_id").agg(
+            *(F.count_if(c).alias(n) for n, c in counts.items()), F.sum(F.when(inside, F.col("records"))).alias("records"),
+            F.max(F.when(F.col("entry"), F.col("day"))).alias("last_entry"))
+
+        lo = F.greatest("d", "service_start")
+        hi = F.least(F.coalesce("until", "period_end"), F.col("period_end"))
+        custody = svc.filter("kind = 'outreach'").join(_custody_intervals(ctx).filter("in_custody"), "participant_id").groupBy(
+            "service_id").agg(F.sum(F.greatest(F.datediff(hi, lo), F.lit(0))).alias("custody_days"))
+
+        stages = ctx.legal_cases.select("participant_id", F.explode("stages").alias("s")).select(
+            "participant_id", norm("s.stage").alias("stage"), F.col("s.stage_start").alias("ss"), F.col("s.stage_end").alias("se"))
+        weight = (F.when(F.col("stage").isin(*POST_DISPOSITION_STAGES), 0.25)
+                  .when(F.col("stage").startswith("case closed"), 0.0).otherwise(1.0))
+        in_period = ((F.col("ss").isNull() | (F.col("ss") <= F.col("period_end")))
+                     & (F.col("se").isNull() | (F.col("se") >= F.col("service_start"))))
+        court = svc.filter("kind = 'legal'").join(stages, "participant_id").groupBy("service_id").agg(
+            F.sum(F.when(overlaps("ss", "se", t1, t2), weight)).alias("open_score"), F.max(in_period).alias("stage_in_period"))
+
+        reasons = intake_closure_info(ctx).select("service_id", "close_reason")
+        return (svc.join(reasons, "service_id", "left").join(events, "service_id", "left").join(custody, "service_id", "left")
+                .join(court, "service_id", "left").fillna(0, subset=[*counts, "records", "custody_days"]))
+
+    return ctx.derived("service_measures", build)
+
+
+def _recent(ctx: Context, days: int) -> Column:
+    """Whether the service started within ``days`` of the window's end."""
+    return F.coalesce(F.col("service_start") > F.date_sub(dlit(ctx.t2), days), F.lit(False))
+
+
+def _short(most: int) -> Column:
+    return F.coalesce(F.col("days") <= most, F.lit(False))
+
+
+def _cm_status(ctx: Context, partial: int = 5, full: int = 10, declined_days: int = 31) -> Column:
+    S, Sw, A, Aw = (F.col(c) for c in ("successes", "successes_w", "records", "records_w"))
+    recent = _recent(ctx, 45)
+    status = (F.when(_short(declined_days) & (S <= partial), "Declined")
               .when(recent & (A > 0) & (Sw == 0) & (Aw == 0), "Inactive")
               .when(recent & ((Sw + Aw) > 0), "Enrolled")
               .when((S <= partial) | (A == 0), "Non-Responsive")
@@ -196,64 +259,78 @@ def cm_engagement(ctx: Context, partial: int = 5, full: int = 10, declined_days:
               .otherwise("Enrolled"))
     over, name = _override(F.col("close_reason"))
     keep = (norm(name) == "non-responsive") & status.isin("Enrolled", "Aftercare")
-    final = F.when(over & ~F.coalesce(keep, F.lit(False)), name).otherwise(status)
-    return df.select("service_id", "participant_id", F.col("days").cast("int").alias("days"),
-                     S.cast("int").alias("sessions"), Sw.cast("int").alias("sessions_in_window"),
-                     A.cast("int").alias("activity"), Aw.cast("int").alias("activity_in_window"),
-                     final.alias("status"))
+    return F.when(over & ~F.coalesce(keep, F.lit(False)), name).otherwise(status)
 
 
-def _custody_intervals(ctx: Context) -> DataFrame:
-    """Custody entries as intervals: each lasts until the next entry's date
-    (ordered by date, then id); the last is open (NULL end)."""
-    h = ctx.participants.select("participant_id", F.explode("custody_history").alias("h")).select(
-        "participant_id", F.col("h.custody_status_id").alias("id"), F.col("h.custody_status_date").alias("d"),
-        is_("h.custody_status", "in custody").alias("in_custody")).filter(F.col("d").isNotNull())
-    w = Window.partitionBy("participant_id").orderBy("d", "id")
-    return h.withColumn("until", F.lead("d").over(w))
+def _custody_share() -> Column:
+    return F.try_divide(F.col("custody_days").cast("double"), F.col("days").cast("double"))
 
 
-def outreach_engagement(ctx: Context, partial: int = 5, full: int = 10, declined_days: int = 31) -> DataFrame:
-    """Engagement status of each core-program outreach service."""
-    t1, t2 = ctx.t1, ctx.t2
-    svc = _period(ctx, ["outreach"])
-    sess = session_days(ctx, "outreach").select("participant_id", F.col("session_date").alias("day"))
-    s = _count_days(svc, sess, t1, t2, prefix="S")
-    t = norm("assessment_type")
-    forms = ctx.assessments.filter(t.isin("eligibility screening", "safety assessment", "safety intervention")
-                                   & F.col("assessment_date").isNotNull()).select(
-        "participant_id", F.col("assessment_date").alias("day"), t.alias("form")).distinct()
-    fa = svc.select("participant_id", "service_id", "service_start", "period_end").join(forms, "participant_id").filter(
-        (F.col("day") >= F.col("service_start")) & (F.col("day") <= F.col("period_end"))).groupBy("service_id").agg(
-        F.count_distinct("day", "form").alias("A"),
-        F.count_distinct(F.when(in_window("day", t1, t2), F.col("day"))).alias("Aw"))
-    cust = svc.select("participant_id", "service_id", "service_start", "period_end").join(
-        _custody_intervals(ctx).filter("in_custody"), "participant_id")
-    lo = F.greatest("d", "service_start")
-    hi = F.least(F.coalesce("until", "period_end"), F.col("period_end"))
-    custody = cust.groupBy("service_id").agg(F.sum(F.greatest(F.datediff(hi, lo), F.lit(0))).alias("custody_days"))
-    df = (svc.join(s, "service_id", "left").join(fa, "service_id", "left").join(custody, "service_id", "left")
-          .fillna(0, subset=["S", "Sw", "A", "Aw", "custody_days"]))
-    S, Sw, A, Aw, days = (F.col(c) for c in ("S", "Sw", "A", "Aw", "days"))
-    share = F.try_divide(F.col("custody_days").cast("double"), days.cast("double"))
-    recent = F.coalesce(F.col("service_start") > F.date_sub(dlit(t2), 45), F.lit(False))
-    status = (F.when(F.coalesce(days <= declined_days, F.lit(False)), "Declined")
+def _outreach_status(ctx: Context, partial: int = 5, full: int = 10, declined_days: int = 31) -> Column:
+    S, Sw, A, Aw = (F.col(c) for c in ("sessions", "sessions_w", "records", "records_w"))
+    status = (F.when(_short(declined_days), "Declined")
               .when((Aw > 1) | (Sw >= full), "Enrolled")
-              .when(recent & ((S + A) > 0) & (Sw == 0) & (Aw == 0), "Inactive")
-              .when(F.coalesce(share > 0.5, F.lit(False)) & ((Sw >= partial) | (Aw >= 1)), "Enrolled Enough (Incarcerated)")
+              .when(_recent(ctx, 45) & ((S + A) > 0) & (Sw == 0) & (Aw == 0), "Inactive")
+              .when(F.coalesce(_custody_share() > 0.5, F.lit(False)) & ((Sw >= partial) | (Aw >= 1)), "Enrolled Enough (Incarcerated)")
               .when((Sw >= partial) | (Aw == 1), "Enrolled Enough")
               .when(S > partial, "Aftercare")
               .otherwise("Non-Responsive"))
     over, name = _override(F.col("close_reason"))
-    final = F.when(over, name).otherwise(status)
-    return df.select("service_id", "participant_id", F.col("days").cast("int").alias("days"),
-                     S.cast("int").alias("sessions"), Sw.cast("int").alias("sessions_in_window"),
-                     A.cast("int").alias("assessments"), Aw.cast("int").alias("assessments_in_window"),
-                     share.alias("custody_share"), final.alias("status"))
+    return F.when(over, name).otherwise(status)
+
+
+def _entries() -> tuple[Column, Column]:
+    """Legal entry days, in all and in the window; none when the last one precedes the service."""
+    stale = F.coalesce(F.col("last_entry") < F.col("service_start"), F.lit(False))
+    return F.when(stale, 0).otherwise(F.col("entries")), F.when(stale, 0).otherwise(F.col("entries_w"))
+
+
+def _stage_score() -> Column:
+    return F.coalesce(F.col("open_score"), F.when(F.col("stage_in_period"), -1.0).otherwise(-2.0))
+
+
+def _legal_status(ctx: Context, partial: int = 5, full: int = 10, declined_days: int = 45, new_client_days: int = 60) -> Column:
+    (E, Ew), score, last = _entries(), _stage_score(), F.col("last_entry")
+    status = (F.when(((score == -2) & (E == 0)) | F.coalesce(F.col("days") < declined_days, F.lit(False)), "Declined")
+              .when((E > partial) & (Ew < full) & _recent(ctx, new_client_days), "Enrolled")
+              .when(((score == -1) & (Ew == 0)) | F.coalesce(last < dlit(ctx.t1), F.lit(False))
+                    | ((Ew == 0) & F.coalesce(last > dlit(ctx.t2), F.lit(False))), "Inactive")
+              .when(score == 0, "Only Closed Cases")
+              .when((score > 0) & (score <= 1), "Aftercare")
+              .otherwise("Enrolled"))
+    over, name = _override(F.col("close_reason"))
+    return F.when(over & (Ew == 0), name).otherwise(status)
+
+
+def _other_status(ctx: Context, threshold: int = 3, declined_days: int = 31) -> Column:
+    S, Sw = F.col("sessions"), F.col("sessions_w")
+    status = (F.when(_short(declined_days) | (S == 0), "Declined")
+              .when(S < threshold, "Non-Responsive").when(Sw == 0, "Inactive").otherwise("Enrolled"))
+    over, name = _override(F.col("close_reason"))
+    return F.when(over & (Sw == 0), name).otherwise(status)
 
 
-def legal_engagement(ctx: Context, partial: int = 5, full: int = 10, declined_days: int = 45,
-                     new_client_days: int = 60) -> DataFrame:
+def _classified(ctx: Context, kinds: Sequence[str], status: Column, **shown: Column | str) -> DataFrame:
+    """Services of the given types with their length, the named whole numbers and their status."""
+    return _measures(ctx).filter(F.col("kind").isin(*kinds)).select(
+        "service_id", "participant_id", F.col("days").cast("int").alias("days"),
+        *((F.col(c).cast("int") if isinstance(c, str) else c).alias(n) for n, c in shown.items()), status.alias("status"))
+
+
+def cm_engagement(ctx: Context, **thresholds: int) -> DataFrame:
+    """Engagement status of each core-program case-management service."""
+    return _classified(ctx, ["case management"], _cm_status(ctx, **thresholds), sessions="successes",
+                       sessions_in_window="successes_w", activity="records", activity_in_window="records_w")
+
+
+def outreach_engagement(ctx: Context, **thresholds: int) -> DataFrame:
+    """Engagement status of each core-program outreach service."""
+    return _classified(ctx, ["outreach"], _outreach_status(ctx, **thresholds), sessions="sessions",
+                       sessions_in_window="sessions_w", assessments="records", assessments_in_window="records_w",
+                       custody_share=_custody_share())
+
+
+def legal_engagement(ctx: Context, **thresholds: int) -> DataFrame:
     """Engagement status of each core-program legal service.
 
     Entries are the client's distinct legal time-entry and note days (none
@@ -269,66 +346,14 @@ def legal_engagement(ctx: Context, partial: int = 5, full: int = 10, declined_da
     Cases; score up to 1: Aftercare; else Enrolled.  An overriding close
     reason wins when there is no entry in the window.
     """
-    t1, t2 = ctx.t1, ctx.t2
-    svc = _period(ctx, ["legal"])
-    entries = ctx.contact_sessions.filter(is_("service_type", "legal") & norm("record_kind").isin("time entry", "note")
-                                          & F.col("session_date").isNotNull()).select(
-        "participant_id", F.col("session_date").alias("day")).distinct()
-    per_client = entries.groupBy("participant_id").agg(
-        F.count(F.lit(1)).alias("E"), F.count_if(in_window("day", t1, t2)).alias("Ew"), F.max("day").alias("last_entry"))
-    stages = ctx.legal_cases.select("participant_id", F.explode("stages").alias("s")).select(
-        "participant_id", norm("s.stage").alias("stage"), F.col("s.stage_start").alias("ss"),
-        F.col("s.stage_end").alias("se"))
-    weight = (F.when(F.col("stage").isin(*POST_DISPOSITION_STAGES), 0.25)
-              .when(F.col("stage").startswith("case closed"), 0.0).otherwise(1.0))
-    open_w = stages.filter(overlaps("ss", "se", t1, t2)).groupBy("participant_id").agg(F.sum(weight).alias("open_score"))
-    sv = svc.select("participant_id", "service_id", "service_start", "period_end")
-    in_period = sv.join(stages, "participant_id").filter(
-        (F.col("ss").isNull() | (F.col("ss") <= F.col("period_end")))
-        & (F.col("se").isNull() | (F.col("se") >= F.col("service_start")))).select("service_id").distinct().withColumn(
-        "stage_in_period", F.lit(True))
-    df = (svc.join(per_client, "participant_id", "left").join(open_w, "participant_id", "left")
-          .join(in_period, "service_id", "left"))
-    stale = F.coalesce(F.col("last_entry") < F.col("service_start"), F.lit(False))
-    E = F.when(stale, 0).otherwise(F.coalesce("E", F.lit(0)))
-    Ew = F.when(stale, 0).otherwise(F.coalesce("Ew", F.lit(0)))
-    score = F.coalesce(F.col("open_score"), F.when(F.col("stage_in_period"), -1.0).otherwise(-2.0))
-    df = df.select("*", E.alias("_E"), Ew.alias("_Ew"), score.alias("stage_score"))
-    E, Ew, sc, days = F.col("_E"), F.col("_Ew"), F.col("stage_score"), F.col("days")
-    last = F.col("last_entry")
-    recent = F.coalesce(F.col("service_start") > F.date_sub(dlit(t2), new_client_days), F.lit(False))
-    status = (F.when(((sc == -2) & (E == 0)) | F.coalesce(days < declined_days, F.lit(False)), "Declined")
-              .when((E > partial) & (Ew < full) & recent, "Enrolled")
-              .when(((sc == -1) & (Ew == 0)) | F.coalesce(last < dlit(t1), F.lit(False))
-                    | ((Ew == 0) & F.coalesce(last > dlit(t2), F.lit(False))), "Inactive")
-              .when(sc == 0, "Only Closed Cases")
-              .when((sc > 0) & (sc <= 1), "Aftercare")
-              .otherwise("Enrolled"))
-    over, name = _override(F.col("close_reason"))
-    final = F.when(over & (Ew == 0), name).otherwise(status)
-    return df.select("service_id", "participant_id", days.cast("int").alias("days"), E.cast("int").alias("entries"),
-                     Ew.cast("int").alias("entries_in_window"), "stage_score", final.alias("status"))
+    E, Ew = _entries()
+    return _classified(ctx, ["legal"], _legal_status(ctx, **thresholds), entries=E.cast("int"),
+                       entries_in_window=Ew.cast("int"), stage_score=_stage_score())
 
 
-def other_service_engagement(ctx: Context, threshold: int = 3, declined_days: int = 31) -> DataFrame:
+def other_service_engagement(ctx: Context, **thresholds: int) -> DataFrame:
     """Engagement status of therapy, victim-services and civic-engagement services."""
-    t1, t2 = ctx.t1, ctx.t2
-    types = ["therapy", "victim services", "civic engagement"]
-    svc = _period(ctx, types).withColumn("svc_type", norm("service_type"))
-    sess = ctx.contact_sessions.filter(norm("service_type").isin(*types) & (F.col("session_date") < dlit(t2))).select(
-        "participant_id", norm("service_type").alias("svc_type"), F.col("session_date").alias("day")).distinct()
-    j = svc.select("participant_id", "svc_type", "service_id", "service_start", "period_end").join(
-        sess, ["participant_id", "svc_type"]).filter(
-        (F.col("day") >= F.col("service_start")) & (F.col("day") <= F.col("period_end"))).groupBy("service_id").agg(
-        F.count(F.lit(1)).alias("S"), F.count_if(in_window("day", t1, t2)).alias("Sw"))
-    df = svc.join(j, "service_id", "left").fillna(0, subset=["S", "Sw"])
-    S, Sw, days = F.col("S"), F.col("Sw"), F.col("days")
-    status = (F.when(F.coalesce(days <= declined_days, F.lit(False)) | (S == 0), "Declined")
-              .when(S < threshold, "Non-Responsive").when(Sw == 0, "Inactive").otherwise("Enrolled"))
-    over, name = _override(F.col("close_reason"))
-    final = F.when(over & (Sw == 0), name).otherwise(status)
-    return df.select("service_id", "participant_id", days.cast("int").alias("days"), S.cast("int").alias("sessions"),
-                     Sw.cast("int").alias("sessions_in_window"), final.alias("status"))
+    return _classified(ctx, OTHER_TYPES, _other_status(ctx, **thresholds), sessions="sessions", sessions_in_window="sessions_w")
 
 
 def allowed_statuses(allowed: Optional[Mapping[str, Sequence[str]]] = None) -> dict:
@@ -349,11 +374,12 @@ def service_engagement_table(ctx: Context, allowed: Optional[Mapping[str, Sequen
     th = thresholds or {}
 
     def build():
-        statuses = (cm_engagement(ctx, **th.get("cm_enrolled", {})).select("service_id", "status")
-                    .unionByName(outreach_engagement(ctx, **th.get("outreach_enrolled", {})).select("service_id", "status"))
-                    .unionByName(legal_engagement(ctx, **th.get("legal_enrolled", {})).select("service_id", "status"))
-                    .unionByName(other_service_engagement(ctx, **th.get("other_services_enrolled", {})).select(
-                        "service_id", "status")))
+        kind = F.col("kind")
+        status = (F.when(kind == "case management", _cm_status(ctx, **th.get("cm_enrolled", {})))
+                  .when(kind == "outreach", _outreach_status(ctx, **th.get("outreach_enrolled", {})))
+                  .when(kind == "legal", _legal_status(ctx, **th.get("legal_enrolled", {})))
+                  .otherwise(_other_status(ctx, **th.get("other_services_enrolled", {}))))
+        statuses = _measures(ctx).select("service_id", status.alias("status"))
         allow = allowed_statuses(allowed)
         m = F.create_map(*[x for k, v in allow.items()
                            for x in (F.lit(k), F.array(*[F.lit(s.strip().lower()) for s in v]))])
