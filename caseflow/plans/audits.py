@@ -17,8 +17,8 @@ from .cohorts import (OUTREACH_TRACKER_CTE, WINDOW_COHORT_CTE, cohort, cohort_cl
                       service_rows, staff_linkages)
 
 
-def best_address(people: DataFrame) -> DataFrame:
-    """Each client's best address: primary first, then the larger address_id.
+def best_address(people: DataFrame, *also: str) -> DataFrame:
+    """Each client's best address, primary first, then the larger address_id, and the columns ``also``.
 
     Evaluated inside each row's nested list, so it needs no shuffle.
     """
@@ -26,7 +26,7 @@ def best_address(people: DataFrame) -> DataFrame:
         "array_max(transform(addresses, a -> named_struct("
         "'p', coalesce(a.primary_address = 1, false), 'id', a.address_id, 'a', a))).a"
     )
-    return people.select("participant_id", best.alias("address"))
+    return people.select("participant_id", best.alias("address"), *also)
 
 
 def active_missing_intake(ctx: Context) -> DataFrame:

@@ -55,8 +55,7 @@ def neighborhood_audit(ctx: Context, grant_type: Optional[str] = None, neighborh
 
 
 def _recoded(cases: DataFrame, ctx: Context) -> DataFrame:
-    people = best_address(ctx.participants).join(
-        ctx.participants.select("participant_id", "gender", "race", "ethnicity"), "participant_id")
+    people = best_address(ctx.participants, "gender", "race", "ethnicity")
     c = cases.join(people, "participant_id", "left")
     case_type = (F.when(contains("juvenile_adult", "adult"), "Criminal-Adult")
                  .when(contains("juvenile_adult", "juv"), "Criminal-Juvenile").otherwise(F.col("juvenile_adult")))
@@ -301,8 +300,8 @@ def grant_linkages_detailed(ctx: Context, grant_type: Optional[str] = None) -> D
         F.lit("assessed").alias("label"), "participant_id")
     sessions = ctx.contact_sessions.filter(is_yes("successful_contact") & in_window("session_date", t1, t2)).select(
         F.lit("successful session").alias("label"), "participant_id")
-    any_activity = plans.unionByName(assessed).unionByName(sessions)
-    activity = any_activity.unionByName(any_activity.select(F.lit("any activity").alias("label"), "participant_id")).join(
+    active = plans.unionByName(assessed).unionByName(sessions).distinct()
+    activity = active.select(F.explode(F.array("label", F.lit("any activity"))).alias("label"), "participant_id").join(
         clients, "participant_id").select(F.lit("activity").alias("section"), "label", "participant_id", "is_new")
     cm = grant_cohort(ctx, g).filter(is_("service_type", "case management")).select("participant_id").distinct()
     topics = ctx.contact_sessions.filter(is_("service_type", "case management") & is_yes("successful_contact")

@@ -98,13 +98,19 @@ def session_tally(ctx: Context, session_type: str = "Case Management") -> DataFr
     # that side) and stacked under one NULL row per client, so one aggregate
     # yields every count without joining two aggregates.
     rows = clients.unionByName(sess.join(clients, "participant_id", "left_semi"), allowMissingColumns=True)
-    seen = F.col("session_id").isNotNull()
-    return rows.agg(
-        F.count_distinct("participant_id").alias("clients_in_service"),
-        F.count_distinct(F.when(seen, F.col("participant_id"))).alias("clients_attempted"),
-        F.count_distinct(F.when(F.col("ok"), F.col("participant_id"))).alias("clients_successful"),
-        F.count_distinct("session_id").alias("sessions_attempted"),
-        F.count_distinct(F.when(F.col("ok"), F.col("session_id"))).alias("sessions_successful"))
+    # One row per client and one per session first, so that no distinct count
+    # has to carry its own copy of every contact.
+    keys = F.array(F.struct(F.lit("client").alias("kind"), F.col("participant_id").alias("id")),
+                   F.struct(F.lit("session").alias("kind"), F.col("session_id").alias("id")))
+    each = rows.select(F.explode(keys).alias("key"), F.col("session_id").isNotNull().alias("seen"), "ok").filter(
+        "key.id IS NOT NULL").groupBy("key").agg(F.max("seen").alias("seen"), F.max("ok").alias("ok"))
+    client = F.col("key.kind") == "client"
+    return each.agg(
+        F.count_if(client).alias("clients_in_service"),
+        F.count_if(client & F.col("seen")).alias("clients_attempted"),
+        F.count_if(client & F.col("ok")).alias("clients_successful"),
+        F.count_if(~client).alias("sessions_attempted"),
+        F.count_if(~client & F.col("ok")).alias("sessions_successful"))
 
 
 def session_minutes_per_client(ctx: Context, session_type: str = "Case Management") -> DataFrame:
