@@ -223,14 +223,17 @@ def incident_type_tally(ctx: Context, periods, grant=None, cpic_only: bool = Fal
 
 def legal_tally(ctx: Context, periods, grant=None) -> DataFrame:
     c = ctx.legal_cases.select("mycase_id", "participant_id", "case_start", "case_end", "case_outcome_date")
-    p1, p2 = F.col("p1"), F.col("p2")
-    rows = explode_periods(c, periods, lambda p: F.coalesce(F.col("case_start") <= p["p2"], F.lit(False))
-                           | in_window("case_outcome_date", p["p1"], p["p2"]))
-    end = F.col("case_end")
-    live = F.coalesce(F.col("case_start") <= p2, F.lit(False)) & (
-        in_window("case_outcome_date", p1, p2) | (F.col("case_outcome_date").isNull() & (end.isNull() | (end >= p1))))
-    flags = [("live", live), ("started", in_window("case_start", p1, p2)),
-             ("concluded", in_window("case_outcome_date", p1, p2))]
+
+    def counted_as(p1, p2):
+        open_then = F.col("case_outcome_date").isNull() & (F.col("case_end").isNull() | (F.col("case_end") >= p1))
+        started, concluded = in_window("case_start", p1, p2), in_window("case_outcome_date", p1, p2)
+        live = F.coalesce(F.col("case_start") <= p2, F.lit(False)) & (concluded | open_then)
+        return [("live", live), ("started", started), ("concluded", concluded)]
+
+    # Only periods in which the case counts at all get a copy of it.
+    rows = explode_periods(c, periods, lambda p: F.greatest(*(
+        F.coalesce(cond, F.lit(False)) for _, cond in counted_as(p["p1"], p["p2"]))))
+    flags = counted_as(F.col("p1"), F.col("p2"))
     long = rows.select("period", "mycase_id", "participant_id", F.explode(F.array(*[
         F.when(cond, F.lit(name)) for name, cond in flags])).alias("measure")).filter(F.col("measure").isNotNull())
     counts = long.groupBy("period", "measure").agg(
