@@ -145,13 +145,14 @@ def with_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 
 def redacted(text: Column, found: Column) -> Column:
-    """`text` with every span replaced by its kind in angle brackets; of overlapping spans the first counts."""
+    """`text` with every span replaced by its kind in angle brackets; overlapping spans are masked as one, named after the first."""
     start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast("array<string>").alias("parts"))
 
     def add(state: Column, s: Column) -> Column:
         kept = F.substring(text, (state["at"] + 1).cast("int"), (s["start"] - state["at"]).cast("int"))
         more = F.struct(s["end"].alias("at"), F.concat(state["parts"], F.array(kept, F.concat(F.lit("<"), s["kind"], F.lit(">")))).alias("parts"))
-        return F.when(s["start"] >= state["at"], more).otherwise(state)
+        longer = F.struct(F.greatest(state["at"], s["end"]).alias("at"), state["parts"].alias("parts"))
+        return F.when(s["start"] >= state["at"], more).otherwise(longer)
 
     whole = lambda state: F.concat(F.array_join(state["parts"], ""), F.substring(text, (state["at"] + 1).cast("int"), F.length(text)))
     return F.when(F.size(found) == 0, text).otherwise(F.aggregate(found, start, add, whole))
