@@ -27,6 +27,8 @@ BLOCKS = frozenset(
     "noscript template svg iframe dialog menu video audio canvas object center".split())
 #: Never text, whatever surrounds it.
 SILENT = frozenset("script style title textarea template noscript svg iframe select option button head object canvas".split())
+#: What can stand in a head. All else ends it, as its end tag may be left out.
+IN_HEAD = frozenset("html head base link meta noscript script style template title".split())
 #: An element that starts closes an open one of these kinds, up to the nearest of the second.
 CLOSES = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
           "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
@@ -62,11 +64,17 @@ class Tree(HTMLParser):
             self.add("body")
             self.open.append(len(self.tag) - 1)
 
+    def leave_head(self) -> None:
+        while self.tag[self.open[-1]] == "head":
+            self.open.pop()
+
     def close_to(self, place: int) -> None:
         self.flush()
         del self.open[place:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self.leave_head()
         if tag == "br":
             self.run.append(" ")
         elif tag == "a":
@@ -106,6 +114,8 @@ class Tree(HTMLParser):
                     break
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self.leave_head()
         self.run.append(data)
         if self.in_link:
             self.links += len(data)
