@@ -33,6 +33,9 @@ IN_HEAD = frozenset("html head base link meta noscript script style template tit
 CLOSES = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
           "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
           "option": ({"option"}, {"select"})}
+#: Words of class, id and role. Classes that say how text is drawn, such as text-sm, are one word: they do not name a text.
+WORDS = re.compile(r"(?<![\w-])(?:text-(?:xs|sm|base|lg|[0-9]?xl|left|center|right|justify|start|end|white|black|[a-z]+-[0-9]+)"
+                   r"|content-(?:center|start|end|between|around|evenly|stretch|normal|none)|top-(?:[0-9]+|px|auto|full))(?![\w-])|[a-z]+")
 TEXT = "#text"
 #: What divides a page. All else, text runs included, mostly is what its parent is.
 PARTS = frozenset("body main article section div nav header footer aside form fieldset dialog details summary center".split())
@@ -95,7 +98,7 @@ class Tree(HTMLParser):
                 del self.open[place:]
                 break
         named = dict(attrs)
-        words = tuple(re.findall("[a-z]+", " ".join(named.get(k) or "" for k in ("class", "id", "role")).lower())[:12])
+        words = tuple(WORDS.findall(" ".join(named.get(k) or "" for k in ("class", "id", "role")).lower()))
         self.add(tag, words, mark=named.get("data-label"))
         self.open.append(len(self.tag) - 1)
 
