@@ -20,17 +20,21 @@ from pyspark.sql import functions as F
 from caseflow.llm.quality import fit
 from caseflow.llm.shared import table, written
 
+#: Words before a value that name a credential.
+KEY_NAMES = "token|secret|password|passwd|pwd|api[_-]?key|access[_-]?key|private[_-]?key|bearer|credential"
+#: Such a word and the sign that gives it a value.
+GIVEN = rf"(?i:{KEY_NAMES})[\"']?\s{{0,9}}[:=]{{1,2}}"
 #: Each starts a match only where a run of its characters starts, so long runs take linear time.
 PATTERNS = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){13,18}+(?![ -]?[0-9])",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
-    "secret": r"(?<![A-Za-z0-9_+/=-])(?=[A-Za-z_+/=-]{0,64}[0-9])[A-Za-z0-9_+/=-]{20,}+",
+    # What a named credential is set to, of any length; else only long runs with digits.
+    "secret": rf"(?<=[:=\s\"'])(?<={GIVEN}\s{{0,9}}[\"']?)(?![:=]|{GIVEN})[^\s\"']*[^\s\"'.,;:!?)\]}}>]"
+              rf"|(?<![A-Za-z0-9_+/=-])(?![A-Za-z0-9_+/=-]*?{GIVEN})(?=[A-Za-z_+/=-]{{0,64}}[0-9])[A-Za-z0-9_+/=-]{{20,}}+",
 }
 KINDS = list(PATTERNS)
-#: Words before a value that name a credential.
-KEY_NAMES = "token|secret|password|passwd|pwd|api[_-]?key|access[_-]?key|private[_-]?key|bearer|credential"
 #: Words before a value that announce a way to reach a person, and such that announce something else.
 CONTACT_WORDS = "phone|tel|call|mobile|fax|mail|contact|card|visa|login|address"
 OTHER_WORDS = "version|release|isbn|issn|doi|figure|section|article|commit|revision|checksum|sha1|md5"
@@ -47,7 +51,7 @@ def candidates(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
         return F.struct(F.lit(kind).alias("kind"), F.arrays_zip(found.alias("value"), gaps.alias("gap")).alias("found"))
 
-    rows = (docs.where(F.regexp_like(text, F.lit("[0-9@]")))
+    rows = (docs.where(F.regexp_like(text, F.lit(f"[0-9@]|{GIVEN}")))
             .select(F.col(id_col).alias("id"), F.xxhash64(text).alias("text_hash"),
                     F.explode(F.array(*(matches(k, p) for k, p in PATTERNS.items()))).alias("m"))
             .select("id", "text_hash", "m.kind", F.posexplode("m.found").alias("nth", "f"))
@@ -60,11 +64,12 @@ def candidates(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def valid(kind: Column, value: Column) -> Column:
-    """Whether a match passes the check of its kind; credentials need both digits and letters in number."""
+    """Whether a match passes the check of its kind; long credentials need both digits and letters in number, short ones a mixture or four digits."""
     digits = F.regexp_replace(value, "[^0-9]", "")
     parts = F.forall(F.split(value, r"\."), lambda p: F.regexp_like(p, F.lit("^0*+([0-9]{0,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])$")))
     return (F.when(kind == "email", True).when(kind == "ip", parts).when(kind == "card", F.call_function("luhn_check", digits))
             .when(kind == "phone", F.length(digits).between(10, 15))
+            .when(F.length(value) < 20, F.regexp_like(value, F.lit(r"[0-9]{4}|[0-9].*\p{L}|\p{L}.*[0-9!@#$%^&*+=_~]")))
             .otherwise((F.length(digits) >= 4) & (F.length(digits) < F.length(value) - 2)))
 
 
