@@ -89,10 +89,12 @@ def plan(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int
         length = large[-1]
         n = left[length]
         at = bisect_left(large, capacity - length + 1) - 1
+        if at >= 0 and large[at] == length and n == 1:  # the last of its length needs a shorter partner
+            at -= 1
         if at < 0:
             contents = ((length, 1),)
         elif (partner := large[at]) == length:
-            contents, n = (((length, 2),), n // 2) if n > 1 else (((length, 1),), 1)
+            contents, n = ((length, 2),), n // 2
         else:
             contents, n = ((length, 1), (partner, 1)), min(n, left[partner])
         groups[capacity - sum(a * b for a, b in contents)].append((contents, n))

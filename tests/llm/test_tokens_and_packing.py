@@ -75,3 +75,8 @@ def test_plan_places_every_piece_once(seed):
     assert max(filled.values()) <= capacity
     floor = sum(k * n for k, n in counts.items()) / capacity
     assert len(filled) <= max(1.5 * floor + 1, sum(n for k, n in counts.items() if 2 * k > capacity) * 1.1 + 1)
+
+
+def test_last_piece_of_a_length_joins_a_shorter_one():
+    for counts, sequences in (({400: 1, 350: 1}, 1), ({400: 3, 350: 1}, 2), ({400: 1}, 1), ({500: 1, 400: 1, 350: 2}, 2)):
+        assert len({s + i // each for _, _, n, each, s, _ in packing.plan(counts, 1024) for i in range(n)}) == sequences, counts
