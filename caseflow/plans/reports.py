@@ -568,6 +568,60 @@ def data_digest(ctx: Context, output: Optional[str] = None) -> DataFrame:
 
 # ---------------------------------------------------------------- templates
 
+#: The grant name of template lines that no grant limits.
+EVERYONE = "All"
+
+
+def _with_grant_types(ctx: Context, sheet: DataFrame) -> DataFrame:
+    """``sheet`` with each grant_name, typed as a grant type or any alias, replaced by the grant type."""
+    names = F.concat(F.array("grant_type"), F.coalesce("aliases", F.array().cast("array<string>")))
+    known = ctx.grant_calendar.select("grant_type", F.explode(names).alias("alias")).groupBy(norm("alias").alias("alias")).agg(
+        F.min("grant_type").alias("known"))
+    typed = F.coalesce(norm("grant_name"), F.lit(""))
+    return sheet.join(known, typed == F.col("alias"), "left").withColumn(
+        "grant_name", F.when(typed.isin("", EVERYONE.lower()), EVERYONE).otherwise(F.coalesce("known", F.trim("grant_name")))
+    ).drop("alias", "known")
+
+
+def worksheet_template(ctx: Context) -> DataFrame:
+    """The worksheet ``report_template`` in the form :func:`template_report`
+    takes, with one row per line and tab, besides template_id and narrative_number."""
+    text = lambda p: F.regexp_replace(F.to_json(F.struct(p["value"].alias("v"))), r'^[{]"v":|[}]$', "")
+    plain = lambda p: F.lower(F.trim(p["value"])).rlike(r"^(true|false|-?(0|[1-9][0-9]*)([.][0-9]+)?)$")
+    pair = lambda p: F.concat(F.lit('"'), p["name"], F.lit('":'), F.when(plain(p), F.lower(F.trim(p["value"]))).otherwise(text(p)))
+    params = F.concat(F.lit("{"), F.array_join(F.transform("parameters", pair), ","), F.lit("}"))
+    tab = F.explode(F.array_distinct(F.transform(F.split("where_used", ","), lambda t: F.lower(F.trim(t)))))
+    return _with_grant_types(ctx, ctx.report_template).select(
+        "template_id", "grant_name", tab.alias("tab"), F.trim("metric").alias("metric"), F.trim("query").alias("query"),
+        F.coalesce(params, F.lit("{}")).alias("params"), "report_row", "narrative_number")
+
+
+def _each_template(template: DataFrame, run: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
+    """The results of all templates, a handful of workbooks, with their template_id."""
+    ids = sorted(r[0] for r in template.select("template_id").distinct().collect())
+    return reduce(DataFrame.unionByName, (run(template.where(F.col("template_id") == i), i).withColumn("template_id", F.lit(i)) for i in ids))
+
+
+def worksheet_report(ctx: Context) -> DataFrame:
+    """The template report of every template in the worksheet ``report_template``."""
+    return _each_template(worksheet_template(ctx), lambda t, i: template_report(ctx, t.drop("template_id", "narrative_number")))
+
+
+def worksheet_evidence(ctx: Context) -> DataFrame:
+    """The narrative evidence for every question in the worksheet ``narrative_key``.
+    A question that no metric supports has one row without figures."""
+    questions = _with_grant_types(ctx, ctx.narrative_key)
+
+    def run(template: DataFrame, i: int) -> DataFrame:
+        lines = template.where("narrative_number IS NOT NULL")
+        asked = questions.where(F.col("template_id") == i).select("grant_name", "narrative_number", "narrative_question")
+        report = template_report(ctx, lines.drop("template_id", "narrative_number"), include_tabs=["narrative"])
+        found = narrative_evidence(ctx, report.drop("report_rows", "first_row"), lines.select("grant_name", "metric", "narrative_number"), asked)
+        return asked.join(found, asked.columns, "left")
+
+    return _each_template(worksheet_template(ctx), run)
+
+
 def template_report(ctx: Context, template: DataFrame, aliases: Optional[DataFrame] = None,
                     include_grants: Optional[Sequence[str]] = None, include_tabs: Optional[Sequence[str]] = None
                     ) -> DataFrame:
@@ -576,7 +630,9 @@ def template_report(ctx: Context, template: DataFrame, aliases: Optional[DataFra
     ``template`` has columns grant_name, tab, metric, query, params (a JSON
     object as text) and report_row (a number, a list such as ``3, 5`` or a
     range such as ``20-22``).  ``aliases`` maps grant_name to the grant type
-    (alias, grant_type); a name with no alias is the grant type itself.  Each
+    (alias, grant_type); a name with no alias is the grant type itself, and
+    ``All`` stands for every client.  A line whose query is unknown gives one
+    row without a measure, so that the gap shows in the report.  Each
     template line runs its query on its grant's cohort for the context's
     window; the result rows keep their tab and every report row the line
     feeds, ordered by the first report row.
@@ -596,16 +652,21 @@ def template_report(ctx: Context, template: DataFrame, aliases: Optional[DataFra
     if include_tabs:
         t = t.filter(F.lower(F.trim("tab")).isin(*[x.strip().lower() for x in include_tabs]))
     rows = _expand_report_rows(t)
-    lines = t.select("grant_name", "grant_type", "tab", "metric", "query", "params").distinct().collect()
+    tabs: dict = {}  # a metric that several tabs show runs once
+    for ln in t.select("grant_name", "grant_type", "metric", "query", "params", "tab").distinct().collect():
+        tabs.setdefault(tuple(ln)[:5], []).append(ln["tab"])
     parts = []
     contexts: dict = {}
-    for ln in lines:
-        spec = MetricSpec(ln["tab"], ln["metric"], ln["query"], json.loads(ln["params"] or "{}"))
-        if ln["grant_type"] not in contexts:
-            contexts[ln["grant_type"]] = ctx.with_window(ctx.t1, ctx.t2, grant=ln["grant_type"])
-        gctx = contexts[ln["grant_type"]]
-        parts.append(to_long(spec.run(gctx), ln["grant_type"], ln["tab"], ln["metric"],
-                             window_label(ctx.t1, ctx.t2)).withColumn("grant_name", F.lit(ln["grant_name"])))
+    period = window_label(ctx.t1, ctx.t2)
+    for (grant_name, grant_type, metric, query, params), shown in tabs.items():
+        if query in METRICS:
+            if grant_type not in contexts:
+                contexts[grant_type] = ctx.with_window(ctx.t1, ctx.t2, grant=None if grant_type == EVERYONE else grant_type)
+            spec = MetricSpec(shown[0], metric, query, json.loads(params or "{}"))
+            part = to_long(spec.run(contexts[grant_type]), grant_type, shown[0], metric, period)
+        else:
+            part = ctx.spark.createDataFrame([(grant_type, shown[0], metric, period, None, None, None)], LONG_SCHEMA)
+        parts.append(part.withColumn("sheet", F.explode(F.array(*map(F.lit, shown)))).withColumn("grant_name", F.lit(grant_name)))
     if not parts:
         return ctx.spark.createDataFrame([], LONG_SCHEMA + ", report_rows string, first_row int")
     out = parts[0]
@@ -617,14 +678,14 @@ def template_report(ctx: Context, template: DataFrame, aliases: Optional[DataFra
 
 def _expand_report_rows(t: DataFrame) -> DataFrame:
     """Report rows of each template line: lists and ranges expanded."""
-    item = F.explode(F.transform(F.split(F.coalesce(F.col("report_row"), F.lit("")), ","), F.trim))
+    item = F.explode(F.transform(F.split(F.coalesce(F.col("report_row"), F.lit("")), ","), lambda x: F.trim(x)))
     parts = t.select("grant_name", "tab", "metric", item.alias("r")).filter(F.col("r") != "")
-    lo = F.split("r", "-").getItem(0).cast("int")
-    hi = F.coalesce(F.try_element_at(F.split("r", "-"), F.lit(2)).cast("int"), lo)
+    lo = F.split("r", "-").getItem(0).try_cast("int")
+    hi = F.coalesce(F.try_element_at(F.split("r", "-"), F.lit(2)).try_cast("int"), lo)
     nums = parts.select("grant_name", "tab", "metric",
                         F.explode(F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array(lo))).alias("n"))
     return nums.groupBy("grant_name", "tab", "metric").agg(
-        F.array_join(F.array_sort(F.collect_set("n")), ", ").alias("report_rows"), F.min("n").alias("first_row"))
+        F.array_join(F.array_sort(F.collect_set("n")), ", ").alias("report_rows"), F.min("n").alias("first_row")).filter(F.col("first_row").isNotNull())
 
 
 def narrative_evidence(ctx: Context, report: DataFrame, template: DataFrame, narrative_key: DataFrame,
@@ -637,10 +698,10 @@ def narrative_evidence(ctx: Context, report: DataFrame, template: DataFrame, nar
     grant names to the grant types of the report, as in the template report.
     The result is one row per (question, report row) of the same grant.
     """
-    item = F.explode(F.transform(F.split(F.coalesce(F.col("narrative_number"), F.lit("")), ","), F.trim))
+    item = F.explode(F.transform(F.split(F.coalesce(F.col("narrative_number"), F.lit("")), ","), lambda x: F.trim(x)))
     parts = template.select("grant_name", "metric", item.alias("r")).filter(F.col("r") != "")
-    lo = F.split("r", "-").getItem(0).cast("int")
-    hi = F.coalesce(F.try_element_at(F.split("r", "-"), F.lit(2)).cast("int"), lo)
+    lo = F.split("r", "-").getItem(0).try_cast("int")
+    hi = F.coalesce(F.try_element_at(F.split("r", "-"), F.lit(2)).try_cast("int"), lo)
     links = parts.select("grant_name", "metric", F.explode(
         F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array(lo))).alias("narrative_number")).distinct()
     q = links.join(narrative_key.select("grant_name", F.col("narrative_number").cast("int"), "narrative_question"),

@@ -103,6 +103,14 @@ WORKSHEETS: dict[str, str] = {
         "calendar_id bigint, grant_type string, aliases array<string>, grant_start date, grant_end date, "
         "neighborhoods array<string>"
     ),
+    "report_template": (
+        "line_id bigint, template_id bigint, grant_name string, where_used string, metric string, query string, "
+        "parameters array<struct<name:string,value:string>>, report_row string, narrative_number string, comments string"
+    ),
+    "narrative_key": (
+        "narrative_id bigint, template_id bigint, grant_name string, narrative_number int, narrative_question string, "
+        "where_used string, previous_answer string"
+    ),
 }
 
 # Interval columns checked when cleaning: (start, end) per table.

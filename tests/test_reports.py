@@ -4,7 +4,7 @@ import pytest
 
 from caseflow.functions.columns import whole_months, whole_years
 from caseflow.plans import reports
-from conftest import d
+from conftest import d, make_ctx, person
 
 
 def test_quarters_are_clipped_to_the_range():
@@ -109,3 +109,22 @@ def test_projection_scales_counts_not_ratios(spark, data_dir):
         else:
             assert r.projection == round(r.grant_value * 364 / 180)
     assert any(r.metric == "enrolment" and r.grant_value > 0 for r in got)
+
+
+def test_worksheets_drive_the_report(spark):
+    # No such query is known: each line gives one row without a measure.
+    line = dict(template_id=1, where_used="ppr , Narrative", metric="Hours", query="volunteer_hours", parameters=[])
+    ctx = make_ctx(
+        spark,
+        grant_calendar=[dict(calendar_id=1, grant_type="State VP", aliases=["State - VP", "vp"])],
+        report_template=[dict(line, line_id=1, grant_name=" VP", report_row="2-3, 11", narrative_number="2, 1"),
+                         dict(line, line_id=2, grant_name=None, metric="Visits", report_row="see notes",
+                              parameters=[("only", "True"), ("type", 'a "b"')], narrative_number="1")],
+        narrative_key=[dict(narrative_id=n, template_id=1, grant_name=g, narrative_number=n, narrative_question=q)
+                       for g, n, q in (("State - VP", 1, "Who?"), ("State VP", 3, "Why?"), ("all ", 1, "Where?"))])
+    params = {r.metric: r.params for r in reports.worksheet_template(ctx).collect()}
+    assert params == {"Hours": "{}", "Visits": '{"only":true,"type":"a \\"b\\""}'}
+    rows = {(r.grant, r.sheet, r.metric, r.report_rows) for r in reports.worksheet_report(ctx).collect()}
+    assert rows == {(*r[:1], tab, *r[1:]) for r in (("State VP", "Hours", "2, 3, 11"), ("All", "Visits", None)) for tab in ("ppr", "narrative")}
+    found = {(r.narrative_question, r.metric) for r in reports.worksheet_evidence(ctx).collect()}
+    assert found == {("Who?", "Hours"), ("Why?", None), ("Where?", "Visits")}
