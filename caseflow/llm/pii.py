@@ -31,8 +31,8 @@ PATTERNS = {
     "card": r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){13,18}+(?![ -]?[0-9])",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
     # What a named credential is set to, of any length; else only long runs with digits.
-    "secret": rf"(?<=[:=\s\"'])(?<={GIVEN}\s{{0,9}}[\"']?)(?![:=]|{GIVEN})[^\s\"']*[^\s\"'.,;:!?)\]}}>]"
-              rf"|(?<![A-Za-z0-9_+/=-])(?![A-Za-z0-9_+/=-]*?{GIVEN})(?=[A-Za-z_+/=-]{{0,64}}[0-9])[A-Za-z0-9_+/=-]{{20,}}+",
+    "secret": rf"(?<=[:=]\s{{0,9}}[\"']?)(?<={GIVEN}\s{{0,9}}[\"']?)(?![:=]|{GIVEN})[^\s\"']*[^\s\"'.,;:!?)\]}}>]"
+              rf"|(?<![A-Za-z0-9_+/=-])(?=[A-Za-z_+/=-]{{0,64}}[0-9])(?![A-Za-z0-9_+/=-]*?{GIVEN})[A-Za-z0-9_+/=-]{{20,}}+",
 }
 KINDS = list(PATTERNS)
 #: Words before a value that announce a way to reach a person, and such that announce something else.
