@@ -608,16 +608,14 @@ def worksheet_report(ctx: Context) -> DataFrame:
 
 
 def worksheet_evidence(ctx: Context) -> DataFrame:
-    """The narrative evidence for every question in the worksheet ``narrative_key``.
-    A question that no metric supports has one row without figures."""
+    """The narrative evidence for every question in the worksheet ``narrative_key``."""
     questions = _with_grant_types(ctx, ctx.narrative_key)
 
     def run(template: DataFrame, i: int) -> DataFrame:
         lines = template.where("narrative_number IS NOT NULL")
         asked = questions.where(F.col("template_id") == i).select("grant_name", "narrative_number", "narrative_question")
         report = template_report(ctx, lines.drop("template_id", "narrative_number"), include_tabs=["narrative"])
-        found = narrative_evidence(ctx, report.drop("report_rows", "first_row"), lines.select("grant_name", "metric", "narrative_number"), asked)
-        return asked.join(found, asked.columns, "left")
+        return narrative_evidence(ctx, report.drop("report_rows", "first_row"), lines.select("grant_name", "metric", "narrative_number"), asked)
 
     return _each_template(worksheet_template(ctx), run)
 
@@ -696,7 +694,8 @@ def narrative_evidence(ctx: Context, report: DataFrame, template: DataFrame, nar
     it supports (``narrative_number``: a list or ranges); ``narrative_key``
     holds (grant_name, narrative_number, narrative_question).  ``aliases`` maps
     grant names to the grant types of the report, as in the template report.
-    The result is one row per (question, report row) of the same grant.
+    The result is one row per (question, report row) of the same grant, and one
+    row without figures for a question whose metrics gave none.
     """
     item = F.explode(F.transform(F.split(F.coalesce(F.col("narrative_number"), F.lit("")), ","), lambda x: F.trim(x)))
     parts = template.select("grant_name", "metric", item.alias("r")).filter(F.col("r") != "")
@@ -704,16 +703,16 @@ def narrative_evidence(ctx: Context, report: DataFrame, template: DataFrame, nar
     hi = F.coalesce(F.try_element_at(F.split("r", "-"), F.lit(2)).try_cast("int"), lo)
     links = parts.select("grant_name", "metric", F.explode(
         F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array(lo))).alias("narrative_number")).distinct()
-    q = links.join(narrative_key.select("grant_name", F.col("narrative_number").cast("int"), "narrative_question"),
-                   ["grant_name", "narrative_number"])
+    asked = narrative_key.select("grant_name", F.col("narrative_number").cast("int"), "narrative_question").distinct()
+    q = links.join(asked, ["grant_name", "narrative_number"])
     if aliases is None:
         q = q.withColumn("grant_type", F.col("grant_name"))
     else:
         q = q.join(aliases.withColumnRenamed("alias", "grant_name"), "grant_name", "left").withColumn(
             "grant_type", F.coalesce("grant_type", "grant_name"))
     same = (q["metric"] == report["metric"]) & norm(q["grant_type"]).eqNullSafe(norm(report["grant"]))
-    return q.join(report, same).drop(q["metric"]).select(
-        "grant_name", "narrative_number", "narrative_question", *LONG_COLUMNS)
+    found = q.join(report, same).drop(q["metric"]).select(*asked.columns, *LONG_COLUMNS)
+    return asked.join(found, asked.columns, "left")
 
 
 # ---------------------------------------------------------------- derived tables

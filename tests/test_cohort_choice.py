@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from conftest import d, make_ctx, person
+from helpers import d, make_ctx, person
 
 from caseflow.plans import cohorts, enrollment, funders, reports, sessions
 from caseflow.sources import store

@@ -1,6 +1,6 @@
 """Window cohort, grant cohort and program-linked cases."""
 
-from conftest import d, make_ctx, person
+from helpers import d, make_ctx, person
 
 from caseflow.plans import cohorts
 

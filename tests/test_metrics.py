@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from conftest import d, make_ctx, person
+from helpers import d, make_ctx, person
 
 from caseflow.plans import engagement, funders, legal, service_plans, sessions
 

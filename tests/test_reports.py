@@ -4,7 +4,7 @@ import pytest
 
 from caseflow.functions.columns import whole_months, whole_years
 from caseflow.plans import reports
-from conftest import d, make_ctx, person
+from helpers import d, make_ctx, person
 
 
 def test_quarters_are_clipped_to_the_range():

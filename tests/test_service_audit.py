@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import d, make_ctx, person
+from helpers import d, make_ctx, person
 
 from caseflow.context import Context
 from caseflow.plans import engagement

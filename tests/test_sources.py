@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from conftest import make_ctx, rows
+from helpers import make_ctx, rows
 
 from caseflow.sources import clean
 from caseflow.sources.tables import read_export, schema_of

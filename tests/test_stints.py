@@ -1,6 +1,6 @@
 """Enrolment stints (gaps and islands) and the stint count."""
 
-from conftest import d, make_ctx
+from helpers import d, make_ctx
 
 from caseflow.plans import cohorts
 
