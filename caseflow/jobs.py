@@ -57,6 +57,15 @@ def stint_count(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
 def enrollment_stints(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
     return cohorts.enrollment_stints(_ctx(spark, data_dir, **_window(kw)), **kw)
 
+def rearrest_crosstab(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
+    return legal.rearrest_crosstab(_ctx(spark, data_dir, **_window(kw)), **kw)
+
+def rearrest_free_share(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
+    return legal.rearrest_free_share(_ctx(spark, data_dir, **_window(kw)), **kw)
+
+def grant_staff_time(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
+    return funders.grant_staff_time(_ctx(spark, data_dir, **_window(kw)), **kw)
+
 def program_linked_cases(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
     return reported("program_linked_cases", cohorts.program_linked_cases(_ctx(spark, data_dir, **_window(kw)), **kw))
 

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from ..context import Context, as_date
 from ..functions.columns import (blank, contains, dlit, in_window, is_, is_yes, label, label_null_only, norm,
-                                 starts_with, whole_years)
+                                 overlaps, starts_with, whole_years)
 from ..operators.bands import band_of, zero_fill
 from .audits import best_address
-from .cohorts import GRANT_COHORT_CTE, LINKED_CASES_CTE, grant_cohort, program_linked_cases, staff_linkages
+from .cohorts import (FUNDING_INTERVALS_SQL, GRANT_COHORT_CTE, LINKED_CASES_CTE, funding_intervals, grant_cohort,
+                      program_linked_cases, staff_linkages)
 
 DEFAULT_GRANT = "State VP"
 
@@ -320,6 +321,31 @@ def grant_linkages_detailed(ctx: Context, grant_type: Optional[str] = None) -> D
 
 
 
+def grant_staff_time(ctx: Context) -> DataFrame:
+    """Hours, sessions and clients that each grant pays for in the window.
+
+    A session's minutes are shared equally among the grants that fund the
+    client's service of that type on that day; without any they go to
+    ``no_grant``.  All sessions of one client, service type and day have the same
+    grants, so they are summed before they meet the funding lines.
+    """
+    days = ctx.contact_sessions.filter(in_window("session_date", ctx.t1, ctx.t2) & (F.col("total_minutes") > 0)).select(
+        "session_id", "participant_id", norm("service_type").alias("service_type"), "session_date", "total_minutes"
+    ).dropDuplicates(["session_id"]).groupBy("participant_id", "service_type", "session_date").agg(
+        F.sum("total_minutes").alias("minutes"), F.count(F.lit(1)).alias("sessions"))
+    lines = funding_intervals(ctx).filter(F.col("grant_id").isNotNull()).select(
+        "participant_id", norm("service_type").alias("service_type"), label_null_only("grant_type").alias("grant_type"),
+        "grant_start", "grant_end").distinct()
+    paid = overlaps("grant_start", "grant_end", F.col("session_date"), F.col("session_date"))
+    funded = days.join(lines, ["participant_id", "service_type"]).filter(paid).groupBy(
+        "participant_id", "service_type", "session_date").agg(F.collect_set("grant_type").alias("grants"))
+    shared = days.join(funded, ["participant_id", "service_type", "session_date"], "left").withColumn(
+        "grants", F.coalesce("grants", F.array(F.lit("no_grant"))))
+    return shared.select("*", F.explode("grants").alias("grant_type")).groupBy("grant_type", "service_type").agg(
+        (F.sum(F.col("minutes") / F.size("grants")) / 60).alias("hours"), F.sum("sessions").alias("sessions"),
+        F.count_distinct("participant_id").alias("clients"))
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB SQL for the default window 2025-01-01 .. 2025-12-31, grant type State VP
 # starting 2025-01-01, and default parameters.
@@ -586,3 +612,19 @@ SELECT DISTINCT x.import_type, 'January' AS reporting_month, x.mycase_id, x.star
 FROM rows x LEFT JOIN participants pe ON pe.participant_id = x.participant_id
 LEFT JOIN best b ON b.participant_id = x.participant_id
 """
+
+GRANT_STAFF_TIME_SQL = f"""
+WITH lines AS ({FUNDING_INTERVALS_SQL}),
+s AS (SELECT DISTINCT session_id, participant_id, lower(trim(service_type)) AS service_type, session_date, total_minutes
+      FROM contact_sessions WHERE session_date BETWEEN DATE '2025-01-01' AND DATE '2025-12-31' AND total_minutes > 0),
+paid AS (
+  SELECT DISTINCT s.*, coalesce(lower(trim(l.grant_type)), CASE WHEN l.grant_id IS NULL THEN 'no_grant' ELSE 'missing' END) AS g
+  FROM s LEFT JOIN lines l ON l.grant_id IS NOT NULL AND l.participant_id = s.participant_id
+    AND lower(trim(l.service_type)) = s.service_type AND coalesce(l.grant_start <= s.session_date, true)
+    AND coalesce(l.grant_end >= s.session_date, true)
+),
+shares AS (SELECT *, total_minutes / count(*) OVER (PARTITION BY session_id) AS share FROM paid)
+SELECT g AS grant_type, service_type, sum(share) / 60 AS hours, count(DISTINCT session_id) AS sessions,
+       count(DISTINCT participant_id) AS clients
+FROM shares GROUP BY g, service_type
+"""

@@ -15,7 +15,7 @@ from ..context import Context
 from ..functions.columns import contains, dlit, in_window, is_, is_yes, label, label_null_only, norm, overlaps
 from ..operators.bands import band_of
 from ..operators.picks import top_one, top_ties
-from .cohorts import (CLIENT_TEAMS_CTE, STINTS_CTE, WINDOW_COHORT_CTE, charge_rank, client_teams, cohort_clients,
+from .cohorts import (CHARGE_RANKS, CLIENT_TEAMS_CTE, STINTS_CTE, WINDOW_COHORT_CTE, charge_rank, client_teams, cohort_clients,
                       enrollment_stints, latest_stint, program_linked_cases, with_charge_columns)
 
 UNRANKED = 10
@@ -157,9 +157,8 @@ STINT_BANDS = [("31 days", None, 31), ("93 days", None, 93), ("183 days", None,
 RECENCY_BANDS = [("7 days", None, 7), ("30 days", None, 30), ("90 days", None, 90), ("365 days", None, 365)]
 
 
-def rearrest_details(ctx: Context) -> DataFrame:
-    """Rearrest cases of cohort clients since their latest stint began, banded
-    by time from the stint start and by time before today."""
+def _rearrests(ctx: Context) -> DataFrame:
+    """Cases of cohort clients since their latest stint began, dated by ``start``, with both time bands."""
     cases = _dated_cases(ctx).join(latest_stint(ctx), "participant_id")
     st = F.col("start")
     keep = (st > F.col("stint_start")) & (st <= dlit(ctx.t2)) & (
@@ -167,12 +166,84 @@ def rearrest_details(ctx: Context) -> DataFrame:
     days_from = F.datediff(st, F.col("stint_start"))
     days_before = F.datediff(dlit(ctx.as_of), st)
     return cases.filter(keep).select(
-        "participant_id", "mycase_id", st.alias("case_start"), days_from.alias("days_from_stint"),
+        "*", days_from.alias("days_from_stint"),
         band_of(days_from, STINT_BANDS, otherwise="over 366 days").alias("stint_band"),
         days_before.alias("days_before_today"),
         band_of(days_before, RECENCY_BANDS, otherwise="over 365 days").alias("recency_band"))
 
 
+def rearrest_details(ctx: Context) -> DataFrame:
+    """Rearrest cases of cohort clients since their latest stint began, banded
+    by time from the stint start and by time before today."""
+    return _rearrests(ctx).select(
+        "participant_id", "mycase_id", F.col("start").alias("case_start"), "days_from_stint", "stint_band",
+        "days_before_today", "recency_band")
+
+
+CROSSTAB_LABELS = ("case_type", "charge_level", "violent", "stint_band", "recency_band")
+
+
+def rearrest_crosstab(ctx: Context, rows: str = "charge_level", columns: str = "violent", in_window: bool = True,
+                      pick: Optional[str] = None) -> DataFrame:
+    """Rearrests counted by two labels of :data:`CROSSTAB_LABELS`, with totals.
+
+    ``pick`` keeps one case per client: the ``earliest`` or ``latest`` (the more
+    severe charge first on one day) or the most ``severe``; the smallest id
+    settles what is left.  All totals come from one aggregate over grouping
+    sets, labelled ``TOTAL`` in place of what they sum over.
+    """
+    if rows == columns or not {rows, columns} <= set(CROSSTAB_LABELS):
+        raise ValueError(f"rows and columns must be two different ones of {CROSSTAB_LABELS}")
+    rank = charge_rank("class_prior_to_trial_plea")
+    severity = F.coalesce(rank, F.lit(UNRANKED))
+    orders = {"earliest": [F.col("start").asc(), severity], "latest": [F.col("start").desc(), severity], "severe": [severity]}
+    if pick is not None and pick not in orders:
+        raise ValueError(f"pick must be one of {tuple(orders)}")
+    cases = _rearrests(ctx)
+    if in_window:  # none starts after the window
+        cases = cases.filter(F.col("start") >= dlit(ctx.t1))
+    if pick is not None:
+        cases = top_one(cases, "participant_id", [*orders[pick], F.col("mycase_id")])
+    cases = cases.withColumn("charge_level", F.when(rank.isNotNull(), F.col("class_prior_to_trial_plea")))
+    cells = cases.select(label_null_only(rows).alias("r"), label_null_only(columns).alias("c"), "mycase_id", "participant_id")
+    # An empty input has no groups at all; a row without ids keeps the grand total.
+    nothing = ctx.spark.range(1).select(*(F.lit(None).cast(t).alias(n) for n, t in cells.dtypes))
+    counts = cells.unionByName(nothing).cube("r", "c").agg(
+        F.grouping_id().alias("level"), F.count_distinct("mycase_id").alias("cases"), F.count_distinct("participant_id").alias("clients"))
+    return counts.filter((F.col("cases") > 0) | (F.col("level") == 3)).select(
+        F.when(F.col("level") >= 2, "TOTAL").otherwise(F.col("r")).alias("row_label"),
+        F.when(F.col("level") % 2 == 1, "TOTAL").otherwise(F.col("c")).alias("column_label"), "cases", "clients")
+
+
+def rearrest_free_share(ctx: Context) -> DataFrame:
+    """Share of clients not yet rearrested by days since their first enrolment.
+
+    A product-limit estimate for all clients and for each program type that
+    the first stint opened with: a client counts as at risk only for as long as
+    they were observed, up to the rearrest or else ``as_of``.  Clients are summed
+    by day first, so the running sums see one row per group and day.
+    """
+    from pyspark.sql import Window
+    today = dlit(ctx.as_of)
+    first = enrollment_stints(ctx).filter((F.col("stint_num") == 1) & (F.col("stint_start") <= today)).select(
+        "participant_id", F.col("stint_start").alias("since"))
+    arrests = ctx.legal_cases.select("participant_id", F.coalesce("case_start", "arrest_date").alias("start")).filter(
+        F.col("start") <= today).join(first, "participant_id").filter(F.col("start") > F.col("since")).groupBy(
+        "participant_id").agg(F.min("start").alias("rearrest"))
+    types = ctx.programs.join(first, "participant_id").filter(F.col("program_start") == F.col("since")).groupBy(
+        "participant_id").agg(F.collect_set(norm("program_type")).alias("types"))
+    clients = first.join(types, "participant_id").join(arrests, "participant_id", "left").select(
+        F.explode(F.concat(F.array(F.lit("ALL")), "types")).alias("group_label"), F.col("rearrest").isNotNull().alias("again"),
+        F.datediff(F.coalesce("rearrest", today), "since").alias("days"))
+    by_day = clients.groupBy("group_label", "days").agg(
+        F.count(F.lit(1)).alias("observed"), F.count_if("again").alias("rearrested"))
+    longest_first = Window.partitionBy("group_label").orderBy(F.desc("days"))
+    shortest_first = Window.partitionBy("group_label").orderBy("days")
+    at_risk = by_day.withColumn("at_risk", F.sum("observed").over(longest_first)).filter(F.col("rearrested") > 0)
+    return at_risk.select("group_label", "days", "at_risk", "rearrested", F.product(
+        1 - F.col("rearrested") / F.col("at_risk")).over(shortest_first).alias("free_share"))
+
+
 def rjcc_outcomes(ctx: Context, timeframe: bool = True) -> DataFrame:
     """Cases and clients in the diversion court stage: enrolled, concluded,
     dismissed as success, or otherwise concluded."""
@@ -447,3 +518,42 @@ SELECT CAST(NULL AS VARCHAR) AS case_type, CAST(NULL AS VARCHAR) AS juvenile_adu
        count(*) FILTER (WHERE lower(trim(violent)) = 'no') AS nonviolent_clients
 FROM top WHERE rn = 1 GROUP BY ALL
 """
+
+REARREST_CROSSTAB_SQL = f"""
+WITH details AS ({REARREST_DETAILS_SQL}),
+cells AS (
+  SELECT CASE WHEN lower(trim(c.class_prior_to_trial_plea)) IN ({', '.join(f"'{k}'" for k in CHARGE_RANKS)})
+              THEN lower(trim(c.class_prior_to_trial_plea)) ELSE 'missing' END AS r,
+         coalesce(lower(trim(c.violent)), 'missing') AS c, d.mycase_id, d.participant_id
+  FROM details d JOIN legal_cases c ON c.mycase_id = d.mycase_id WHERE d.case_start >= DATE '2025-01-01'
+)
+SELECT CASE WHEN grouping(r) = 1 THEN 'TOTAL' ELSE r END AS row_label,
+       CASE WHEN grouping(c) = 1 THEN 'TOTAL' ELSE c END AS column_label,
+       count(DISTINCT mycase_id) AS cases, count(DISTINCT participant_id) AS clients
+FROM cells GROUP BY CUBE (r, c)
+"""
+
+REARREST_FREE_SHARE_SQL = f"""
+WITH {STINTS_CTE},
+clients AS (
+  SELECT s.participant_id, s.stint_start AS since,
+         (SELECT min(coalesce(c.case_start, c.arrest_date)) FROM legal_cases c WHERE c.participant_id = s.participant_id
+          AND coalesce(c.case_start, c.arrest_date) > s.stint_start
+          AND coalesce(c.case_start, c.arrest_date) <= DATE '2026-01-15') AS again
+  FROM stints s WHERE s.stint_num = 1 AND s.stint_start <= DATE '2026-01-15'
+),
+grouped AS (
+  SELECT 'ALL' AS g, * FROM clients
+  UNION ALL
+  SELECT DISTINCT lower(trim(p.program_type)), c.* FROM clients c
+  JOIN programs p ON p.participant_id = c.participant_id AND p.program_start = c.since
+),
+days AS (SELECT g, datediff('day', since, coalesce(again, DATE '2026-01-15')) AS days, again IS NOT NULL AS event FROM grouped),
+steps AS (
+  SELECT g, days, (SELECT count(*) FROM days o WHERE o.g = e.g AND o.days >= e.days) AS at_risk, count(*) AS rearrested
+  FROM days e WHERE event GROUP BY g, days
+)
+SELECT g AS group_label, CAST(days AS INTEGER) AS days, at_risk, rearrested,
+       product(1 - rearrested / at_risk) OVER (PARTITION BY g ORDER BY days) AS free_share
+FROM steps
+"""

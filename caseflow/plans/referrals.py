@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..context import Context
-from ..functions.columns import dlit, norm
+from ..functions.columns import dlit, is_, norm
 from ..operators.picks import top_one
+from .cohorts import enrollment_stints
 
 
 def referral_decisions(ctx: Context) -> DataFrame:
@@ -62,6 +63,35 @@ def referral_candidates(ctx: Context) -> DataFrame:
     return unmatched.join(people, ["ln", "birth_date"]).drop("ln")
 
 
+def referral_reconciliation(ctx: Context, matches: DataFrame, corrections: DataFrame) -> DataFrame:
+    """How each client came in, by the referrals of the window and by what staff recorded.
+
+    ``matches`` (submission_id, participant_id) holds the clients that staff matched
+    by hand; they replace the automatic ones, and NULL means that there is none.
+    ``corrections`` (participant_id, program_entered) says which program a client
+    entered, or ``Not Reenrolled``.  Clients with a correction and no referral get a
+    row of their own.  Clients who first enrol after the window are left out.
+    """
+    by_hand = matches.select("submission_id", F.col("participant_id").alias("matched"), F.lit(True).alias("manual")).distinct()
+    referred = referral_review(ctx).select("submission_id", "decision", "decision_date", "participant_id").join(
+        by_hand, "submission_id", "left").withColumn(
+        "participant_id", F.when(F.col("manual"), F.col("matched")).otherwise(F.col("participant_id"))).select(
+        "submission_id", "decision", "decision_date", "participant_id", "manual").distinct()
+    entered = corrections.filter(F.col("participant_id").isNotNull()).select("participant_id", "program_entered").distinct()
+    first = enrollment_stints(ctx).groupBy("participant_id").agg(F.min("stint_start").alias("first_start"))
+    merged = referred.join(entered, "participant_id", "full").join(first, "participant_id", "left").filter(
+        F.col("first_start").isNull() | (F.col("first_start") <= dlit(ctx.t2)))
+    internal = F.col("submission_id").isNull()
+    source = (F.when(internal, "correction").when(F.col("participant_id").isNull(), "none")
+              .when(F.col("manual"), "manual").otherwise("automatic"))
+    status = (F.when(is_("program_entered", "not reenrolled"), "Never Reenrolled")
+              .when(F.col("first_start").isNull(), "Never Enrolled")
+              .when(F.col("first_start") < dlit(ctx.t1), "Reopened Client").otherwise("New Client"))
+    return merged.select(
+        "submission_id", "participant_id", F.when(internal, "Internal Referral").otherwise(F.col("decision")).alias("decision"),
+        "decision_date", source.alias("client_source"), "program_entered", status.alias("first_enrolled"))
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB SQL for the default window 2025-01-01 .. 2025-12-31.
 

@@ -102,6 +102,8 @@ METRICS: dict[str, Callable[..., DataFrame]] = {
     "legal_tally": legal.legal_tally,
     "rearrest_counts": legal.rearrest_counts,
     "rearrest_details": legal.rearrest_details,
+    "rearrest_crosstab": legal.rearrest_crosstab,
+    "rearrest_free_share": legal.rearrest_free_share,
     "rjcc_outcomes": legal.rjcc_outcomes,
     "highest_charges": legal.highest_charges,
     "attorney_caseloads": legal.attorney_caseloads,
@@ -135,6 +137,7 @@ METRICS: dict[str, Callable[..., DataFrame]] = {
     "new_client_schooling_gender": funders.new_client_schooling_gender,
     "new_client_age_gender": funders.new_client_age_gender,
     "partner_linkages": funders.partner_linkages,
+    "grant_staff_time": funders.grant_staff_time,
     "service_roster": engagement.service_roster,
     "service_roster_pathway": engagement.service_roster_pathway,
     "intake_closure_info": engagement.intake_closure_info,

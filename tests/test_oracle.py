@@ -122,6 +122,9 @@ CASES = [
     ("client_top_outcomes", jobs.client_top_outcomes, legal.CLIENT_TOP_OUTCOMES_SQL),
     ("plan_goal_improvement", jobs.plan_goal_improvement, assessments.PLAN_GOAL_IMPROVEMENT_SQL),
     ("service_roster_pathway", jobs.service_roster_pathway, engagement.SERVICE_ROSTER_PATHWAY_SQL),
+    ("rearrest_crosstab", jobs.rearrest_crosstab, legal.REARREST_CROSSTAB_SQL),
+    ("rearrest_free_share", jobs.rearrest_free_share, legal.REARREST_FREE_SHARE_SQL),
+    ("grant_staff_time", jobs.grant_staff_time, funders.GRANT_STAFF_TIME_SQL),
     ("report_periods", jobs.report_periods, reports.GRANT_PERIODS_SQL),
 ]
 
