@@ -465,6 +465,17 @@ def grant_projection(spark: SparkSession, data_dir: str, grant_type: str = funde
                                     grant_end, as_of, specs)
 
 
+def grant_calendar_projections(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, **kw) -> DataFrame:
+    return reports.calendar_projections(_ctx(spark, data_dir, as_of=as_of), **kw)
+
+
+def template_resume(spark: SparkSession, data_dir: str, output_root: Optional[str] = None, **kw) -> DataFrame:
+    """Results are kept apart by window and by the state of the source files."""
+    ctx = _ctx(spark, data_dir, **_window(kw))
+    key = store.params_key(t1=ctx.t1, t2=ctx.t2, as_of=ctx.as_of, sources=store.files_key(spark, data_dir))
+    return reports.template_resume(ctx, f"{output_root or store.default_output_root(spark)}/template_report/{key}")
+
+
 def funder_quarterly_report(spark: SparkSession, data_dir: str, grant_type: str = funders.DEFAULT_GRANT,
                             t1="2025-10-01", t2="2025-12-31", grant_start=DEFAULT_T1, neighborhoods=(),
                             output_root: Optional[str] = None, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -114,9 +114,8 @@ def linkage_share(ctx: Context, timeframe: bool = True, new_threshold: int = 45,
         "pct_linked", ratio("linked_clients", "clients"))
 
 
-def _linkage_filters(df: DataFrame, ctx: Context, timeframe: bool, link_started: bool, link_ongoing: bool) -> DataFrame:
-    if timeframe:
-        df = df.filter(in_window("linked_date", ctx.t1, ctx.t2))
+def linkage_filters(df: DataFrame, link_started: bool, link_ongoing: bool) -> DataFrame:
+    """Only linkages that started, or that started and have not ended."""
     if link_started:
         df = df.filter(F.col("start_date").isNotNull())
     if link_ongoing:
@@ -124,20 +123,26 @@ def _linkage_filters(df: DataFrame, ctx: Context, timeframe: bool, link_started:
     return df
 
 
+def tally_label(group_by: str) -> F.Column:
+    """The label a linkage is counted under; an internal one counts under its program instead of its type."""
+    if group_by not in ("linkage_type", "internal_external", "linkage_org"):
+        raise ValueError(f"unknown group_by {group_by!r}")
+    value = F.col(group_by)
+    if group_by == "linkage_type":
+        value = F.when(is_("internal_external", "internal"), F.col("internal_program")).otherwise(value)
+    return label_null_only(value)
+
+
 def linkage_tally(ctx: Context, group_by: str = "linkage_type", timeframe: bool = True,
                   link_started: bool = False, link_ongoing: bool = False) -> DataFrame:
     """Staff-initiated linkages since the client's latest stint began, by type,
     internal or external, or partner."""
-    if group_by not in ("linkage_type", "internal_external", "linkage_org"):
-        raise ValueError(f"unknown group_by {group_by!r}")
     stint = latest_stint(ctx).join(cohort_clients(ctx), "participant_id", "left_semi")
     links = staff_linkages(ctx).join(stint, "participant_id").filter(
         (F.col("linked_date") <= dlit(ctx.t2)) & (F.col("one_stint") | (F.col("linked_date") >= F.col("stint_start"))))
-    links = _linkage_filters(links, ctx, timeframe, link_started, link_ongoing)
-    value = F.col(group_by)
-    if group_by == "linkage_type":
-        value = F.when(is_("internal_external", "internal"), F.col("internal_program")).otherwise(value)
-    return links.groupBy(label_null_only(value).alias("group_value")).agg(
+    if timeframe:
+        links = links.filter(in_window("linked_date", ctx.t1, ctx.t2))
+    return linkage_filters(links, link_started, link_ongoing).groupBy(tally_label(group_by).alias("group_value")).agg(
         F.count_distinct("linkage_id").alias("linkages"), F.count_distinct("participant_id").alias("clients"))
 
 
@@ -145,8 +150,9 @@ def linkage_total(ctx: Context, timeframe: bool = True, just_cm: bool = False, l
                   link_ongoing: bool = False) -> DataFrame:
     """One count of staff-initiated linkages and of linked clients in the cohort."""
     clients = service_rows(ctx, "case management").select("participant_id").distinct() if just_cm else cohort_clients(ctx)
-    links = _linkage_filters(staff_linkages(ctx), ctx, timeframe, link_started, link_ongoing).join(
-        clients, "participant_id", "left_semi")
+    links = linkage_filters(staff_linkages(ctx), link_started, link_ongoing).join(clients, "participant_id", "left_semi")
+    if timeframe:
+        links = links.filter(in_window("linked_date", ctx.t1, ctx.t2))
     return links.agg(F.count_distinct("linkage_id").alias("linkages"),
                      F.count_distinct("participant_id").alias("clients"))
 

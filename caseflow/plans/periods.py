@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 
 from ..context import Context
 from ..functions.columns import in_window, is_, is_yes, label, label_null_only, norm, overlaps, ratio, sorted_list
-from .cohorts import COHORT_COLUMNS
+from .cohorts import COHORT_COLUMNS, latest_stint, staff_linkages
 from .enrollment import DIMENSIONS, _dims
+from .linkages import linkage_filters, tally_label
 
 PERIOD_COLUMNS = ["period", "p1", "p2"]
 
@@ -41,6 +42,8 @@ def explode_periods(df: DataFrame, periods, cond) -> DataFrame:
 
 
 def period_table(ctx: Context, periods) -> DataFrame:
+    if isinstance(periods, DataFrame):
+        return periods.select("period")
     return ctx.spark.createDataFrame([(lab,) for lab, _, _ in periods], "period string")
 
 
@@ -48,32 +51,60 @@ def _range(periods):
     return min(p[1] for p in periods), max(p[2] for p in periods)
 
 
+def grant_terms(ctx: Context, phases: Column) -> DataFrame:
+    """Periods as a table instead of a list: one for each grant of the calendar and phase.
+
+    ``phases`` is an array of (phase, p1, p2), with NULL as p1 for the grant's start.
+    The metrics in :data:`BY_TERM` accept this table, and each of its periods then has
+    the cohort of its own grant, whatever the number of grants.
+    """
+    return ctx.grant_calendar.filter(F.col("grant_start").isNotNull()).withColumn("_p", F.explode(phases)).select(
+        F.concat_ws(" ", "calendar_id", "_p.phase").alias("period"), F.coalesce("_p.p1", "grant_start").alias("p1"),
+        F.col("_p.p2").alias("p2"), norm("grant_type").alias("term_grant")).filter(F.col("p1") <= F.col("p2"))
+
+
+def dated_in_periods(facts: DataFrame, clients: DataFrame, periods, date: str) -> DataFrame:
+    """The ``facts`` of the clients (by period), once for each period that holds their ``date``."""
+    if isinstance(periods, DataFrame):
+        return facts.join(clients, "participant_id").filter(in_window(date, F.col("p1"), F.col("p2"))).drop("p1", "p2", date)
+    lo, hi = _range(periods)
+    rows = explode_periods(facts.filter(in_window(date, lo, hi)), periods,
+                           lambda p: (F.col(date) >= p["p1"]) & (F.col(date) <= p["p2"])).drop("p1", "p2", date)
+    return rows.join(clients, ["period", "participant_id"], "left_semi")
+
+
 def cohort_by_period(ctx: Context, periods, grant: Optional[str] = None) -> DataFrame:
     """The window cohort (or a grant cohort) of every period, with ``period``,
     ``p1`` and ``p2`` columns, built with one join of the sources."""
-    key = ("cohort_by_period", tuple(periods), grant)
+    by_term = isinstance(periods, DataFrame)
+    key = ("cohort_by_period", periods.semanticHash() if by_term else tuple(periods), grant)
 
     def build():
-        lo, hi = _range(periods)
-        programs = ctx.programs.select(
-            "program_id", "participant_id", "program_type", "program_start", "program_end").filter(
-            overlaps("program_start", "program_end", lo, hi))
+        programs = ctx.programs.select("program_id", "participant_id", "program_type", "program_start", "program_end")
+        if not by_term:
+            programs = programs.filter(overlaps("program_start", "program_end", *_range(periods)))
         services = ctx.services.select("service_id", "program_id", "service_type", "service_start", "service_end")
         fundings = ctx.fundings.select("grant_id", "service_id", "grant_type", F.col("grant_start").alias("_gs"),
                                        F.col("grant_end").alias("_ge"))
         people = ctx.participants.select("participant_id", "first_name", "last_name", "birth_date", "gender", "race")
         base = programs.join(services, "program_id", "left").join(fundings, "service_id", "left").join(
             people, "participant_id", "left")
-        rows = explode_periods(base, periods, lambda p: overlaps("program_start", "program_end", p["p1"], p["p2"])
-                               & overlaps("service_start", "service_end", p["p1"], p["p2"]))
+        def enrolled(p1, p2):
+            return overlaps("program_start", "program_end", p1, p2) & overlaps("service_start", "service_end", p1, p2)
+
+        if by_term:
+            rows = base.join(periods, norm("grant_type") == F.col("term_grant")).filter(
+                enrolled(F.col("p1"), F.col("p2")) & overlaps("_gs", "_ge", F.col("p1"), F.col("p2")))
+        else:
+            rows = explode_periods(base, periods, lambda p: enrolled(p["p1"], p["p2"]))
         live = overlaps("_gs", "_ge", F.col("p1"), F.col("p2"))
         rows = rows.select(
             *PERIOD_COLUMNS, *[c for c in COHORT_COLUMNS if c not in ("grant_type", "grant_start", "grant_end")],
             F.when(live, F.col("grant_type")).alias("grant_type"), F.when(live, F.col("_gs")).alias("grant_start"),
             F.when(live, F.col("_ge")).alias("grant_end")).select(*PERIOD_COLUMNS, *COHORT_COLUMNS)
-        if grant is None:
+        if grant is None and not by_term:
             return rows
-        g = rows.filter(is_("grant_type", grant))
+        g = rows if by_term else rows.filter(is_("grant_type", grant))
         per_client = Window.partitionBy("period", "participant_id")
         discharged = (F.when(in_window("program_end", F.col("p1"), F.col("p2")), F.lit("program"))
                       .when(in_window("service_end", F.col("p1"), F.col("p2"))
@@ -135,13 +166,10 @@ def enrollment_flow(ctx: Context, periods, grant=None) -> DataFrame:
 
 def session_tally(ctx: Context, periods, grant=None, session_type: str = "Case Management") -> DataFrame:
     clients = cohort_by_period(ctx, periods, grant).filter(is_("service_type", session_type)).select(
-        "period", "participant_id").distinct()
-    lo, hi = _range(periods)
-    sess = ctx.contact_sessions.filter(is_("service_type", session_type) & in_window("session_date", lo, hi)).select(
+        *PERIOD_COLUMNS, "participant_id").distinct()
+    sess = ctx.contact_sessions.filter(is_("service_type", session_type)).select(
         "participant_id", "session_id", "session_date", is_yes("successful_contact").alias("ok"))
-    sess = explode_periods(sess, periods, lambda p: (F.col("session_date") >= p["p1"])
-                           & (F.col("session_date") <= p["p2"])).drop("p1", "p2", "session_date")
-    rows = clients.unionByName(sess.join(clients, ["period", "participant_id"], "left_semi"), allowMissingColumns=True)
+    rows = clients.unionByName(dated_in_periods(sess, clients, periods, "session_date"), allowMissingColumns=True)
     seen = F.col("session_id").isNotNull()
     counts = rows.groupBy("period").agg(
         F.count_distinct("participant_id").alias("clients_in_service"),
@@ -340,25 +368,25 @@ def linkage_total(ctx: Context, periods, grant=None, timeframe: bool = True, jus
     rows = cohort_by_period(ctx, periods, grant)
     if just_cm:
         rows = rows.filter(is_("service_type", "case management"))
-    clients = rows.select("period", "participant_id").distinct()
-    links = ctx.linkages.filter(is_("client_initiated", ctx.settings.staff_label)).select(
-        "linkage_id", "participant_id", "linked_date", "start_date", "end_date")
-    if link_started:
-        links = links.filter(F.col("start_date").isNotNull())
-    if link_ongoing:
-        links = links.filter(F.col("start_date").isNotNull() & F.col("end_date").isNull())
-    if timeframe:
-        lo, hi = _range(periods)
-        links = explode_periods(links.filter(in_window("linked_date", lo, hi)), periods,
-                                lambda p: (F.col("linked_date") >= p["p1"]) & (F.col("linked_date") <= p["p2"]))
-    else:
-        links = explode_periods(links, periods, lambda p: F.lit(True))
-    linked = links.join(clients, ["period", "participant_id"], "left_semi")
+    clients = rows.select(*PERIOD_COLUMNS, "participant_id").distinct()
+    links = linkage_filters(staff_linkages(ctx), link_started, link_ongoing).select("linkage_id", "participant_id", "linked_date")
+    linked = dated_in_periods(links, clients, periods, "linked_date") if timeframe else links.join(clients, "participant_id")
     counts = linked.groupBy("period").agg(F.count_distinct("linkage_id").alias("linkages"),
                                           F.count_distinct("participant_id").alias("clients"))
     return _fill(ctx, periods, counts, ["linkages", "clients"]).select("period", "linkages", "clients")
 
 
+def linkage_tally(ctx: Context, periods, grant=None, group_by: str = "linkage_type", timeframe: bool = True,
+                  link_started: bool = False, link_ongoing: bool = False) -> DataFrame:
+    since = linkage_filters(staff_linkages(ctx).join(latest_stint(ctx), "participant_id"), link_started, link_ongoing).filter(
+        F.col("one_stint") | (F.col("linked_date") >= F.col("stint_start")))
+    links = since.join(_client_periods(ctx, periods, grant), "participant_id").filter(F.col("linked_date") <= F.col("p2"))
+    if timeframe:
+        links = links.filter(F.col("linked_date") >= F.col("p1"))
+    return links.groupBy("period", tally_label(group_by).alias("group_value")).agg(
+        F.count_distinct("linkage_id").alias("linkages"), F.count_distinct("participant_id").alias("clients"))
+
+
 def _grant_clients(ctx: Context, periods, grant, grant_type) -> DataFrame:
     from .funders import DEFAULT_GRANT
     g = cohort_by_period(ctx, periods, grant_type or grant or DEFAULT_GRANT)
@@ -563,6 +591,7 @@ MULTI_PERIOD = {
     "enrollment_bundles": enrollment_bundles,
     "program_exclusivity": program_exclusivity,
     "linkage_total": linkage_total,
+    "linkage_tally": linkage_tally,
     "enrollment_counts": enrollment_counts,
     "enrollment_flow": enrollment_flow,
     "session_tally": session_tally,
@@ -570,3 +599,7 @@ MULTI_PERIOD = {
     "incident_type_tally": incident_type_tally,
     "legal_tally": legal_tally,
 }
+
+# Those that also take a table of grant terms as their periods.
+BY_TERM = ("enrollment_counts", "enrollment_flow", "enrollment_bundles", "program_exclusivity", "race_gender_counts",
+           "session_tally", "linkage_tally", "linkage_total", "grant_enrollment", "grant_demographics")

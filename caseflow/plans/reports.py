@@ -14,12 +14,13 @@ from __future__ import annotations
 
 import datetime as dt
 import inspect
+import json
 import uuid
 from dataclasses import dataclass, replace
 from functools import reduce
 from typing import Callable, Iterable, Mapping, Optional, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -456,40 +457,70 @@ DEFAULT_PROJECTION_METRICS = (
 )
 
 
+def _side_by_side_phases(rows: DataFrame, keys: Sequence[str], month_end: dt.date) -> DataFrame:
+    """Long rows of the phases in ``period`` put side by side, with the grant's value projected to its end.
+
+    ``rows`` also has the grant's grant_start and grant_end.  Ratios are not projected.
+    """
+    phases = rows.groupBy(*keys, "metric", "row_key", "measure", "grant_start", "grant_end").pivot(
+        "period", ["month", "quarter", "grant"]).agg(F.sum("value"))
+    value = lambda phase: F.coalesce(F.col(phase), F.lit(0.0))
+    end = F.lit(month_end)
+    elapsed, total = F.datediff(end, "grant_start"), F.datediff("grant_end", "grant_start")
+    projected = (F.when(is_ratio("measure") | F.col("grant_end").isNull() | (elapsed <= 0), F.lit(None))
+                 .when(end > F.col("grant_end"), value("grant")).otherwise(value("grant") * total / elapsed))
+    return phases.select(
+        *keys, "metric", "row_key", "measure", value("month").alias("month_value"), value("quarter").alias("quarter_value"),
+        value("grant").alias("grant_value"), F.bround(projected, 0).cast("bigint").alias("projection"))
+
+
+def _phase_rows(ctx: Context, grant_type: str, grant_start, as_of, specs: Sequence[MetricSpec]) -> list[DataFrame]:
+    """Long rows of each metric on one grant's cohort for each phase that does not end before it starts."""
+    phases = [p for p in projection_phases(as_of, grant_start) if p[1] <= p[2]]
+    contexts = [(phase, ctx.with_window(t1, t2, grant=grant_type)) for phase, t1, t2 in phases]
+    return [to_long(spec.run(c), grant_type, spec.sheet, spec.metric, phase) for phase, c in contexts for spec in specs]
+
+
 def grant_projection(ctx: Context, grant_type: str, grant_start, grant_end, as_of=None,
                      specs=DEFAULT_PROJECTION_METRICS) -> DataFrame:
     """Each metric for last month, this quarter and the grant so far, side by
     side, with the whole-grant value projected to the grant's end."""
-    specs = as_specs(specs)
     as_of = as_date(as_of) if as_of is not None else ctx.as_of
-    gs, ge = as_date(grant_start), as_date(grant_end)
-    phases = projection_phases(as_of, gs)
-    parts = []
-    for phase, t1, t2 in phases:
-        pctx = ctx.with_window(t1, t2, grant=grant_type)
-        for spec in specs:
-            parts.append(to_long(spec.run(pctx), grant_type, spec.sheet, spec.metric, phase))
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
-    wide = rows.groupBy("metric", "row_key", "measure").pivot("period", ["month", "quarter", "grant"]).agg(
-        F.sum("value"))
-    month_end = phases[0][2]
-    total_days = (ge - gs).days
-    elapsed = (month_end - gs).days
-    g = F.coalesce(F.col("grant"), F.lit(0.0))
-    if month_end < gs or elapsed <= 0:
-        proj = F.lit(None).cast("bigint")
-    elif month_end > ge:
-        proj = F.bround(g, 0).cast("bigint")
-    else:
-        proj = F.bround(g * F.lit(total_days) / F.lit(elapsed), 0).cast("bigint")
-    ratio_measure = is_ratio("measure")
-    return wide.select(
-        "metric", "row_key", "measure",
-        F.coalesce(F.col("month"), F.lit(0.0)).alias("month_value"),
-        F.coalesce(F.col("quarter"), F.lit(0.0)).alias("quarter_value"), g.alias("grant_value"),
-        F.when(ratio_measure, F.lit(None).cast("bigint")).otherwise(proj).alias("projection"))
+    rows = reduce(DataFrame.unionByName, _phase_rows(ctx, grant_type, grant_start, as_of, as_specs(specs)))
+    term = rows.withColumn("grant_start", F.lit(as_date(grant_start))).withColumn(
+        "grant_end", F.lit(None if grant_end is None else as_date(grant_end)).cast("date"))
+    return _side_by_side_phases(term, [], as_of.replace(day=1) - dt.timedelta(days=1))
+
+
+CALENDAR_METRICS = tuple((q, q) for q in ("enrollment_counts", "race_gender_counts", "linkage_tally", "session_tally"))
+
+
+def calendar_projections(ctx: Context, metrics=CALENDAR_METRICS) -> DataFrame:
+    """:func:`grant_projection` of every grant in the calendar at once.
+
+    ``metrics`` lists (metric, query, params).  Each row of the sources carries the terms
+    of the grants that pay for it, so one plan serves all grants.  Queries
+    without such a form run once per grant and phase; the calendar is a worksheet of a
+    few lines.  A grant without a start gives no rows.
+    """
+    from .periods import BY_TERM, MULTI_PERIOD, grant_terms
+    specs = as_specs([("", *m) for m in metrics])
+    (_, month, end), (_, quarter, _), _ = projection_phases(ctx.as_of, ctx.as_of)
+    phase = lambda name, start: F.struct(F.lit(name).alias("phase"), F.lit(start).cast("date").alias("p1"), F.lit(end).alias("p2"))
+    terms = grant_terms(ctx, F.array(phase("month", month), phase("quarter", quarter), phase("grant", None)))
+    shared = [s for s in specs if s.query in BY_TERM and "grant_type" not in (s.params or {})]
+    parts = [to_long(MULTI_PERIOD[s.query](ctx, terms, None, **dict(s.params or {})), None, "", s.metric, None) for s in shared]
+    single = [s for s in specs if s not in shared]
+    if single:
+        for r in ctx.grant_calendar.filter(F.col("grant_start").isNotNull()).collect():
+            parts += [rows.withColumn("period", F.concat(F.lit(f"{r.calendar_id} "), "period"))
+                      for rows in _phase_rows(ctx, r.grant_type, r.grant_start, ctx.as_of, single)]
+    if not parts:
+        raise ValueError("name at least one metric")
+    rows = reduce(DataFrame.unionByName, parts).withColumn("calendar_id", F.substring_index("period", " ", 1).cast("bigint"))
+    calendar = ctx.grant_calendar.select("calendar_id", "grant_type", "grant_start", "grant_end")
+    return _side_by_side_phases(rows.withColumn("period", F.substring_index("period", " ", -1)).join(calendar, "calendar_id"),
+                                ["calendar_id", "grant_type"], end)
 
 
 # ---------------------------------------------------------------- report bundles
@@ -576,27 +607,32 @@ EVERYONE = "All"
 
 
 def _with_grant_types(ctx: Context, sheet: DataFrame) -> DataFrame:
-    """``sheet`` with each grant_name, typed as a grant type or any alias, replaced by the grant type."""
+    """``sheet`` with each grant_name, typed as a grant type or any alias, replaced by the grant type.
+    Column ``grant_type`` has the same, but NULL for a name that the calendar does not know."""
     names = F.concat(F.array("grant_type"), F.coalesce("aliases", F.array().cast("array<string>")))
     known = ctx.grant_calendar.select("grant_type", F.explode(names).alias("alias")).groupBy(norm("alias").alias("alias")).agg(
         F.min("grant_type").alias("known"))
     typed = F.coalesce(norm("grant_name"), F.lit(""))
     return sheet.join(known, typed == F.col("alias"), "left").withColumn(
-        "grant_name", F.when(typed.isin("", EVERYONE.lower()), EVERYONE).otherwise(F.coalesce("known", F.trim("grant_name")))
-    ).drop("alias", "known")
+        "grant_type", F.when(typed.isin("", EVERYONE.lower()), EVERYONE).otherwise(F.col("known"))).withColumn(
+        "grant_name", F.coalesce("grant_type", F.trim("grant_name"))).drop("alias", "known")
 
 
-def worksheet_template(ctx: Context) -> DataFrame:
-    """The worksheet ``report_template`` in the form :func:`template_report`
-    takes, with one row per line and tab, besides template_id and narrative_number."""
+def _parameters() -> F.Column:
+    """The parameters of a template line as a JSON object; numbers and truth values lose their quotes."""
     text = lambda p: F.regexp_replace(F.to_json(F.struct(p["value"].alias("v"))), r'^[{]"v":|[}]$', "")
     plain = lambda p: F.lower(F.trim(p["value"])).rlike(r"^(true|false|-?(0|[1-9][0-9]*)([.][0-9]+)?)$")
     pair = lambda p: F.concat(F.lit('"'), p["name"], F.lit('":'), F.when(plain(p), F.lower(F.trim(p["value"]))).otherwise(text(p)))
-    params = F.concat(F.lit("{"), F.array_join(F.transform("parameters", pair), ","), F.lit("}"))
+    return F.coalesce(F.concat(F.lit("{"), F.array_join(F.transform("parameters", pair), ","), F.lit("}")), F.lit("{}"))
+
+
+def worksheet_template(ctx: Context) -> DataFrame:
+    """The worksheet ``report_template`` in the form :func:`template_report`
+    takes, with one row per line and tab, besides template_id and narrative_number."""
     tab = F.explode(F.array_distinct(F.transform(F.split("where_used", ","), lambda t: F.lower(F.trim(t)))))
     return _with_grant_types(ctx, ctx.report_template).select(
         "template_id", "grant_name", tab.alias("tab"), F.trim("metric").alias("metric"), F.trim("query").alias("query"),
-        F.coalesce(params, F.lit("{}")).alias("params"), "report_row", "narrative_number")
+        _parameters().alias("params"), "report_row", "narrative_number")
 
 
 def _each_template(template: DataFrame, run: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
@@ -641,7 +677,6 @@ def template_report(ctx: Context, template: DataFrame, aliases: Optional[DataFra
     The template is a handful of lines, so its rows are read to plan the
     metric runs; the metric results stay distributed.
     """
-    import json
     t = template
     if aliases is not None:
         t = t.join(aliases.withColumnRenamed("alias", "grant_name"), "grant_name", "left").withColumn(
@@ -689,6 +724,61 @@ def _expand_report_rows(t: DataFrame) -> DataFrame:
         F.array_join(F.array_sort(F.collect_set("n")), ", ").alias("report_rows"), F.min("n").alias("first_row")).filter(F.col("first_row").isNotNull())
 
 
+LINE_SCHEMA = "line_id long, grant_type string, line_number int, metric string, row_key string, measure string, value double"
+
+
+def template_lines(ctx: Context) -> DataFrame:
+    """The lines of the worksheet ``report_template``, numbered within each template and grant.
+
+    ``problem`` says why a line cannot run: its grant or query is unknown, or its query
+    reports on a grant and the line names none.
+    """
+    known = F.col("query").isin(*METRICS)
+    takes_grant = F.col("query").isin(*(q for q, f in METRICS.items() if "grant_type" in inspect.signature(f).parameters))
+    problem = (F.when(F.col("grant_type").isNull(), "unknown grant").when(~known, "unknown query")
+               .when(takes_grant & (F.col("grant_type") == EVERYONE), "no grant"))
+    place = Window.partitionBy("template_id", "grant_type").orderBy("line_id")
+    return _with_grant_types(ctx, ctx.report_template).withColumn("query", F.trim("query")).select(
+        "line_id", "grant_type", F.row_number().over(place).alias("line_number"), F.trim("metric").alias("metric"), "query",
+        _parameters().alias("params"), problem.alias("problem"))
+
+
+def template_resume(ctx: Context, output: str) -> DataFrame:
+    """Finish the template report stored in ``output``: run the lines that it lacks, and append them.
+
+    Every line that ran leaves a row without a measure, so one whose query gave no rows
+    counts as done too.  All missing lines are written at once; a run that stops leaves none
+    of them.  Lines that cannot run are listed with the reason in ``<output>_problems``.
+    """
+    lines = template_lines(ctx)
+    lines.filter("problem IS NOT NULL").write.mode("overwrite").parquet(f"{output}_problems")
+    missing = lines.filter("problem IS NULL").drop("problem")
+    if store.exists(ctx.spark, output):
+        missing = missing.join(ctx.spark.read.schema(LINE_SCHEMA).parquet(output).select("line_id").distinct(), "line_id", "left_anti")
+    runs: dict = {}  # lines that ask for the same figures share one run
+    for line in missing.collect():
+        runs.setdefault((line.grant_type, line.query, line.params), []).append(line)
+    contexts: dict = {}
+    parts = []
+    for (grant, query, params), asking in runs.items():
+        if grant not in contexts:
+            contexts[grant] = _period_context(ctx, ctx.t1, ctx.t2, None if grant == EVERYONE else grant)
+        figures = to_long(MetricSpec("", "", query, json.loads(params)).run(contexts[grant]), grant, "", "", "")
+        labels = F.array(*(F.struct(F.lit(x.line_id).alias("line_id"), F.lit("all" if grant == EVERYONE else grant).alias("grant_type"),
+                                    F.lit(x.line_number).alias("line_number"), F.lit(x.metric).alias("metric")) for x in asking))
+        done = ctx.spark.range(1).select(*(F.lit(None).cast(t).alias(n) for n, t in [("row_key", "string"), ("measure", "string"), ("value", "double")]))
+        parts.append(figures.select("row_key", "measure", "value").unionByName(done).select(F.inline(labels), "*"))
+    if parts:
+        try:
+            reduce(DataFrame.unionByName, parts).write.mode("append").parquet(output)
+        finally:
+            for c in contexts.values():
+                c.release()
+    elif not store.exists(ctx.spark, output):
+        return ctx.spark.createDataFrame([], LINE_SCHEMA)
+    return ctx.spark.read.schema(LINE_SCHEMA).parquet(output).filter("measure IS NOT NULL")
+
+
 def narrative_evidence(ctx: Context, report: DataFrame, template: DataFrame, narrative_key: DataFrame,
                        aliases: Optional[DataFrame] = None) -> DataFrame:
     """Attach each computed metric to every narrative question it supports.
