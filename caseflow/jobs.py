@@ -15,11 +15,13 @@ from typing import Optional
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .context import DEFAULT_AS_OF, DEFAULT_T1, DEFAULT_T2, Context
+from .context import DEFAULT_AS_OF, DEFAULT_T1, DEFAULT_T2, Context, as_date
 from .plans import (assessments, audits, cohorts, demographics, engagement, enrollment, funders, incidents, legal,
                     linkages, periods, referrals, reports, service_plans, sessions)
 from .plans.outputs import reported
 from .sources import clean, store
+from .sources.tables import read_export
+from .streaming import contacts
 
 
 def _ctx(spark: SparkSession, data_dir: str, t1=DEFAULT_T1, t2=DEFAULT_T2, as_of=DEFAULT_AS_OF,
@@ -33,8 +35,18 @@ def _window(kw: dict) -> dict:
 
 # ---------------------------------------------------------------- cohorts
 
-def window_cohort(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
-    return cohorts.window_cohort(_ctx(spark, data_dir, **_window(kw)), **kw)
+def _stored(ctx: Context, name: str, df: DataFrame, output_root: Optional[str]) -> DataFrame:
+    """``df`` from the table ``name`` under the output root, written unless it is already
+    there for this window and these source files.  ``store.read_versioned`` reads it again."""
+    root = (output_root or store.default_output_root(ctx.spark)) + "/tables"
+    key = store.params_key(t1=ctx.t1, t2=ctx.t2, as_of=ctx.as_of, sources=store.files_key(ctx.spark, ctx.tables.root))
+    return ctx.spark.read.parquet(store.write_versioned(ctx.spark, df, root, name, key)[0])
+
+
+def window_cohort(spark: SparkSession, data_dir: str, output_root: Optional[str] = None, **kw) -> DataFrame:
+    """The cohort table, written for the window."""
+    ctx = _ctx(spark, data_dir, **_window(kw))
+    return _stored(ctx, "window_cohort", cohorts.window_cohort(ctx), output_root)
 
 def core_program_cohort(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
     return reported("core_program_cohort", cohorts.core_program_cohort(_ctx(spark, data_dir, **_window(kw)), **kw))
@@ -424,14 +436,25 @@ def service_audit_export(spark: SparkSession, data_dir: str, label: str = "2025"
     return spark.read.parquet(path)
 
 
-def referral_review(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
-    return referrals.referral_review(_ctx(spark, data_dir, **_window(kw)))
+def referral_review(spark: SparkSession, data_dir: str, output_root: Optional[str] = None, **kw) -> DataFrame:
+    """The review; the clients that unmatched referrals may belong to are written to table ``referral_candidates``."""
+    ctx = _ctx(spark, data_dir, **_window(kw))
+    ctx.tables.use("referrals", read_export(spark, ctx.tables.path("referrals"), "referrals", "parquet"))
+    _stored(ctx, "referral_candidates", referrals.referral_candidates(ctx), output_root)
+    return referrals.referral_review(ctx)
 
 
 def referral_candidates(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
     return referrals.referral_candidates(_ctx(spark, data_dir, **_window(kw)))
 
 
+def contact_feed(spark: SparkSession, data_dir: str, output_root: Optional[str] = None, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Each source folder has a feed of its own, which goes on where the last call ended."""
+    key = store.params_key(source=data_dir, as_of=as_of)
+    return contacts.take_in(spark, f"{data_dir}/contact_sessions.parquet",
+                            f"{output_root or store.default_output_root(spark)}/contact_feed/{key}", as_date(as_of))
+
+
 # ---------------------------------------------------------------- reports
 
 DEFAULT_REPORT_SPECS = (

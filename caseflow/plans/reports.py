@@ -15,6 +15,7 @@ from __future__ import annotations
 import datetime as dt
 import inspect
 import json
+import logging
 import uuid
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -31,6 +32,8 @@ from . import (assessments, audits, cohorts, demographics, engagement, enrollmen
                linkages, referrals, service_plans, sessions)
 from .outputs import reported
 
+log = logging.getLogger(__name__)
+
 # Query name -> function of (context, **params).  Reports look metrics up here.
 METRICS: dict[str, Callable[..., DataFrame]] = {
     "window_cohort": cohorts.window_cohort,
@@ -748,10 +751,11 @@ def template_resume(ctx: Context, output: str) -> DataFrame:
 
     Every line that ran leaves a row without a measure, so one whose query gave no rows
     counts as done too.  All missing lines are written at once; a run that stops leaves none
-    of them.  Lines that cannot run are listed with the reason in ``<output>_problems``.
+    of them.  Lines that cannot run give no rows, and a warning names them.
     """
     lines = template_lines(ctx)
-    lines.filter("problem IS NOT NULL").write.mode("overwrite").parquet(f"{output}_problems")
+    for line in lines.filter("problem IS NOT NULL").orderBy("line_id").collect():
+        log.warning("template line %s (%s) left out: %s", line.line_id, line.metric, line.problem)
     missing = lines.filter("problem IS NULL").drop("problem")
     if store.exists(ctx.spark, output):
         missing = missing.join(ctx.spark.read.schema(LINE_SCHEMA).parquet(output).select("line_id").distinct(), "line_id", "left_anti")

@@ -157,6 +157,10 @@ class SourceTables:
             self._frames[name] = self.spark.read.parquet(self.path(name))
         return self._frames[name]
 
+    def use(self, name: str, df: DataFrame) -> None:
+        """Take ``df`` as the table ``name`` from now on."""
+        self._frames[name] = df
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS or name in WORKSHEETS:
             return self.get(name)

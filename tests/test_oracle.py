@@ -14,6 +14,7 @@ from caseflow.plans import (assessments, audits, cohorts, demographics, engageme
                             legal, linkages, referrals, reports, service_plans, sessions)
 from caseflow.sources import clean
 from caseflow.sources.tables import TABLE_NAMES, WORKSHEETS
+from caseflow.streaming import contacts
 
 CASES = [
     ("window_cohort", jobs.window_cohort, cohorts.WINDOW_COHORT_SQL),
@@ -125,6 +126,7 @@ CASES = [
     ("rearrest_crosstab", jobs.rearrest_crosstab, legal.REARREST_CROSSTAB_SQL),
     ("rearrest_free_share", jobs.rearrest_free_share, legal.REARREST_FREE_SHARE_SQL),
     ("grant_staff_time", jobs.grant_staff_time, funders.GRANT_STAFF_TIME_SQL),
+    ("contact_feed", jobs.contact_feed, contacts.CONTACT_FEED_SQL),
     ("report_periods", jobs.report_periods, reports.GRANT_PERIODS_SQL),
 ]
 

@@ -1,10 +1,12 @@
 """Reading and cleaning source exports."""
 
 import datetime as dt
+import os
 
 from helpers import make_ctx, rows
 
-from caseflow.sources import clean
+import caseflow.jobs as jobs
+from caseflow.sources import clean, store
 from caseflow.sources.tables import read_export, schema_of
 
 
@@ -40,3 +42,12 @@ def test_bad_rows_are_flagged_with_a_reason(spark):
                                                                                      dt.date(2026, 1, 15))
                                                      .alias("reason")).collect()}
     assert got == {1: "program_end before program_start", 2: "program_start more than a year after as_of", 3: None}
+
+
+def test_jobs_store_the_cohort_and_the_referrals_to_review(spark, data_dir, tmp_path):
+    folder, root = os.path.join(data_dir, "sf0.001"), str(tmp_path)
+    cohort = jobs.window_cohort(spark, folder, output_root=root)
+    assert store.read_versioned(spark, root + "/tables", "window_cohort").count() == cohort.count() > 0
+    assert jobs.window_cohort(spark, folder, output_root=root).inputFiles() == cohort.inputFiles()
+    jobs.referral_review(spark, folder, output_root=root)
+    assert "client_last_name" in store.read_versioned(spark, root + "/tables", "referral_candidates").columns

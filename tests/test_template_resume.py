@@ -26,7 +26,7 @@ def ctx(spark):
                           "parameters": [{"name": n, "value": v} for n, v in p]} for i, g, q, p in LINES])
 
 
-def test_lines_run_once_and_deleted_ones_come_back(spark, ctx, tmp_path):
+def test_lines_run_once_and_deleted_ones_come_back(spark, ctx, tmp_path, caplog):
     out = f"{tmp_path}/report"
     first = sorted(map(tuple, reports.template_resume(ctx, out).collect()), key=repr)
     chd = "program_type=CHD|service_type=|grant_type=".replace("CHD", "chd")
@@ -34,8 +34,8 @@ def test_lines_run_once_and_deleted_ones_come_back(spark, ctx, tmp_path):
         (1, "State VP", 1, "m1", chd, "clients"): 1.0, (3, "all", 1, "m3", chd, "clients"): 3.0,
         (5, "all", 3, "m5", "bundle=legal", "clients"): 2.0, (10, "all", 5, "m10", chd, "clients"): 3.0}
     assert {r[3] for r in first} == {"m1", "m2", "m3", "m4", "m5", "m10"}
-    problems = {(r.line_id, r.problem) for r in spark.read.parquet(f"{out}_problems").collect()}
-    assert problems == {(6, "unknown grant"), (7, "unknown query"), (8, "no grant")}
+    assert [(r.args[0], r.args[2]) for r in caplog.records if r.name == reports.__name__] == [
+        (6, "unknown grant"), (7, "unknown query"), (8, "no grant")]
 
     files = set(spark.read.parquet(out).inputFiles())
     assert sorted(map(tuple, reports.template_resume(ctx, out).collect()), key=repr) == first
