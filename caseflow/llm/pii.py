@@ -22,7 +22,7 @@ from caseflow.llm.shared import table, written
 
 #: Words before a value that name a credential.
 KEY_NAMES = "token|secret|password|passwd|pwd|api[_-]?key|access[_-]?key|private[_-]?key|bearer|credential"
-#: Such a word and the sign that gives it a value.
+#: Such a word and the sign that gives it a value, with at most nine blanks on either side.
 GIVEN = rf"(?i:{KEY_NAMES})[\"']?\s{{0,9}}[:=]{{1,2}}"
 #: Each starts a match only where a run of its characters starts, so long runs take linear time.
 PATTERNS = {
@@ -32,18 +32,30 @@ PATTERNS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
     # What a named credential is set to, of any length; else only long runs with digits.
     "secret": rf"(?<=[:=]\s{{0,9}}[\"']?)(?<={GIVEN}\s{{0,9}}[\"']?)(?![:=]|{GIVEN})[^\s\"']*[^\s\"'.,;:!?)\]}}>]"
-              rf"|(?<![A-Za-z0-9_+/=-])(?=[A-Za-z_+/=-]{{0,64}}[0-9])(?![A-Za-z0-9_+/=-]*?{GIVEN})[A-Za-z0-9_+/=-]{{20,}}+",
+              rf"|(?<![A-Za-z0-9_+/=-])(?=[A-Za-z_+/=-]*+[0-9])(?![A-Za-z0-9_+/=-]*?{GIVEN})[A-Za-z0-9_+/=-]{{20,}}+",
+    # A well-formed phone number that runs into further digits, with which it fails as a phone number.
+    "number": r"\+[0-9]{1,3}[ -]?\(?[0-9]{3}\)?[ -]?[0-9]{3}[ -]?[0-9]{4}(?![0-9])",
 }
 KINDS = list(PATTERNS)
+#: Kinds that only the classifier reports.
+ADDED = ("secret", "number")
 #: Words before a value that announce a way to reach a person, and such that announce something else.
 CONTACT_WORDS = "phone|tel|call|mobile|fax|mail|contact|card|visa|login|address"
 OTHER_WORDS = "version|release|isbn|issn|doi|figure|section|article|commit|revision|checksum|sha1|md5"
+#: Forms of access keys that services publish, so that scanners find them wherever they stand.
+KNOWN_KEYS = "^((AKIA|ASIA)[0-9A-Z]{16}|gh[oprsu]_[0-9A-Za-z]{36}|AIza[0-9A-Za-z_-]{35}|xox[abprs]-[0-9A-Za-z-]{10,})$"
+#: How far the labelers' reliabilities are held near the first belief. Most candidates are addresses that
+#: every labeler accepts or abstains on, so their votes alone say little about matches that fail their check.
+TRUST = 0.5
 #: Features that the classifier sees, each 0 or 1.
-FEATURES = ["valid", "assigned", "named", "announced", "other", "mixed", "long", *(f"is_{k}" for k in KINDS)]
+FEATURES = ["valid", "assigned", "named", "known", "announced", "other", "mixed", "long", *(f"is_{k}" for k in KINDS)]
 
 
 def candidates(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Every match with its place in code points: `id`, `text_hash`, `kind`, `start`, `end`, `value`, `before`."""
+    """Every match with its place in code points: `id`, `text_hash`, `kind`, `start`, `end`, `value`, `before`.
+
+    `before` is the context that the labelers see: 40 characters.
+    """
     text = F.col(text_col)
 
     def matches(kind: str, pattern: str) -> Column:
@@ -68,7 +80,8 @@ def valid(kind: Column, value: Column) -> Column:
     digits = F.regexp_replace(value, "[^0-9]", "")
     parts = F.forall(F.split(value, r"\."), lambda p: F.regexp_like(p, F.lit("^0*+([0-9]{0,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])$")))
     return (F.when(kind == "email", True).when(kind == "ip", parts).when(kind == "card", F.call_function("luhn_check", digits))
-            .when(kind == "phone", F.length(digits).between(10, 15))
+            .when(kind.isin("phone", "number"), F.length(digits).between(10, 15))
+            .when(F.regexp_like(value, F.lit(KNOWN_KEYS)), True)
             .when(F.length(value) < 20, F.regexp_like(value, F.lit(r"[0-9]{4}|[0-9].*\p{L}|\p{L}.*[0-9!@#$%^&*+=_~]")))
             .otherwise((F.length(digits) >= 4) & (F.length(digits) < F.length(value) - 2)))
 
@@ -80,6 +93,7 @@ def described(found: DataFrame) -> DataFrame:
         "valid": valid(F.col("kind"), F.col("value")),
         "assigned": F.regexp_like(near, F.lit(r"[:=]\s*[\"']?$")),
         "named": F.regexp_like(near, F.lit(rf"({KEY_NAMES})\W*$")),
+        "known": F.regexp_like("value", F.lit(KNOWN_KEYS)),
         "announced": F.regexp_like(near, F.lit(rf"\b({CONTACT_WORDS})\W*$")),
         "other": F.regexp_like(near, F.lit(rf"\b({OTHER_WORDS})\W*$")),
         "mixed": F.regexp_like("value", F.lit("[A-Za-z].*[0-9].*[A-Za-z].*[0-9]")),
@@ -92,9 +106,9 @@ def votes() -> dict[str, Column]:
     """1 for personal data, -1 against, 0 for no opinion."""
     yes = lambda name: F.col(name) == 1
     return {
-        "form": F.when(~yes("valid"), -1).when(~yes("is_secret") | yes("mixed") & yes("long"), 1).otherwise(0),
-        "words": F.when(yes("other"), -1).when(yes("named") | yes("announced"), 1).otherwise(0),
-        "context": F.when(yes("is_secret") & ~yes("assigned"), -1).when(yes("is_secret") | yes("announced"), 1).otherwise(0),
+        "form": F.when(~yes("valid"), -1).when(~yes("is_secret") | yes("known") | yes("mixed") & yes("long"), 1).otherwise(0),
+        "words": F.when(yes("other"), -1).when(yes("named") | yes("known") | yes("announced"), 1).otherwise(0),
+        "context": F.when(yes("is_secret") & ~yes("assigned") & ~yes("known"), -1).when(yes("is_secret") & yes("assigned") | yes("announced"), 1).otherwise(0),
     }
 
 
@@ -102,12 +116,13 @@ def classifier(rows: DataFrame) -> Column:
     """Log odds that a described candidate is personal data, learned from the labelers' votes on `rows`."""
     opinions = votes()
     patterns = rows.groupBy(*(v.alias(n) for n, v in opinions.items()), *FEATURES).count().collect()
-    prior, weights = fit([(tuple(r[: len(opinions)]), r["count"]) for r in patterns])
+    _, weights = fit([(tuple(r[: len(opinions)]), r["count"]) for r in patterns], good_share=0.5, trust=TRUST)
     if not patterns:
         return F.lit(-1.0)
     spark, examples = rows.sparkSession, []
     for r in patterns:
-        odds = 2.718281828459045 ** max(-30.0, min(30.0, prior + sum(w[v] for w, v in zip(weights, r))))
+        # The votes alone: most candidates being personal data does not make a failing one so.
+        odds = 2.718281828459045 ** max(-30.0, min(30.0, sum(w[v] for w, v in zip(weights, r))))
         for label, share in ((1.0, odds / (1 + odds)), (0.0, 1 / (1 + odds))):
             examples.append(F.struct(F.lit(label).alias("label"), F.lit(max(share * r["count"], 1e-9)).alias("weight"),
                                      F.array(*(F.lit(float(r[n])) for n in FEATURES)).alias("x")))
@@ -123,7 +138,7 @@ def spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
     and overlap no base span. Null and empty texts have none. Repeated rows share their spans.
     """
     found = written(described(candidates(docs, id_col, text_col)), "candidates")
-    base = (F.col("valid") == 1) & (F.col("kind") != "secret")
+    base = (F.col("valid") == 1) & ~F.col("kind").isin(*ADDED)
     judged = found.withColumn("base", base).withColumn("odds", classifier(found)).where("base OR odds >= 0")
     text = Window.partitionBy("id", "text_hash").orderBy("start", "end")
     earlier = F.max(F.when(F.col("base"), F.col("end"))).over(text.rowsBetween(Window.unboundedPreceding, -1))

@@ -83,18 +83,22 @@ def rules(m: str) -> dict[str, Column]:
     }
 
 
-def fit(patterns: list[tuple[tuple[int, ...], int]], rounds: int = 100) -> tuple[float, list[dict[int, tuple[float, float]]]]:
+def fit(patterns: list[tuple[tuple[int, ...], int]], rounds: int = 100, good_share: float = 0.8,
+        trust: float = 0.0) -> tuple[float, list[dict[int, tuple[float, float]]]]:
     """Log odds of a good text, and for each rule the log likelihood ratio of each vote.
 
-    Starts from the belief that a vote is right nine times in ten, which also fixes which class
-    is the good one. One made-up text of each kind keeps all probabilities above zero.
+    Starts from the belief that `good_share` are good and that a vote is right nine times in ten, which
+    also fixes which class is the good one. One made-up text of each kind keeps all probabilities above
+    zero. `trust` adds that many more for each real one, with votes as first believed; it holds the rules
+    near that belief where their votes alone would split the texts by something else.
     """
     n_rules = len(patterns[0][0]) if patterns else 0
     weights = [{-1: -math.log(9), 0: 0.0, 1: math.log(9)} for _ in range(n_rules)]
-    prior = math.log(4)
+    prior = math.log(good_share / (1 - good_share))
     total = sum(n for _, n in patterns)
+    believed = {-1: (0.06 * trust * total, 0.54 * trust * total), 0: (0.4 * trust * total,) * 2, 1: (0.54 * trust * total, 0.06 * trust * total)}
     for _ in range(rounds if total else 0):
-        good, seen = 1.0, [{v: [1.0, 1.0] for v in (-1, 0, 1)} for _ in range(n_rules)]
+        good, seen = 1.0, [{v: [1 + n for n in believed[v]] for v in (-1, 0, 1)} for _ in range(n_rules)]
         for votes, n in patterns:
             log_odds = prior + sum(w[v] for w, v in zip(weights, votes))
             p = 1 / (1 + math.exp(-max(-500, min(500, log_odds))))
