@@ -28,7 +28,7 @@ adult-x.test/de/3 adult-video.test/watch xxx-adult.test/cam www.free-xxx.test/1
 spam-farm.test/en/7 link-farm.test/1 seo-spam.test/links spam-links.test/page free-spam.test/x
 ads-track.test/en/5 track-ads.test/pixel ads-server.test/click www.ad-track.test/banner click-ads.test/go
 """.split()
-#: Made-up URLs that show what to keep.
+#: Made-up URLs that show what to keep. They outnumber the others, as ordinary sites do.
 ALLOWED = """
 www.city-library.test/en/12 blog.garden.test/2020/roses news.harbour.test/fr/88 university.test/research/physics
 www.school.test/de/4 museum.test/collection/page history.test/en/345 m.weather.test/forecast recipes.test/bread
@@ -37,6 +37,19 @@ tionble.test/de/612 ththan.test/en/369 edition.test/en/77 station.test/es/533 ww
 hospital.test/patients/visit parliament.test/bills/2021 science.test/article/99 travel-guide.test/en/lisbon
 open-source.test/docs/install music-school.test/lessons www.river-trust.test/about farm-museum.test/en/3
 track-and-field.test/results free-software.test/download town-hall.test/en/opening-hours www.weather-station.test/today
+en.encyclopedia.test/wiki/River de.encyclopedia.test/wiki/Fluss code.test/tools/editor code.test/login docs.python-guide.test/tutorial
+www.bakery.test www.dentist-in-town.test/contact www.law-firm.test/people forum.cycling.test/thread/81 shop.books.test/novels
+www.bank.test/accounts www.insurance.test/claims cinema.test/tonight theatre.test/season/2021 www.football-club.test/fixtures
+daily-paper.test/2019/07/04/election evening-post.test/sport/cricket radio.test/listen tv-guide.test/tonight magazine.test/issue/12
+www.ministry-of-health.test/advice county-council.test/waste police.test/report tax-office.test/forms embassy.test/visa
+college.test/courses/biology www.uni-north.test/~smith/papers journal.test/vol3/issue2 archive.test/abs/1234 conference.test/2022/program
+hotel-seaview.test/rooms airline.test/book railway.test/timetable car-hire.test/offers campsite.test/prices map.test/place/bridge
+software.test/download/linux hosting.test/support status.test/history api.test/v2/reference cloud-storage.test/pricing
+family-photos.test/albums my-kitchen.test/soup knitting.test/patterns birdwatching.test/owls chess-club.test/puzzles
+furniture.test/tables clothes.test/jackets phones.test/compare bicycles.test/repair garden-centre.test/tools supermarket.test/recipes
+charity.test/donate church.test/services www.animal-rescue.test/dogs volunteers.test/join refugees.test/help youth-centre.test/events
+video.test/watch music.test/artist/jones podcasts.test/episode/9 games.test/board-games social.test/profile/anna
+estate-agent.test/flats builder.test/kitchens plumber.test/emergency electrician.test/faq vet.test/opening-hours pharmacy.test/advice
 """.split()
 
 

@@ -55,3 +55,14 @@ def test_url_parts_rules_and_model(spark):
               "https://www.botanic-garden.info/en/5": "allow", "https://news.mountain-press.info/fr/2": "allow"}
     pages = spark.createDataFrame([(i, u) for i, u in enumerate(unseen)], "page_id long, url string")
     assert {r.id: r.verdict for r in urls.judge(pages, model, {}).collect()} == dict(enumerate(unseen.values()))
+
+
+def test_ordinary_sites_are_kept(spark):
+    sites = """github.com/apache/spark en.wikipedia.org/wiki/Tea www.bbc.co.uk/news www.essex.ac.uk/study www.nytimes.com/section/world
+    stackoverflow.com/questions/11 www.gov.uk/browse/tax arxiv.org/abs/1706.03762 www.spiegel.de/politik www.lemonde.fr/sport docs.python.org/3
+    www.nhs.uk/conditions/flu www.allrecipes.com/recipe/7 www.ikea.com/gb www.who.int/news medium.com/@anna/notes www.reuters.com/markets
+    www.rathaus-bonn.de www.adac.de/reise www.sussex.gov/libraries""".split()
+    pages = spark.createDataFrame([(i, f"https://{u}") for i, u in enumerate(sites)], "page_id long, url string")
+    judged = urls.judge(pages, urls.train(urls.labelled_urls(spark)), {}).collect()
+    assert [r.host for r in judged if r.verdict == "block"] == []
+    assert urls.judge(pages.limit(0), urls.train(urls.labelled_urls(spark)), {}).count() == 0
