@@ -260,6 +260,10 @@ def client_top_outcomes(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
 def stint_case_outcomes(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
     return legal.stint_case_outcomes(_ctx(spark, data_dir, **_window(kw)), **kw)
 
+
+def stint_outcome_counts(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
+    return legal.stint_outcome_counts(_ctx(spark, data_dir, **_window(kw)), **kw)
+
 def legal_tally(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
     return legal.legal_tally(_ctx(spark, data_dir, **_window(kw)), **kw)
 
@@ -473,6 +477,16 @@ def periodic_report(spark: SparkSession, data_dir: str, specs=DEFAULT_REPORT_SPE
                                    output=root + "/periodic_report")
 
 
+def quarters_side_by_side(spark: SparkSession, data_dir: str, specs=DEFAULT_REPORT_SPECS, start=DEFAULT_T1, end=DEFAULT_T2,
+                          interval: str = "quarter", grant: Optional[str] = None, output_root: Optional[str] = None,
+                          as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The report's metrics, written in long form and read with one value column per period."""
+    root = output_root or store.default_output_root(spark)
+    rows = reports.periodic_report(_ctx(spark, data_dir, start, end, as_of), specs, start, end, interval, grant,
+                                   output=root + "/quarterly_report")
+    return reports.side_by_side(rows, [p[0] for p in reports.report_periods(start, end, interval)])
+
+
 def report_resume(spark: SparkSession, data_dir: str, specs=DEFAULT_REPORT_SPECS, start=DEFAULT_T1,
                   end=DEFAULT_T2, interval: Optional[str] = "month", grant: Optional[str] = None,
                   output_root: Optional[str] = None, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -6,7 +6,7 @@
 
 from __future__ import annotations
 
-from typing import Optional, Sequence
+from typing import Optional, Sequence, Union
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,10 +54,18 @@ def in_scope(ctx: Context, cases: DataFrame, scope: str) -> DataFrame:
     return cases.filter(scopes[scope])
 
 
+def group_labels(group_col: Union[str, Sequence[str]]) -> list[Column]:
+    """The label of one column as ``group_value``, or those of several under their own names."""
+    if isinstance(group_col, str):
+        return [label_null_only(group_col).alias("group_value")]
+    return [label_null_only(c).alias(c) for c in group_col]
+
+
 def legal_case_metrics(ctx: Context, scope: str = "live", ranking: str = "severity",
-                       group_col: str = "class_prior_to_trial_plea", wide_col: Optional[str] = None) -> DataFrame:
+                       group_col: Union[str, Sequence[str]] = "class_prior_to_trial_plea",
+                       wide_col: Optional[str] = None) -> DataFrame:
     """Cohort clients' cases in a window scope, optionally reduced to each
-    client's most severe charge, counted by a chosen column.
+    client's most severe charge, counted by a chosen column or by several.
 
     With ``wide_col`` (violent, fel_reduction or class_type) the case count
     is split into three columns: cases whose value reads yes, felony or
@@ -70,7 +78,7 @@ def legal_case_metrics(ctx: Context, scope: str = "live", ranking: str = "severi
     elif ranking not in (None, "none"):
         raise ValueError(f"unknown ranking {ranking!r}")
     if wide_col is None:
-        return cases.groupBy(label_null_only(group_col).alias("group_value")).agg(
+        return cases.groupBy(*group_labels(group_col)).agg(
             F.count_distinct("mycase_id").alias("cases"), F.count_distinct("participant_id").alias("clients"))
     if wide_col not in WIDE_COLUMNS:
         raise ValueError(f"wide_col must be one of {WIDE_COLUMNS}")
@@ -80,7 +88,7 @@ def legal_case_metrics(ctx: Context, scope: str = "live", ranking: str = "severi
     yes = F.coalesce(v.rlike("yes|felony|reduced"), F.lit(False))
     no = F.coalesce(v.rlike("no|misdemeanor|remained"), F.lit(False))
     missing = F.col(wide_col).isNull() | F.coalesce(v.contains("missing"), F.lit(False))
-    return cases.groupBy(label_null_only(group_col).alias("group_value")).agg(
+    return cases.groupBy(*group_labels(group_col)).agg(
         F.count_distinct(F.when(yes, F.col("mycase_id"))).alias(wide_col),
         F.count_distinct(F.when(no & ~yes, F.col("mycase_id"))).alias(f"not_{wide_col}"),
         F.count_distinct(F.when(missing, F.col("mycase_id"))).alias("missing"))
@@ -89,6 +97,15 @@ def legal_case_metrics(ctx: Context, scope: str = "live", ranking: str = "severi
 OUTCOME_LABELS = ("case_type", "juvenile_adult", "case_outcome", "sentence", "probation_type")
 
 
+def with_outcome_ranks(ctx: Context, cases: DataFrame) -> DataFrame:
+    """Add the ranks of each case's outcome and sentence, NULL where none is set."""
+    for kind, column in (("outcome", "case_outcome"), ("sentence", "sentence")):
+        ranks = ctx.outcome_ranks.filter(is_("rank_kind", kind)).groupBy(norm("label").alias("_label")).agg(
+            F.max("ranking").alias(f"_{kind}_rank"))
+        cases = cases.join(ranks, norm(column) == F.col("_label"), "left").drop("_label")
+    return cases
+
+
 def client_top_outcomes(ctx: Context, scope: str = "ended",
                         group_by: Sequence[str] = ("case_outcome", "sentence", "probation_type")) -> DataFrame:
     """Clients by the labels of their single most serious case outcome.
@@ -101,11 +118,7 @@ def client_top_outcomes(ctx: Context, scope: str = "ended",
         raise ValueError(f"unknown columns {sorted(unknown)}")
     cases = in_scope(ctx, cohort_cases(ctx), scope).filter(F.col("case_outcome").isNotNull()).select(
         "participant_id", "mycase_id", "violent", *OUTCOME_LABELS)
-    for kind, column in (("outcome", "case_outcome"), ("sentence", "sentence")):
-        ranks = ctx.outcome_ranks.filter(is_("rank_kind", kind)).groupBy(norm("label").alias("_label")).agg(
-            F.max("ranking").alias(f"_{kind}_rank"))
-        cases = cases.join(ranks, norm(column) == F.col("_label"), "left").drop("_label")
-    top = top_one(cases, "participant_id", [F.desc_nulls_last("_outcome_rank"), F.desc_nulls_last("_sentence_rank"),
+    top = top_one(with_outcome_ranks(ctx, cases), "participant_id", [F.desc_nulls_last("_outcome_rank"), F.desc_nulls_last("_sentence_rank"),
                                             F.col("mycase_id").asc()])
     labels = [(label_null_only(c) if c in group_by else F.lit(None).cast("string")).alias(c) for c in OUTCOME_LABELS]
     return top.select(*labels, "violent").groupBy(*OUTCOME_LABELS).agg(
@@ -315,8 +328,15 @@ def stint_case_outcomes(ctx: Context, scope: str = "timeframe", ranking: str = "
     closed (closed by t2), concluded (outcome in the window), concluded_ever
     (outcome by t2) or started (began in the window).  ``rearrest``: all,
     rearrest (not the stint's first case) or original.  ``ranking``: severity
-    (most severe charge, then latest start, then id) or none.
+    (most severe charge, then latest start, then id), outcome (highest ranked
+    outcome, then sentence, then charge, start and id) or none.
+
+    ``result`` is the most specific label a concluded case has: its kind of
+    probation, else its sentence, else its outcome; ``outcome_result`` puts the
+    outcome before it.  Rearrests are banded by the days since the stint began.
     """
+    if rearrest not in ("all", "rearrest", "original") or ranking not in (None, "none", "severity", "outcome"):
+        raise ValueError(f"unknown rearrest {rearrest!r} or ranking {ranking!r}")
     t1, t2 = ctx.t1, ctx.t2
     cases = program_linked_cases(ctx).join(cohort_clients(ctx), "participant_id", "left_semi").filter(
         F.col("case_start") <= dlit(t2))
@@ -352,11 +372,39 @@ def stint_case_outcomes(ctx: Context, scope: str = "timeframe", ranking: str = "
     outcome = F.when(F.col("case_outcome").isNull(), F.lit("pending")).otherwise(F.coalesce(outcome, F.lit("other")))
     c = c.withColumn("outcome_group", outcome).withColumn(
         "rank", F.coalesce(charge_rank("class_prior_to_trial_plea"), F.lit(UNRANKED)))
-    if ranking == "severity":
-        c = top_one(c, ["participant_id", "stint_num"],
-                    [F.col("rank").asc(), F.col("case_start").desc(), F.col("mycase_id").desc()])
+    order = [F.col("rank").asc(), F.col("case_start").desc(), F.col("mycase_id").desc()]
+    if ranking == "outcome":
+        c = with_outcome_ranks(ctx, c)
+        order = [F.desc_nulls_last("_outcome_rank"), F.desc_nulls_last("_sentence_rank"), *order]
+    if ranking in ("severity", "outcome"):
+        c = top_one(c, ["participant_id", "stint_num"], order)
+    detail = F.when(F.col("sentence").isNotNull(), F.coalesce("probation_type", "sentence"))
+    days = F.when(F.col("is_rearrest"), F.datediff("case_start", "stint_start"))
     return c.select("participant_id", "stint_num", "mycase_id", "case_start", "case_stage", "class_type",
-                    "fel_reduction", "case_outcome", "outcome_group", "is_rearrest")
+                    "fel_reduction", "case_outcome", "outcome_group", "is_rearrest", "case_type", "violent", "juvenile_adult",
+                    "sentence", "probation_type",
+                    F.coalesce(detail, "case_outcome").alias("result"),
+                    F.when(F.col("case_outcome").isNotNull(), F.concat_ws(" - ", "case_outcome", detail)).alias("outcome_result"),
+                    band_of(days, STINT_BANDS, otherwise="over 366 days").alias("rearrest_band"))
+
+
+STINT_LABELS = ("case_stage", "class_type", "fel_reduction", "case_outcome", "outcome_group", "case_type", "violent",
+                "juvenile_adult", "sentence", "probation_type", "result", "outcome_result", "rearrest_band")
+
+
+def stint_outcome_counts(ctx: Context, group_by: Sequence[str] = ("outcome_group", "result"), scope: str = "concluded_ever",
+                         ranking: str = "outcome", rearrest: str = "all") -> DataFrame:
+    """The cases of :func:`stint_case_outcomes` and their clients by labels of :data:`STINT_LABELS`.
+
+    Grouped by an outcome, cases without one are left out.  With no labels the one row holds the totals.
+    """
+    if unknown := set(group_by) - set(STINT_LABELS):
+        raise ValueError(f"unknown columns {sorted(unknown)}")
+    cases = stint_case_outcomes(ctx, scope, ranking, rearrest)
+    if set(group_by) & {"case_outcome", "outcome_group", "result", "outcome_result"}:
+        cases = cases.filter(F.col("case_outcome").isNotNull())
+    return cases.groupBy(*(label_null_only(c).alias(c) for c in group_by)).agg(
+        F.count_distinct("mycase_id").alias("cases"), F.count_distinct("participant_id").alias("clients"))
 
 
 # ---------------------------------------------------------------- reference SQL

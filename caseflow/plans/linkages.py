@@ -7,11 +7,13 @@ columns a metric needs.
 
 from __future__ import annotations
 
+from typing import Optional
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..context import Context
-from ..functions.columns import (contains, dlit, in_window, is_, label_null_only, norm, ratio, whole_months,
+from ..functions.columns import (contains, dlit, in_window, is_, is_yes, label_null_only, norm, ratio, whole_months,
                                  whole_years)
 from ..operators.picks import top_one
 from .cohorts import (STINTS_CTE, WINDOW_COHORT_CTE, cohort, cohort_clients, latest_stint, service_rows, staff_linkages,
@@ -88,8 +90,15 @@ def high_pcl_linkages(ctx: Context, min_score: int = 31) -> DataFrame:
     return counts.withColumn("pct_linked", ratio("linked_clients", "high_pcl_clients"))
 
 
-def linkage_share(ctx: Context, timeframe: bool = True, new_threshold: int = 45, cm_only: bool = True) -> DataFrame:
-    """Share of clients with a staff-initiated linkage, by newness and custody."""
+MONTH_DAYS = 30.5
+
+
+def linkage_share(ctx: Context, timeframe: bool = True, new_threshold: int = 45, cm_only: bool = True,
+                  first_n_months: Optional[int] = None) -> DataFrame:
+    """Share of clients with a staff-initiated linkage, by newness and custody.
+
+    ``first_n_months`` counts only linkages made in that many months from the client's service start.
+    """
     rows = cohort(ctx)
     if cm_only:
         svc = rows.filter(is_("service_type", "case management"))
@@ -100,13 +109,16 @@ def linkage_share(ctx: Context, timeframe: bool = True, new_threshold: int = 45,
         ctx.participants.select("participant_id", "custody_history"), "participant_id", "left").join(
         stint_count(ctx), "participant_id", "left")
     newness = F.when(F.datediff(dlit(ctx.t2), F.col("service_start")) > new_threshold, "continuing").otherwise("new")
-    base = base.select("participant_id", "program_start", "stints", newness.alias("newness"),
+    base = base.select("participant_id", "program_start", "service_start", "stints", newness.alias("newness"),
                        _custody_at(base, "program_start").alias("custody"))
     links = staff_linkages(ctx).select("participant_id", "linked_date")
     if timeframe:
         links = links.filter(in_window("linked_date", ctx.t1, ctx.t2))
     linked = base.join(links, "participant_id").filter(
-        (F.col("stints") == 1) | (F.col("linked_date") >= F.col("program_start"))).select("participant_id").distinct()
+        (F.col("stints") == 1) | (F.col("linked_date") >= F.col("program_start")))
+    if first_n_months is not None:
+        linked = linked.filter(F.datediff("linked_date", "service_start") <= first_n_months * MONTH_DAYS)
+    linked = linked.select("participant_id").distinct()
     out = base.join(linked.withColumn("_l", F.lit(1)), "participant_id", "left")
     return out.groupBy("newness", "custody").agg(
         F.count(F.lit(1)).cast("bigint").alias("clients"),
@@ -157,17 +169,29 @@ def linkage_total(ctx: Context, timeframe: bool = True, just_cm: bool = False, l
                      F.count_distinct("participant_id").alias("clients"))
 
 
-def edu_employ_linkage_status(ctx: Context, just_cm: bool = True, age_threshold: int = 18,
-                              new_client_threshold: int = 45) -> DataFrame:
+def edu_employ_linkage_status(ctx: Context, just_cm: bool = True, age_threshold: int = 18, new_client_threshold: int = 45,
+                              first_n_months: Optional[int] = None, ongoing: bool = False,
+                              include_workforce: bool = True) -> DataFrame:
     """Education and employment outcomes by age group, newness and custody.
 
     Per cohort client (case-management clients when ``just_cm``): age group
     at the program start, new when the service started within the threshold
     of the window end, custody as of the start.  Counts clients who began
-    enrolled or employed (latest intake on or before the start), who have a
-    started education or employment linkage by the window end, and who are
-    newly so (a started linkage without having begun so).
+    enrolled or employed (latest intake on or before the start), who got a
+    linkage since the program start that had started by the window end, and who
+    are newly so (a started linkage without having begun so), for school and work
+    apart and together.
+
+    ``first_n_months`` counts only linkages made that soon after the program
+    start, and clients are new for as long unless another threshold is given;
+    ``full_term_clients`` have been enrolled for all those months.  ``ongoing``
+    leaves out linkages ended by the window end.  Workforce development counts as
+    work if ``include_workforce``.
     """
+    t2 = dlit(ctx.t2)
+    term = (first_n_months or 0) * MONTH_DAYS
+    if first_n_months is not None and new_client_threshold == 45:
+        new_client_threshold = int(term)
     rows = cohort(ctx)
     if just_cm:
         rows = rows.filter(is_("service_type", "case management"))
@@ -178,26 +202,35 @@ def edu_employ_linkage_status(ctx: Context, just_cm: bool = True, age_threshold:
     age = whole_years(F.col("birth_date"), F.col("program_start"))
     age_group = F.when(age.isNull(), "missing").when(age < age_threshold, f"under {age_threshold}").otherwise(
         f"{age_threshold} and over")
-    newness = F.when(F.datediff(dlit(ctx.t2), F.col("service_start")) > new_client_threshold, "continuing").otherwise("new")
+    newness = F.when(F.datediff(t2, F.col("service_start")) > new_client_threshold, "continuing").otherwise("new")
     base = base.select("participant_id", "program_start", age_group.alias("age_group"), newness.alias("newness"),
                        _custody_at(base, "program_start").alias("custody"))
     intakes = ctx.assessments.filter(is_("assessment_type", "intake") & F.col("assessment_date").isNotNull()).select(
         "participant_id", "assessment_id", "assessment_date", "intake")
     at_start = top_one(base.join(intakes, "participant_id").filter(F.col("assessment_date") <= F.col("program_start")),
                        "participant_id", [F.col("assessment_date").desc(), F.col("assessment_id").desc()]).select(
-        "participant_id",
-        (F.coalesce(norm("intake.currently_enrolled") == "yes", F.lit(False))
-         | F.coalesce(norm("intake.currently_employed") == "yes", F.lit(False))).alias("began"))
-    links = ctx.linkages.filter(contains("linkage_type", "education", "employment", "workforce")
-                                & (F.col("start_date") <= dlit(ctx.t2))).select("participant_id").distinct().withColumn(
-        "linked", F.lit(True))
+        "participant_id", is_yes("intake.currently_enrolled").alias("enrolled"), is_yes("intake.currently_employed").alias("employed"))
+    school = contains("linkage_type", "education")
+    work = contains("linkage_type", "employment", *(["workforce"] if include_workforce else []))
+    links = ctx.linkages.filter((school | work) & (F.col("start_date") <= t2))
+    if ongoing:
+        links = links.filter(F.col("end_date").isNull() | (F.col("end_date") > t2))
+    since = F.datediff("linked_date", "program_start")
+    links = links.select("participant_id", "linked_date", school.alias("school"), work.alias("work")).join(
+        base.select("participant_id", "program_start"), "participant_id").filter(
+        (since >= 0) if first_n_months is None else since.between(0, term)).groupBy("participant_id").agg(
+        F.max("school").alias("school"), F.max("work").alias("work"))
     per = base.join(at_start, "participant_id", "left").join(links, "participant_id", "left").fillna(
-        False, subset=["began", "linked"])
+        False, subset=["enrolled", "employed", "school", "work"])
+    began, linked = F.col("enrolled") | F.col("employed"), F.col("school") | F.col("work")
     return per.groupBy("age_group", "newness", "custody").agg(
-        F.count(F.lit(1)).cast("bigint").alias("clients"),
-        F.count_if("began").cast("bigint").alias("began_enrolled_or_employed"),
-        F.count_if("linked").cast("bigint").alias("with_started_linkage"),
-        F.count_if(F.col("linked") & ~F.col("began")).cast("bigint").alias("newly_enrolled_or_employed"))
+        F.count(F.lit(1)).alias("clients"), F.count_if(F.datediff(t2, "program_start") >= term).alias("full_term_clients"),
+        F.count_if("enrolled").alias("began_enrolled"), F.count_if("school").alias("with_school_linkage"),
+        F.count_if(F.col("school") & ~F.col("enrolled")).alias("newly_enrolled"),
+        F.count_if("employed").alias("began_employed"), F.count_if("work").alias("with_work_linkage"),
+        F.count_if(F.col("work") & ~F.col("employed")).alias("newly_employed"),
+        F.count_if(began).alias("began_enrolled_or_employed"), F.count_if(linked).alias("with_started_linkage"),
+        F.count_if(linked & ~began).alias("newly_enrolled_or_employed"))
 
 
 # Linkage-type patterns that serve each plan goal domain (case-insensitive regex).
@@ -218,35 +251,51 @@ GOAL_DOMAIN_PATTERNS = {
 }
 
 
-def plan_goal_linkages(ctx: Context, staff_only: bool = True) -> DataFrame:
+def plan_goal_linkages(ctx: Context, staff_only: bool = True, timeframe: bool = False, discharged_only: bool = False,
+                       school_for_work: bool = False) -> DataFrame:
     """Per goal domain of the clients' latest plans, the share of goals with a
     linkage made, started and still active at the window end.
 
     A goal is matched to the client's linkages whose type (or internal
     program) fits the goal domain's pattern, plus the linkages tied to the
     goal explicitly.  Adds an ANY DOMAIN row.
+
+    ``timeframe`` takes only linkages made in the window.  ``discharged_only`` takes
+    only clients whose last case-management program ended in the window; a
+    linkage that ended less than five days from that end then counts as active.
+    ``school_for_work`` lets education linkages serve employment goals.
     """
     t2 = dlit(ctx.t2)
-    plan = ctx.service_plans.join(cohort_clients(ctx), "participant_id", "left_semi")
+    if discharged_only:
+        last_end = F.when(F.count_if(F.col("program_end").isNull()) == 0, F.max("program_end"))
+        clients = service_rows(ctx, "case management").groupBy("participant_id").agg(last_end.alias("left_on")).filter(
+            in_window("left_on", ctx.t1, ctx.t2))
+    else:
+        clients = cohort_clients(ctx).withColumn("left_on", F.lit(None).cast("date"))
+    plan = ctx.service_plans.join(clients, "participant_id")
     latest = F.max("isp_start").over(Window.partitionBy("participant_id"))
     goals = plan.withColumn("_l", latest).filter(F.col("isp_start") == F.col("_l")).select(
-        "participant_id", "goal_id", "goal_domain", "linkage_ids")
+        "participant_id", "goal_id", "goal_domain", "linkage_ids", "left_on")
     domain_key = F.regexp_replace(norm("goal_domain"), r"\s*\(.*\)$", "")
     domain_key = F.when(domain_key.startswith("education"), "education").otherwise(domain_key)
-    pats = F.create_map(*[x for k, v in GOAL_DOMAIN_PATTERNS.items() for x in (F.lit(k), F.lit(v))])
+    patterns = dict(GOAL_DOMAIN_PATTERNS)
+    if school_for_work:
+        patterns["employment"] += "|" + patterns["education"]
+    pats = F.create_map(*[x for k, v in patterns.items() for x in (F.lit(k), F.lit(v))])
     goals = goals.withColumn("domain", norm("goal_domain")).withColumn("_pat", F.try_element_at(pats, domain_key))
     links = (staff_linkages(ctx) if staff_only else ctx.linkages.dropDuplicates(["linkage_id"])).filter(
-        F.col("linked_date") <= t2).select(
+        in_window("linked_date", ctx.t1, ctx.t2) if timeframe else F.col("linked_date") <= t2).select(
         "participant_id", "linkage_id", F.lower(F.concat_ws(" ", "linkage_type", "internal_program")).alias("_text"),
         "start_date", "end_date")
     by_pattern = goals.join(links, "participant_id").filter(F.expr("_text rlike _pat")).select(
-        "goal_id", "domain", "linkage_id", "start_date", "end_date")
-    explicit = goals.select("participant_id", "goal_id", "domain", F.explode("linkage_ids").alias("linkage_id")).join(
+        "goal_id", "linkage_id", "start_date", "end_date", "left_on")
+    explicit = goals.select("goal_id", "left_on", F.explode("linkage_ids").alias("linkage_id")).join(
         links.drop("participant_id", "_text"), "linkage_id").select(
-        "goal_id", "domain", "linkage_id", "start_date", "end_date")
+        "goal_id", "linkage_id", "start_date", "end_date", "left_on")
     matched = by_pattern.unionByName(explicit).dropDuplicates(["goal_id", "linkage_id"])
     started = F.col("start_date").isNotNull() & (F.col("start_date") <= t2)
-    active = started & (F.col("end_date").isNull() | (F.col("end_date") > t2))
+    active = started & (F.col("end_date").isNull() | (F.col("end_date") > t2)
+                        | F.coalesce(F.abs(F.datediff("left_on", "end_date")) < 5, F.lit(False)))
     per_goal = matched.groupBy("goal_id").agg(
         F.lit(1).alias("made"), F.max(started.cast("int")).alias("started"), F.max(active.cast("int")).alias("active"))
     g = goals.select("goal_id", "domain").join(per_goal, "goal_id", "left").fillna(0, subset=["made", "started", "active"])

@@ -434,8 +434,9 @@ def _live(p1, p2) -> Column:
 
 
 def legal_case_metrics(ctx: Context, periods, grant=None, scope: str = "live", ranking: str = "severity",
-                       group_col: str = "class_prior_to_trial_plea") -> DataFrame:
+                       group_col="class_prior_to_trial_plea") -> DataFrame:
     from .cohorts import charge_rank
+    from .legal import group_labels
     cases = _cases_by_period(ctx, periods, grant)
     p1, p2 = F.col("p1"), F.col("p2")
     scopes = {"live": _live(p1, p2), "started": in_window("case_start", p1, p2),
@@ -449,7 +450,7 @@ def legal_case_metrics(ctx: Context, periods, grant=None, scope: str = "live", r
         cases = ranked.withColumn("_rk", F.rank().over(w)).filter("_rk = 1")
     elif ranking not in (None, "none"):
         raise ValueError(f"unknown ranking {ranking!r}")
-    return cases.groupBy("period", label_null_only(group_col).alias("group_value")).agg(
+    return cases.groupBy("period", *group_labels(group_col)).agg(
         F.count_distinct("mycase_id").alias("cases"), F.count_distinct("participant_id").alias("clients"))
 
 

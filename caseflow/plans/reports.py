@@ -103,6 +103,7 @@ METRICS: dict[str, Callable[..., DataFrame]] = {
     "legal_case_metrics": legal.legal_case_metrics,
     "client_top_outcomes": legal.client_top_outcomes,
     "stint_case_outcomes": legal.stint_case_outcomes,
+    "stint_outcome_counts": legal.stint_outcome_counts,
     "legal_tally": legal.legal_tally,
     "rearrest_counts": legal.rearrest_counts,
     "rearrest_details": legal.rearrest_details,
