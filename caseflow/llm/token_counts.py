@@ -5,9 +5,10 @@ word. A state keeps what later bytes can still depend on: the open positions whe
 start, the token before each, and how many tokens lie before it. Every transition carries the
 number of tokens that have become certain. States are made when first reached.
 
-A chunk of text acts on the word that is open at its start, adds the tokens of its inner words,
-and leaves a word open at its end. Such maps compose by joining the open ends and adding the
-counts, in any grouping, so pieces of very long texts are counted in parallel.
+Very long texts are counted in chunks. A chunk's map takes the word that is open at its start to
+the one open at its end, and to the number of tokens of all words that end in between. Two
+neighbouring maps compose to the map of both chunks. As any grouping gives the same, a parallel
+prefix scan finds the map from the text's start to the end of every chunk in a logarithmic number of steps.
 """
 
 from __future__ import annotations
@@ -157,6 +158,28 @@ class Counter(dict):
         tail = "" if SPACE.match(text[-1]) else runs.pop()
         return sum(map(self.__getitem__, runs)), f"{head} {tail}"
 
+    def compose(self, left: tuple[int, str], right: tuple[int, str]) -> tuple[int, str]:
+        """The map of two neighbouring chunks: the word that the first leaves open goes on in the second."""
+        (n, before), (m, after) = left, right
+        head, first_ends, open_word = before.rpartition(" ")
+        rest, second_ends, tail = after.partition(" ")
+        if first_ends and second_ends:
+            return n + m + self.count(open_word + rest), f"{head} {tail}"
+        return n + m, before + after
+
+    def scan(self, maps: list[tuple[int, str]]) -> list[tuple[int, str]]:
+        """The maps from the start of the text to the end of each chunk; every step doubles the chunks spanned."""
+        span = 1
+        while span < len(maps):
+            maps = maps[:span] + [self.compose(a, b) for a, b in zip(maps, maps[span:])]
+            span *= 2
+        return maps
+
+    def closed(self, spanned: tuple[int, str]) -> int:
+        """Tokens of all words that end before the chunks from the text's start do."""
+        head, ends, _ = spanned[1].partition(" ")
+        return spanned[0] + (self.count(head) if ends else 0)
+
 
 def load(path: str) -> Counter:
     """The compiled form of the tokenizer file `path`, made once in each Python process."""
@@ -171,11 +194,12 @@ LOADED: dict[str, Counter] = {}
 
 def token_counts(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text",
                  chunk: int = 1 << 18) -> DataFrame:
-    """`id`, `n_bytes` and `n_tokens` of every row of `docs`.
+    """`id`, `n_bytes`, `n_tokens` and `tokens_before` of every row of `docs`.
 
     `tokenizer` is the path of a tokenizer file on every executor. Texts longer than `chunk`
-    characters are counted in pieces. Null and empty texts have no bytes and no tokens; repeated
-    rows each keep their row.
+    characters are counted in chunks; `tokens_before` lists for each chunk the tokens of the words
+    that end before it, which tells where a long text may be cut. Null and empty texts have no bytes
+    and no tokens; repeated rows each keep their row.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
@@ -190,14 +214,19 @@ def token_counts(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
         return pd.DataFrame([(counter.count(t), "") if w else counter.chunk(t) for t, w in zip(pieces, whole)],
                             columns=["n", "ends"])
 
-    @F.pandas_udf("long")
-    def rest(ends):
-        return ends.map(load(tokenizer).count).astype("int64")
-
-    composed = (pieces.select("row", "id", "n_bytes", "pos", maps("piece", F.col("n") == 1).alias("map"))
-                .groupBy("row").agg(F.first("id").alias("id"), F.first("n_bytes").alias("n_bytes"), F.sum("map.n").alias("n"),
-                                    F.array_sort(F.collect_list(F.struct("pos", "map.ends"))).alias("ends")))
-    return composed.select("id", "n_bytes", (F.col("n") + rest(F.array_join("ends.ends", ""))).alias("n_tokens"))
+    @F.pandas_udf("n_tokens long, tokens_before array<long>")
+    def scanned(counts, ends):
+        counter, found = load(tokenizer), []
+        for maps in map(list, map(zip, counts, ends)):
+            spanned = counter.scan(maps)
+            n, rest = spanned[-1]
+            found.append((n + counter.count(rest), [0, *map(counter.closed, spanned[:-1])]))
+        return pd.DataFrame(found, columns=["n_tokens", "tokens_before"])
+
+    texts = (pieces.select("row", "id", "n_bytes", "pos", maps("piece", F.col("n") == 1).alias("map"))
+             .groupBy("row").agg(F.first("id").alias("id"), F.first("n_bytes").alias("n_bytes"),
+                                 F.array_sort(F.collect_list(F.struct("pos", "map.n", "map.ends"))).alias("maps")))
+    return texts.select("id", "n_bytes", scanned("maps.n", "maps.ends").alias("found")).select("id", "n_bytes", "found.*")
 
 
 def document_token_counts(spark: SparkSession, sf_dir: str, tokenizer: str | None = None, limit: int = 2048) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import random
 from collections import defaultdict
@@ -33,8 +34,27 @@ def test_counts_match_library(documents, folder):
     docs = documents(rows).selectExpr("*", "1 AS n_tokens", "2 AS row")
     wanted = sorted((i, len((t or "").encode()), len(library.encode(t or "", add_special_tokens=False).ids)) for i, t in rows)
     for chunk in (1 << 18, 7):
-        assert sorted(map(tuple, token_counts.token_counts(docs, path, chunk=chunk).collect())) == wanted
+        found = token_counts.token_counts(docs, path, chunk=chunk).collect()
+        assert sorted((r.id, r.n_bytes, r.n_tokens) for r in found) == wanted
     assert token_counts.token_counts(documents([]), path).count() == 0
+    # Tokens before a chunk are those of the text up to the last white space in front of it.
+    whole = dict(rows)
+    for r in found:
+        text = whole[r.id] or ""
+        assert len(r.tokens_before) == max(1, -(-len(text) // 7))
+        for i, n in list(enumerate(r.tokens_before))[:40]:
+            ends = [m.end() for m in token_counts.SPACE.finditer(text[: i * 7])]
+            assert n == len(library.encode(text[: ends[-1]] if ends else "", add_special_tokens=False).ids)
+
+
+def test_maps_of_chunks_compose_in_any_grouping(folder):
+    counter = token_counts.load(os.path.join(folder, "word_bpe_49k.json"))
+    for text in texts(200, 60):
+        maps = [counter.chunk(text[i : i + 5]) for i in range(0, len(text), 5)]
+        left = list(itertools.accumulate(maps, counter.compose))
+        assert counter.scan(maps) == left
+        if maps:
+            assert left[-1][0] + counter.count(left[-1][1]) == counter.count(text)
 
 
 def test_packed_pieces_give_the_documents_back(documents, folder):
