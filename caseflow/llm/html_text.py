@@ -212,6 +212,9 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 #: Pages made up for training, in the forms that sites commonly use.
 S, L = "The river rose for three days before anyone in the village thought of leaving.", "They left at dawn, with what they could carry, and did not look back until noon. Nobody spoke."
 MENU = '<ul><li><a href="/">Home</a><li><a href="/a">About us</a><li><a href="/n">News</a></ul>'
+#: Names that sites give to comment services, consent notices, site footers, recommendations and reply forms.
+NOT_CONTENT = ['id="disqus_thread"', 'class="gdpr"', 'class="ccpa privacy"', 'id="colophon"', 'class="outbrain"', 'class="taboola"',
+               'class="masthead"', 'class="paywall"', 'class="toolbar"']
 LABELLED = [
     f"""<body><nav>{MENU}</nav><div class="ad">Buy two, pay one. Only today.</div><article data-label="text"><h1>{S}</h1>
     <p>{L}</p><p>{S}</p><p>Yes.</p><p>{L} {L}</p></article><footer>&copy; The Village Press. {S}</footer></body>""",
@@ -229,7 +232,17 @@ LABELLED = [
     f"""<body><nav class="breadcrumb">{MENU}</nav><article data-label="text"><h1>{S}</h1><p>{L}</p><p data-label="other" class="ad">{S}</p><p>{S}</p><aside data-label="other"><p>{S}</p></aside><div data-label="other" class="ad"><p>{L}</p></div><p>{L}</p>
     <section data-label="other" class="comments"><article><p>{L}</p></article><article><p>{S}</p></article></section></article><footer><nav>{MENU}</nav><p>{L}</p></footer></body>""",
     f"""<body data-label="text"><h1>{S}</h1><p>{L}</p><p>{S}</p><p>{L} {L}</p></body>""",
-    *[f"""<body data-label="text"><p>{text}</p></body>""" for text in 3 * (S, "A boat", "No news today.", "Two boats and a horse")],
+    *[f"""<body><div class="menu">{MENU}</div>{start}<h1>{S}</h1><p><a href="/l">{S}</a></p><p>{L}</p><p><a href="/m">{L}</a></p><h2>Sources</h2>
+    <ul><li><a href="/1">The Village Press, 1911</a></li><li><a href="/2">{S}</a></li><li><a href="/3">Letters from the river</a></li></ul>{end}<div class="footer">{S}</div></body>"""
+      for start, end in (('<article data-label="text">', "</article>"), ('<div class="post" data-label="text">', "</div>"),
+                         ('<main data-label="text">', "</main>"), ('<div class="entry content" data-label="text">', "</div>"))],
+    *[f"""<body><nav>{MENU}</nav><article data-label="text"><h1>{S}</h1><p>{L}</p></article><div {name}><p>{text}</p></div></body>"""
+      for name in NOT_CONTENT for text in (S, L)],
+    *[f"""<body><nav>{MENU}</nav><article data-label="text"><h1>{S}</h1><p>{L}</p><ul><li><a href="/1">The Village Press, 1911</a></li><li><a href="/2">Letters from the river</a></li></ul></article>
+    <div {name}><h3>Write to us</h3><form><p>{text}</p><label>Name</label><button>Send</button></form></div></body>"""
+      for name in ('class="respond"', 'id="respond"', 'class="reply"') for text in (S, L)],
+    *[f"""<body data-label="text">{form.format(text)}</body>""" for form in 6 * ("<p>{}</p>", "{}")
+      for text in (S, "A boat", "No news today.", "Two boats and a horse")],
     *[f"""<body><nav>{MENU}</nav><div class="ad">{S}</div><article data-label="text"><h1>{text}</h1><p>{text}</p></article><footer>{S}</footer></body>"""
       for text in (S, L, "A boat.", "No news today.")],
 ]
