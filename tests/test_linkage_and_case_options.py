@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from helpers import d, make_ctx, person
 
-from caseflow.plans import incidents, legal, linkages, sessions
+from caseflow.plans import funders, incidents, legal, linkages, sessions
 
 
 def enrolled(spark, clients=(1, 2), ends={}, **tables):
@@ -128,3 +128,21 @@ def test_canvassing_hours(spark):
     ctx = make_ctx(spark, community_reports=[outing(1, 2.0, "Ann Lee, Bo Park"), outing(2, 1.5, None), outing(3, None, "Ann Lee"),
                                              outing(4, 9.0, "Ann Lee", "mediation")])
     assert tuple(incidents.canvassing_hours(ctx).collect()[0]) == (3, 3.5, 4.0)
+
+
+def test_grant_clients_by_other_funding_activity_and_topics(spark):
+    import datetime as dt
+    fund = lambda i, client, kind, start: dict(grant_id=i, service_id=client, grant_type=kind, grant_start=d(start))
+    contact = lambda i, client, topics, ok="Yes": dict(
+        session_id=i, participant_id=client, service_type="Case Management", record_kind="contact", session_date=d("2025-03-01"),
+        focus_contact=topics, successful_contact=ok, entered_at=dt.datetime(2025, 4, 1))
+    ctx = enrolled(
+        spark, clients=(1, 2, 3),
+        fundings=[fund(1, 1, "State VP", "2025-02-01"), fund(2, 1, "City ", "2025-02-01"), fund(3, 2, "state vp", "2024-02-01"),
+                  fund(4, 3, "City", "2025-02-01")],
+        service_plans=[dict(goal_id=1, participant_id=2, latest_update=d("2025-05-01"), linkage_ids=[], review_dates=[])],
+        contact_sessions=[contact(1, 1, "Housing, housing"), contact(2, 2, "Legal", ok="No"), contact(3, 3, "Food")])
+    got = {tuple(r) for r in funders.grant_linkages_detailed(ctx, "State VP").collect()}
+    # section, label, new clients, continuing clients
+    assert got == {("other funding", "city", 1, 0), ("activity", "plan updated", 0, 1), ("activity", "assessed", 0, 0),
+                   ("activity", "successful session", 1, 0), ("activity", "any activity", 1, 1), ("session topics", "housing", 1, 0)}

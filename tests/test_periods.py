@@ -27,7 +27,7 @@ PARAMS = {
     "linkage_tally": [{}, {"group_by": "linkage_org", "timeframe": False, "link_started": True}],
     "grant_enrollment": [{}, {"grant_type": "County CVI"}],
     "grant_demographics": [{}],
-    "legal_case_metrics": [{}, {"scope": "ended", "ranking": "none", "group_col": "case_outcome"},
+    "legal_case_metrics": [{}, {"ranking": "none", "group_col": ("case_type", "violent")}, {"scope": "ended", "ranking": "none", "group_col": "case_outcome"},
                            {"scope": "started"}, {"scope": "live", "wide_col": "violent"}],
     "attorney_caseloads": [{}],
     "cm_closures": [{}],
