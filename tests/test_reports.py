@@ -128,3 +128,28 @@ def test_worksheets_drive_the_report(spark):
     assert rows == {(*r[:1], tab, *r[1:]) for r in (("State VP", "Hours", "2, 3, 11"), ("All", "Visits", None)) for tab in ("ppr", "narrative")}
     found = {(r.narrative_question, r.metric) for r in reports.worksheet_evidence(ctx).collect()}
     assert found == {("Who?", "Hours"), ("Why?", None), ("Where?", "Visits")}
+
+
+def test_metrics_of_a_report_run_one_after_another_with_small_broadcasts(spark, tmp_path, monkeypatch):
+    ctx = make_ctx(spark, programs=[])
+    stored, plans = f"{tmp_path}/report", []
+
+    def pairs(c, rows=300_000):
+        # About 5 MB of rows: more than a report broadcasts, less than Spark would by itself.
+        left, right = (spark.range(rows).selectExpr("id AS k", f"id AS {n}") for n in ("a", "b"))
+        found = left.join(right, "k").groupBy().count()
+        found.collect()
+        plans.append(found._jdf.queryExecution().executedPlan().toString())
+        return found
+
+    monkeypatch.setitem(reports.METRICS, "pairs", pairs)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    report = reports.periodic_report(ctx, [("s", "first", "pairs"), ("s", "second", "pairs")], "2025-01-01", "2025-01-31", output=stored)
+    template = spark.createDataFrame([("All", "t", m, "pairs", "{}", "1") for m in ("first", "second")],
+                                     "grant_name string, tab string, metric string, query string, params string, report_row string")
+    from_template = reports.template_report(ctx, template)
+    assert {(r.metric, r.value) for r in report.collect()} == {("first", 300_000.0), ("second", 300_000.0)}
+    assert {(r.metric, r.value, r.report_rows) for r in from_template.collect()} == {("first", 300_000.0, "1"), ("second", 300_000.0, "1")}
+    assert len(plans) == 4 and not any("BroadcastHashJoin" in p for p in plans)
+    assert "Range" not in from_template._jdf.queryExecution().optimizedPlan().toString()  # figures are stored, not planned again
+    assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == before
