@@ -153,3 +153,16 @@ def test_metrics_of_a_report_run_one_after_another_with_small_broadcasts(spark,
     assert len(plans) == 4 and not any("BroadcastHashJoin" in p for p in plans)
     assert "Range" not in from_template._jdf.queryExecution().optimizedPlan().toString()  # figures are stored, not planned again
     assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == before
+
+
+def test_comparisons_and_projections_store_each_metric(spark, monkeypatch):
+    term = dict(grant_type="State VP", grant_start=d("2025-01-01"), grant_end=d("2025-12-31"))
+    ctx = make_ctx(spark, programs=[], grant_calendar=[dict(term, calendar_id=1)])
+    monkeypatch.setitem(reports.METRICS, "numbers", lambda c: spark.range(7).groupBy().count())
+    lines = [("first", "numbers"), ("second", "numbers")]
+    compared = reports.cohort_comparison(ctx, ["window"], lines)
+    one = reports.grant_projection(ctx, *term.values(), specs=[("s", *m) for m in lines])
+    every = reports.calendar_projections(ctx, lines)
+    for found, figure in ((compared, "value"), (one, "grant_value"), (every, "grant_value")):
+        assert sorted((r.metric, r[figure]) for r in found.collect()) == [("first", 7.0), ("second", 7.0)]
+        assert "Range" not in found._jdf.queryExecution().optimizedPlan().toString()  # figures are stored, not planned again
